@@ -1,0 +1,37 @@
+"""The only place where rows leave the executors: always behind a check of their size."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_ROWS = 200_000
+MAX_BYTES = 32 * 2**20
+
+
+def fetch_if_small(frame: DataFrame, max_rows: int = MAX_ROWS) -> pa.Table | None:
+    """All rows of ``frame``, or ``None`` if they are too many or too large."""
+    head = frame.limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BYTES else None
+
+
+def fetch_metadata(frame: DataFrame, what: str, max_rows: int = MAX_ROWS) -> pa.Table:
+    """Fetch facts about data, such as column names, partitions or marks. Never cuts them short."""
+    rows = fetch_if_small(frame, max_rows)
+    if rows is None:
+        raise ValueError(f"Found more {what} than a job can manage (at most {max_rows}).")
+    return rows
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_ROWS) -> DataFrame | None:
+    """A broadcast copy of ``frame`` if it proves small, else ``None``.
+
+    Spark cannot tell in advance that an aggregate is small, and would shuffle the other side of
+    a join before it finds out.
+    """
+    rows = fetch_if_small(frame, max_rows)
+    return None if rows is None else as_broadcast(rows, frame)
+
+
+def as_broadcast(rows: pa.Table, origin: DataFrame) -> DataFrame:
+    """Turn rows fetched from ``origin`` by this module back into a frame to join with."""
+    return F.broadcast(origin.sparkSession.createDataFrame(rows, origin.schema))
