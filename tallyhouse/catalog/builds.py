@@ -22,8 +22,8 @@ from tallyhouse.sources.lake import Lake
 
 TENANT = ("business_type",)
 FEED_TABLE_PREFIX = "catalog_feed_"
-DIM_PRODUCTS = TableSpec("dim_products", TENANT, cluster_by=("sku",))
-DIM_CATEGORIES = TableSpec("dim_product_categories", TENANT)
+DIM_PRODUCTS = TableSpec("dim_products", TENANT, cluster_by=("sku",), few_partitions=True)
+DIM_CATEGORIES = TableSpec("dim_product_categories", TENANT, few_partitions=True)
 HISTORY = TableSpec("catalog_history", month_of="snapshot_date", cluster_by=("snapshot_date", "id_sku_simple"))
 HISTORY_FIELDS = (
     "id_sku_config",
@@ -67,7 +67,7 @@ def load_catalog_feeds(
     """
 
     def load(layout: FeedLayout) -> Table:
-        table = warehouse.table(TableSpec(FEED_TABLE_PREFIX + layout.name, TENANT))
+        table = warehouse.table(TableSpec(FEED_TABLE_PREFIX + layout.name, TENANT, few_partitions=True))
         rejects = warehouse.table(f"rejected_{layout.name}_feed_records")
         files = lake.files(f"{folder}/*/{layout.name}.csv")
         with cached(read_blocks(files, layout.separator, plain_name_of)) as blocks:

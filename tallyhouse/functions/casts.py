@@ -25,7 +25,10 @@ def read_as_sql(source: str, kind: str) -> str:
     if kind == "string":
         return source
     if kind == "bigint":
-        return _cast_if(source, WHOLE_NUMBER, f"try_cast(substring_index({source}, '.', 1) AS bigint)")
+        scientific = f"try_cast({source} AS double)"
+        return f"""CASE
+            WHEN {source} RLIKE r'{WHOLE_NUMBER}' THEN try_cast(substring_index({source}, '.', 1) AS bigint)
+            WHEN contains({source}, 'E') AND {scientific} % 1 = 0 THEN try_cast({scientific} AS bigint) END"""
     if kind == "double" or kind.startswith("decimal"):
         return _cast_if(source, NUMBER, f"try_cast({source} AS {kind})")
     if kind in ("timestamp", "date"):
@@ -44,7 +47,7 @@ def read_as(source: str, kind: str) -> Column:
     """Read text as ``kind``; what cannot be read is null.
 
     ``kind`` is a SQL type name, ``instant`` (a timestamp from epoch seconds or text) or ``flag``
-    (true for ``'1'``, else false). A ``bigint`` may be written ``12.0``.
+    (true for ``'1'``, else false). A ``bigint`` may be written ``12.0`` or ``1.2E7``.
     """
     return F.expr(read_as_sql(source, kind))
 

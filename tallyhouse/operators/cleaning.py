@@ -20,6 +20,8 @@ def coerce_timestamps(frame: DataFrame) -> DataFrame:
 
 def cast_to_schema(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """Order and type columns as in ``schema``, matching them by name. Absent ones are null."""
+    if frame.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+        return frame
     offered = {field.name.lower(): field.dataType for field in frame.schema}
 
     def value(field: T.StructField) -> str:

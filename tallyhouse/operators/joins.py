@@ -52,7 +52,7 @@ def attach_all(rows: DataFrame, *children: tuple[DataFrame, str]) -> DataFrame:
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not in ``stored``, null matching null.
+    """The ``rows`` whose key is not among the unique keys of ``stored``, null matching null.
 
     A small batch first narrows ``stored`` by its key hashes, so a large history is not shuffled.
     """
@@ -62,7 +62,7 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     wanted = broadcast_if_small(rows.select(fingerprint.alias("_fingerprint")))
     if wanted is not None:
         stored = stored.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
-    return lookup(rows, stored.distinct(), keys, "left_anti", nulls_match=True)
+    return lookup(rows, stored, keys, "left_anti", nulls_match=True)
 
 
 class KeySet:

@@ -19,18 +19,22 @@ def match_patterns(
     A short list is compiled into the scan. A long one is matched by a join on substrings.
     """
     like = r"concat('%', replace(pattern, '\\', '\\\\'), '%') AS _like"
-    patterns = patterns.toDF("pattern").dropna().distinct().selectExpr("pattern", like)
+    # Every match contains the pattern's longest literal run, which is much cheaper to look for.
+    run = "array_max(transform(split(pattern, '[%_]'), run -> struct(length(run), run))).run AS _run"
+    patterns = patterns.toDF("pattern").where("pattern <> ''").distinct().selectExpr("pattern", like, run)
     few = fetch_if_small(patterns, max_inline)
     if few is None:
         return lookup(rows, _matches_by_anchor(rows.select(column).distinct(), column, patterns), [column])
-    tests = (f"IF({column} LIKE {literal(p['_like'])}, {literal(p['pattern'])}, NULL)" for p in few.to_pylist())
-    return rows.selectExpr("*", f"explode_outer(array_compact(array({', '.join([*tests, 'string(NULL)'])}))) AS pattern")
+    tests = "".join(
+        f"IF(contains({column}, {literal(p['_run'])}) AND {column} LIKE {literal(p['_like'])}, {literal(p['pattern'])}, ''), "
+        for p in few.to_pylist()
+    )
+    return rows.selectExpr("*", f"explode_outer(array_remove(array({tests}''), '')) AS pattern")
 
 
 def _matches_by_anchor(texts: DataFrame, column: str, patterns: DataFrame) -> DataFrame:
-    """Every match contains the pattern's longest literal run, so only texts with its end are tested."""
-    longest_run = "array_max(transform(split(pattern, '[%_]'), run -> struct(length(run), run))).run"
-    anchored = patterns.selectExpr("*", f"right({longest_run}, {_ANCHOR_LENGTH}) AS _anchor")
+    """Test a pattern only on the texts that contain the end of its longest literal run."""
+    anchored = patterns.selectExpr("*", f"right(_run, {_ANCHOR_LENGTH}) AS _anchor")
     substrings = f"""array_distinct(flatten(transform(sequence(0, {_ANCHOR_LENGTH}),
         width -> transform(sequence(1, length({column}) + 1), start -> substring({column}, start, width)))))"""
     candidates = texts.selectExpr(column, f"explode({substrings}) AS _anchor").join(anchored, "_anchor")

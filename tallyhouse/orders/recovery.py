@@ -150,7 +150,7 @@ def restore_dumps(lake: Lake, warehouse: Warehouse, *, run_at: datetime, folder:
             rows = typed_records(blocks.where(F.col("dump") == name), DUMPS[name], keep=TENANT)
             if name == "orders":
                 rows = flag_by_customer_id(rows, lake.sheet("denylist"))
-            table = warehouse.table(TableSpec(f"restored_{name}", TENANT, cluster_by=("created_at",)))
+            table = warehouse.table(TableSpec(f"restored_{name}", TENANT, few_partitions=True))
             table.overwrite_partitions(stamp(rows, run_at))
             return table
 

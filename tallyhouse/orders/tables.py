@@ -24,9 +24,9 @@ ORDER_LINES = TableSpec(
 )
 REJECTED_ORDER_LINES = TableSpec("rejected_order_lines")
 
-DIM_ITEM_STATES = TableSpec("dim_item_states", TENANT)
-FACT_ORDERS = TableSpec("fact_orders", TENANT, cluster_by=("order_date",))
+DIM_ITEM_STATES = TableSpec("dim_item_states", TENANT, few_partitions=True)
+FACT_ORDERS = TableSpec("fact_orders", TENANT, cluster_by=("order_date",), few_partitions=True)
 FACT_ITEMS = TableSpec("fact_items", TENANT, "order_date_nk", cluster_by=("order_date",))
 FACT_SPLIT_ONLY_ITEMS = TableSpec("fact_items_split_only", TENANT, "order_date_nk")
 FACT_SPLIT_ONLY_DETAILS = TableSpec("fact_items_split_only_detailed", TENANT, "order_date_nk")
-FACT_REVENUE_COHORTS = TableSpec("fact_revenue_cohorts", TENANT)
+FACT_REVENUE_COHORTS = TableSpec("fact_revenue_cohorts", TENANT, few_partitions=True)

@@ -42,7 +42,7 @@ def usable_pages(pages: DataFrame, dataset: Dataset, first: date | None = None,
     overlapping = pages.where("date_from <= date_to").where(in_range("date_to", first) & in_range("date_from", None, last))
     schema = text_struct(response=text_struct(result="array<map<string, string>>"))
     return (
-        read_pages(overlapping, dataset.api, schema)
+        read_pages(overlapping, dataset.api, schema, numbers_as_written=True)
         .selectExpr("fetched_at AS inserted_at", "date_from", "date_to", "document.response.result AS records")
         .where("records IS NOT NULL")
     )

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -24,6 +24,12 @@ REQUIRED_SETTINGS = {
     # A JSON object that repeats a key is readable; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# These help but are not needed, and can be set only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -36,8 +42,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return configure(builder.getOrCreate())
 
 
@@ -71,7 +76,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in memory or on disk while several actions read it."""
-    if frame.is_cached:
+    if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
     try:

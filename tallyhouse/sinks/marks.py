@@ -100,7 +100,8 @@ class MarkLog:
 
     def record(self, entries: DataFrame, run_at: datetime) -> None:
         """Append entries that have at least ``job``, ``scope`` and ``mark``."""
-        self.table.append(cast_to_schema(entries.withColumn("run_at", F.lit(run_at)), StructType.fromDDL(LOG_SCHEMA)))
+        entries = cast_to_schema(entries.withColumn("run_at", F.lit(run_at)), StructType.fromDDL(LOG_SCHEMA))
+        self.table.append(entries)
 
 
 def _after(marks: Marks, scope: Sequence[str]) -> Column:

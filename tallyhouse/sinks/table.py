@@ -36,6 +36,7 @@ class TableSpec:
 
     Folders nest in the order ``partition_by``, the month of the column ``month_of``, and one of
     ``buckets`` hash buckets of the column ``bucket_of``. Files are sorted by ``cluster_by``.
+    ``few_partitions`` says that a write touches so few that rows need not be gathered by partition.
     """
 
     name: str
@@ -44,6 +45,7 @@ class TableSpec:
     bucket_of: str | None = None
     buckets: int = 8
     cluster_by: Sequence[str] = ()
+    few_partitions: bool = False
 
     def derived_columns(self) -> dict[str, tuple[str, T.DataType]]:
         """The partition columns that are computed from others, with their SQL and type."""
@@ -251,7 +253,8 @@ class Table:
     def _write(self, batch: DataFrame, mode: str, partitions: str = "dynamic") -> None:
         """Rebalancing gives each partition few files and splits a hot one over many tasks."""
         folders = self.spec.folders
-        batch = batch.hint("rebalance", *folders)
+        if folders and not self.spec.few_partitions:
+            batch = batch.hint("rebalance", *folders)
         if self.spec.cluster_by:
             batch = batch.sortWithinPartitions(*folders, *self.spec.cluster_by)
         batch.write.option("partitionOverwriteMode", partitions).parquet(self.path, mode, folders)

@@ -14,6 +14,7 @@ from tallyhouse.sources.files import spread
 OPEN_OBJECT = "map<string, variant>"
 MAX_COLUMNS = 20_000
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"
 _IN_ORDER = [("owner", "ascending"), ("position", "ascending"), ("name", "ascending")]
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*)(?=\.\d|[eE][+-]?\d)(?:\.\d+)?(?:[eE][+-]?\d+)?"
@@ -35,12 +36,17 @@ def parse_bodies(frame: DataFrame, schema: str, numbers_as_written: bool = False
     ``1.50`` reads as ``'1.50'`` rather than ``'1.5'``.
     """
     body = f"regexp_replace(body, r'{_NEXT_FRACTION}', '$1\"$2\"')" if numbers_as_written else "body"
-    # The parser ignores text after the first value; only a clean body lets it reach "complete".
-    wrapped = f"""try_parse_json(concat('{{"document":', {body}, ',"complete":true}}'))"""
-    parsed = f"try_cast({wrapped} AS struct<document: {schema}, complete: boolean>)"
-    # Filters cannot be pushed through a generator, so each body is parsed exactly once.
-    opened = frame.selectExpr("*", f"inline_outer(array({parsed}))")
-    return opened.withColumn("document", F.expr("IF(complete, document, NULL)")).drop("complete")
+    # Spark's parsers ignore text after the first value; only a clean body lets them reach "complete".
+    wrapped = f"""concat('{{"document":', {body}, ',"complete":true}}')"""
+    quick = f"from_json({wrapped}, 'document {schema}, complete boolean, _misfit string', {_STRICT})"
+    # The quick parser can lose sound fields after one of the wrong shape. Such bodies are read again.
+    careful = "try_variant_get(try_parse_json(_misfit), '$.{}', '{}')".format
+    document = f"""CASE
+        WHEN _misfit IS NULL THEN IF(complete, document, NULL)
+        WHEN {careful("complete", "boolean")} THEN {careful("document", schema)} END"""
+    # Filters cannot be pushed through a generator, so they never repeat the parsing.
+    opened = frame.selectExpr("*", f"inline_outer(array({quick}))")
+    return opened.selectExpr("* EXCEPT (document, complete, _misfit)", f"explode(array({document})) AS document")
 
 
 def read_pages(pages: DataFrame, api: str, schema: str, numbers_as_written: bool = False) -> DataFrame:
@@ -49,12 +55,14 @@ def read_pages(pages: DataFrame, api: str, schema: str, numbers_as_written: bool
     return parse_bodies(answered, schema, numbers_as_written).where("document IS NOT NULL").drop("body")
 
 
-def as_text_map(members: str, drop_objects: bool = False) -> str:
+def as_text_map(members: str) -> str:
     """SQL that turns an open object into text: booleans as ``True`` or ``False``, lists as JSON."""
-    if drop_objects:
-        members = f"map_filter({members}, (k, v) -> v IS NULL OR NOT startswith(to_json(v), '{{'))"
-    text = "CASE to_json(v) WHEN 'true' THEN 'True' WHEN 'false' THEN 'False' ELSE CAST(v AS string) END"
-    return f"transform_values({members}, (k, v) -> {text})"
+    return f"transform_values({members}, (k, v) -> IF(schema_of_variant(v) = 'BOOLEAN', initcap(string(v)), string(v)))"
+
+
+def without_objects(members: str) -> str:
+    """SQL for an open object without the members that are objects themselves."""
+    return f"map_filter({members}, (k, v) -> startswith(schema_of_variant(v), 'OBJECT') IS NOT TRUE)"
 
 
 def learn_names(frame: DataFrame, names: str, by: str = "''") -> dict[object, list[str]]:

@@ -22,9 +22,12 @@ class Inbox:
     @classmethod
     def filled_from(cls, rows: DataFrame, path: str, batches: int) -> "Inbox":
         """Deliver stored rows, in no particular order, for a stream to catch up on in several batches."""
-        tasks = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
-        inbox = cls(path, math.ceil(tasks / batches))
-        inbox.deliver(rows.repartition(batches * inbox.files_per_batch))
+        files, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+        if files < max(batches, cores):
+            files = batches * math.ceil(cores / batches)
+            rows = rows.repartition(files)
+        inbox = cls(path, math.ceil(files / batches))
+        inbox.deliver(rows)
         return inbox
 
     def deliver(self, rows: DataFrame) -> None:

@@ -19,9 +19,10 @@ from tallyhouse.streaming.inbox import Inbox
 # Each batch owns a partition of these tables, so handling it again overwrites its first attempt.
 BY_BATCH = ("batch_id",)
 SPLIT_TABLES = [
-    TableSpec(f"streamed_split_{name}", BY_BATCH) for name in ("orders", "order_items", "item_states", "rejects")
+    TableSpec(f"streamed_split_{name}", BY_BATCH, few_partitions=True)
+    for name in ("orders", "order_items", "item_states", "rejects")
 ]
-FLAT_STATES = TableSpec("streamed_flat_item_states", BY_BATCH, cluster_by=("created_at",))
+FLAT_STATES = TableSpec("streamed_flat_item_states", BY_BATCH, cluster_by=("created_at",), few_partitions=True)
 
 _ORDER_ID = read_as_sql("document.order.meta.idSalesOrder", "bigint")
 _IS_USABLE = f"({IS_MESSAGE_FILE} AND size(document.order.items) > 0 AND {_ORDER_ID} IS NOT NULL) IS TRUE"

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.naming import literal
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.small import fetch_metadata
 from tallyhouse.session import cached
@@ -13,11 +14,13 @@ from tallyhouse.streaming.inbox import Inbox
 from tallyhouse.web import events
 from tallyhouse.web.commerce import confirmed_pairs
 
-SEEN_EVENTS = TableSpec("streamed_event_keys", month_of="event_day", cluster_by=("event_day", "event_name"))
+SEEN_IDS = TableSpec("streamed_daily_ids", month_of="event_day", cluster_by=("event_day",))
 DAILY_COUNTS = TableSpec("streamed_daily_counts", month_of="event_date_nk")
 SEEN_MENTIONS = TableSpec("streamed_order_mentions", month_of="event_day", cluster_by=("event_day",))
 PAIRS = TableSpec("streamed_purchase_pairs", month_of="purchase_time")
 
+COUNTED = {"event": "number_of_events", "user": "number_of_unique_users", "session": "number_of_unique_sessions"}
+
 
 def consume_daily_counts(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Keep exact daily counts of events, users and sessions per event name."""
@@ -26,21 +29,31 @@ def consume_daily_counts(inbox: Inbox, warehouse: Warehouse) -> Table:
 
 
 def count_event_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Note the batch's event keys and recount only the days that it touches.
+    """Note the events, users and sessions that are new to their day, and recount only those days.
 
-    All counts are distinct counts, so keys noted twice, by a resend or a retry, change nothing.
+    Each is noted once, so counting needs no distinct, and a resend or a retry changes nothing.
     """
-    keys = events.visits(batch).where("user_pseudo_id IS NOT NULL").select("event_day", *events.EVENT_KEY, "ga_session_id")
-    seen, counts = warehouse.table(SEEN_EVENTS), warehouse.table(DAILY_COUNTS)
-    with cached(keys.distinct()) as arrived:
-        seen.append(arrived)
+    ids = (
+        events.visits(batch)
+        .where("user_pseudo_id IS NOT NULL")
+        .selectExpr("*", f"explode(array({', '.join(map(literal, COUNTED))})) AS kind")
+        .selectExpr(
+            "event_day",
+            "event_name",
+            "kind",
+            "IF(kind = 'session', ga_session_id, user_pseudo_id) AS id",
+            "IF(kind = 'event', event_timestamp, 0) AS moment",
+        )
+        .where("id IS NOT NULL")
+    )
+    seen, counts = warehouse.table(SEEN_IDS), warehouse.table(DAILY_COUNTS)
+    with cached(ids.distinct()) as arrived:
         days = _days_of(arrived)
+        seen.append_absent(arrived, arrived.columns)
     recounted = aggregate(
         seen.read_days(days).withColumnRenamed("event_day", "event_date_nk"),
         ["event_date_nk", "event_name"],
-        number_of_events="count(DISTINCT event_timestamp, user_pseudo_id)",
-        number_of_unique_users="count(DISTINCT user_pseudo_id)",
-        number_of_unique_sessions="count(DISTINCT ga_session_id)",
+        **{column: f"count_if(kind = '{kind}')" for kind, column in COUNTED.items()},
     )
     counts.replace_where(recounted, counts.on_days(days))
 
