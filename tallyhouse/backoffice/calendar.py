@@ -42,7 +42,8 @@ def calendar_days(start: date, end: DataFrame) -> DataFrame:
 
     ``date_week_num`` counts Mondays within the calendar year, so a year can begin in week ``00``.
     """
-    days = end.where(F.col("last_day") >= start).select(F.explode(F.sequence(F.lit(start), "last_day")).alias("date_nk"))
+    every_day = F.explode(F.sequence(F.lit(start), "last_day"))
+    days = end.where(F.col("last_day") >= start).select(every_day.alias("date_nk"))
     return days.selectExpr(
         "date_nk",
         *(f"date_format(date_nk, '{pattern}') AS {name}" for name, pattern in LABELS.items()),

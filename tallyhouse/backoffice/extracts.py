@@ -63,4 +63,5 @@ def extract_cells(stored: DataFrame) -> DataFrame:
 def _filled_headers(blocks: DataFrame) -> DataFrame:
     """Per file, the ``headers`` under which any record has a value."""
     filled = "filter(header, (name, place) -> exists(records, record -> get(record, place) <> ''))"
-    return aggregate(blocks.selectExpr("file_path", f"explode({filled}) AS name"), ["file_path"], headers="sort_array(collect_set(name))")
+    names = blocks.selectExpr("file_path", f"explode({filled}) AS name")
+    return aggregate(names, ["file_path"], headers="sort_array(collect_set(name))")

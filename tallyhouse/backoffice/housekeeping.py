@@ -14,7 +14,7 @@ from tallyhouse.sinks.marks import Batch, MarkLog
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources import files
-from tallyhouse.sources.delimited import read_blocks
+from tallyhouse.sources.delimited import read_headers
 from tallyhouse.sources.lake import Lake
 
 MESSAGE_SOURCE = ("feed", "business_type")
@@ -43,28 +43,30 @@ def archive_messages(lake: Lake, warehouse: Warehouse, *, run_at: datetime, repl
     """Copy every message that arrived since its feed's and tenant's mark, then log the new marks."""
     batch = copy_new_messages(lake, warehouse, run_at, replay_date)
     archive = warehouse.table(MESSAGE_ARCHIVE)
-    if not batch.is_empty:
-        MarkLog(warehouse).commit(batch, run_at, stored=archive.read())
+    archive_marks(warehouse).commit(batch, run_at, stored=archive.read())
     return archive
 
 
+def archive_marks(warehouse: Warehouse) -> MarkLog:
+    return MarkLog(warehouse, MESSAGE_ARCHIVE.name, MESSAGE_SOURCE)
+
+
 def copy_new_messages(lake: Lake, warehouse: Warehouse, run_at: datetime, replay_date: date | None = None) -> Batch:
     """The writing half of :func:`archive_messages`. However often it runs, a file is stored once."""
     arrived = lake.messages().where(F.col("modified_at") <= run_at)
-    batch = MarkLog(warehouse).next_batch("message_archive", arrived, MESSAGE_SOURCE, replay_date)
+    batch = archive_marks(warehouse).next_batch(arrived, replay_date)
     archive = warehouse.table(MESSAGE_ARCHIVE)
     if batch.is_empty:
         archive.create(batch.files.schema)
     else:
-        archive.append_absent(batch.files, [*MESSAGE_SOURCE, "file_path", "modified_at"])
+        archive.append_absent(batch.files, ["file_path", "modified_at", *MESSAGE_SOURCE])
     return batch
 
 
 def audit_headers(lake: Lake, warehouse: Warehouse) -> list[Table]:
     """Store how each header of the dropped files is renamed, and where one file's headers would collide."""
-    blocks = read_blocks(lake.files("**.csv", "**.csv.gz", "**.zip"), F.expr(_SEPARATOR))
     names, collisions = warehouse.table("header_names"), warehouse.table("header_collisions")
-    with cached(blocks.where("first_record_no = 1").select("file_path", "member", "header")) as headers:
+    with cached(read_headers(lake.files("**.csv", "**.csv.gz", "**.zip"), F.expr(_SEPARATOR))) as headers:
         run_together(
             lake.spark,
             [
@@ -99,5 +101,5 @@ def header_collisions(headers: DataFrame) -> DataFrame:
     return (
         headers.select("*", F.explode(renamed).alias("rule", "names"))
         .selectExpr("*", f"explode({repeated}) AS name")
-        .selectExpr("file_path", "member", "rule", "name", "filter(header, (raw, place) -> names[place] = name) AS raw_headers")
+        .selectExpr("* EXCEPT (header, names)", "filter(header, (raw, place) -> names[place] = name) AS raw_headers")
     )

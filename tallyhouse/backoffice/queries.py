@@ -8,7 +8,6 @@ from tallyhouse.backoffice import calendar, copies, exports, extracts, housekeep
 from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.operators.profile import profile_tables
-from tallyhouse.sinks.marks import MarkLog
 from tallyhouse.snapshot import RUN_AT, RUN_DATE, open_snapshot
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.schemas import SHEETS
@@ -28,6 +27,11 @@ def ingest_mapping_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mapping_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states, cities, categories and traffic sources that no sheet maps, and how many rows use each."""
+    return sheets.mapping_gaps(*open_snapshot(spark, data_dir))
+
+
 def ingest_latest_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each ledger source's last invoice extract and return the cells of its filled columns."""
     lake, warehouse = open_snapshot(spark, data_dir)
@@ -79,8 +83,7 @@ def load_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     housekeeping.copy_new_messages(lake, warehouse, run_at=midnight(date(2025, 1, 3)))
     housekeeping.archive_messages(lake, warehouse, run_at=RUN_AT)
     housekeeping.archive_messages(lake, warehouse, run_at=RUN_AT)
-    entries = MarkLog(warehouse).entries()
-    return entries.selectExpr("scope[0] AS feed", "scope[1] AS business_type", "* EXCEPT (job, scope)")
+    return housekeeping.archive_marks(warehouse).entries()
 
 
 def normalize_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing the hand-kept spreadsheet tabs as mapping tables."""
+"""The hand-kept spreadsheet tabs: publishing them as mapping tables, and finding what they lack."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,13 +6,28 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.catalog.builds import catalog_loads
+from tallyhouse.catalog.models import latest_loads
+from tallyhouse.functions.casts import read_as_sql
+from tallyhouse.functions.naming import literal
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.cleaning import mark_missing, stamp
+from tallyhouse.operators.joins import lookup, union_by_name
+from tallyhouse.orders.shop import ORDER_CITY, stored_orders, stored_states
 from tallyhouse.session import run_together
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.schemas import SHEETS
+from tallyhouse.web.jobs import final_visits
+
+# For each sheet, the parts of its key: as the data spells them, and as the sheet does.
+_KEYS = {
+    "status": (["lower(feed)", "string(state_id)"], ["lower(feed)", f"string({read_as_sql('state_id', 'bigint')})"]),
+    "cities": ([ORDER_CITY], ["order_city_name"]),
+    "categories": (["string(id_category)"], ["id_product_category"]),
+    "channels": (["source", "medium", "traffic_name"], ["traffic_source", "traffic_medium", "traffic_name"]),
+}
 
 
 def publish_sheets(
@@ -32,3 +47,24 @@ def clean_sheet(sheet: DataFrame) -> DataFrame:
     """Drop rows whose first cell is empty and keep the first of equal rows. Conflicting rows all stay."""
     cells = [name for name in sheet.columns if name != "row_no"]
     return mark_missing(aggregate(sheet.dropna(subset=cells[:1]), cells, row_no="min(row_no)"))
+
+
+def mapping_gaps(lake: Lake, warehouse: Warehouse, web_tenant: str = "b2c") -> DataFrame:
+    """The keys that the data uses but a tenant's sheet lacks, with the number of rows that each affects.
+
+    A key of several parts is written with `` / `` between them.
+    """
+    users = {
+        "status": stored_states(lake, warehouse),
+        "cities": stored_orders(lake, warehouse),
+        "categories": latest_loads(catalog_loads(lake, warehouse)),
+        "channels": final_visits(lake).fillna("undefined").selectExpr("*", f"{literal(web_tenant)} AS business_type"),
+    }
+    used = union_by_name(_keys(users[sheet], sheet, parts) for sheet, (parts, _) in _KEYS.items())
+    listed = union_by_name(_keys(lake.sheet(sheet), sheet, parts) for sheet, (_, parts) in _KEYS.items())
+    return lookup(aggregate(used, used.columns, row_count="count(*)"), listed, used.columns, "left_anti")
+
+
+def _keys(rows: DataFrame, sheet: str, parts: Sequence[str]) -> DataFrame:
+    key = " || ' / ' || ".join(parts)
+    return rows.selectExpr(f"'{sheet}' AS sheet", "business_type", f"{key} AS key").where("key <> ''")

@@ -76,3 +76,28 @@ FROM (
         ON modified_at::TIMESTAMP <= run_at
     GROUP BY ALL)
 """
+
+MAPPING_GAPS = """
+WITH used AS (
+    SELECT 'status' AS sheet, business_type, lower(feed) || ' / ' || state_id AS key FROM shop_item_states
+    UNION ALL
+    SELECT 'cities', business_type, if(feed = 'split', city_name, if(business_type = 'b2c', address3, address2))
+    FROM shop_orders
+    UNION ALL
+    SELECT 'categories', business_type, id_category::VARCHAR FROM catalog_products
+    QUALIFY inserted_at = max(inserted_at) OVER (PARTITION BY business_type, feed)
+    UNION ALL
+    SELECT 'channels', 'b2c', array_to_string([coalesce(part, 'undefined')
+        FOR part IN [traffic_source.source, traffic_source.medium, traffic_source.name]], ' / ')
+    FROM web_events WHERE shard_kind = 'final'
+), listed AS (
+    SELECT sheet, business_type, CASE sheet
+        WHEN 'status' THEN lower(feed) || ' / ' || try_cast(state_id AS BIGINT)
+        WHEN 'cities' THEN order_city_name
+        WHEN 'categories' THEN id_product_category
+        ELSE traffic_source || ' / ' || traffic_medium || ' / ' || traffic_name END AS key
+    FROM mapping_sheets
+)
+SELECT *, count(*) AS row_count FROM used ANTI JOIN listed USING (sheet, business_type, key)
+WHERE key <> '' GROUP BY ALL
+"""

@@ -40,7 +40,7 @@ HISTORY_FIELDS = (
 
 def catalog_loads(lake: Lake, warehouse: Warehouse, tenants: Sequence[str] | None = None) -> DataFrame:
     """The lake's earlier loads together with the feeds that the warehouse has loaded."""
-    loads = lake.table("catalog_products")
+    loads = lake.history("catalog_products")
     for name in warehouse.table_names():
         if name.startswith(FEED_TABLE_PREFIX):
             loads = loads.union(cast_to_schema(warehouse.table(name).read(), loads.schema))

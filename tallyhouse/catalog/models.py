@@ -32,7 +32,8 @@ def category_dimension(catalog: DataFrame, category_sheet: DataFrame) -> DataFra
     key = ["business_type", "id_product_category"]
     names = catalog.selectExpr(*SOURCE, "id_category AS id_product_category", "category_name_en").distinct()
     mapped = category_sheet.drop("row_no").distinct().withColumnRenamed("id_product_category", "id_text")
-    pairs = lookup(names.selectExpr("*", "string(id_product_category) AS id_text"), mapped, ["business_type", "id_text"])
+    names = names.selectExpr("*", "string(id_product_category) AS id_text")
+    pairs = lookup(names, mapped, ["business_type", "id_text"])
     texts = {
         "category_l1_name_en": "coalesce(category_l1_name_en, category_name_en, 'unassigned')",
         "category_name_en": "category_name_en",
@@ -51,8 +52,11 @@ def price_history(loads: DataFrame) -> DataFrame:
     product = [*SOURCE, "sku"]
     state = ["gross_default_price", "if_simple_active"]
     in_order = f"OVER (PARTITION BY {', '.join(SOURCE)} ORDER BY inserted_at)"
-    sequence = loads.select(*SOURCE, "inserted_at").distinct()
-    sequence = sequence.selectExpr("*", f"row_number() {in_order} AS load_no", f"lead(inserted_at) {in_order} AS next_load")
+    sequence = (
+        loads.select(*SOURCE, "inserted_at")
+        .distinct()
+        .selectExpr("*", f"row_number() {in_order} AS load_no", f"lead(inserted_at) {in_order} AS next_load")
+    )
 
     named = loads.where("id_sku_simple IS NOT NULL").selectExpr("*", "upper(id_sku_simple) AS sku")
     sightings = aggregate(named, [*product, "inserted_at"], **{name: f"max({name})" for name in state})

@@ -60,7 +60,8 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--lake", required=True, help="folder with the input tables")
     batch.add_argument("--files-root", help="read dropped files from this folder, not from the lake")
     batch.add_argument("--messages-root", help="read order messages from this folder, not from the lake")
-    batch.add_argument("--run-at", type=utc_time, default=datetime.now(UTC), help="run date or time (default: now)")
+    batch.add_argument("--sheets-root", help="read mapping sheets from the CSV files in this folder")
+    batch.add_argument("--run-at", type=_utc_time, default=datetime.now(UTC), help="run date or time (default: now)")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -79,7 +80,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def utc_time(text: str) -> datetime:
+def _open(args: argparse.Namespace) -> tuple[Lake, Warehouse]:
+    spark = build_session()
+    lake = Lake(spark, args.lake, args.files_root, args.messages_root, args.sheets_root)
+    return lake, Warehouse(spark, args.warehouse)
+
+
+def _utc_time(text: str) -> datetime:
     return convert(text, datetime)
 
 

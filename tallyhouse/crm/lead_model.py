@@ -53,6 +53,7 @@ def fit_conversion(leads: DataFrame) -> LogisticRegressionModel:
     count = leads.count()
     if not count:
         raise ValueError("There are no leads to learn from.")
-    examples = aggregate(leads.selectExpr("traits", "double(converted) AS label"), ["traits", "label"], weight="count(*)")
+    labelled = leads.selectExpr("traits", "double(converted) AS label")
+    examples = aggregate(labelled, ["traits", "label"], weight="count(*)")
     learner = LogisticRegression(weightCol="weight", regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-5)
     return learner.fit(with_features(examples.sortWithinPartitions("traits", "label")))

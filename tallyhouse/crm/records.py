@@ -36,5 +36,7 @@ def keyset_pages(versions: DataFrame, cursor: datetime, page_size: int = PAGE_SI
     records = last_per_key(versions.select(*RECORD_KEY, "created_date", "seen_at"), RECORD_KEY, ["seen_at"])
     wanted = records.drop("seen_at").where(F.col("created_date") >= cursor)
     return with_preceding(wanted, ["object_name"], ["created_date", "record_id"], earlier=("sum", "1")).selectExpr(
-        *wanted.columns, f"earlier div {page_size} + 1 AS page_no", f"int(earlier % {page_size}) + 1 AS position_in_page"
+        *wanted.columns,
+        f"earlier div {page_size} + 1 AS page_no",
+        f"int(earlier % {page_size}) + 1 AS position_in_page",
     )

@@ -64,7 +64,7 @@ def receivables(versions: DataFrame, run_date: date) -> DataFrame:
         overdue="sum(IF(late, shortfall, 0))",
         late_since="min(IF(late, due, NULL))",
     )
-    bookings = _bookings(versions, project=("ProjectName__c", "string")).withColumnRenamed("record_id", "sales_order_id")
+    bookings = _bookings(versions, project=("ProjectName__c", "string"))
     return bookings.join(accounts, "sales_order_id", "left").selectExpr(
         "sales_order_id",
         "project",
@@ -102,4 +102,4 @@ def team_rollup(versions: DataFrame) -> DataFrame:
 
 def _bookings(versions: DataFrame, **fields: tuple[str, str]) -> DataFrame:
     bookings = current(versions, "SalesOrder__c", status=("Status__c", "string"), **fields)
-    return bookings.where("status IS DISTINCT FROM 'Cancelled'")
+    return bookings.where("status IS DISTINCT FROM 'Cancelled'").withColumnRenamed("record_id", "sales_order_id")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.crm.records import RECORD_KEY
 from tallyhouse.functions.predicates import any_of, one_of
-from tallyhouse.operators.aggregates import aggregate, last_per_key
+from tallyhouse.operators.aggregates import last_per_key
 from tallyhouse.operators.cleaning import stamp
 from tallyhouse.operators.joins import KeySet
 from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.marks import MarkLog, Marks
+from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.documents import OPEN_OBJECT, learn_names, parse_bodies, spread_members, without_objects
@@ -21,8 +21,9 @@ from tallyhouse.sources.lake import Lake
 
 # How far back an object's first load reaches.
 FIRST_LOAD_SPAN = timedelta(days=5 * 365)
-# Each object has a mark on both of these columns, logged under these names.
-MARK_JOBS = {"created_date": "crm_created", "last_modified_date": "crm_modified"}
+# Each object has a mark on both of these columns.
+MARKED_COLUMNS = ["created_date", "last_modified_date"]
+MARK_SCOPE = ("object_name", "marked_column")
 
 
 def sync_objects(
@@ -38,8 +39,8 @@ def sync_objects(
     An object's first run replaces its table. Later runs upsert what was created or modified since
     its marks, or with ``keep_versions`` add it beside the earlier versions.
     """
-    log = MarkLog(warehouse)
-    marks = {column: log.marks(job) for column, job in MARK_JOBS.items()}
+    log = MarkLog(warehouse, "crm", MARK_SCOPE)
+    marks = log.marks()
     versions = lake.table("crm_records").where(one_of("object_name", objects) & (F.col("seen_at") <= run_at))
     with cached(_as_rows(_changed_records(versions, marks, run_at))) as changed:
 
@@ -47,7 +48,7 @@ def sync_objects(
             own = changed.where(F.col("object_name") == object_name).drop("object_name")
             rows = stamp(spread_members(own, "fields", keys, str.lower), run_at)
             table = warehouse.table(object_table(object_name))
-            if (object_name,) not in marks["created_date"]:
+            if (object_name, "created_date") not in marks:
                 table.replace(rows)
             elif keep_versions:
                 table.append_absent(rows, ["record_id", "seen_at"])
@@ -57,8 +58,8 @@ def sync_objects(
 
         fields = learn_names(changed, "map_keys(fields)", by="object_name")
         tables = run_together(lake.spark, [partial(store, *found) for found in fields.items()])
-        if tables:
-            log.record(_new_marks(changed), run_at)
+        times = changed.unpivot("object_name", MARKED_COLUMNS, "marked_column", "time")
+        log.record(greatest_times(times, MARK_SCOPE, "time"), run_at)
     return tables
 
 
@@ -67,21 +68,18 @@ def object_table(object_name: str) -> TableSpec:
     return TableSpec(f"crm_{object_name}", ("created_year",), cluster_by=("record_id",))
 
 
-def _changed_records(versions: DataFrame, marks: dict[str, Marks], run_at: datetime) -> DataFrame:
+def _changed_records(versions: DataFrame, marks: Marks, run_at: datetime) -> DataFrame:
+    """The current versions that are due. After a first run, only records with a due version are reduced."""
     is_due = _is_due(marks, run_at)
-    if marks["created_date"]:
+    if marks:
         versions = KeySet(versions.where(is_due).select(*RECORD_KEY)).members(versions)
     return last_per_key(versions, RECORD_KEY, ["seen_at"]).where(is_due)
 
 
-def _is_due(marks: dict[str, Marks], run_at: datetime) -> Column:
+def _is_due(marks: Marks, run_at: datetime) -> Column:
     """At or after either of its object's marks, or recent enough for an object that has none."""
-    since_marks = (
-        (F.col("object_name") == name) & (F.col(column) >= mark)
-        for column, by_object in marks.items()
-        for (name,), mark in by_object.items()
-    )
-    is_first_run = ~one_of("object_name", [name for (name,) in marks["created_date"]])
+    since_marks = ((F.col("object_name") == name) & (F.col(column) >= mark) for (name, column), mark in marks.items())
+    is_first_run = ~one_of("object_name", [name for name, _ in marks])
     return any_of(since_marks) | (is_first_run & (F.col("created_date") >= run_at - FIRST_LOAD_SPAN))
 
 
@@ -91,9 +89,3 @@ def _as_rows(records: DataFrame) -> DataFrame:
         f"CAST({without_objects('document')} AS map<string, string>) AS fields",
         "year(created_date) AS created_year",
     )
-
-
-def _new_marks(loaded: DataFrame) -> DataFrame:
-    greatest = aggregate(loaded, ["object_name"], **{column: f"max({column})" for column in MARK_JOBS})
-    pairs = ", ".join(f"'{job}', {column}" for column, job in MARK_JOBS.items())
-    return greatest.selectExpr("array(object_name) AS scope", f"explode(map({pairs})) AS (job, mark)")

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import read_as_sql, typed_fields
 from tallyhouse.functions.naming import literal, plain_name
@@ -79,5 +80,6 @@ def campaign_returns(pages: DataFrame, visits: DataFrame) -> DataFrame:
     return (
         latest.join(earned, campaign, "left")
         .fillna(0, ["order_count", "revenue"])
-        .selectExpr("*", "try_divide(spend, order_count) AS cost_per_order", "try_divide(revenue, spend) AS return_on_spend")
+        .withColumn("cost_per_order", F.try_divide("spend", "order_count"))
+        .withColumn("return_on_spend", F.try_divide("revenue", "spend"))
     )

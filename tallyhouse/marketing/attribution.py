@@ -56,8 +56,8 @@ def load_attribution_files(
     files = lake.files(f"{folder}/**csv.gz").withColumn("folder", F.lit(folder))
     if recent_days_only:
         files = files.where(file_name_date().isin(search_days(run_at.date(), replay_date)))
-    marks, table = MarkLog(warehouse), warehouse.table(EVENTS)
-    batch = marks.next_batch("attribution", files, ["folder"], replay_date)
+    marks, table = MarkLog(warehouse, "attribution", ["folder"]), warehouse.table(EVENTS)
+    batch = marks.next_batch(files, replay_date)
     if batch.is_empty and table.exists():
         return table
 
@@ -81,7 +81,7 @@ def load_attribution_files(
 
 def build_install_cohorts(lake: Lake, warehouse: Warehouse, *, since: date = COHORTS_FROM) -> Table:
     """Replace the install cohorts, from the lake's history and the files loaded since."""
-    events, loaded = lake.table("attribution_events"), warehouse.table(EVENTS)
+    events, loaded = lake.history("attribution_events"), warehouse.table(EVENTS)
     if loaded.exists():
         renamed = loaded.read().selectExpr(*(f"{name} AS {name.strip('_')}" for name in KNOWN_COLUMNS))
         events = events.union(cast_to_schema(renamed, events.schema))

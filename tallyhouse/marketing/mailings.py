@@ -4,11 +4,14 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.casts import read_as
 from tallyhouse.functions.naming import free_names, snake_name_of
 from tallyhouse.functions.predicates import one_of
-from tallyhouse.operators.cleaning import coerce_timestamps
+from tallyhouse.operators.aggregates import aggregate
+from tallyhouse.operators.cleaning import coerce_timestamps, stack_as
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.maintenance import set_aside_files
 from tallyhouse.sinks.table import Table, TableSpec
@@ -17,8 +20,13 @@ from tallyhouse.sources.delimited import read_blocks, records, unreadable_files
 from tallyhouse.sources.documents import learn_names
 from tallyhouse.sources.lake import Lake
 
+TABLE_PREFIX = "sftp_"
+# The columns of all members taken together.
+ACTIVITY = """file_path string, archive_date date, target_table string, send_id string, subscriber_key string,
+    email_address string, created_at timestamp, bounce_reason string, device_attribute string"""
+
 _ARCHIVE_DATE = r"try_cast(regexp_replace(file_path, r'^.*(\d\d)(\d\d)(\d{4})\.zip$', '$3-$2-$1') AS date)"
-_TARGET = "'sftp_' || substring_index(member, '.', 1)"
+_TARGET = f"'{TABLE_PREFIX}' || substring_index(member, '.', 1)"
 _LINEAGE = ("file_path", "archive_date")
 
 
@@ -43,3 +51,29 @@ def load_mailing_archives(
         damaged = partial(set_aside_files, warehouse, "mailings", unreadable_files(blocks))
         *tables, _ = run_together(lake.spark, [*loads, damaged])
     return tables
+
+
+def stored_activity(warehouse: Warehouse) -> DataFrame:
+    """The records of all mailing tables, each with the name of its ``target_table``."""
+    names = (name for name in warehouse.table_names() if name.startswith(TABLE_PREFIX))
+    members = (warehouse.table(name).read().withColumn("target_table", F.lit(name)) for name in names)
+    return stack_as(warehouse.spark, ACTIVITY, members).withColumn("send_id", read_as("send_id", "bigint"))
+
+
+def engagement(activity: DataFrame) -> DataFrame:
+    """Per mailing, the subscribers that it was sent to, and how many of those opened it or bounced."""
+    members = {"sent": "Sent", "opened": "Opens", "bounced": "Bounces"}
+    subscribers = aggregate(
+        activity.where("send_id IS NOT NULL AND subscriber_key IS NOT NULL"),
+        ["send_id", "subscriber_key"],
+        **{fact: f"bool_or(target_table = '{TABLE_PREFIX}{member}')" for fact, member in members.items()},
+    )
+    return aggregate(
+        subscribers.where("sent"),
+        ["send_id"],
+        recipient_count="count(*)",
+        opened_count="count_if(opened)",
+        bounced_count="count_if(bounced)",
+        open_rate="count_if(opened) / count(*)",
+        bounce_rate="count_if(bounced) / count(*)",
+    )

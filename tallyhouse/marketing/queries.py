@@ -1,11 +1,8 @@
 """Ready-made runs of the marketing jobs over a snapshot of the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.casts import read_as
 from tallyhouse.marketing import ads, attribution, mailings
-from tallyhouse.operators.cleaning import stack_as
 from tallyhouse.snapshot import RUN_AT, open_snapshot
 from tallyhouse.sources.lake import Lake
 from tallyhouse.web.jobs import final_visits
@@ -36,8 +33,11 @@ def campaign_spend_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_marketing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack all mailing archives into a table per member and return those tables together."""
-    tables = mailings.load_mailing_archives(*open_snapshot(spark, data_dir))
-    schema = """file_path string, archive_date date, target_table string, send_id string, subscriber_key string,
-        email_address string, created_at timestamp, bounce_reason string, device_attribute string"""
-    together = stack_as(spark, schema, (t.read().withColumn("target_table", F.lit(t.name)) for t in tables))
-    return together.withColumn("send_id", read_as("send_id", "bigint"))
+    lake, warehouse = open_snapshot(spark, data_dir)
+    mailings.load_mailing_archives(lake, warehouse)
+    return mailings.stored_activity(warehouse)
+
+
+def mailing_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the mailing archives and return each mailing's recipients, opens and bounces."""
+    return mailings.engagement(ingest_marketing_archives(spark, data_dir))

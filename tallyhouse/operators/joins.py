@@ -1,14 +1,14 @@
 """Equi-joins arranged so that Spark can split a hot key over many tasks."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.naming import quoted
 from tallyhouse.functions.predicates import any_of, has_values
-from tallyhouse.operators.small import as_broadcast, broadcast_if_small, fetch_if_small
+from tallyhouse.operators.sizing import broadcast_if_small, fetch_if_small, is_light
 
 MAX_LITERAL_KEYS = 16
 
@@ -51,47 +51,59 @@ def attach_all(rows: DataFrame, *children: tuple[DataFrame, str]) -> DataFrame:
     return joined
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not among the unique keys of ``stored``, null matching null.
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str], stored_repeats: bool = False) -> DataFrame:
+    """The ``rows`` whose key is not in ``stored``, null matching null.
 
-    A small batch first narrows ``stored`` by its key hashes, so a large history is not shuffled.
+    ``stored_repeats`` says that a key may be stored many times, and has those reduced first.
     """
     columns = [quoted(key) for key in keys]
-    fingerprint = F.xxhash64(*columns)
-    stored = stored.select(columns)
-    wanted = broadcast_if_small(rows.select(fingerprint.alias("_fingerprint")))
-    if wanted is not None:
-        stored = stored.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
-    return lookup(rows, stored, keys, "left_anti", nulls_match=True)
+    candidates = _narrowed(stored.select(columns), rows.select(columns))
+    return lookup(rows, candidates.distinct() if stored_repeats else candidates, keys, "left_anti", nulls_match=True)
+
+
+def distinct_except(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``stored`` lacks, in one shuffle before which both sides are reduced."""
+    candidates = _narrowed(stored.select(rows.columns), rows)
+    both = rows.withColumn("_is_new", F.lit(True)).union(candidates.withColumn("_is_new", F.lit(False)))
+    return both.groupBy(rows.columns).agg(F.bool_and("_is_new").alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Filter a large history by the row hashes of a small batch, so that it is scanned but not shuffled."""
+    fingerprint = F.xxhash64(*map(quoted, batch.columns))
+    wanted = None if is_light(stored) else broadcast_if_small(batch.select(fingerprint.alias("_fingerprint")))
+    return stored if wanted is None else stored.join(wanted, fingerprint == F.col("_fingerprint"), "left_semi")
 
 
 class KeySet:
     """The distinct rows of a frame, used to divide other frames into members and the rest.
 
-    A few keys become a filter that reaches the scan, more are broadcast, and beyond that they are
-    joined with a shuffle.
+    A few keys become a filter that reaches the scan. More are broadcast to a large frame while they
+    measure small enough, and are otherwise joined with a shuffle.
     """
 
     def __init__(self, keys: DataFrame):
         self._keys = keys.distinct()
-        self._filter = None
-        fetched = fetch_if_small(self._keys)
-        if fetched is None:
-            return
-        if fetched.num_rows <= MAX_LITERAL_KEYS:
-            self._filter = any_of(map(has_values, fetched.to_pylist()))
-        else:
-            self._keys = as_broadcast(fetched, keys)
 
     def members(self, rows: DataFrame) -> DataFrame:
-        if self._filter is not None:
-            return rows.where(self._filter)
-        return lookup(rows, self._keys, self._keys.columns, "left_semi", nulls_match=True)
+        return self._join(rows, "left_semi") if self._filter is None else rows.where(self._filter)
 
     def others(self, rows: DataFrame) -> DataFrame:
-        if self._filter is not None:
-            return rows.where(~self._filter)
-        return lookup(rows, self._keys, self._keys.columns, "left_anti", nulls_match=True)
+        return self._join(rows, "left_anti") if self._filter is None else rows.where(~self._filter)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = self._keys if is_light(rows) else self._measured_keys
+        return lookup(rows, keys, self._keys.columns, how, nulls_match=True)
+
+    @cached_property
+    def _filter(self) -> Column | None:
+        few = fetch_if_small(self._keys, MAX_LITERAL_KEYS)
+        return None if few is None else any_of(map(has_values, few.to_pylist()))
+
+    @cached_property
+    def _measured_keys(self) -> DataFrame:
+        small = broadcast_if_small(self._keys)
+        return self._keys if small is None else small
 
 
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:

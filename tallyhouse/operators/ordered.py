@@ -54,6 +54,6 @@ def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFram
     """Per key, ``row_count`` and the exact ``median`` of the non-null values of a column."""
     counted = aggregate(frame.where(f"{value} IS NOT NULL"), [*keys, value], copies="count(*)")
     placed = with_preceding(counted, keys, [value], below=("sum", "copies"))
-    sized = lookup(placed, aggregate(counted, keys, row_count="sum(copies)"), keys, nulls_match=True)
+    sized = lookup(placed, aggregate(placed, keys, row_count="sum(copies)"), keys, nulls_match=True)
     middle = sized.where("2 * below <= row_count AND 2 * (below + copies) >= row_count")
     return aggregate(middle, keys, row_count="max(row_count)", median=f"avg({value})")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.naming import literal
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.small import fetch_if_small
+from tallyhouse.operators.sizing import fetch_if_small
 
 MAX_INLINE_PATTERNS = 200
 _ANCHOR_LENGTH = 4
@@ -25,11 +25,13 @@ def match_patterns(
     few = fetch_if_small(patterns, max_inline)
     if few is None:
         return lookup(rows, _matches_by_anchor(rows.select(column).distinct(), column, patterns), [column])
-    tests = "".join(
-        f"IF(contains({column}, {literal(p['_run'])}) AND {column} LIKE {literal(p['_like'])}, {literal(p['pattern'])}, ''), "
-        for p in few.to_pylist()
-    )
-    return rows.selectExpr("*", f"explode_outer(array_remove(array({tests}''), '')) AS pattern")
+    tests = [_inline_test(column, *found.values()) for found in few.to_pylist()] or ["''"]
+    return rows.selectExpr("*", f"explode_outer(array_remove(array({', '.join(tests)}), '')) AS pattern")
+
+
+def _inline_test(column: str, pattern: str, like: str, run: str) -> str:
+    """SQL that gives ``pattern`` where it matches, and else an empty text."""
+    return f"IF(contains({column}, {literal(run)}) AND {column} LIKE {literal(like)}, {literal(pattern)}, '')"
 
 
 def _matches_by_anchor(texts: DataFrame, column: str, patterns: DataFrame) -> DataFrame:

@@ -182,8 +182,8 @@ def new_states(candidates: DataFrame, stored: DataFrame, run_at: datetime) -> Da
         STATE_KEY,
         ["updated_at", "created_at", "fk_sales_order", "target_status_name"],
     )
-    blocking = stored.where(F.col("created_at") >= run_at - STATE_HORIZON).select(*STATE_KEY).distinct()
-    return unseen(newest, blocking, STATE_KEY)
+    blocking = stored.where(F.col("created_at") >= run_at - STATE_HORIZON)
+    return unseen(newest, blocking, STATE_KEY, stored_repeats=True)
 
 
 def _items(messages: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Monthly views of the shop: revenue cohorts, retention and merchant fulfilment."""
+"""Views of the shop: revenue cohorts, retention, merchant fulfilment and the flow of items."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import local_month
+from tallyhouse.functions.dates import MICROS_PER_HOUR, local_month
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import with_preceding
+from tallyhouse.orders.shop import ITEM_KEY
 
 
 def revenue_cohorts(order_fact: DataFrame, lifecycles: DataFrame) -> DataFrame:
@@ -14,7 +16,7 @@ def revenue_cohorts(order_fact: DataFrame, lifecycles: DataFrame) -> DataFrame:
     Shares are of the order month, so they are not retention rates. The row in which both months
     are equal shows the whole month. Split items, if given, count under their parent order.
     """
-    order = ["business_type", "id_sales_order"]
+    order = ["id_sales_order", "business_type"]
     month = ["business_type", "order_month"]
     gross_items = lifecycles.where("if_gross = 1").selectExpr(
         "*", "IF(feed = 'flat', fk_sales_order, fk_parent_order) AS id_sales_order"
@@ -22,7 +24,8 @@ def revenue_cohorts(order_fact: DataFrame, lifecycles: DataFrame) -> DataFrame:
     sales = (
         order_fact.where("NOT if_test_order AND order_date IS NOT NULL")
         .join(aggregate(gross_items, order, revenue="sum(item_aggregation_price)"), order)
-        .selectExpr("*", "trunc(first_order_date, 'month') AS cohort_month", "trunc(order_date, 'month') AS order_month")
+        .withColumn("cohort_month", F.trunc("first_order_date", "month"))
+        .withColumn("order_month", F.trunc("order_date", "month"))
     )
     buyers = aggregate(sales, [*month, "cohort_month", "customer_reference"], orders="count(*)", revenue="sum(revenue)")
 
@@ -105,3 +108,25 @@ def merchant_fulfilment(lifecycles: DataFrame) -> DataFrame:
         mean_delivery_days="try_divide(sum(days * timed), sum(timed))",
         p90_delivery_days="min(IF(covers_p90, days, NULL))",
     )
+
+
+def state_transitions(states: DataFrame) -> DataFrame:
+    """Per pair of states, how many items went straight from one to the other and how long that took.
+
+    An item enters a state when it first reports it; states entered at the same time follow their ids.
+    """
+    timed = states.where("state_id IS NOT NULL AND updated_at IS NOT NULL")
+    entered = aggregate(timed, [*ITEM_KEY, "state_id"], entered="unix_micros(min(updated_at))")
+    steps = with_preceding(entered, ITEM_KEY, ["entered", "state_id"], before=("max", "struct(entered, state_id)"))
+    return aggregate(
+        steps.where("before IS NOT NULL").selectExpr(
+            "*",
+            "before.state_id AS from_state_id",
+            "state_id AS to_state_id",
+            f"(entered - before.entered) / {MICROS_PER_HOUR} AS hours",
+        ),
+        ["business_type", "feed", "from_state_id", "to_state_id"],
+        item_count="count(*)",
+        mean_hours="avg(hours)",
+        longest_hours="max(hours)",
+    )

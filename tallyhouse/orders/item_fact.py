@@ -154,7 +154,7 @@ def _flat_and_child_orders(orders: DataFrame) -> DataFrame:
     """Real flat orders, and real split children that have a parent, under that parent's reference."""
     real = orders.where("NOT is_test")
     parents = aggregate(
-        orders.where("feed = 'split'"), ["business_type", "id_sales_order"], order_reference="min(order_reference)"
+        orders.where("feed = 'split'"), ["id_sales_order", "business_type"], order_reference="min(order_reference)"
     ).withColumnRenamed("id_sales_order", "fk_parent_order")
     children = real.where("feed = 'split' AND fk_parent_order IS NOT NULL").drop("order_reference")
     adopted = lookup(children, parents, ["business_type", "fk_parent_order"], "inner")

@@ -8,22 +8,22 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.predicates import one_of
-from tallyhouse.operators.aggregates import aggregate
-from tallyhouse.operators.small import fetch_metadata
+from tallyhouse.operators.sizing import spread
 from tallyhouse.orders import flat_feed, split_feed, tables
 from tallyhouse.orders.shop import stored_states
 from tallyhouse.orders.validation import IS_MESSAGE_FILE, with_verdicts
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.maintenance import WriteMode, replace_checked
-from tallyhouse.sinks.marks import Batch, MarkLog, Marks
+from tallyhouse.sinks.marks import Batch, MarkLog, Marks, greatest_times
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.files import search_days, spread
+from tallyhouse.sources.files import search_days
 from tallyhouse.sources.lake import Lake
 
 Part = Literal["orders", "items", "states"]
 ALL_PARTS: Sequence[Part] = ("orders", "items", "states")
 
+_PARSERS = {"flat": flat_feed.parse, "split": split_feed.parse}
 _CARRY = ("business_type", "inserted_at")
 _MESSAGE = ("file_path", "modified_at", "feed", "business_type", "body")
 
@@ -52,8 +52,9 @@ def load_flat_feed(
         incomplete = flat_feed.state_candidates(messages, ("file_path", "business_type"))
         incomplete = incomplete.where(f"NOT ({flat_feed.HAS_STATE_IDS})").distinct()
         warehouse.table(tables.REJECTED_STATES).append_absent(incomplete, incomplete.columns)
-        stored = stored_states(lake, warehouse) if mode == "append" else lake.table("shop_item_states")
-        return flat_feed.new_states(flat_feed.state_candidates(messages, _CARRY), stored.where("feed = 'flat'"), run_at)
+        stored = stored_states(lake, warehouse) if mode == "append" else lake.history("shop_item_states")
+        candidates = flat_feed.state_candidates(messages, _CARRY)
+        return flat_feed.new_states(candidates, stored.where("feed = 'flat'"), run_at)
 
     outputs = {
         "orders": (tables.FLAT_ORDERS, lambda parsed: flat_feed.orders(parsed, lake.sheet("denylist"), _CARRY)),
@@ -61,9 +62,11 @@ def load_flat_feed(
         "states": (tables.FLAT_STATES, states),
     }
     messages = _message_files(lake, "flat", tenants, run_at, replay_date, recent_folders_only)
-    initial = _end_of_history(lake, "flat") if after_history else None
-    batch = MarkLog(warehouse).next_batch(_job_name("flat", parts), messages, tables.TENANT, replay_date, initial)
-    return _store_batch(warehouse, batch, flat_feed.parse, dict(outputs[part] for part in parts), mode, run_at)
+    marks = _mark_log(warehouse, "flat", parts)
+    batch = marks.next_batch(messages, replay_date, _end_of_history(lake, "flat") if after_history else None)
+    written = _store_batch(warehouse, "flat", batch, dict(outputs[part] for part in parts), mode)
+    marks.commit(batch, run_at)
+    return written
 
 
 def load_split_feed(
@@ -95,35 +98,27 @@ def load_split_feed(
         "states": (tables.SPLIT_STATES, states),
     }
     messages = _message_files(lake, "split", tenants, run_at, replay_date, recent_folders_only)
-    initial = _end_of_history(lake, "split") if after_history else None
-    batch = MarkLog(warehouse).next_batch(_job_name("split", parts), messages, tables.TENANT, replay_date, initial)
-    return _store_batch(warehouse, batch, split_feed.parse, dict(outputs[part] for part in parts), mode, run_at)
+    marks = _mark_log(warehouse, "split", parts)
+    batch = marks.next_batch(messages, replay_date, _end_of_history(lake, "split") if after_history else None)
+    written = _store_batch(warehouse, "split", batch, dict(outputs[part] for part in parts), mode)
+    marks.commit(batch, run_at)
+    return written
 
 
 def validate_messages(lake: Lake, warehouse: Warehouse) -> list[Table]:
     """Give every order message a verdict, and quarantine those that fail with their unchanged body."""
     judged = with_verdicts(spread(lake.messages(), "file_path"))
     slim = judged.selectExpr("* EXCEPT (body)", "IF(verdict = 'ok', NULL, body) AS body")
-    verdicts = warehouse.table("message_verdicts")
+    verdicts, quarantine = warehouse.table("message_verdicts"), warehouse.table(tables.QUARANTINE)
     with cached(slim) as checked:
-        _, quarantine = run_together(
-            lake.spark,
-            [
-                lambda: verdicts.replace(checked.drop("body", "modified_at")),
-                lambda: set_aside(warehouse, checked.where("verdict <> 'ok'"), "verdict"),
-            ],
-        )
+        writes = [
+            partial(verdicts.replace, checked.drop("body", "modified_at")),
+            partial(_set_aside, quarantine, checked.where("verdict <> 'ok'").select(*_MESSAGE, "verdict")),
+        ]
+        run_together(lake.spark, writes)
     return [verdicts, quarantine]
 
 
-def set_aside(warehouse: Warehouse, messages: DataFrame, verdict: str) -> Table:
-    """Quarantine messages, each once, with the value of the SQL expression ``verdict``."""
-    quarantine = warehouse.table(tables.REJECTED_MESSAGES)
-    rows = messages.selectExpr(*_MESSAGE, f"{verdict} AS verdict")
-    quarantine.append_absent(rows, ["feed", "file_path", "modified_at"])
-    return quarantine
-
-
 def store_order_lines(lake: Lake, warehouse: Warehouse) -> list[Table]:
     """Store the lake's order lines by month. Flat lines without a SKU or a merchant are set aside."""
     lines, rejects = warehouse.table(tables.ORDER_LINES), warehouse.table(tables.REJECTED_ORDER_LINES)
@@ -134,18 +129,17 @@ def store_order_lines(lake: Lake, warehouse: Warehouse) -> list[Table]:
 
 def _store_batch(
     warehouse: Warehouse,
+    feed: str,
     batch: Batch,
-    parse: Callable[[DataFrame], DataFrame],
     outputs: Mapping[TableSpec, Callable[[DataFrame], DataFrame]],
     mode: WriteMode,
-    run_at: datetime,
 ) -> list[Table]:
-    """Parse a batch once, write all its tables and only then log its mark."""
+    """Parse a batch once and write all its tables, setting unreadable messages aside."""
     targets = [warehouse.table(spec) for spec in outputs]
     if batch.is_empty and all(table.exists() for table in targets):
         return targets
 
-    parsed = parse(spread(batch.files, "file_path"))
+    parsed = _PARSERS[feed](spread(batch.files, "file_path"))
     with cached(parsed.selectExpr("* EXCEPT (body)", "IF(document IS NULL, body, NULL) AS body")) as messages:
 
         def store(table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
@@ -157,13 +151,17 @@ def _store_batch(
             else:
                 table.append_absent(rows, content)
 
+        unreadable = messages.where("document IS NULL").select(*_MESSAGE)
         writes = [partial(store, table, build) for table, build in zip(targets, outputs.values())]
-        unreadable = partial(set_aside, warehouse, messages.where("document IS NULL"), "'unreadable'")
-        run_together(warehouse.spark, [*writes, unreadable])
-    MarkLog(warehouse).commit(batch, run_at)
+        writes.append(partial(_set_aside, warehouse.table(tables.UNREADABLE_MESSAGES[feed]), unreadable))
+        run_together(warehouse.spark, writes)
     return targets
 
 
+def _set_aside(table: Table, messages: DataFrame) -> None:
+    table.append_absent(messages, ["file_path", "modified_at"])
+
+
 def _message_files(
     lake: Lake, feed: str, tenants: Sequence[str] | None, run_at: datetime, start: date | None, recent_only: bool
 ) -> DataFrame:
@@ -171,11 +169,10 @@ def _message_files(
     return lake.messages(feed, days).where(IS_MESSAGE_FILE).where(one_of("business_type", tenants))
 
 
-def _job_name(feed: str, parts: Sequence[Part]) -> str:
-    """A load of only some tables keeps its own mark, so the other tables miss nothing."""
-    return "_".join([feed, *(part for part in ALL_PARTS if part in parts)])
+def _mark_log(warehouse: Warehouse, feed: str, parts: Sequence[Part]) -> MarkLog:
+    """A load of only some tables keeps its own marks, so the other tables miss nothing."""
+    return MarkLog(warehouse, "_".join([feed, *(part for part in ALL_PARTS if part in parts)]), tables.TENANT)
 
 
 def _end_of_history(lake: Lake, feed: str) -> Marks:
-    loaded = aggregate(lake.table("shop_orders").where(f"feed = '{feed}'"), tables.TENANT, mark="max(inserted_at)")
-    return {(row["business_type"],): row["mark"] for row in fetch_metadata(loaded, "tenants").to_pylist()}
+    return greatest_times(lake.history("shop_orders").where(one_of("feed", [feed])), tables.TENANT, "inserted_at")

@@ -15,7 +15,8 @@ from tallyhouse.orders.shop import ORDER_CITY
 # The day on which the split feed went live; its earlier orders were trials.
 SPLIT_FROM = date(2024, 1, 1)
 
-_CUSTOMER = ("business_type", "fk_customer")
+_ORDER = ("id_sales_order", "business_type")
+_CUSTOMER = ("fk_customer", "business_type")
 _MOMENT = (*_CUSTOMER, "created_at")
 
 
@@ -33,7 +34,7 @@ def order_fact(
     rows = _counted_rows(orders, split_from)
     placings = aggregate(
         map_city(rows, cities),
-        [*_MOMENT, "id_sales_order"],
+        ["id_sales_order", *_MOMENT],
         copies="sum(copies)",
         first_signup="min(customer_created_at)",
         last_signup="max(customer_created_at)",
@@ -63,7 +64,7 @@ def order_fact(
         "customer_conversion_days": whole_days(f"first_signup + {surplus}", "first_time"),
     }
     greatest = (F.max(value).alias(name) for name, value in values.items())
-    return placed.groupBy("business_type", "id_sales_order").agg(*greatest)
+    return placed.groupBy(*_ORDER).agg(*greatest).select("business_type", "id_sales_order", *values)
 
 
 def with_date_keys(fact: DataFrame) -> DataFrame:
@@ -83,14 +84,14 @@ def _counted_rows(orders: DataFrame, split_from: date) -> DataFrame:
     split = orders.where("feed = 'split'").where(F.col("created_at") >= midnight(split_from))
     parents = aggregate(
         split,
-        ["business_type", "id_sales_order"],
+        _ORDER,
         order_reference="max(coalesce(order_reference, string(id_sales_order)))",
         copies="count(*)",
     )
     children = split.where("fk_parent_order IS NOT NULL").selectExpr(
         *shared, "fk_parent_order AS id_sales_order", "0L AS shipping_fee"
     )
-    return flat.unionByName(lookup(children, parents, ["business_type", "id_sales_order"], "inner"))
+    return flat.unionByName(lookup(children, parents, _ORDER, "inner"))
 
 
 def _history(rows: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ from tallyhouse.catalog.builds import current_products
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.orders import builds, insights, item_fact, loads, recovery, split_feed
-from tallyhouse.orders.shop import ITEM_KEY, ORDER_KEY, Shop, stored_orders
+from tallyhouse.orders.shop import ORDER_KEY, Shop, stored_orders, stored_states
 from tallyhouse.snapshot import RUN_AT, RUN_DATE, open_snapshot
 
+_ITEM = ("business_type", "feed", "fk_sales_order", "item_id")
+
 
 def ingest_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole flat feed and return the main fields of each distinct order version."""
@@ -70,7 +72,9 @@ def backfill_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_order_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore orders, items and states from their text dumps and return the orders."""
     orders, _, _ = recovery.restore_dumps(*open_snapshot(spark, data_dir), run_at=RUN_AT)
-    return orders.read()
+    columns = """business_type id_sales_order fk_country fk_customer is_test order_reference order_exchange_rate
+        grand_total created_at inserted_at"""
+    return orders.read().select(columns.split())
 
 
 def write_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,16 +126,16 @@ def fact_items_details(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = """sku merchant brand fk_product_category item_price item_aggregation_price coupon_code
         address_country_nk exchange_rate channel city_name_en customer_category"""
     mapped = item_fact.with_mappings(items, lake.sheet("cities"), lake.sheet("customers"))
-    return mapped.select(*ITEM_KEY, *columns.split())
+    return mapped.select(*_ITEM, *columns.split())
 
 
 def fact_items_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's share of the loyalty points redeemed on its order."""
     lake, warehouse = open_snapshot(spark, data_dir)
     items = item_fact.item_lifecycles(Shop.load(lake, warehouse), lake.sheet("status"), RUN_AT)
-    priced = items.select(*ITEM_KEY, "lowest_rank", "item_aggregation_price", "order_points")
+    priced = items.select(*_ITEM, "lowest_rank", "item_aggregation_price", "order_points")
     return item_fact.with_points(priced).selectExpr(
-        *ITEM_KEY, "item_aggregation_price AS item_price", "order_points", "order_live_value", "item_points"
+        *_ITEM, "item_aggregation_price AS item_price", "order_points", "order_live_value", "item_points"
     )
 
 
@@ -160,3 +164,8 @@ def merchant_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, warehouse = open_snapshot(spark, data_dir)
     flat = Shop.load(lake, warehouse).where("feed = 'flat'")
     return insights.merchant_fulfilment(item_fact.item_lifecycles(flat, lake.sheet("status"), RUN_AT))
+
+
+def item_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items moved from each state to each other, and how many hours that took."""
+    return insights.state_transitions(stored_states(*open_snapshot(spark, data_dir)))

@@ -10,68 +10,33 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.predicates import in_range
 from tallyhouse.operators.cleaning import stamp
 from tallyhouse.operators.joins import attach_all
+from tallyhouse.orders import flat_feed, tables
 from tallyhouse.orders.denylist import flag_by_customer_id
-from tallyhouse.orders.tables import TENANT
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.delimited import declared_tables, read_blocks, typed_records
 from tallyhouse.sources.lake import Lake
 
+# Both sources hold the fields of the flat feed, but write flags as 0 and 1. Absent columns are null.
+_ORDER = {**flat_feed.ORDER, "is_test": "flag", "order_exchange_rate": "double", "cart_note": "string"}
+_ITEM = {**flat_feed.ITEM, "is_quantity_splittable": "flag"}
+
 # The columns of the shop's own tables.
 SHOP_TABLES = {
-    "sales_order": {
-        "id_sales_order": "bigint",
-        "order_reference": "string",
-        "customer_reference": "string",
-        "fk_sales_order_address_billing": "bigint",
-        "is_test": "flag",
-        "currency_iso_code": "string",
-        "created_at": "timestamp",
-    },
+    "sales_order": {**_ORDER, "fk_sales_order_address_billing": "bigint"},
     "customer": {"id_customer": "bigint", "customer_reference": "string", "created_at": "timestamp"},
-    "order_totals": {
-        "id_sales_order_totals": "bigint",
-        "fk_sales_order": "bigint",
-        "grand_total": "double",
-        "tax_total": "double",
-    },
+    "order_totals": {**flat_feed.TOTALS, "fk_sales_order": "bigint"},
     "expense": {"id_sales_expense": "bigint", "fk_sales_order": "bigint", "name": "string", "gross_price": "double"},
-    "address": {"id_sales_order_address": "bigint", "fk_country": "bigint", "address1": "string", "address3": "string"},
-    "order_item": {
-        "id_sales_order_item": "bigint",
-        "fk_sales_order": "bigint",
-        "sku": "string",
-        "merchant_reference": "string",
-        "quantity": "bigint",
-        "gross_price": "double",
-        "created_at": "timestamp",
-    },
+    "address": flat_feed.ADDRESS,
+    "order_item": {**_ITEM, "sku": "string", "merchant_reference": "string"},
     "state_history": {"fk_sales_order_item": "bigint", "fk_oms_order_item_state": "bigint", "created_at": "timestamp"},
 }
 
 # The columns of the text dumps.
 DUMPS = {
-    "orders": {
-        "id_sales_order": "bigint",
-        "fk_country": "bigint",
-        "fk_customer": "bigint",
-        "is_test": "flag",
-        "order_reference": "string",
-        "order_exchange_rate": "double",
-        "grand_total": "double",
-        "created_at": "timestamp",
-    },
-    "order_items": {
-        "id_sales_order_item": "bigint",
-        "fk_sales_order": "bigint",
-        "fk_sku_simple": "string",
-        "merchant_id": "string",
-        "quantity": "bigint",
-        "is_quantity_splittable": "flag",
-        "gross_price": "double",
-        "created_at": "timestamp",
-    },
+    "orders": {**_ORDER, **flat_feed.TOTALS, **flat_feed.ADDRESS, "customer_created_at": "timestamp"},
+    "order_items": {**_ITEM, "fk_sku_simple": "string", "merchant_id": "string"},
     "item_states": {
         "id_sales_order_item_state": "bigint",
         "fk_sales_order": "bigint",
@@ -83,23 +48,30 @@ DUMPS = {
 
 
 def backfill_orders(
-    lake: Lake, warehouse: Warehouse, *, first_id: int | None = None, last_id: int | None = None, folder: str = "shopdb"
+    lake: Lake,
+    warehouse: Warehouse,
+    *,
+    first_id: int | None = None,
+    last_id: int | None = None,
+    tenant: str = "b2c",
+    folder: str = "shopdb",
 ) -> list[Table]:
-    """Rebuild the orders, items and states of a range of order ids from the shop's own tables.
+    """Rebuild the orders, items and states of a range of order ids from a tenant's own shop tables.
 
     Both ends are included and either may be open. Running a range again replaces it.
     """
     with cached(read_blocks(lake.files(*(f"{folder}/*/{name}.csv" for name in SHOP_TABLES)))) as blocks:
         source = declared_tables(blocks, SHOP_TABLES)
         outputs = (
-            ("backfilled_orders", joined_orders(source), "id_sales_order"),
-            ("backfilled_order_items", joined_items(source), "fk_sales_order"),
-            ("backfilled_item_states", joined_states(source), "fk_sales_order"),
+            (tables.BACKFILLED_ORDERS, joined_orders(source), "id_sales_order"),
+            (tables.BACKFILLED_ITEMS, joined_items(source), "fk_sales_order"),
+            (tables.BACKFILLED_STATES, joined_states(source), "fk_sales_order"),
         )
 
-        def store(name: str, rows: DataFrame, order_id: str) -> Table:
-            table = warehouse.table(TableSpec(name, month_of="created_at", cluster_by=(order_id,)))
-            table.replace_where(rows, in_range(order_id, first_id, last_id))
+        def store(spec: TableSpec, rows: DataFrame, order_id: str) -> Table:
+            table = warehouse.table(spec)
+            covered = (F.col("business_type") == tenant) & in_range(order_id, first_id, last_id)
+            table.replace_where(rows.withColumn("business_type", F.lit(tenant)), covered)
             return table
 
         return run_together(lake.spark, [partial(store, *output) for output in outputs])
@@ -107,14 +79,16 @@ def backfill_orders(
 
 def joined_orders(source: Mapping[str, DataFrame]) -> DataFrame:
     """Each order with its customer, billing address, totals and expenses; a row per combination."""
-    customers = source["customer"].withColumnsRenamed({"id_customer": "fk_customer", "created_at": "customer_created_at"})
+    customers = source["customer"].withColumnsRenamed(
+        {"id_customer": "fk_customer", "created_at": "customer_created_at"}
+    )
     addresses = source["address"].withColumnRenamed("id_sales_order_address", "fk_sales_order_address_billing")
     totals = source["order_totals"].withColumnRenamed("fk_sales_order", "id_sales_order")
     expenses = source["expense"].withColumnsRenamed(
         {"fk_sales_order": "id_sales_order", "name": "expense_name", "gross_price": "expense_gross_price"}
     )
     return attach_all(
-        source["sales_order"],
+        source["sales_order"].drop("fk_customer"),
         (customers, "customer_reference"),
         (addresses, "fk_sales_order_address_billing"),
         (totals, "id_sales_order"),
@@ -147,10 +121,10 @@ def restore_dumps(lake: Lake, warehouse: Warehouse, *, run_at: datetime, folder:
     with cached(labelled) as blocks:
 
         def restore(name: str) -> Table:
-            rows = typed_records(blocks.where(F.col("dump") == name), DUMPS[name], keep=TENANT)
+            rows = typed_records(blocks.where(F.col("dump") == name), DUMPS[name], keep=tables.TENANT)
             if name == "orders":
                 rows = flag_by_customer_id(rows, lake.sheet("denylist"))
-            table = warehouse.table(TableSpec(f"restored_{name}", TENANT, few_partitions=True))
+            table = warehouse.table(tables.RESTORED[name])
             table.overwrite_partitions(stamp(rows, run_at))
             return table
 

@@ -16,37 +16,55 @@ from tallyhouse.sinks.table import TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
 
-ORDER_KEY = ("business_type", "feed", "fk_sales_order")
+# The id comes first because Spark sorts fastest when the first key rarely ties.
+ORDER_KEY = ("fk_sales_order", "business_type", "feed")
 ITEM_KEY = (*ORDER_KEY, "item_id")
 # Each feed and tenant keeps an order's city in another column.
 ORDER_CITY = "CASE WHEN feed = 'split' THEN city_name WHEN business_type = 'b2c' THEN address3 ELSE address2 END"
 
+# The warehouse tables that continue each history: their feed, and the columns that they name differently.
+_MORE_ORDERS = (
+    (tables.FLAT_ORDERS, "flat", {}),
+    (tables.BACKFILLED_ORDERS, "flat", {}),
+    (tables.RESTORED["orders"], "flat", {}),
+)
+_FLAT_LINE_NAMES = {
+    "id_sales_order_item": "item_id",
+    "fk_sku_simple": "sku",
+    "discount_amount_aggregation": "discount_amount",
+    "discount_amount_full_aggregation": "discount_amount_full",
+}
+_MORE_ITEMS = (
+    (tables.FLAT_ITEMS, "flat", _FLAT_LINE_NAMES),
+    (tables.BACKFILLED_ITEMS, "flat", _FLAT_LINE_NAMES),
+    (tables.RESTORED["order_items"], "flat", _FLAT_LINE_NAMES),
+    (tables.SPLIT_ITEMS, "split", {"fk_sku_simple": "item_id", "sk_sku_simple": "sku"}),
+)
+_DUMPED_STATE_NAMES = {"fk_sales_order_item": "item_id", "id_sales_order_item_state": "state_id"}
+_MORE_STATES = (
+    (tables.FLAT_STATES, "flat", {}),
+    (tables.BACKFILLED_STATES, "flat", {}),
+    (tables.RESTORED["item_states"], "flat", _DUMPED_STATE_NAMES),
+    (tables.SPLIT_STATES, "split", {"fk_sku_simple": "item_id"}),
+)
+
 
 def stored_orders(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    orders = _add_feed(lake.table("shop_orders"), warehouse, tables.FLAT_ORDERS, "flat", {})
+    orders = _continued(lake.history("shop_orders"), warehouse, _MORE_ORDERS)
     split = warehouse.table(tables.SPLIT_ORDERS)
     if not split.exists():
         return orders
     version = ["business_type", *split_feed.ORDER_FIELDS, "is_test"]
     versions = split.read().groupBy(version).agg(F.min("inserted_at").alias("inserted_at"))
-    return _add_rows(orders, versions, "split", {"channel_name": "channel"})
+    return _with_rows(orders, versions, "split", {"channel_name": "channel"})
 
 
 def stored_items(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    flat_names = {
-        "id_sales_order_item": "item_id",
-        "fk_sku_simple": "sku",
-        "discount_amount_aggregation": "discount_amount",
-        "discount_amount_full_aggregation": "discount_amount_full",
-    }
-    split_names = {"fk_sku_simple": "item_id", "sk_sku_simple": "sku"}
-    items = _add_feed(lake.table("shop_order_items"), warehouse, tables.FLAT_ITEMS, "flat", flat_names)
-    return _add_feed(items, warehouse, tables.SPLIT_ITEMS, "split", split_names)
+    return _continued(lake.history("shop_order_items"), warehouse, _MORE_ITEMS)
 
 
 def stored_states(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    states = _add_feed(lake.table("shop_item_states"), warehouse, tables.FLAT_STATES, "flat", {})
-    return _add_feed(states, warehouse, tables.SPLIT_STATES, "split", {"fk_sku_simple": "item_id"})
+    return _continued(lake.history("shop_item_states"), warehouse, _MORE_STATES)
 
 
 @dataclass(frozen=True)
@@ -73,18 +91,21 @@ class Shop:
         if first is None:
             return self
         recent = F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS)
-        headers = self.orders.where(recent).select("business_type", "feed", "id_sales_order")
+        headers = self.orders.where(recent).select("id_sales_order", "business_type", "feed")
         wanted = KeySet(self.items.where(recent).select(*ORDER_KEY).union(headers))
         return replace(self, items=wanted.members(self.items), states=wanted.members(self.states))
 
 
-def _add_feed(
-    history: DataFrame, warehouse: Warehouse, spec: TableSpec, feed: str, renames: Mapping[str, str]
+def _continued(
+    history: DataFrame, warehouse: Warehouse, sources: Sequence[tuple[TableSpec, str, Mapping[str, str]]]
 ) -> DataFrame:
-    table = warehouse.table(spec)
-    return _add_rows(history, table.read(), feed, renames) if table.exists() else history
+    for spec, feed, renames in sources:
+        table = warehouse.table(spec)
+        if table.exists():
+            history = _with_rows(history, table.read(), feed, renames)
+    return history
 
 
-def _add_rows(history: DataFrame, rows: DataFrame, feed: str, renames: Mapping[str, str]) -> DataFrame:
+def _with_rows(history: DataFrame, rows: DataFrame, feed: str, renames: Mapping[str, str]) -> DataFrame:
     renamed = rows.withColumnsRenamed(dict(renames)).withColumn("feed", F.lit(feed))
     return history.union(cast_to_schema(renamed, history.schema))

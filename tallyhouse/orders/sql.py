@@ -276,7 +276,8 @@ ORDER_FACT = _order_fact("(FROM shop_orders)")
 
 _LATER_MESSAGES = f"""(SELECT * FROM {SPLIT_MESSAGES} m WHERE modified_at > ALL (
     SELECT inserted_at FROM shop_orders o WHERE o.feed = 'split' AND o.business_type = m.business_type))"""
-_ENLARGED_ORDERS = f"(FROM shop_orders UNION ALL BY NAME SELECT *, 'split' AS feed FROM ({_split_orders(_LATER_MESSAGES)}))"
+_ENLARGED_ORDERS = f"""(FROM shop_orders
+    UNION ALL BY NAME SELECT *, 'split' AS feed FROM ({_split_orders(_LATER_MESSAGES)}))"""
 
 ORDER_FACT_AFTER_LOAD = f"""
 SELECT business_type, id_sales_order, if_test_order, order_reference, order_date, city_name_en,
@@ -412,7 +413,8 @@ FROM (
 
 def _cohort_columns(name: str, unit: str = "") -> str:
     share = f"(2000 * c.{name} + m.{name}) // nullif(2 * m.{name}, 0) / 1000"
-    return f"""m.{name}{unit} AS month_{name}, if(cohort_month = order_month, m.{name}, c.{name}){unit} AS cohort_{name},
+    return f"""m.{name}{unit} AS month_{name},
+        if(cohort_month = order_month, m.{name}, c.{name}){unit} AS cohort_{name},
         if(cohort_month = order_month, 1, {share}) AS {name}_share"""
 
 
@@ -455,3 +457,15 @@ SELECT business_type, merchant_id, date_trunc('month', order_date_nk)::DATE AS o
 FROM (SELECT *, lo IN (0, -1) AS lost, NOT lost AND hi = 5 AS delivered FROM {_ITEMS} WHERE feed = 'flat')
 GROUP BY ALL
 """
+
+STATE_TRANSITIONS = """
+SELECT business_type, feed, from_state_id, state_id AS to_state_id, count(*) AS item_count,
+    avg(hours) AS mean_hours, max(hours) AS longest_hours
+FROM (
+    SELECT *, lag(state_id) OVER w AS from_state_id, (entered - lag(entered) OVER w) / 3600000000 AS hours
+    FROM (
+        SELECT business_type, feed, fk_sales_order, item_id, state_id, min(epoch_us(updated_at)) AS entered
+        FROM shop_item_states WHERE state_id IS NOT NULL AND updated_at IS NOT NULL GROUP BY ALL)
+    WINDOW w AS (PARTITION BY business_type, feed, fk_sales_order, item_id ORDER BY entered, state_id))
+WHERE from_state_id IS NOT NULL GROUP BY ALL
+"""

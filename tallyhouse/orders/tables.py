@@ -16,7 +16,18 @@ SPLIT_ORDERS = TableSpec("split_orders", TENANT, "created_at", cluster_by=("id_s
 SPLIT_ITEMS = TableSpec("split_order_items", TENANT, "created_at", cluster_by=("fk_sales_order", "fk_sku_simple"))
 SPLIT_STATES = TableSpec("split_item_states", TENANT, "created_at", cluster_by=("fk_sales_order", "fk_sku_simple"))
 
-REJECTED_MESSAGES = TableSpec("rejected_messages", ("feed",), "modified_at")
+BACKFILLED_ORDERS = TableSpec("backfilled_orders", TENANT, "created_at", cluster_by=("id_sales_order",))
+BACKFILLED_ITEMS = TableSpec("backfilled_order_items", TENANT, "created_at", cluster_by=("fk_sales_order",))
+BACKFILLED_STATES = TableSpec("backfilled_item_states", TENANT, "created_at", cluster_by=("fk_sales_order",))
+RESTORED = {
+    dump: TableSpec(f"restored_{dump}", TENANT, few_partitions=True)
+    for dump in ("orders", "order_items", "item_states")
+}
+
+QUARANTINE = TableSpec("quarantined_messages", month_of="modified_at")
+UNREADABLE_MESSAGES = {
+    feed: TableSpec(f"unreadable_{feed}_messages", month_of="modified_at") for feed in ("flat", "split")
+}
 REJECTED_STATES = TableSpec("rejected_flat_item_states")
 
 ORDER_LINES = TableSpec(

@@ -17,7 +17,7 @@ from tallyhouse.crm import lead_model, sync
 from tallyhouse.functions.dates import Lookback
 from tallyhouse.marketing import ads, attribution, mailings
 from tallyhouse.orders import builds, loads, recovery
-from tallyhouse.plans import runs
+from tallyhouse.plans import analyses, runs, sql_models
 from tallyhouse.realestate import jobs as realestate
 from tallyhouse.realestate import price_model
 from tallyhouse.web import jobs as web
@@ -68,6 +68,8 @@ JOBS = {
         housekeeping.archive_messages,
         housekeeping.audit_headers,
         exports.export_report,
+        analyses.publish_analyses,
+        sql_models.build_sql_model,
         runs.order_run,
         runs.web_run,
         runs.listing_run,
@@ -110,6 +112,7 @@ def convert(value: object, kind: object) -> object:
         if value not in arguments:
             raise ValueError(f"{value!r} is not one of {', '.join(arguments)}.")
         return value
+    kind = origin or kind
     readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Lookback: Lookback.parse, str: str}
     if isinstance(value, str):
         value = readers.get(kind, json.loads)(value)

@@ -1,8 +1,8 @@
 """Ready-made end-to-end runs over a snapshot of the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.naming import literal
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.plans import runs
 from tallyhouse.plans.job_list import run_schedule, standard_job_list
@@ -37,7 +37,7 @@ def refresh_configured_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the standard list's ``models`` schedule and return each job's outputs with their row counts."""
     written = run_schedule(*open_snapshot(spark, data_dir), standard_job_list(), "models", RUN_AT)
     return union_by_name(
-        output.read().select(F.lit(job).alias("job"), F.lit(output.name).alias("output"), F.count("*").alias("row_count"))
+        output.read().selectExpr(f"{literal(job)} AS job", f"{literal(output.name)} AS output", "count(*) AS row_count")
         for job, outputs in written.items()
         for output in outputs
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Lookback, window_start
 from tallyhouse.functions.predicates import on_day, one_of
 from tallyhouse.operators.cleaning import cast_to_schema, mark_missing
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.realestate import portals, registry
 from tallyhouse.realestate.listing_fact import listing_fact
 from tallyhouse.session import cached, run_together
@@ -70,7 +71,7 @@ def archive_portal_attributes(lake: Lake, warehouse: Warehouse, *, crawl_date: d
 
 def stored_snapshots(lake: Lake, warehouse: Warehouse, crawl_date: date | None = None) -> DataFrame:
     """Both portals' snapshots: the lake's earlier crawls and those loaded since."""
-    snapshots = lake.table("listing_snapshots").where(on_day("inserted_at", crawl_date))
+    snapshots = lake.history("listing_snapshots").where(on_day("inserted_at", crawl_date))
     for portal, spec in SNAPSHOTS.items():
         table = warehouse.table(spec)
         if table.exists():
@@ -84,7 +85,8 @@ def build_listing_fact(
 ) -> Table:
     """Add the rows of each crawl date to the listing fact that both portals share."""
     table = warehouse.table(FACT_LISTINGS)
-    table.overwrite_partitions(listing_fact(stored_snapshots(lake, warehouse, crawl_date).where(one_of("portal", portals))))
+    snapshots = stored_snapshots(lake, warehouse, crawl_date).where(one_of("portal", portals))
+    table.overwrite_partitions(listing_fact(snapshots))
     return table
 
 
@@ -107,7 +109,7 @@ def reload_registry(
             fetches = registry.latest_fetches(pages, date_from, date_to)
             fields = learn_names(pages.selectExpr("explode(records) AS record"), "map_keys(record)").get("", [])
             rows = registry.current_records(pages, fetches, dataset, fields)
-            table.replace_keys(rows, fetches.select("record_date"), since=date_from)
+            table.replace_keys(rows, KeySet(fetches.select("record_date")), since=date_from)
         return table
 
     return run_together(lake.spark, [partial(reload, name) for name in datasets])

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.casts import MISSING, read_as_sql, typed_fields
 from tallyhouse.functions.dates import PROPERTY_OFFSET_HOURS, local_date, local_time, whole_days
 from tallyhouse.operators.aggregates import aggregate
+from tallyhouse.operators.sizing import spread
 from tallyhouse.realestate.portals import AREA_SEPARATOR
 
 MEASURE = "decimal(38, 9)"
@@ -31,7 +32,7 @@ def listing_fact(snapshots: DataFrame) -> DataFrame:
     Portal A's listings whose price is on request are left out.
     """
     numbered = (
-        snapshots.where("portal = 'b' OR portal = 'a' AND price_text = '1'")
+        spread(snapshots.where("portal = 'b' OR portal = 'a' AND price_text = '1'"))
         .selectExpr("* EXCEPT (listing_nk)", *typed_fields({"listing_nk": "bigint"}), "date(inserted_at) AS crawl_date")
         .where("listing_nk IS NOT NULL")
     )
@@ -41,7 +42,7 @@ def listing_fact(snapshots: DataFrame) -> DataFrame:
 
     listings = aggregate(
         numbered,
-        ["portal", "listing_nk", "crawl_date"],
+        ["listing_nk", "portal", "crawl_date"],
         property_type_name_en="min(type_identifier)",
         bedroom_name="max(bedroom_name)",
         bedroom_text="max(bedroom_value)",

@@ -1,9 +1,10 @@
-"""Views of the property market: price changes, price spreads, and asking against sold prices."""
+"""Views of the property market: asking prices and their changes, sold prices, rents and time on the market."""
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.casts import MISSING, mapped_fields
+from tallyhouse.functions.casts import MISSING, mapped_fields, read_as_sql
 from tallyhouse.operators.aggregates import aggregate, last_per_key
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import exact_medians
 
 SQUARE_FEET_PER_METRE = 10.7639
@@ -24,9 +25,12 @@ def price_changes(snapshots: DataFrame) -> DataFrame:
     numbered = priced_snapshots(snapshots).where("listing_nk IS NOT NULL")
     daily = aggregate(numbered, ["portal", "listing_nk", "crawl_date"], price="min(price)")
     # The window sees one row per crawl date, however often a listing was captured.
-    by_date = "OVER (PARTITION BY portal, listing_nk ORDER BY crawl_date)"
+    by_date = "OVER (PARTITION BY listing_nk, portal ORDER BY crawl_date)"
     compared = daily.selectExpr(
-        "* EXCEPT (price)", f"lag(crawl_date) {by_date} AS previous_date", f"lag(price) {by_date} AS previous_price", "price"
+        "* EXCEPT (price)",
+        f"lag(crawl_date) {by_date} AS previous_date",
+        f"lag(price) {by_date} AS previous_price",
+        "price",
     )
     return compared.where("price <> previous_price").selectExpr(
         "*", "price / previous_price - 1 AS change_ratio", f"bigint(row_number() {by_date}) AS change_no"
@@ -46,7 +50,7 @@ def rate_quantiles(snapshots: DataFrame) -> DataFrame:
 
 def asking_versus_sold(listing_fact: DataFrame, transaction_fact: DataFrame) -> DataFrame:
     """Per area, the exact median price per square foot of listings as last seen and of registered sales."""
-    listing = ["listing_source_nk", "listing_nk"]
+    listing = ["listing_nk", "listing_source_nk"]
     sightings = listing_fact.select(*listing, "crawl_date", "area_name_en", "price_aed", "size")
     asking = last_per_key(sightings, listing, ["crawl_date"]).selectExpr(
         "true AS is_asking", "area_name_en AS area", "price_aed AS price", "double(size) AS size"
@@ -68,3 +72,50 @@ def asking_versus_sold(listing_fact: DataFrame, transaction_fact: DataFrame) ->
         asking_median="max(IF(is_asking, median, NULL))",
         sold_median="max(IF(is_asking, NULL, median))",
     ).selectExpr("*", "asking_median / sold_median - 1 AS asking_premium")
+
+
+def rental_yields(sales: DataFrame, rents: DataFrame) -> DataFrame:
+    """Per area and property type, the median yearly rent per square metre over the median sale price.
+
+    Takes the registry's all-text records. Mortgages and gifts are no sales.
+    """
+    keys = ["area", "property_type"]
+
+    def rates(records: DataFrame, amount: str, is_sale: bool) -> DataFrame:
+        return records.selectExpr(
+            "lower(trim(area_en)) AS area",
+            "prop_type_en AS property_type",
+            f"{is_sale} AS is_sale",
+            f"{read_as_sql(amount, 'double')} AS amount",
+            f"{read_as_sql('actual_area', 'double')} AS size",
+        )
+
+    both = rates(sales.where("group_en = 'Sales'"), "trans_value", True).union(rates(rents, "annual_amount", False))
+    usable = both.where(f"amount > 0 AND size > 0 AND area NOT IN ('', '{MISSING}')")
+    return aggregate(
+        exact_medians(usable.selectExpr("*", "try_divide(amount, size) AS rate"), [*keys, "is_sale"], "rate"),
+        keys,
+        sale_count="sum(IF(is_sale, row_count, 0))",
+        rent_count="sum(IF(is_sale, 0, row_count))",
+        sale_median="max(IF(is_sale, median, NULL))",
+        rent_median="max(IF(is_sale, NULL, median))",
+    ).selectExpr("*", "rent_median / sale_median AS gross_yield")
+
+
+def time_on_market(snapshots: DataFrame) -> DataFrame:
+    """Each priced listing's first and last crawl and price, and whether its portal's last crawl still has it."""
+    numbered = priced_snapshots(snapshots).where("listing_nk IS NOT NULL")
+    daily = aggregate(numbered, ["portal", "listing_nk", "crawl_date"], price="min(price)")
+    spans = aggregate(
+        daily,
+        ["portal", "listing_nk"],
+        first_seen="min(crawl_date)",
+        last_seen="max(crawl_date)",
+        crawl_count="count(*)",
+        first_price="min_by(price, crawl_date)",
+        last_price="max_by(price, crawl_date)",
+    )
+    last_crawls = aggregate(snapshots, ["portal"], last_crawl="date(max(inserted_at))")
+    return lookup(spans, last_crawls, ["portal"]).selectExpr(
+        *spans.columns, "datediff(last_seen, first_seen) AS days_on_market", "last_seen = last_crawl AS is_listed"
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.learning import save_and_reload, traits, with_features
+from tallyhouse.realestate.jobs import stored_snapshots
 from tallyhouse.realestate.listing_fact import location_levels
 from tallyhouse.realestate.market import priced_snapshots
 from tallyhouse.session import cached
@@ -22,6 +23,8 @@ OUTLIER_FACTOR = 10
 # The ridge penalty: each trait's effect is pulled toward none as if by this many listings.
 PRIOR_LISTINGS = 3.0
 
+# The columns that describe a property besides its size, and the traits that are learned from them.
+DESCRIPTION = ("type_identifier", "bedroom_value", "bathroom_value", "completion_status", "location_tree_path")
 TRAITS = {
     "portal": "portal",
     "type": "type_identifier",
@@ -40,7 +43,7 @@ def estimate_prices(lake: Lake, warehouse: Warehouse, *, holdout_from: date) ->
     of pricing everything at the median rate.
     """
     estimates, quality = warehouse.table("listing_price_estimates"), warehouse.table("listing_price_model_quality")
-    with cached(first_sightings(lake.table("listing_snapshots"), holdout_from)) as listings:
+    with cached(first_sightings(stored_snapshots(lake, warehouse), holdout_from)) as listings:
         model, median_rate = fit_rates(listings.where("NOT is_holdout"))
         model, path = save_and_reload(model, warehouse.path("models", "listing_price"))
         priced = model.transform(with_features(listings)).selectExpr(
@@ -60,10 +63,11 @@ def estimate_prices(lake: Lake, warehouse: Warehouse, *, holdout_from: date) ->
 
 def first_sightings(snapshots: DataFrame, holdout_from: date) -> DataFrame:
     """Each numbered listing as first seen with a price and a size; ties go to the lower of those."""
-    usable = priced_snapshots(snapshots).where("listing_nk IS NOT NULL AND size > 0").withColumn("traits", traits(TRAITS))
-    first = aggregate(usable, ["portal", "listing_nk"], first="min(struct(inserted_at, price, size, traits))")
-    is_holdout = F.col("first.inserted_at") >= midnight(holdout_from)
-    return first.select("portal", "listing_nk", is_holdout.alias("is_holdout"), "first.*")
+    usable = priced_snapshots(snapshots).where("listing_nk IS NOT NULL AND size > 0")
+    earliest = f"min(struct(inserted_at, price, size, {', '.join(DESCRIPTION)}))"
+    first = aggregate(usable, ["listing_nk", "portal"], first=earliest).select("portal", "listing_nk", "first.*")
+    learnable = {"is_holdout": F.col("inserted_at") >= midnight(holdout_from), "traits": traits(TRAITS)}
+    return first.withColumns(learnable).drop("inserted_at", *DESCRIPTION)
 
 
 def fit_rates(listings: DataFrame) -> tuple[LinearRegressionModel, float]:
@@ -78,7 +82,8 @@ def fit_rates(listings: DataFrame) -> tuple[LinearRegressionModel, float]:
         F.abs(F.col("log_rate") - math.log(median_rate)) <= math.log(OUTLIER_FACTOR)
     )
     # A decimal mean does not depend on the order of the rows.
-    examples = aggregate(plausible, ["traits"], label="double(avg(CAST(log_rate AS decimal(12, 8))))", weight="count(*)")
+    mean = "double(avg(CAST(log_rate AS decimal(12, 8))))"
+    examples = aggregate(plausible, ["traits"], label=mean, weight="count(*)")
     learner = LinearRegression(
         weightCol="weight", regParam=PRIOR_LISTINGS / count, standardization=False, solver="l-bfgs", tol=1e-4
     )

@@ -79,13 +79,29 @@ def approx_listing_price_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def asking_versus_sold_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per area, the median asking price per square foot against that of registered sales."""
-    lake, dataset = Lake(spark, data_dir), registry.DATASETS["sales"]
-    pages = materialize(registry.usable_pages(lake.table("api_pages"), dataset))
-    sales = registry.current_records(pages, registry.latest_fetches(pages), dataset)
-    return market.asking_versus_sold(listing_fact(lake.table("listing_snapshots")), registry.transaction_fact(sales))
+    lake = Lake(spark, data_dir)
+    sales = registry.transaction_fact(_registry_records(lake, "sales"))
+    return market.asking_versus_sold(listing_fact(lake.table("listing_snapshots")), sales)
+
+
+def rental_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and property type, registered rents against registered sale prices."""
+    lake = Lake(spark, data_dir)
+    return market.rental_yields(_registry_records(lake, "sales"), _registry_records(lake, "rents"))
+
+
+def listing_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each listing was offered, at which first and last price, and whether it still is."""
+    return market.time_on_market(Lake(spark, data_dir).table("listing_snapshots"))
 
 
 def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn prices from the listings first seen before 23 November 2024 and estimate one for every listing."""
     estimates, _ = price_model.estimate_prices(*open_snapshot(spark, data_dir), holdout_from=date(2024, 11, 23))
     return estimates.read()
+
+
+def _registry_records(lake: Lake, name: str) -> DataFrame:
+    dataset = registry.DATASETS[name]
+    pages = materialize(registry.usable_pages(lake.table("api_pages"), dataset))
+    return registry.current_records(pages, registry.latest_fetches(pages), dataset)

@@ -39,7 +39,8 @@ TRANSLATION_SUFFIX = "_ar"
 
 def usable_pages(pages: DataFrame, dataset: Dataset, first: date | None = None, last: date | None = None) -> DataFrame:
     """The pages that answer for dates in a range with a list of ``records``, be it empty."""
-    overlapping = pages.where("date_from <= date_to").where(in_range("date_to", first) & in_range("date_from", None, last))
+    overlaps = in_range("date_to", first=first) & in_range("date_from", last=last)
+    overlapping = pages.where("date_from <= date_to").where(overlaps)
     schema = text_struct(response=text_struct(result="array<map<string, string>>"))
     return (
         read_pages(overlapping, dataset.api, schema, numbers_as_written=True)

@@ -166,3 +166,28 @@ SELECT area, count(asking) AS listing_count, count(sold) AS sale_count, median(a
     median(sold) AS sold_median, asking_median / sold_median - 1 AS asking_premium
 FROM rates WHERE area NOT IN ('', 'nan', 'unspecified_area') GROUP BY area
 """
+
+RENTAL_YIELDS = f"""
+WITH deals AS (
+    SELECT lower(trim({_text("record", "AREA_EN")})) AS area, {_text("record", "PROP_TYPE_EN")} AS property_type,
+        api = 'registry_sales' AS is_sale, {member("record", "ACTUAL_AREA", "DOUBLE")} AS size,
+        if(is_sale, {member("record", "TRANS_VALUE", "DOUBLE")},
+            {member("record", "ANNUAL_AMOUNT", "DOUBLE")}) AS amount
+    FROM {_REGISTRY_RECORDS} WHERE api = 'registry_rents' OR {member("record", "GROUP_EN")} = 'Sales'
+)
+SELECT area, property_type, count(*) FILTER (is_sale) AS sale_count, count(*) FILTER (NOT is_sale) AS rent_count,
+    median(amount / size) FILTER (is_sale) AS sale_median, median(amount / size) FILTER (NOT is_sale) AS rent_median,
+    rent_median / sale_median AS gross_yield
+FROM deals WHERE amount > 0 AND size > 0 AND area NOT IN ('', 'nan') GROUP BY area, property_type
+"""
+
+TIME_ON_MARKET = f"""
+SELECT portal, number AS listing_nk, min(day) AS first_seen, max(day) AS last_seen, count(DISTINCT day) AS crawl_count,
+    first(price ORDER BY day, price) AS first_price, first(price ORDER BY day DESC, price) AS last_price,
+    (last_seen - first_seen)::INT AS days_on_market, last_seen = max(last_crawl) AS is_listed
+FROM (
+    SELECT portal, try_cast(listing_nk AS BIGINT) AS number, {typed("default_price", "DOUBLE")} AS price,
+        inserted_at::DATE AS day, max(day) OVER (PARTITION BY portal) AS last_crawl
+    FROM listing_snapshots)
+WHERE number IS NOT NULL AND price > 0 GROUP BY portal, number
+"""

@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# Results depend on these: times are UTC, and a JSON object that repeats a key keeps the last value.
 REQUIRED_SETTINGS = {
-    # Times are stored in UTC, in a form that Parquet can filter by its statistics.
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+# These only affect speed, and give way to whatever the cluster has set.
+TUNING_SETTINGS = {
+    # Parquet keeps statistics for times in this form, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Hot join keys and hot output partitions are split at run time, also in cached plans.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hot join keys are split at run time even if that costs a shuffle, also in cached plans.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A JSON object that repeats a key is readable; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A join skips both sorts when every partition of one side measures less than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # The JVM compiles no longer method, so very wide stages run faster as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
-# These help but are not needed, and can be set only when a session starts.
+# These help too, but can be set only when a session starts.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -35,7 +40,8 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs rely on to a running session."""
-    for key, value in REQUIRED_SETTINGS.items():
+    unset = {key: value for key, value in TUNING_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 
@@ -75,12 +81,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` in memory or on disk while several actions read it."""
+    """Keep ``frame`` in memory or on disk while several actions read it.
+
+    It is computed at once, because readers that start together would otherwise each compute it.
+    """
     if frame.storageLevel != StorageLevel.NONE:
         yield frame
         return
     try:
-        yield frame.persist()
+        frame.persist().select().write.format("noop").mode("overwrite").save()
+        yield frame
     finally:
         frame.unpersist()
 

@@ -11,7 +11,7 @@ from tallyhouse.functions.dates import Grain, Lookback
 from tallyhouse.functions.predicates import all_of, one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import KeySet, lookup
-from tallyhouse.session import run_together
+from tallyhouse.session import materialize, run_together
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
 
@@ -79,6 +79,6 @@ def snapshot_weekly(
         taken = history.read().selectExpr(*scope, "snapshot_date AS taken_on").distinct()
         following = taken.selectExpr("*", "explode(sequence(taken_on, taken_on + 31)) AS snapshot_date")
         recent = aggregate(following.where("taken_on > add_months(snapshot_date, -1)"), key, taken_on="max(taken_on)")
-        days = lookup(days, recent, key).withColumn("counted_from", F.coalesce("taken_on", "counted_from"))
+        days = materialize(lookup(days, recent, key).withColumn("counted_from", F.coalesce("taken_on", "counted_from")))
     due = days.where("pmod(datediff(snapshot_date, counted_from), 7) = 0").select(*scope, "inserted_at")
     history.upsert(KeySet(due).members(loads).select("snapshot_date", *scope, *fields).distinct(), key)

@@ -1,111 +1,129 @@
 """High-water marks: how far each incremental load has come."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.predicates import all_of, has_values
 from tallyhouse.operators.aggregates import aggregate
-from tallyhouse.operators.cleaning import cast_to_schema, empty_frame
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.small import as_broadcast, fetch_metadata
+from tallyhouse.operators.cleaning import empty_frame
+from tallyhouse.operators.sizing import fetch_metadata
 from tallyhouse.sinks.warehouse import Warehouse
 
-Marks = Mapping[tuple[str, ...], datetime]
+Scope = tuple[str, ...]
+Marks = Mapping[Scope, datetime]
 
-LOG_SCHEMA = "job string, scope array<string>, run_at timestamp, mark timestamp, file_count bigint, stored_count bigint"
-MAX_SCOPES = 1_000
+MAX_SCOPES = 200
 
 
 @dataclass(frozen=True)
-class Batch:
-    """The files that one run of a job has to load.
+class Arrivals:
+    """When the first and the last of a scope's new files were modified, and how many there are."""
 
-    ``files`` carry ``inserted_at``, the newest ``modified_at`` of their scope. ``summary`` has one
-    row per scope with that ``mark`` and the ``file_count``. If an earlier run has stored any of
-    these files, it stamped them on or after ``covers_from``.
-    """
+    oldest: datetime
+    newest: datetime
+    file_count: int
+
+
+@dataclass(frozen=True)
+class Batch:
+    """The ``files`` that one run has to load, with the newest time of their scope as ``inserted_at``."""
 
-    job: str
-    scope: Sequence[str]
     files: DataFrame
-    summary: DataFrame
-    newest: datetime | None
-    covers_from: date | None
+    arrivals: Mapping[Scope, Arrivals]
 
     @property
     def is_empty(self) -> bool:
-        return self.newest is None
+        return not self.arrivals
+
+    @property
+    def newest(self) -> datetime | None:
+        return max((found.newest for found in self.arrivals.values()), default=None)
+
+    @property
+    def covers_from(self) -> date | None:
+        """If an earlier run has stored any of these files, it stamped them on or after this date."""
+        return min((found.oldest.date() for found in self.arrivals.values()), default=None)
 
 
 class MarkLog:
-    """An append-only table of marks per job and scope, a scope being for example one tenant.
+    """The append-only log of one load, with a mark for each value of its ``scope`` columns.
 
-    A job takes :meth:`next_batch`, writes it in a repeatable way and only then calls
+    A load takes :meth:`next_batch`, writes it in a repeatable way and only then calls
     :meth:`commit`. If it stops in between, its next run covers the same files again.
     """
 
-    def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("load_marks")
+    def __init__(self, warehouse: Warehouse, load: str, scope: Sequence[str]):
+        self.table = warehouse.table(f"marks_{load}")
+        self.scope = tuple(scope)
+        keys = ", ".join(f"{name} string" for name in scope)
+        self._columns = f"{keys}, run_at timestamp, mark timestamp, file_count bigint, stored_count bigint"
 
     def entries(self) -> DataFrame:
-        return self.table.read() if self.table.exists() else empty_frame(self.table.spark, LOG_SCHEMA)
-
-    def marks(self, job: str) -> Marks:
-        """The greatest logged mark of each of a job's scopes."""
-        if not self.table.exists():
-            return {}
-        logged = self.table.read().where(F.col("job") == job).where("mark IS NOT NULL")
-        latest = fetch_metadata(aggregate(logged, ["scope"], mark="max(mark)"), "scopes", MAX_SCOPES)
-        return {tuple(row["scope"]): row["mark"] for row in latest.to_pylist()}
-
-    def next_batch(
-        self,
-        job: str,
-        files: DataFrame,
-        scope: Sequence[str],
-        replay_date: date | None = None,
-        initial: Marks | None = None,
-    ) -> Batch:
+        return self.table.read() if self.table.exists() else empty_frame(self.table.spark, self._columns)
+
+    def marks(self) -> Marks:
+        """The greatest logged mark of each scope."""
+        return greatest_times(self.table.read(), self.scope, "mark") if self.table.exists() else {}
+
+    def next_batch(self, files: DataFrame, replay_date: date | None = None, initial: Marks | None = None) -> Batch:
         """The ``files`` modified strictly after their scope's mark.
 
         ``initial`` stands in for scopes that have logged nothing. A replay date overrides all
-        marks with that day's UTC midnight.
+        marks with that day's UTC midnight. Marks are literals, so they filter the scan itself.
         """
+        modified = F.col("modified_at")
         if replay_date:
-            files = files.where(F.col("modified_at") > midnight(replay_date))
+            files = files.where(modified > midnight(replay_date))
         else:
-            files = files.where(_after({**(initial or {}), **self.marks(job)}, scope))
-        totals = aggregate(files, scope, oldest="min(modified_at)", mark="max(modified_at)", file_count="count(*)")
-        fetched = fetch_metadata(totals, "scopes", MAX_SCOPES)
-        summary = as_broadcast(fetched, totals)
-        stamped = lookup(files, summary.selectExpr(*scope, "mark AS inserted_at"), scope)
-        oldest = min(fetched["oldest"].to_pylist(), default=None)
-        newest = max(fetched["mark"].to_pylist(), default=None)
-        return Batch(job, scope, stamped, summary, newest, oldest and oldest.date())
+            marks = {**(initial or {}), **self.marks()}
+            files = files.where(all_of(~self._is(scope) | (modified > mark) for scope, mark in marks.items()))
+        found = _per_scope(
+            files, self.scope, oldest="min(modified_at)", newest="max(modified_at)", file_count="count(*)"
+        )
+        arrivals = {scope: Arrivals(**totals) for scope, totals in found.items()}
+        stamps = (F.when(self._is(scope), arrived.newest) for scope, arrived in arrivals.items())
+        return Batch(files.withColumn("inserted_at", F.coalesce(*stamps, modified)), arrivals)
 
     def commit(self, batch: Batch, run_at: datetime, stored: DataFrame | None = None) -> None:
         """Log a written batch, optionally with how many rows of each scope ``stored`` now holds."""
         if batch.is_empty:
             return
-        entries = batch.summary
-        if stored is not None:
-            entries = lookup(aggregate(stored, batch.scope, stored_count="count(*)"), entries, batch.scope, "inner")
-        self.record(entries.withColumns({"job": F.lit(batch.job), "scope": F.array(*batch.scope)}), run_at)
-
-    def record(self, entries: DataFrame, run_at: datetime) -> None:
-        """Append entries that have at least ``job``, ``scope`` and ``mark``."""
-        entries = cast_to_schema(entries.withColumn("run_at", F.lit(run_at)), StructType.fromDDL(LOG_SCHEMA))
-        self.table.append(entries)
-
-
-def _after(marks: Marks, scope: Sequence[str]) -> Column:
-    """The marks as literals, so that the filter reaches the scan."""
-    return all_of(
-        ~has_values(dict(zip(scope, values))) | (F.col("modified_at") > mark) for values, mark in marks.items()
-    )
+        counts = {} if stored is None else _per_scope(stored, self.scope, stored_count="count(*)")
+        self._append(
+            (scope, dict(run_at=run_at, mark=arrived.newest, file_count=arrived.file_count, **counts.get(scope, {})))
+            for scope, arrived in batch.arrivals.items()
+        )
+
+    def record(self, marks: Marks, run_at: datetime) -> None:
+        """Log the marks of a load that reads something other than files."""
+        if marks:
+            self._append((scope, dict(run_at=run_at, mark=mark)) for scope, mark in marks.items())
+
+    def _append(self, entries: Iterable[tuple[Scope, dict]]) -> None:
+        """A run's entries go into a single file, so they appear together or not at all."""
+        schema = StructType.fromDDL(self._columns)
+        rows = [dict(zip(self.scope, scope), **values) for scope, values in entries]
+        logged = self.table.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+        self.table.append(logged.coalesce(1))
+
+    def _is(self, scope: Scope) -> Column:
+        return has_values(dict(zip(self.scope, scope)))
+
+
+def greatest_times(rows: DataFrame, scope: Sequence[str], column: str) -> Marks:
+    """The marks that ``rows`` have reached: per scope, the greatest time in ``column``, if there is one."""
+    found = _per_scope(rows.where(F.col(column).isNotNull()), scope, mark=f"max({column})")
+    return {values: reached["mark"] for values, reached in found.items()}
+
+
+def _per_scope(rows: DataFrame, scope: Sequence[str], **measures: str) -> dict[Scope, dict]:
+    fetched = fetch_metadata(aggregate(rows, scope, **measures), "scopes", MAX_SCOPES).to_pylist()
+    return {tuple(row[name] for name in scope): {name: row[name] for name in measures} for row in fetched}

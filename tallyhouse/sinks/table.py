@@ -2,11 +2,13 @@
 
 All rows are written and replaced by Spark's own writer. A table has one writer at a time, and a
 change is not atomic across partitions. Every change other than a plain append can be repeated
-without effect, so a job that stopped midway is repaired by running it again.
+without effect, so a job that stopped midway is repaired by running it again. Rows that are computed
+from a table must be materialized before they replace rows of that same table.
 """
 
 import json
 import logging
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
@@ -17,10 +19,9 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.naming import literal, quoted
 from tallyhouse.functions.predicates import all_of
-from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.cleaning import cast_to_schema, empty_frame
 from tallyhouse.operators.joins import KeySet, unseen
-from tallyhouse.operators.small import fetch_metadata
+from tallyhouse.operators.sizing import fetch_metadata
 from tallyhouse.session import cached, materialize
 from tallyhouse.storage import Location
 
@@ -177,7 +178,7 @@ class Table:
             self._write(batch, "overwrite")
             return
         with cached(batch):
-            filled = [{name: found[name] for name in self.spec.folders} for found in self._partitions(batch)]
+            filled = self._partitions(batch).values()
             self._write(batch, "overwrite")
         for partition in also:
             if partition not in filled:
@@ -195,24 +196,26 @@ class Table:
         else:
             self._swap(batch, lambda old: old.where(condition), lambda old: old.where(~condition.eqNullSafe(True)))
 
-    def replace_keys(self, rows: DataFrame, keys: DataFrame, since: date | None = None) -> None:
-        """Put ``rows`` in place of the stored rows that match a row of ``keys``.
+    def replace_keys(self, rows: DataFrame, keys: KeySet, since: date | None = None) -> None:
+        """Put ``rows`` in place of the stored rows that have one of ``keys``.
 
         ``since`` promises that no such row is dated earlier, which spares reading older months.
         """
-        if not self.exists():
+        if self.exists():
+            self._swap_keys(self._conform(rows), keys, since)
+        else:
             self.append(rows)
-            return
-        outdated = KeySet(keys)
-        self._swap(self._conform(rows), lambda old: outdated.members(old.where(self.dated(since))), outdated.others)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], since: date | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same key."""
         if not self.exists():
             self.append(rows)
             return
-        with cached(rows):
-            self.replace_keys(rows, rows.select(*keys), since)
+        with cached(self._conform(rows)) as batch:
+            self._swap_keys(batch, KeySet(batch.select(*keys)), since)
+
+    def _swap_keys(self, batch: DataFrame, keys: KeySet, since: date | None) -> None:
+        self._swap(batch, lambda stored: keys.members(stored.where(self.dated(since))), keys.others)
 
     def _swap(
         self,
@@ -225,22 +228,20 @@ class Table:
         if not self.spec.folders:
             self._write(materialize(surviving(stored).unionByName(batch)), "overwrite")
             return
+        losing = self._partitions(outdated(stored))
+        if not losing:
+            self._write(batch, "append")
+            return
+        rewritten = self._within(losing)
+        survivors = surviving(stored.where(rewritten))
         with cached(batch):
-            changes = outdated(stored).selectExpr(*self.spec.folders, "true AS _lost")
-            changes = changes.union(batch.selectExpr(*self.spec.folders, "false"))
-            partitions = self._partitions(changes, _loses="bool_or(_lost)", _gains="bool_or(NOT _lost)")
-            losing = [partition for partition in partitions if partition["_loses"]]
-            survivors = surviving(stored.where(self._within(losing)))
-            emptied = self._without_rows([p for p in losing if not p["_gains"]], survivors)
-            if losing and len(losing) < len(partitions):
-                # The batch may derive from this table, which changes between the two writes.
-                batch = materialize(batch)
-            if len(losing) < len(partitions):
-                self._write(batch.where(~self._within(losing)), "append")
-            if losing:
-                self._write(survivors.unionByName(batch.where(self._within(losing))), "overwrite")
-        for partition in emptied:
-            self._clear(partition)
+            gaining = self._partitions(batch)
+            emptied = self._without_rows(losing.keys() - gaining.keys(), survivors)
+            self._write(survivors.unionByName(batch.where(rewritten)), "overwrite")
+            for partition_id in emptied:
+                self._clear(losing[partition_id])
+            if gaining.keys() - losing.keys():
+                self._write(batch.where(~rewritten), "append")
 
     def _reload(self, batch: DataFrame) -> bool:
         with cached(batch):
@@ -257,7 +258,10 @@ class Table:
             batch = batch.hint("rebalance", *folders)
         if self.spec.cluster_by:
             batch = batch.sortWithinPartitions(*folders, *self.spec.cluster_by)
-        batch.write.option("partitionOverwriteMode", partitions).parquet(self.path, mode, folders)
+        # A write that was killed leaves finished tasks in the work folder of its attempt number.
+        # The next write would publish those along with its own rows if it shared that number.
+        writer = batch.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.option("partitionOverwriteMode", partitions).parquet(self.path, mode, folders)
 
     def _clear(self, partition: dict) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
@@ -271,20 +275,19 @@ class Table:
             nothing=empty_frame(self.spark, columns),
         )
 
-    def _partitions(self, frame: DataFrame, **measures: str) -> list[dict]:
-        """The partitions that the rows of ``frame`` fall into, each with a text ``_id``."""
-        summary = aggregate(frame, self.spec.folders, _rows="count(*)", **measures)
-        return fetch_metadata(summary.selectExpr("*", f"{self._partition_id()} AS _id"), "partitions").to_pylist()
+    def _partitions(self, frame: DataFrame) -> dict[str, dict]:
+        """The partitions that the rows of ``frame`` fall into: for a text id of each, its column values."""
+        found = frame.select(*self.spec.folders).distinct().selectExpr("*", f"{self._partition_id()} AS _id")
+        return {partition.pop("_id"): partition for partition in fetch_metadata(found, "partitions").to_pylist()}
 
-    def _without_rows(self, partitions: list[dict], frame: DataFrame) -> list[dict]:
-        if not partitions:
-            return []
-        filled = {found["_id"] for found in self._partitions(frame.where(self._within(partitions)))}
-        return [partition for partition in partitions if partition["_id"] not in filled]
+    def _without_rows(self, partition_ids: set[str], frame: DataFrame) -> set[str]:
+        if not partition_ids:
+            return set()
+        return partition_ids - self._partitions(frame.where(self._within(partition_ids))).keys()
 
-    def _within(self, partitions: list[dict]) -> Column:
-        ids = ", ".join(literal(partition["_id"]) for partition in partitions)
-        return F.expr(f"{self._partition_id()} IN ({ids})" if partitions else "false")
+    def _within(self, partition_ids: Collection[str]) -> Column:
+        listed = ", ".join(map(literal, partition_ids))
+        return F.expr(f"{self._partition_id()} IN ({listed})" if listed else "false")
 
     def _partition_id(self) -> str:
         parts = ", ".join(f"coalesce(hex(string({name})), '')" for name in self.spec.folders)

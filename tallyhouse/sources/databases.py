@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
-from tallyhouse.operators.small import fetch_metadata
+from tallyhouse.operators.sizing import fetch_metadata, spread
 from tallyhouse.storage import Location
 
 
@@ -21,7 +21,7 @@ class ExportedDatabase:
         return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return spread(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
 
 
 class JdbcDatabase:

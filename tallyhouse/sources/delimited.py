@@ -5,6 +5,7 @@ into *blocks* of records that carry their own ``header``, and values are then pi
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -13,8 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.casts import typed_fields
 from tallyhouse.functions.naming import literal, quoted
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources import unpacking
-from tallyhouse.sources.files import spread
 
 # Executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(unpacking)
@@ -32,11 +33,15 @@ def read_blocks(
     ``member`` is the name inside an archive, or else the file's own name. A file that does not
     unpack completely gives only a block with an ``error``.
     """
-    inputs = spread(files.select("file_path", "content", F.lit(separator).alias("separator")), "file_path")
-    blocks = inputs.mapInArrow(unpacking.unpack_batches, from_arrow_schema(unpacking.BLOCK_SCHEMA))
+    blocks = _unpack(files, separator, headers_only=False)
     return blocks.withColumn("header", F.transform("header", rename)) if rename else blocks
 
 
+def read_headers(files: DataFrame, separator: str | Column = ",") -> DataFrame:
+    """The ``header`` of each ``member`` of the files that unpack completely. No record is parsed."""
+    return _unpack(files, separator, headers_only=True).where("error IS NULL").select("file_path", "member", "header")
+
+
 def unreadable_files(blocks: DataFrame) -> DataFrame:
     return blocks.where("error IS NOT NULL").select("file_path", "error")
 
@@ -63,3 +68,9 @@ def typed_records(blocks: DataFrame, kinds: Mapping[str, str], keep: Sequence[st
 def declared_tables(blocks: DataFrame, schemas: Mapping[str, Mapping[str, str]]) -> dict[str, DataFrame]:
     """For each name in ``schemas``, the typed records of all files called ``<name>.csv``."""
     return {name: typed_records(blocks.where(f"member = '{name}.csv'"), kinds) for name, kinds in schemas.items()}
+
+
+def _unpack(files: DataFrame, separator: str | Column, headers_only: bool) -> DataFrame:
+    inputs = spread(files.select("file_path", "content", F.lit(separator).alias("separator")), "file_path")
+    unpack = partial(unpacking.unpack_batches, headers_only=headers_only)
+    return inputs.mapInArrow(unpack, from_arrow_schema(unpacking.BLOCK_SCHEMA))

@@ -3,18 +3,17 @@
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.naming import free_names, literal, quoted
 from tallyhouse.operators.aggregates import aggregate
-from tallyhouse.operators.small import fetch_metadata
-from tallyhouse.sources.files import spread
+from tallyhouse.operators.sizing import fetch_metadata, spread
 
 # The schema of an object whose keys are not known in advance.
 OPEN_OBJECT = "map<string, variant>"
 MAX_COLUMNS = 20_000
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"
+_STRICT = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"""
 _IN_ORDER = [("owner", "ascending"), ("position", "ascending"), ("name", "ascending")]
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*)(?=\.\d|[eE][+-]?\d)(?:\.\d+)?(?:[eE][+-]?\d+)?"
@@ -57,12 +56,13 @@ def read_pages(pages: DataFrame, api: str, schema: str, numbers_as_written: bool
 
 def as_text_map(members: str) -> str:
     """SQL that turns an open object into text: booleans as ``True`` or ``False``, lists as JSON."""
-    return f"transform_values({members}, (k, v) -> IF(schema_of_variant(v) = 'BOOLEAN', initcap(string(v)), string(v)))"
+    text = "IF(schema_of_variant(value) = 'BOOLEAN', initcap(string(value)), string(value))"
+    return f"transform_values({members}, (key, value) -> {text})"
 
 
 def without_objects(members: str) -> str:
     """SQL for an open object without the members that are objects themselves."""
-    return f"map_filter({members}, (k, v) -> startswith(schema_of_variant(v), 'OBJECT') IS NOT TRUE)"
+    return f"map_filter({members}, (key, value) -> startswith(schema_of_variant(value), 'OBJECT') IS NOT TRUE)"
 
 
 def learn_names(frame: DataFrame, names: str, by: str = "''") -> dict[object, list[str]]:

@@ -90,14 +90,5 @@ def read_message_folders(spark: SparkSession, root: str, days: Sequence[date] |
     )
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Share out a scan that has fewer partitions than the cluster has cores, ahead of costly parsing.
-
-    Compressed documents are far more work than their size suggests. Larger scans are not shuffled.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, key) if 2 * frame.rdd.getNumPartitions() <= cores else frame
-
-
 def _date_in_path(pattern: str) -> Column:
     return F.expr(f"try_cast(nullif(replace(regexp_extract(file_path, r'{pattern}'), '/', '-'), '') AS date)")

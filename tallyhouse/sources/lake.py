@@ -1,43 +1,64 @@
 """The read-only inputs of all jobs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.naming import plain_name_of
 from tallyhouse.functions.predicates import any_of, one_of
+from tallyhouse.operators.cleaning import empty_frame
 from tallyhouse.session import configure
 from tallyhouse.sources import files
+from tallyhouse.sources.delimited import RECORD_NO, read_blocks, records
 from tallyhouse.sources.schemas import SHEETS, TABLES
+from tallyhouse.storage import Location
 
 
+@dataclass(frozen=True)
 class Lake:
-    """A folder with one ``<name>.parquet`` per input table.
+    """A folder with one ``<name>.parquet``, a file or a folder of files, per input table.
 
-    Dropped files and order messages are read from the tables ``landing_files`` and
-    ``order_messages``, unless ``files_root`` or ``messages_root`` names the folder they arrive in.
+    Three inputs can also be read where they arrive. ``files_root`` stands in for the table
+    ``landing_files``, ``messages_root`` for ``order_messages``, and ``sheets_root``, a folder with
+    one ``<sheet>.csv`` per spreadsheet tab, for ``mapping_sheets``.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, files_root: str | None = None, messages_root: str | None = None
-    ):
-        self.spark = configure(spark)
-        self.root = str(root).rstrip("/")
-        self.files_root = files_root
-        self.messages_root = messages_root
+    spark: SparkSession
+    root: str
+    files_root: str | None = None
+    messages_root: str | None = None
+    sheets_root: str | None = None
+
+    def __post_init__(self) -> None:
+        configure(self.spark)
+        for folder in filter(None, (self.root, self.files_root, self.messages_root, self.sheets_root)):
+            if not Location(self.spark, folder).exists():
+                raise FileNotFoundError(f"There is no folder {folder}.")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         reader = self.spark.read.schema(TABLES[name]) if name in TABLES else self.spark.read
         return reader.parquet(self.path(name))
 
+    def history(self, name: str) -> DataFrame:
+        """A table of what was loaded before this warehouse took over. A new business has none."""
+        if Location(self.spark, self.path(name)).exists():
+            return self.table(name)
+        return empty_frame(self.spark, TABLES[name])
+
     def sheet(self, name: str) -> DataFrame:
         """One mapping sheet: ``row_no``, its own columns and ``business_type``. Empty cells are null."""
-        cells = (f"nullif({column}, '') AS {column}" for column in (*SHEETS[name], "business_type"))
-        return self.table("mapping_sheets").where(f"sheet = '{name}'").selectExpr("row_no", *cells)
+        columns = (*SHEETS[name], "business_type")
+        if self.sheets_root:
+            export = files.read_folders(self.spark, self.sheets_root, [f"{name}.csv"])
+            return records(read_blocks(export, rename=plain_name_of), columns, keep=[f"{RECORD_NO} AS row_no"])
+        cells = (f"nullif({column}, '') AS {column}" for column in columns)
+        return self.table("mapping_sheets").where(F.col("sheet") == name).selectExpr("row_no", *cells)
 
     def files(self, *patterns: str) -> DataFrame:
         """``file_path``, ``modified_at`` and ``content`` of the dropped files that match a pattern."""

@@ -43,6 +43,7 @@ def csv_table(path_pattern: str, separator: str = ",", /, **columns: tuple[str,
         SELECT file_path, lines[1] AS header, unnest(lines[2:]) AS fields FROM (
             SELECT file_path, [
                 [if(cell LIKE '"%', replace(cell[2:-2], '""', '"'), cell)
-                 FOR cell IN regexp_extract_all(line || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)]
+                 FOR cell IN regexp_extract_all(
+                    line || '{separator}', '("(?:[^"]|"")*"|[^{separator}]*){separator}', 1)]
                 FOR line IN regexp_extract_all(decode(content), '(?:[^"\r\n]|"[^"]*")+')] AS lines
             FROM landing_files WHERE regexp_full_match(file_path, '{path_pattern}'))))"""

@@ -27,13 +27,13 @@ RECORDS_PER_BLOCK = 2_000
 DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, zipfile.BadZipFile)
 
 
-def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack_batches(batches: Iterable[pa.RecordBatch], headers_only: bool = False) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``(file_path, content, separator)`` into batches of blocks, a few at a time."""
     csv.field_size_limit(2**31 - 1)
     pending, size = [], 0
     for batch in batches:
         for path, content, separator in zip(*batch.columns):
-            for block in file_blocks(path.as_py(), content.as_py(), separator.as_py()):
+            for block in file_blocks(path.as_py(), content.as_py(), separator.as_py(), headers_only):
                 pending.append(block)
                 size += len(block.get("records", ())) + 1
                 if size >= RECORDS_PER_BLOCK:
@@ -43,7 +43,7 @@ def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
 
 
-def file_blocks(path: str, content: bytes, separator: str) -> Iterator[dict]:
+def file_blocks(path: str, content: bytes, separator: str, headers_only: bool = False) -> Iterator[dict]:
     """The blocks of one file, or a single block with an ``error`` if any part of it is damaged."""
     try:
         for _, text in _members(path, content):
@@ -56,7 +56,7 @@ def file_blocks(path: str, content: bytes, separator: str) -> Iterator[dict]:
         lines = filter(None, csv.reader(text, delimiter=separator))
         header, record_no = next(lines, None), 1
         while header:
-            records = list(islice(lines, RECORDS_PER_BLOCK))
+            records = [] if headers_only else list(islice(lines, RECORDS_PER_BLOCK))
             yield dict(file_path=path, member=member, header=header, first_record_no=record_no, records=records)
             record_no += len(records)
             if len(records) < RECORDS_PER_BLOCK:

@@ -23,6 +23,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def match_count(self) -> int:
+        """How many files match this path as a glob pattern."""
+        return len(self._files.globStatus(self._path) or ())
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -5,30 +5,38 @@ from pyspark.sql import DataFrame
 from tallyhouse.crm.records import RECORD_KEY, with_fields
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import KeySet
+from tallyhouse.session import cached, materialize
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.streaming.inbox import Inbox
+from tallyhouse.streaming.inbox import Inbox, drain
 
 CURRENT_RECORDS = TableSpec("streamed_crm_records", ("created_year",), cluster_by=RECORD_KEY)
 
 
 def consume_crm_versions(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Keep each record's last-seen version, and when the record was first seen."""
-    inbox.drain(warehouse, "crm_versions", "crm_records", merge_crm_batch)
+    versions = with_fields(inbox.read(warehouse.spark, "crm_records"), {"status": ("Status__c", "string")})
+    drain(versions.selectExpr("*", "seen_at AS first_seen_at"), warehouse, "crm_versions", _merge_batch)
     return warehouse.table(CURRENT_RECORDS)
 
 
-def merge_crm_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Merging takes a least and a greatest, so neither order nor repetition affects the result."""
+def _merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     table = warehouse.table(CURRENT_RECORDS)
-    versions = with_fields(batch, {"status": ("Status__c", "string")}).selectExpr("*", "seen_at AS first_seen_at")
-    if table.exists():
-        stored = KeySet(batch.select(*RECORD_KEY)).members(table.read())
-        versions = versions.unionByName(stored.drop("created_year"))
-    merged = aggregate(
+    if not table.exists():
+        table.append(_merged(batch))
+        return
+    with cached(batch) as arrived:
+        changed = KeySet(arrived.select(*RECORD_KEY))
+        stored = changed.members(table.read()).drop("created_year")
+        table.replace_keys(materialize(_merged(arrived.unionByName(stored))), changed)
+
+
+def _merged(versions: DataFrame) -> DataFrame:
+    """Merging takes a least and a greatest, so neither order nor repetition affects the result."""
+    records = aggregate(
         versions,
         RECORD_KEY,
         first_seen_at="min(first_seen_at)",
         last="max(struct(seen_at, created_date, last_modified_date, status))",
     )
-    table.upsert(merged.selectExpr("* EXCEPT (last)", "last.*", "year(last.created_date) AS created_year"), RECORD_KEY)
+    return records.selectExpr("* EXCEPT (last)", "last.*", "year(last.created_date) AS created_year")

@@ -1,13 +1,20 @@
-"""A folder of Parquet files that a stream consumes."""
+"""Folders of Parquet files that streams consume, and running a stream until it has caught up.
+
+The streams keep what they have seen in warehouse tables rather than in a state store. Rows may be
+any number of weeks late, so no watermark could ever release that state, whereas a table is read
+only for the days that a batch touches.
+"""
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.sizing import is_light
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.schemas import TABLES
+from tallyhouse.storage import Location
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
@@ -22,28 +29,28 @@ class Inbox:
     @classmethod
     def filled_from(cls, rows: DataFrame, path: str, batches: int) -> "Inbox":
         """Deliver stored rows, in no particular order, for a stream to catch up on in several batches."""
-        files, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-        if files < max(batches, cores):
-            files = batches * math.ceil(cores / batches)
-            rows = rows.repartition(files)
-        inbox = cls(path, math.ceil(files / batches))
-        inbox.deliver(rows)
-        return inbox
+        spark = rows.sparkSession
+        cls(path).deliver(rows.repartition(batches * spark.sparkContext.defaultParallelism) if is_light(rows) else rows)
+        return cls(path, math.ceil(Location(spark, f"{path}/*.parquet").match_count() / batches))
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(self.path, mode="append")
 
-    def drain(self, warehouse: Warehouse, name: str, shaped_like: str, handle: BatchHandler) -> None:
-        """Run the stream ``name`` over the files that it has not consumed yet, and then stop.
-
-        Files are read with the schema of the lake table ``shaped_like``. After a stop, Spark hands
-        the unfinished batch to ``handle`` again under the same id, so handlers must be repeatable.
-        """
-        reader = warehouse.spark.readStream.schema(TABLES[shaped_like])
+    def read(self, spark: SparkSession, shaped_like: str) -> DataFrame:
+        """The arriving rows as a stream, with the declared schema of the lake table ``shaped_like``."""
+        reader = spark.readStream.schema(TABLES[shaped_like])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        writer = reader.parquet(self.path).writeStream.foreachBatch(
-            lambda batch, batch_id: handle(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
-        )
-        stream = writer.trigger(availableNow=True).start(checkpointLocation=warehouse.path("streams", name))
-        stream.awaitTermination()
+        return reader.parquet(self.path)
+
+
+def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
+    """Hand ``handle`` the batches that the stream ``name`` has not consumed yet, and then stop.
+
+    After a stop, Spark hands over the unfinished batch again under the same id, so handlers must
+    be repeatable.
+    """
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: handle(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
+    )
+    writer.trigger(availableNow=True).start(checkpointLocation=warehouse.path("streams", name)).awaitTermination()

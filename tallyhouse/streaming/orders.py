@@ -14,7 +14,7 @@ from tallyhouse.orders.validation import IS_MESSAGE_FILE
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.streaming.inbox import Inbox
+from tallyhouse.streaming.inbox import Inbox, drain
 
 # Each batch owns a partition of these tables, so handling it again overwrites its first attempt.
 BY_BATCH = ("batch_id",)
@@ -31,52 +31,50 @@ _LINEAGE = ("business_type", "file_path", "modified_at")
 
 def consume_split_messages(inbox: Inbox, warehouse: Warehouse) -> list[Table]:
     """Fan each split-feed message out, exactly once, to orders, items and states, or else to the rejects."""
-    inbox.drain(warehouse, "split_messages", "order_messages", store_split_batch)
+    parsed = split_feed.parse(inbox.read(warehouse.spark, "order_messages").where("feed = 'split'"))
+    judged = parsed.selectExpr(*_LINEAGE, "document", f"{_IS_USABLE} AS usable", "IF(usable, NULL, body) AS body")
+    drain(judged, warehouse, "split_messages", _store_split_batch)
     return [warehouse.table(spec) for spec in SPLIT_TABLES]
 
 
-def store_split_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    judged = split_feed.parse(batch.where("feed = 'split'")).selectExpr(
-        *_LINEAGE, "document", f"{_IS_USABLE} AS usable", "IF(usable, NULL, body) AS body", f"{batch_id}L AS batch_id"
-    )
-    with cached(judged) as messages:
-        usable, carry = messages.where("usable"), (*_LINEAGE, *BY_BATCH)
-        outputs = (
-            split_feed.orders(usable, carry),
-            split_feed.order_items(usable, carry),
-            split_feed.item_states(usable, carry),
-            messages.where("NOT usable").select(*carry, "body"),
-        )
-        writes = (partial(warehouse.table(spec).overwrite_partitions, rows) for spec, rows in zip(SPLIT_TABLES, outputs))
-        run_together(warehouse.spark, writes)
-
-
 def consume_flat_states(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Store each flat item state once: a day's newest wins, and a stored one wins over later days.
 
     Days are expected whole and in order; a batch may hold any number of them. A straggler for a
     day that is done never changes or repeats what is stored.
     """
-    inbox.drain(warehouse, "flat_item_states", "order_messages", store_flat_state_batch)
+    messages = inbox.read(warehouse.spark, "order_messages").where(f"feed = 'flat' AND {IS_MESSAGE_FILE}")
+    parsed = flat_feed.parse(messages.withColumn("batch_date", F.to_date("modified_at")))
+    candidates = flat_feed.state_candidates(parsed, ("business_type", "batch_date")).dropna(subset=STATE_KEY)
+    states = candidates.select(*STATE_KEY, "batch_date", "created_at", "updated_at")
+    drain(states, warehouse, "flat_item_states", _store_state_batch)
     return warehouse.table(FLAT_STATES)
 
 
-def store_flat_state_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    messages = batch.where(f"feed = 'flat' AND {IS_MESSAGE_FILE}").withColumn("batch_date", F.to_date("modified_at"))
-    candidates = (
-        flat_feed.state_candidates(flat_feed.parse(messages), ("business_type", "batch_date"))
-        .select(*STATE_KEY, "batch_date", "created_at", "updated_at")
-        .dropna(subset=STATE_KEY)
-    )
-    rows = last_per_key(candidates, [*STATE_KEY, "batch_date"], ["updated_at", "created_at"])
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _store_split_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    with cached(batch.selectExpr("*", f"{batch_id}L AS batch_id")) as messages:
+        usable, carry = messages.where("usable"), (*_LINEAGE, *BY_BATCH)
+        outputs = (
+            split_feed.orders(usable, carry),
+            split_feed.order_items(usable, carry),
+            split_feed.item_states(usable, carry),
+            messages.where("NOT usable").select(*carry, "body"),
+        )
+        tables = map(warehouse.table, SPLIT_TABLES)
+        writes = [partial(table.overwrite_partitions, rows) for table, rows in zip(tables, outputs)]
+        run_together(warehouse.spark, writes)
+
 
+def _store_state_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     table = warehouse.table(FLAT_STATES)
-    first_day = table.exists() and messages.agg(F.min("batch_date")).first()[0]
-    if first_day:
-        can_block = (F.col("created_at") >= midnight(first_day) - STATE_HORIZON) | (F.col("batch_date") >= first_day)
-        rows = rows.unionByName(table.read().where((F.col("batch_id") < batch_id) & can_block))
-    table.overwrite_partitions(_admitted(rows, batch_id))
+    winners = last_per_key(batch, [*STATE_KEY, "batch_date"], ["updated_at", "created_at"])
+    with cached(winners.selectExpr("*", f"{batch_id}L AS batch_id")) as rows:
+        first_day = table.exists() and rows.agg(F.min("batch_date")).first()[0]
+        if first_day:
+            is_young = F.col("created_at") >= midnight(first_day) - STATE_HORIZON
+            can_block = (F.col("batch_id") < batch_id) & (is_young | (F.col("batch_date") >= first_day))
+            rows = rows.unionByName(table.read().where(can_block))
+        table.overwrite_partitions(_admitted(rows, batch_id))
 
 
 def _admitted(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
+from tallyhouse.operators.sizing import spread
 from tallyhouse.session import scratch_folder
 from tallyhouse.snapshot import RUN_DATE, open_snapshot
-from tallyhouse.sources.files import spread
 from tallyhouse.streaming import crm, orders, web
 from tallyhouse.streaming.inbox import Inbox
 

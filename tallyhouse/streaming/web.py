@@ -3,53 +3,60 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.naming import literal
 from tallyhouse.operators.aggregates import aggregate
-from tallyhouse.operators.small import fetch_metadata
+from tallyhouse.operators.joins import distinct_except
+from tallyhouse.operators.sizing import fetch_metadata
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.streaming.inbox import Inbox
+from tallyhouse.streaming.inbox import Inbox, drain
 from tallyhouse.web import events
 from tallyhouse.web.commerce import confirmed_pairs
 
-SEEN_IDS = TableSpec("streamed_daily_ids", month_of="event_day", cluster_by=("event_day",))
+SEEN_IDS = TableSpec("streamed_daily_ids", month_of="event_day", cluster_by=("event_day",), few_partitions=True)
+SEEN_MENTIONS = TableSpec(
+    "streamed_order_mentions", month_of="event_day", cluster_by=("event_day",), few_partitions=True
+)
 DAILY_COUNTS = TableSpec("streamed_daily_counts", month_of="event_date_nk")
-SEEN_MENTIONS = TableSpec("streamed_order_mentions", month_of="event_day", cluster_by=("event_day",))
-PAIRS = TableSpec("streamed_purchase_pairs", month_of="purchase_time")
+PAIRS = TableSpec("streamed_purchase_pairs", month_of="purchase_time", few_partitions=True)
 
+# The kinds of id that are counted per day and event name, with the column that counts each.
 COUNTED = {"event": "number_of_events", "user": "number_of_unique_users", "session": "number_of_unique_sessions"}
 
 
 def consume_daily_counts(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Keep exact daily counts of events, users and sessions per event name."""
-    inbox.drain(warehouse, "daily_counts", "web_events", count_event_batch)
+    visits = events.visits(inbox.read(warehouse.spark, "web_events")).where("user_pseudo_id IS NOT NULL")
+    drain(visits.select("event_day", *events.EVENT_KEY, "ga_session_id"), warehouse, "daily_counts", _count_batch)
     return warehouse.table(DAILY_COUNTS)
 
 
-def count_event_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def consume_purchase_pairs(inbox: Inbox, warehouse: Warehouse) -> Table:
+    """Pair purchases with the order events that confirm them, whichever arrives first."""
+    visits = events.visits(events.shards(inbox.read(warehouse.spark, "web_events"), "final"))
+    mentions = events.order_mentions(visits).select("event_day", "order_reference", "is_purchase", "event_timestamp")
+    drain(mentions, warehouse, "purchase_pairs", _pair_batch)
+    return warehouse.table(PAIRS)
+
+
+def _count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Note the events, users and sessions that are new to their day, and recount only those days.
 
     Each is noted once, so counting needs no distinct, and a resend or a retry changes nothing.
     """
-    ids = (
-        events.visits(batch)
-        .where("user_pseudo_id IS NOT NULL")
-        .selectExpr("*", f"explode(array({', '.join(map(literal, COUNTED))})) AS kind")
-        .selectExpr(
+    seen, counts = warehouse.table(SEEN_IDS), warehouse.table(DAILY_COUNTS)
+    with cached(batch) as visits:
+        ids = visits.withColumn("kind", F.explode(F.lit(list(COUNTED)))).selectExpr(
             "event_day",
             "event_name",
             "kind",
             "IF(kind = 'session', ga_session_id, user_pseudo_id) AS id",
             "IF(kind = 'event', event_timestamp, 0) AS moment",
         )
-        .where("id IS NOT NULL")
-    )
-    seen, counts = warehouse.table(SEEN_IDS), warehouse.table(DAILY_COUNTS)
-    with cached(ids.distinct()) as arrived:
-        days = _days_of(arrived)
-        seen.append_absent(arrived, arrived.columns)
+        days = _days_of(visits)
+        _add_new(seen, ids.where("id IS NOT NULL"), days)
     recounted = aggregate(
         seen.read_days(days).withColumnRenamed("event_day", "event_date_nk"),
         ["event_date_nk", "event_name"],
@@ -58,22 +65,19 @@ def count_event_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) ->
     counts.replace_where(recounted, counts.on_days(days))
 
 
-def consume_purchase_pairs(inbox: Inbox, warehouse: Warehouse) -> Table:
-    """Pair purchases with the order events that confirm them, whichever arrives first."""
-    inbox.drain(warehouse, "purchase_pairs", "web_events", pair_purchase_batch)
-    return warehouse.table(PAIRS)
-
-
-def pair_purchase_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _pair_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Note the batch's mentions of orders, and add the pairs that they form with all noted around their days."""
-    mentions = events.order_mentions(events.visits(events.shards(batch, "final")))
     seen = warehouse.table(SEEN_MENTIONS)
-    with cached(mentions.select("event_day", "order_reference", "is_purchase", "event_timestamp").distinct()) as arrived:
-        seen.append(arrived)
+    with cached(batch.distinct()) as arrived:
         around = {day + timedelta(days=step) for day in _days_of(arrived) for step in (-1, 0, 1)}
-        pairs = confirmed_pairs(arrived, seen.read_days(around))
-        warehouse.table(PAIRS).append_absent(pairs, pairs.columns)
+        _add_new(seen, arrived, around)
+        _add_new(warehouse.table(PAIRS), confirmed_pairs(arrived, seen.read_days(around)), around)
+
+
+def _add_new(table: Table, rows: DataFrame, days: set[date]) -> None:
+    """Add the distinct ``rows`` that the table lacks. All of them are dated on one of ``days``."""
+    table.append(distinct_except(rows, table.read_days(days)) if table.exists() else rows.distinct())
 
 
-def _days_of(rows: DataFrame) -> list[date]:
-    return fetch_metadata(rows.select("event_day").distinct(), "days")["event_day"].to_pylist()
+def _days_of(rows: DataFrame) -> set[date]:
+    return set(fetch_metadata(rows.select("event_day").distinct(), "days")["event_day"].to_pylist())

@@ -12,7 +12,12 @@ from tallyhouse.operators.joins import KeySet, lookup, union_by_name
 from tallyhouse.web.events import EVENT_TIME, order_mentions
 
 # The events of the buying path, with the column that counts each.
-BUYING_STEPS = {"view_item": "views", "add_to_cart": "cart_adds", "begin_checkout": "checkouts", "purchase": "purchases"}
+BUYING_STEPS = {
+    "view_item": "views",
+    "add_to_cart": "cart_adds",
+    "begin_checkout": "checkouts",
+    "purchase": "purchases",
+}
 # An order event confirms a purchase when they are at most this far apart.
 CONFIRMATION_MICROS = MICROS_PER_HOUR
 
@@ -92,18 +97,18 @@ def item_funnel(events: DataFrame) -> DataFrame:
 def confirmed_pairs(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """Pair each arrived purchase or order event with the known ones of the other kind close to it in time.
 
-    Events meet only within neighbouring time slots, so a reference that recurs over months is not
-    compared with all its other sightings.
+    A pair of two arrived events comes up twice. Events meet only within neighbouring time slots,
+    so a reference that recurs over months is not compared with all its other sightings.
     """
     slot = f"floor(event_timestamp / {CONFIRMATION_MICROS})"
     seeking = arrived.selectExpr("*", f"explode(sequence({slot} - 1, {slot} + 1)) AS slot")
     offered = known.selectExpr(
         "order_reference", "NOT is_purchase AS is_purchase", f"{slot} AS slot", "event_timestamp AS other_timestamp"
     )
-    pairs = lookup(seeking, offered.distinct(), ["order_reference", "is_purchase", "slot"], "inner").selectExpr(
+    pairs = lookup(seeking, offered, ["order_reference", "is_purchase", "slot"], "inner").selectExpr(
         "order_reference",
         "timestamp_micros(IF(is_purchase, event_timestamp, other_timestamp)) AS purchase_time",
         "timestamp_micros(IF(is_purchase, other_timestamp, event_timestamp)) AS order_time",
         "IF(is_purchase, 1, -1) * (other_timestamp - event_timestamp) AS gap_micros",
     )
-    return pairs.where(f"abs(gap_micros) <= {CONFIRMATION_MICROS}").distinct()
+    return pairs.where(f"abs(gap_micros) <= {CONFIRMATION_MICROS}")

@@ -82,8 +82,11 @@ def visits(events: DataFrame, event_names: Sequence[str] | None = None, since: d
 
 def order_mentions(rows: DataFrame) -> DataFrame:
     """The purchases and order events among visits that name a real ``order_reference``."""
+    # The generator keeps the test of the reference apart from the much cheaper filter on the name.
     mentions = rows.where("event_name IN ('purchase', 'Order')").selectExpr(
-        "*", "event_name = 'purchase' AS is_purchase", "IF(is_purchase, transaction_id, order_id) AS order_reference"
+        "*",
+        "event_name = 'purchase' AS is_purchase",
+        "explode(array(IF(event_name = 'purchase', transaction_id, order_id))) AS order_reference",
     )
     return mentions.where("contains(order_reference, '--')")
 
@@ -109,8 +112,13 @@ def flatten(events: DataFrame, keep: Flattening = Flattening(), per_shard: bool
 
 
 def merge_repeats(rows: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:
-    """One row per key, each other column holding its least value."""
-    return aggregate(rows, keys, **{name: f"min({quoted(name)})" for name in rows.columns if name not in keys})
+    """One row per key, each other column holding its least value.
+
+    Spark sorts to find the least text, and sorts fastest when the first key, here the time, rarely ties.
+    """
+    time_first = sorted(keys, key=lambda name: name != "event_timestamp")
+    least = {name: f"min({quoted(name)})" for name in rows.columns if name not in keys}
+    return aggregate(rows, time_first, **least).selectExpr(*map(quoted, rows.columns))
 
 
 def event_log(events: DataFrame) -> DataFrame:

@@ -39,26 +39,25 @@ def platform_funnel(visits: DataFrame, grain: Grain, overall: Literal["day", "pe
     the days on which the row's segment appears. ``overall="period"`` gives the month's own totals.
     """
     keys = [*PERIOD, *SEGMENT]
-    total_keys = [*PERIOD, "event_day"] if grain == "month" and overall == "day" else list(PERIOD)
-    finest = _tally(_in_periods(visits, grain), [*total_keys, *SEGMENT])
-    totals = aggregate(_coarsen(finest, total_keys), total_keys, **OVERALL)
-    if "event_day" in total_keys:
-        days = lookup(aggregate(finest, [*total_keys, *SEGMENT], seen="max(row_count)"), totals, total_keys, "left", True)
-        totals = aggregate(days.where("seen > 0"), keys, **{name: f"min({name})" for name in OVERALL})
-        finest, total_keys = _coarsen(finest, keys), keys
-    counts = aggregate(finest, keys, **COUNTS)
+    if grain == "day" or overall == "period":
+        tally = _tally(_in_periods(visits, grain), keys)
+        totals, total_keys = aggregate(_coarsen(tally, PERIOD), PERIOD, **OVERALL), PERIOD
+    else:
+        daily_tally = _tally(_in_periods(visits, grain), [*keys, "event_day"])
+        tally = _coarsen(daily_tally, keys)
+        totals, total_keys = _lowest_daily_totals(daily_tally), keys
+    counts = aggregate(tally, keys, **COUNTS)
     return lookup(counts, totals, total_keys, nulls_match=True).select(*keys, *OVERALL, *COUNTS)
 
 
 def channel_funnel(visits: DataFrame, grain: Grain, channels: DataFrame) -> DataFrame:
     """Counts per traffic source, campaign and country, once under each channel that the sheet maps them to."""
     keys = [*PERIOD, *TRAFFIC]
-    mapping = channels.selectExpr(
-        "traffic_source AS source", "traffic_medium AS medium", "traffic_name", "marketing_channel", "marketing_campaign"
-    )
+    labels = ("marketing_channel", "marketing_campaign")
+    mapping = channels.selectExpr("traffic_source AS source", "traffic_medium AS medium", "traffic_name", *labels)
     counts = _audience(_in_periods(visits, grain).fillna("undefined", TRAFFIC), keys)
     mapped = lookup(counts, mapping.distinct(), ["source", "medium", "traffic_name"])
-    return mapped.select(*keys, "marketing_channel", "marketing_campaign", *COUNTS)
+    return mapped.select(*keys, *labels, *COUNTS)
 
 
 def page_funnel(visits: DataFrame, grain: Grain, page_groups: DataFrame, by_traffic: bool = False) -> DataFrame:
@@ -107,3 +106,13 @@ def _tally(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _coarsen(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(tally, [*keys, "is_user", "id"], row_count="sum(row_count)")
+
+
+def _lowest_daily_totals(daily_tally: DataFrame) -> DataFrame:
+    """Per month and segment, the lowest of each overall count among the days on which the segment appears."""
+    day = [*PERIOD, "event_day"]
+    totals = aggregate(_coarsen(daily_tally, day), day, **OVERALL)
+    # Reading row_count keeps this use of the tally equal to the others, so all share one shuffle.
+    appearances = daily_tally.where("row_count > 0").select(*day, *SEGMENT).distinct()
+    lowest = {name: f"min({name})" for name in OVERALL}
+    return aggregate(lookup(appearances, totals, day, nulls_match=True), [*PERIOD, *SEGMENT], **lowest)

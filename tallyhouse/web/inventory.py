@@ -1,9 +1,12 @@
-"""Which parameters the events carry, for choosing what to flatten."""
+"""What the export looks like, for choosing what to flatten and how far to look back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import local_date
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import lookup
+from tallyhouse.web.events import EVENT_TIME
 
 
 def parameter_inventory(events: DataFrame) -> DataFrame:
@@ -28,3 +31,15 @@ def parameter_inventory(events: DataFrame) -> DataFrame:
     return lookup(found, aggregate(events, ["event_name"], row_count="count(*)"), ["event_name"]).selectExpr(
         *keys, *counts, "event_count / row_count AS coverage", "first_shard", "last_shard"
     )
+
+
+def shard_lateness(events: DataFrame) -> DataFrame:
+    """Per event, how many rows came in a shard that is ``days_late`` for their own local day.
+
+    ``covered_share`` is the part of the event's rows that a look-back of that many days catches.
+    """
+    days_late = F.datediff(F.try_to_date("event_date", "yyyyMMdd"), local_date(EVENT_TIME))
+    counts = aggregate(events.withColumn("days_late", days_late), ["event_name", "days_late"], row_count="count(*)")
+    event = Window.partitionBy("event_name")
+    caught = F.sum("row_count").over(event.orderBy(F.asc_nulls_last("days_late")))
+    return counts.withColumn("covered_share", caught / F.sum("row_count").over(event))

@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Grain, Lookback, days_from, local_date, window_start
 from tallyhouse.functions.predicates import in_range, one_of
@@ -22,8 +23,11 @@ from tallyhouse.web.events import Flattening, ShardKind
 
 Breakdown = Literal["platform", "channel", "page", "page_and_traffic"]
 
-# Each event's folder is a Parquet table of its own, laid out by month.
-EVENT_TABLES = TableSpec("web_events", ("event_name",), "event_timestamp", cluster_by=("event_date", "event_timestamp"))
+# Each event's folder is a Parquet table of its own, laid out by month. Provisional rows are kept
+# apart, so replacing them every day never rewrites the month's final rows.
+EVENT_TABLES = TableSpec(
+    "web_events", ("event_name", "shard_kind"), "event_timestamp", cluster_by=("event_date", "event_timestamp")
+)
 EVENT_LOG = TableSpec("web_event_log", ("event_date",), cluster_by=("event_name", "event_timestamp"))
 FACT_TRANSACTIONS = TableSpec("fact_web_transactions", month_of="event_date_nk")
 USER_SKETCHES = TableSpec("web_user_sketches", month_of="event_date_nk")
@@ -68,7 +72,7 @@ def load_web_events(
     """
     chosen = one_of("event_name", event_names)
     shards = events.shards(lake.table("web_events"), kind, first_day, last_day).where(chosen)
-    rows = stamp(events.flatten(shards, keep, per_shard), run_at, first=True)
+    rows = stamp(events.flatten(shards, keep, per_shard), run_at, first=True).withColumn("shard_kind", F.lit(kind))
     table = warehouse.table(EVENT_TABLES)
     if mode == "replace":
         table.upsert(rows, ["event_name"])
@@ -139,4 +143,5 @@ def build_web_transactions(
 def build_user_sketches(lake: Lake, warehouse: Warehouse, *, run_date: date, lookback: Lookback | None = None) -> Table:
     """Build or restate the daily user sketches, from which reach over any span of days is estimated."""
     since = window_start(run_date, lookback)
-    return restate(warehouse.table(USER_SKETCHES), audiences.daily_user_sketches(final_visits(lake, since=since)), since)
+    sketches = audiences.daily_user_sketches(final_visits(lake, since=since))
+    return restate(warehouse.table(USER_SKETCHES), sketches, since)

@@ -15,7 +15,7 @@ from tallyhouse.web import audiences, commerce, events, funnels, inventory, jobs
 
 def ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all final shards into one table per event name and return them together."""
-    return jobs.load_web_events(*open_snapshot(spark, data_dir), run_at=RUN_AT).read().drop("inserted_at")
+    return jobs.load_web_events(*open_snapshot(spark, data_dir), run_at=RUN_AT).read().drop("inserted_at", "shard_kind")
 
 
 def restate_late_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +114,11 @@ def web_parameter_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.parameter_inventory(Lake(spark, data_dir).table("web_events"))
 
 
+def web_shard_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late each event's rows reach a final shard, and what share a look-back catches."""
+    return inventory.shard_lateness(events.shards(Lake(spark, data_dir).table("web_events"), "final"))
+
+
 def web_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web purchases against the retail shop's orders: which are missing and which amounts differ."""
     lake = Lake(spark, data_dir)

@@ -208,3 +208,11 @@ SELECT member, min(other) AS group_id, count(*) FILTER (other LIKE 'v:%') AS vis
     count(*) FILTER (other LIKE 'c:%') AS customer_count
 FROM reach GROUP BY ALL
 """
+
+SHARD_LATENESS = f"""
+SELECT *, sum(row_count) OVER (PARTITION BY event_name ORDER BY days_late)
+    / sum(row_count) OVER (PARTITION BY event_name) AS covered_share
+FROM (
+    SELECT event_name, (try_strptime(event_date, '%Y%m%d')::DATE - event_day)::INT AS days_late, count(*) AS row_count
+    FROM {FINAL_EVENTS} GROUP BY ALL)
+"""

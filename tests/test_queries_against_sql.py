@@ -44,6 +44,7 @@ RESTATED = {
     orders.fact_revenue_cohorts: orders_sql.REVENUE_COHORTS,
     orders.customer_retention: orders_sql.CUSTOMER_RETENTION,
     orders.merchant_fulfilment: orders_sql.MERCHANT_FULFILMENT,
+    orders.item_state_transitions: orders_sql.STATE_TRANSITIONS,
     catalog.ingest_catalog_feeds: catalog_sql.FEED_PRODUCTS,
     catalog.catalog_from_offers: catalog_sql.CATALOG_FROM_OFFERS,
     catalog.catalog_from_tables: catalog_sql.CATALOG_FROM_TABLES,
@@ -68,6 +69,7 @@ RESTATED = {
     web.refresh_monthly_window: web_sql.REFRESHED_MONTHLY_TOTALS,
     web.web_item_funnel: web_sql.ITEM_FUNNEL,
     web.web_parameter_inventory: web_sql.PARAMETER_INVENTORY,
+    web.web_shard_lateness: web_sql.SHARD_LATENESS,
     web.web_order_reconciliation: web_sql.ORDER_RECONCILIATION,
     web.customer_identity_groups: web_sql.IDENTITY_GROUPS,
     marketing.fact_install_cohorts: marketing_sql.INSTALL_COHORTS,
@@ -83,12 +85,15 @@ RESTATED = {
     realestate.fact_property_transactions: realestate_sql.PROPERTY_TRANSACTIONS,
     realestate.listing_price_changes: realestate_sql.PRICE_CHANGES,
     realestate.asking_versus_sold_prices: realestate_sql.ASKING_VERSUS_SOLD,
+    realestate.rental_yields: realestate_sql.RENTAL_YIELDS,
+    realestate.listing_time_on_market: realestate_sql.TIME_ON_MARKET,
     crm.sync_crm_objects: crm_sql.SYNCED_RECORDS,
     crm.crm_keyset_pages: crm_sql.KEYSET_PAGES,
     crm.crm_lead_funnel: crm_sql.LEAD_FUNNEL,
     crm.crm_receivables: crm_sql.RECEIVABLES,
     crm.crm_team_rollup: crm_sql.TEAM_ROLLUP,
     backoffice.ingest_mapping_sheets: backoffice_sql.SHEET_CELLS,
+    backoffice.mapping_gaps: backoffice_sql.MAPPING_GAPS,
     backoffice.snapshot_database_tables: backoffice_sql.DATABASE_PROFILE,
     backoffice.dim_dates: backoffice_sql.CALENDAR,
     backoffice.export_sorted_report: backoffice_sql.ORDER_REPORT_LINES,
