@@ -10,6 +10,7 @@ from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.orders.validation import IS_MESSAGE_FILE
 from tallyhouse.session import cached, run_together
+from tallyhouse.sinks.maintenance import restate
 from tallyhouse.sinks.marks import Batch, MarkLog
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -39,6 +40,13 @@ def pending_files(lake: Lake, today: date, mark: datetime, start: date | None =
     return files.new_files(union_by_name([messages, attribution]), days, mark)
 
 
+def list_pending_files(
+    lake: Lake, warehouse: Warehouse, *, run_date: date, mark: datetime, start: date | None = None
+) -> Table:
+    """Replace the table of files that a load from ``mark`` would read, searching from ``start`` or a week ago."""
+    return restate(warehouse.table("pending_files"), pending_files(lake, run_date, mark, start), since=None)
+
+
 def archive_messages(lake: Lake, warehouse: Warehouse, *, run_at: datetime, replay_date: date | None = None) -> Table:
     """Copy every message that arrived since its feed's and tenant's mark, then log the new marks."""
     batch = copy_new_messages(lake, warehouse, run_at, replay_date)
@@ -71,7 +79,7 @@ def audit_headers(lake: Lake, warehouse: Warehouse) -> list[Table]:
             lake.spark,
             [
                 lambda: names.replace(header_names(headers)),
-                lambda: collisions.replace_where(header_collisions(headers), F.lit(True)),
+                lambda: restate(collisions, header_collisions(headers), since=None),
             ],
         )
     return [names, collisions]

@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import models, wholesale
 from tallyhouse.catalog.feeds import FLAT_FEED, SPLIT_FEED, FeedLayout, feed_products, overlong_records
@@ -24,6 +25,10 @@ TENANT = ("business_type",)
 FEED_TABLE_PREFIX = "catalog_feed_"
 DIM_PRODUCTS = TableSpec("dim_products", TENANT, cluster_by=("sku",), few_partitions=True)
 DIM_CATEGORIES = TableSpec("dim_product_categories", TENANT, few_partitions=True)
+CURRENT_CATALOG = TableSpec("current_catalog", TENANT, few_partitions=True)
+CURRENT_CATALOG_COLUMNS = """business_type string, feed string, id_sku_simple string, id_sku_config string,
+    id_category bigint, brand_name_en string, simple_quantity bigint, if_simple_active bigint,
+    gross_default_price double, inserted_at timestamp"""
 HISTORY = TableSpec("catalog_history", month_of="snapshot_date", cluster_by=("snapshot_date", "id_sku_simple"))
 HISTORY_FIELDS = (
     "id_sku_config",
@@ -41,9 +46,8 @@ HISTORY_FIELDS = (
 def catalog_loads(lake: Lake, warehouse: Warehouse, tenants: Sequence[str] | None = None) -> DataFrame:
     """The lake's earlier loads together with the feeds that the warehouse has loaded."""
     loads = lake.history("catalog_products")
-    for name in warehouse.table_names():
-        if name.startswith(FEED_TABLE_PREFIX):
-            loads = loads.union(cast_to_schema(warehouse.table(name).read(), loads.schema))
+    for name in warehouse.table_names(FEED_TABLE_PREFIX):
+        loads = loads.union(cast_to_schema(warehouse.table(name).read(), loads.schema))
     return loads.where(one_of("business_type", tenants))
 
 
@@ -79,6 +83,20 @@ def load_catalog_feeds(
     return run_together(lake.spark, [partial(load, layout) for layout in layouts])
 
 
+def declare_current_catalog(warehouse: Warehouse) -> Table:
+    """The table from which other systems read the catalogue. They rely on its columns never changing."""
+    table = warehouse.table(CURRENT_CATALOG)
+    table.create(StructType.fromDDL(CURRENT_CATALOG_COLUMNS))
+    return table
+
+
+def reload_current_catalog(lake: Lake, warehouse: Warehouse) -> Table:
+    """Replace all rows of the declared catalogue table by the latest loads. Without any, it keeps its rows."""
+    table = declare_current_catalog(warehouse)
+    table.truncate_reload(models.latest_loads(catalog_loads(lake, warehouse)).select(table.schema().names))
+    return table
+
+
 def build_wholesale_catalog(
     lake: Lake, warehouse: Warehouse, *, source: Literal["offers", "tables"] = "offers", folder: str = "wholesale"
 ) -> Table:

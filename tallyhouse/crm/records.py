@@ -11,7 +11,7 @@ from tallyhouse.operators.aggregates import last_per_key
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.sources.documents import parse_bodies, text_struct
 
-RECORD_KEY = ("object_name", "record_id")
+RECORD_KEY = ("record_id", "object_name")
 PAGE_SIZE = 2_000
 
 
@@ -34,7 +34,7 @@ def keyset_pages(versions: DataFrame, cursor: datetime, page_size: int = PAGE_SI
     The record id breaks ties in creation time, so a page's edge neither loses nor repeats a record.
     """
     records = last_per_key(versions.select(*RECORD_KEY, "created_date", "seen_at"), RECORD_KEY, ["seen_at"])
-    wanted = records.drop("seen_at").where(F.col("created_date") >= cursor)
+    wanted = records.select("object_name", "record_id", "created_date").where(F.col("created_date") >= cursor)
     return with_preceding(wanted, ["object_name"], ["created_date", "record_id"], earlier=("sum", "1")).selectExpr(
         *wanted.columns,
         f"earlier div {page_size} + 1 AS page_no",

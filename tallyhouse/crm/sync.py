@@ -16,7 +16,7 @@ from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.documents import OPEN_OBJECT, learn_names, parse_bodies, spread_members, without_objects
+from tallyhouse.sources.documents import OPEN_OBJECT, as_text_map, learn_names, parse_bodies, spread_members
 from tallyhouse.sources.lake import Lake
 
 # How far back an object's first load reaches.
@@ -86,6 +86,6 @@ def _is_due(marks: Marks, run_at: datetime) -> Column:
 def _as_rows(records: DataFrame) -> DataFrame:
     return parse_bodies(records, OPEN_OBJECT).selectExpr(
         "* EXCEPT (body, document)",
-        f"CAST({without_objects('document')} AS map<string, string>) AS fields",
+        f"{as_text_map('document', objects=False)} AS fields",
         "year(created_date) AS created_year",
     )

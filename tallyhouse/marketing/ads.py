@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.documents import OPEN_OBJECT, learn_names, read_pages, spread_members, text_struct
+from tallyhouse.sources.documents import learn_names, read_pages, spread_members, text_struct
 from tallyhouse.sources.lake import Lake
 from tallyhouse.web.commerce import priced_purchases
 
@@ -33,13 +33,13 @@ def insights(pages: DataFrame) -> DataFrame:
     """The first record of each readable page: its known fields, its ``actions`` and a map of ``extras``."""
     known = ", ".join(map(literal, [*INSIGHT_FIELDS, "actions"]))
     return (
-        read_pages(pages, "ad_insights", text_struct(data=f"array<{OPEN_OBJECT}>"))
+        read_pages(pages, "ad_insights", text_struct(data="array<map<string, string>>"))
         .where("size(document.data) > 0")
-        .selectExpr("*", "try_cast(document.data[0] AS map<string, string>) AS record")
+        .selectExpr("*", "document.data[0] AS record")
         .selectExpr(
             "page_id",
             *typed_fields(INSIGHT_FIELDS, "record"),
-            f"try_cast(document.data[0].actions AS array<{text_struct(['action_type', 'value'])}>) AS actions",
+            f"from_json(record.actions, 'array<{text_struct(['action_type', 'value'])}>') AS actions",
             f"map_filter(record, (key, value) -> key NOT IN ({known})) AS extras",
             "fetched_at",
         )

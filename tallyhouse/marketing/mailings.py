@@ -55,7 +55,7 @@ def load_mailing_archives(
 
 def stored_activity(warehouse: Warehouse) -> DataFrame:
     """The records of all mailing tables, each with the name of its ``target_table``."""
-    names = (name for name in warehouse.table_names() if name.startswith(TABLE_PREFIX))
+    names = warehouse.table_names(TABLE_PREFIX)
     members = (warehouse.table(name).read().withColumn("target_table", F.lit(name)) for name in names)
     return stack_as(warehouse.spark, ACTIVITY, members).withColumn("send_id", read_as("send_id", "bigint"))
 

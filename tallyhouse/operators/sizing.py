@@ -32,6 +32,11 @@ def fetch_metadata(frame: DataFrame, what: str, max_rows: int = MAX_METADATA_ROW
     return rows
 
 
+def distinct_values(frame: DataFrame, column: str) -> list:
+    """The values of a column that has few, such as a day or a year."""
+    return fetch_metadata(frame.select(column).distinct(), f"values of {column}")[column].to_pylist()
+
+
 def broadcast_if_small(keys: DataFrame) -> DataFrame | None:
     """A frame of plain columns, marked for broadcast if it measures small enough; else ``None``.
 
@@ -47,7 +52,7 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame | None:
 def is_light(scan: DataFrame) -> bool:
     """Whether the files behind ``scan`` are small for this cluster. Nothing is read to find out."""
     estimate = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < LIGHT_BYTES_PER_CORE * _cores(scan)
+    return int(str(estimate)) < LIGHT_BYTES_PER_CORE * cores(scan)
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
@@ -55,8 +60,8 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
 
     Compressed documents are far more work than their size suggests, and a task reads whole row groups.
     """
-    return scan.repartition(_cores(scan), *unique_key) if is_light(scan) else scan
+    return scan.repartition(cores(scan), *unique_key) if is_light(scan) else scan
 
 
-def _cores(frame: DataFrame) -> int:
+def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism

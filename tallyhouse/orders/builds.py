@@ -135,7 +135,7 @@ def build_revenue_cohorts(
     """Build the revenue cohorts or restate whole order months. Split revenue counts only on request."""
     since = window_start(run_at.date(), lookback, "month")
     shop = Shop.load(lake, warehouse, tenants)
-    sold = shop if include_split else shop.where("feed = 'flat'")
+    sold = shop if include_split else shop.flat_part_of_orders_since(since)
     lifecycles = item_fact.item_lifecycles(sold, lake.sheet("status"), run_at)
     rows = revenue_cohorts(order_fact(shop.orders, lake.sheet("cities")), lifecycles)
     table = warehouse.table(tables.FACT_REVENUE_COHORTS)

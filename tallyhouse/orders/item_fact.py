@@ -15,7 +15,6 @@ from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import lookup
 from tallyhouse.orders.mappings import STATE_KEY, map_city, map_customer_category, state_definitions
 from tallyhouse.orders.shop import ITEM_KEY, ORDER_CITY, ORDER_KEY, Shop
-from tallyhouse.session import materialize
 
 # A delivery counts as closed once it has gone unchanged for longer than this.
 CLOSE_AFTER = timedelta(days=14)
@@ -28,6 +27,7 @@ CANCELLED_SPLIT = 32
 SPLIT_COUNTRY = 111
 UNKNOWN_COUNTRY = -9999
 
+IS_LIVE = "lowest_rank > 0"
 FLAGS = {
     "if_cancelled": "lowest_rank = 0",
     "if_rejected": "lowest_rank = -1",
@@ -136,12 +136,9 @@ def with_points(items: DataFrame) -> DataFrame:
 
     Where the points exceed the order's live value, ``item_points`` holds the bare proportion.
     """
-    items = materialize(items)
-    live = "lowest_rank > 0"
-    values = aggregate(items, ORDER_KEY, order_live_value=f"coalesce(sum(IF({live}, item_aggregation_price, 0)), 0)")
     share = "IF(order_points > order_live_value, 1, order_points) * item_aggregation_price / order_live_value"
-    points = f"IF({live} AND order_points > 0 AND order_live_value > 0, round({share}, 4), 0)"
-    return lookup(items, values, ORDER_KEY, "inner").selectExpr("*", f"{points} AS item_points")
+    points = f"IF({IS_LIVE} AND order_points > 0 AND order_live_value > 0, round({share}, 4), 0)"
+    return items.selectExpr("*", f"{points} AS item_points")
 
 
 def item_fact(lifecycles: DataFrame, cities: DataFrame, customers: DataFrame) -> DataFrame:
@@ -164,8 +161,12 @@ def _flat_and_child_orders(orders: DataFrame) -> DataFrame:
 def _reduce(
     orders: DataFrame, items: DataFrame, states: DataFrame, status_sheet: DataFrame, products: DataFrame | None
 ) -> DataFrame:
-    reached = _lines(items, products).join(_histories(states, status_sheet), list(ITEM_KEY))
-    return lookup(reached, _headers(orders), ORDER_KEY, "inner")
+    """Items with their order's columns. Spark leaves out ``order_live_value`` where nothing reads it."""
+    histories = _histories(states, status_sheet)
+    live = _lines(items).join(histories.where(IS_LIVE), list(ITEM_KEY))
+    values = aggregate(live, ORDER_KEY, order_live_value="sum(item_aggregation_price)")
+    headers = _headers(orders).join(values, list(ORDER_KEY), "left").fillna(0, "order_live_value")
+    return lookup(_lines(items, products).join(histories, list(ITEM_KEY)), headers, ORDER_KEY, "inner")
 
 
 def _histories(states: DataFrame, status_sheet: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def _histories(states: DataFrame, status_sheet: DataFrame) -> DataFrame:
     )
 
 
-def _lines(items: DataFrame, products: DataFrame | None) -> DataFrame:
+def _lines(items: DataFrame, products: DataFrame | None = None) -> DataFrame:
     least = {
         "line_created_at": "created_at",
         "merchant_id": "merchant_id",

@@ -133,8 +133,7 @@ def fact_items_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's share of the loyalty points redeemed on its order."""
     lake, warehouse = open_snapshot(spark, data_dir)
     items = item_fact.item_lifecycles(Shop.load(lake, warehouse), lake.sheet("status"), RUN_AT)
-    priced = items.select(*_ITEM, "lowest_rank", "item_aggregation_price", "order_points")
-    return item_fact.with_points(priced).selectExpr(
+    return item_fact.with_points(items).selectExpr(
         *_ITEM, "item_aggregation_price AS item_price", "order_points", "order_live_value", "item_points"
     )
 

@@ -92,7 +92,19 @@ class Shop:
             return self
         recent = F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS)
         headers = self.orders.where(recent).select("id_sales_order", "business_type", "feed")
-        wanted = KeySet(self.items.where(recent).select(*ORDER_KEY).union(headers))
+        return self._of_orders(self.items.where(recent).select(*ORDER_KEY).union(headers))
+
+    def flat_part_of_orders_since(self, first: date | None) -> "Shop":
+        """Narrow to the flat feed, and there to the ids that the order fact can date from ``first`` on."""
+        flat = self.where("feed = 'flat'")
+        if first is None:
+            return flat
+        recent = self.orders.where(F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS))
+        fact_id = "IF(feed = 'flat', id_sales_order, fk_parent_order) AS fk_sales_order"
+        return flat._of_orders(recent.selectExpr(fact_id, "business_type"))
+
+    def _of_orders(self, keys: DataFrame) -> "Shop":
+        wanted = KeySet(keys)
         return replace(self, items=wanted.members(self.items), states=wanted.members(self.states))
 
 

@@ -10,6 +10,8 @@ from tallyhouse.backoffice.sheets import mapping_gaps
 from tallyhouse.catalog.builds import catalog_loads
 from tallyhouse.catalog.models import price_history
 from tallyhouse.crm import reports
+from tallyhouse.crm.records import keyset_pages
+from tallyhouse.crm.sync import FIRST_LOAD_SPAN
 from tallyhouse.functions.predicates import one_of
 from tallyhouse.marketing import ads, mailings
 from tallyhouse.orders import insights
@@ -76,6 +78,7 @@ def analyses(lake: Lake, warehouse: Warehouse, run_at: datetime, web_tenant: str
         "time_on_market": lambda: market.time_on_market(snapshots()),
         "asking_versus_sold": lambda: market.asking_versus_sold(listing_fact(snapshots()), transaction_fact(sales())),
         "rental_yields": lambda: market.rental_yields(sales(), rents()),
+        "record_pages": lambda: keyset_pages(crm(), cursor=run_at - FIRST_LOAD_SPAN),
         "lead_funnel": lambda: reports.lead_funnel(crm()),
         "receivables": lambda: reports.receivables(crm(), run_at.date()),
         "team_rollup": lambda: reports.team_rollup(crm()),

@@ -38,6 +38,7 @@ JOBS = {
         builds.build_split_only_items,
         builds.build_revenue_cohorts,
         catalog.load_catalog_feeds,
+        catalog.reload_current_catalog,
         catalog.build_wholesale_catalog,
         catalog.build_product_dimension,
         catalog.build_category_dimension,
@@ -65,6 +66,7 @@ JOBS = {
         copies.load_csv_folders,
         copies.snapshot_database,
         calendar.build_calendar,
+        housekeeping.list_pending_files,
         housekeeping.archive_messages,
         housekeeping.audit_headers,
         exports.export_report,

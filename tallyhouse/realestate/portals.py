@@ -62,7 +62,7 @@ def portal_a_entries(pages: DataFrame) -> DataFrame:
         readable.selectExpr("fetched_at", "inline(document.included)")
         .where("type = 'property'")
         .selectExpr(
-            f"{as_text_map('attributes')} AS attributes",
+            f"{as_text_map('attributes', capital_booleans=True)} AS attributes",
             "id AS listing_nk",
             "IF(contains(lower(meta.price_text), 'ask'), '0', '1') AS price_text",
             "fetched_at AS inserted_at",

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results depend on these: times are UTC, and a JSON object that repeats a key keeps the last value.
+# Results depend on these: times are UTC, and a JSON object that repeats a key is no error.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 # These only affect speed, and give way to whatever the cluster has set.
 TUNING_SETTINGS = {

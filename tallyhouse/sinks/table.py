@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 MONTH = "part_month"
 BUCKET = "part_bucket"
+DECLARATIONS = ".schema"
 
 
 @dataclass(frozen=True)
@@ -63,31 +64,28 @@ class TableSpec:
 
 
 class Table:
-    """The rows under ``path``, with their columns and layout declared in ``<path>.json``.
+    """The rows under ``path``, with their columns and layout declared in ``<path>.schema``.
 
     The declaration keeps column order and types stable, also while the table is empty, and spares
-    readers from merging the schemas of all files. Once stored, its layout wins over ``spec``.
+    readers from merging the schemas of all files. Each change adds a numbered version of it. Once
+    stored, its layout wins over ``spec``.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
-        self.spec = spec
-        self._declaration = Location(spark, f"{path}.json")
-        if self.exists():
-            self.spec = TableSpec(**json.loads(self._declaration.read_text())["layout"])
+        self._declarations = Location(spark, path + DECLARATIONS)
+        self.spec = TableSpec(**self._declaration()["layout"]) if self.exists() else spec
 
     @property
     def name(self) -> str:
         return self.spec.name
 
     def exists(self) -> bool:
-        return self._declaration.exists()
+        return bool(self._versions())
 
     def schema(self) -> T.StructType:
-        if not self.exists():
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        return T.StructType.fromJson(json.loads(self._declaration.read_text())["schema"])
+        return T.StructType.fromJson(self._declaration()["schema"])
 
     def describe(self) -> str:
         """Column names and types, as JSON."""
@@ -262,6 +260,7 @@ class Table:
         # The next write would publish those along with its own rows if it shared that number.
         writer = batch.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.option("partitionOverwriteMode", partitions).parquet(self.path, mode, folders)
+        log.info("Wrote to table %s (%s).", self.name, mode)
 
     def _clear(self, partition: dict) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
@@ -318,7 +317,19 @@ class Table:
 
     def _declare(self, schema: T.StructType) -> None:
         columns = T.StructType([T.StructField(field.name, field.dataType) for field in schema.toNullable()])
-        self._declaration.write_text(json.dumps({"layout": asdict(self.spec), "schema": columns.jsonValue()}))
+        versions = self._versions()
+        if not versions or columns != self.schema():
+            declaration = json.dumps({"layout": asdict(self.spec), "schema": columns.jsonValue()})
+            self._declarations.child(f"{max(versions, default=0) + 1}.json").publish_text(declaration)
+
+    def _declaration(self) -> dict:
+        versions = self._versions()
+        if not versions:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return json.loads(self._declarations.child(f"{max(versions)}.json").read_text())
+
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._declarations.children() if name.endswith(".json")]
 
 
 def _new_fields(known: T.StructType, offered: T.StructType) -> list[T.StructField]:

@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import configure, scratch_folder
-from tallyhouse.sinks.table import Table, TableSpec
+from tallyhouse.sinks.table import DECLARATIONS, Table, TableSpec
 from tallyhouse.storage import Location
 
 
@@ -27,9 +27,12 @@ class Warehouse:
         spec = TableSpec(spec) if isinstance(spec, str) else spec
         return Table(self.spark, self.path("tables", spec.name), spec)
 
-    def table_names(self) -> list[str]:
+    def table_names(self, prefix: str = "") -> list[str]:
+        """The stored tables whose name starts with ``prefix``."""
         entries = Location(self.spark, f"{self.root}/tables").children()
-        return [unquote(entry[:-5].replace("~", "%")) for entry in entries if entry.endswith(".json")]
+        declared = (entry.removesuffix(DECLARATIONS) for entry in entries if entry.endswith(DECLARATIONS))
+        names = (unquote(escaped.replace("~", "%")) for escaped in declared)
+        return [name for name in names if name.startswith(prefix) and self.table(name).exists()]
 
     def path(self, area: str, name: str) -> str:
         """Where ``name`` lives. Names may come from data, so they are escaped to one safe folder."""

@@ -54,15 +54,21 @@ def read_pages(pages: DataFrame, api: str, schema: str, numbers_as_written: bool
     return parse_bodies(answered, schema, numbers_as_written).where("document IS NOT NULL").drop("body")
 
 
-def as_text_map(members: str) -> str:
-    """SQL that turns an open object into text: booleans as ``True`` or ``False``, lists as JSON."""
-    text = "IF(schema_of_variant(value) = 'BOOLEAN', initcap(string(value)), string(value))"
-    return f"transform_values({members}, (key, value) -> {text})"
+def as_text_map(members: str, objects: bool = True, capital_booleans: bool = False) -> str:
+    """SQL that turns an open object into a map of text, in which lists and ``objects`` are JSON.
 
-
-def without_objects(members: str) -> str:
-    """SQL for an open object without the members that are objects themselves."""
-    return f"map_filter({members}, (key, value) -> startswith(schema_of_variant(value), 'OBJECT') IS NOT TRUE)"
+    Values go through their JSON form, because casting a variant is several times slower.
+    """
+    written = f"transform_values({members}, (key, value) -> to_json(value))"
+    if not objects:
+        written = f"map_filter({written}, (key, json) -> startswith(json, '{{') IS NOT TRUE)"
+    text = f"""CASE
+        WHEN json = 'null' THEN NULL
+        WHEN {capital_booleans} AND json IN ('true', 'false') THEN initcap(json)
+        WHEN NOT startswith(json, '"') THEN json
+        WHEN contains(json, r'\\') THEN string(parse_json(json))
+        ELSE btrim(json, '"') END"""
+    return f"transform_values({written}, (key, json) -> {text})"
 
 
 def learn_names(frame: DataFrame, names: str, by: str = "''") -> dict[object, list[str]]:

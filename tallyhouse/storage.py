@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes."""
 
+import copy
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +13,11 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def child(self, name: str) -> "Location":
+        inner = copy.copy(self)
+        inner._path = self._path.suffix(f"/{name}")
+        return inner
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -37,9 +45,13 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        stream = self._files.create(self._path, True)
+    def publish_text(self, text: str) -> None:
+        """Create a new file, which appears complete or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"Another writer has created {self._path.toString()}.")

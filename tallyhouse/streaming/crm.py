@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 
 from tallyhouse.crm.records import RECORD_KEY, with_fields
+from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import KeySet
-from tallyhouse.session import cached, materialize
+from tallyhouse.operators.sizing import distinct_values
+from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.streaming.inbox import Inbox, drain
 
-CURRENT_RECORDS = TableSpec("streamed_crm_records", ("created_year",), cluster_by=RECORD_KEY)
+CURRENT_RECORDS = TableSpec("streamed_crm_records", ("created_year",), few_partitions=True)
 
 
 def consume_crm_versions(inbox: Inbox, warehouse: Warehouse) -> Table:
@@ -21,22 +23,30 @@ def consume_crm_versions(inbox: Inbox, warehouse: Warehouse) -> Table:
 
 
 def _merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Rewrite the years that hold or gain a record of the batch."""
     table = warehouse.table(CURRENT_RECORDS)
+    arrived = batch.selectExpr("*", "int(NULL) AS created_year")
     if not table.exists():
-        table.append(_merged(batch))
+        table.overwrite_partitions(_merged(arrived))
         return
-    with cached(batch) as arrived:
-        changed = KeySet(arrived.select(*RECORD_KEY))
-        stored = changed.members(table.read()).drop("created_year")
-        table.replace_keys(materialize(_merged(arrived.unionByName(stored))), changed)
+    with cached(arrived):
+        stored = table.read()
+        holding = KeySet(arrived.select(*RECORD_KEY)).members(stored).select("created_year")
+        years = distinct_values(holding.union(arrived.selectExpr("year(created_date)")), "created_year")
+        table.overwrite_partitions(_merged(arrived.unionByName(stored.where(one_of("created_year", years)))))
 
 
 def _merged(versions: DataFrame) -> DataFrame:
-    """Merging takes a least and a greatest, so neither order nor repetition affects the result."""
+    """Merging takes a least and a greatest, so neither order nor repetition affects the result.
+
+    A record stays in the year under which it was first stored, so a stop between two years loses nothing.
+    """
     records = aggregate(
         versions,
         RECORD_KEY,
         first_seen_at="min(first_seen_at)",
+        stored_year="min(created_year)",
         last="max(struct(seen_at, created_date, last_modified_date, status))",
     )
-    return records.selectExpr("* EXCEPT (last)", "last.*", "year(last.created_date) AS created_year")
+    year = "coalesce(stored_year, year(last.created_date)) AS created_year"
+    return records.selectExpr(*RECORD_KEY, "first_seen_at", "last.*", year)

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.sizing import is_light
+from tallyhouse.operators.sizing import cores
+from tallyhouse.session import scratch_folder
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.storage import Location
@@ -27,11 +28,19 @@ class Inbox:
     files_per_batch: int | None = None
 
     @classmethod
-    def filled_from(cls, rows: DataFrame, path: str, batches: int) -> "Inbox":
-        """Deliver stored rows, in no particular order, for a stream to catch up on in several batches."""
-        spark = rows.sparkSession
-        cls(path).deliver(rows.repartition(batches * spark.sparkContext.defaultParallelism) if is_light(rows) else rows)
-        return cls(path, math.ceil(Location(spark, f"{path}/*.parquet").match_count() / batches))
+    def replaying(cls, rows: DataFrame, stored_at: str, batches: int) -> "Inbox":
+        """An inbox from which a stream catches up on stored ``rows``, in no order, in about so many batches.
+
+        A folder of enough files is read where it is, so the stream must itself skip what ``rows``
+        leaves out. Fewer files are first cut into more.
+        """
+        file_count = len(rows.inputFiles())
+        if file_count < batches:
+            stored_at = scratch_folder(rows.sparkSession)
+            rows_per_file = math.ceil(rows.count() / (batches * cores(rows)))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(stored_at)
+            file_count = Location(rows.sparkSession, f"{stored_at}/*.parquet").match_count()
+        return cls(stored_at, math.ceil(file_count / batches))
 
     def deliver(self, rows: DataFrame) -> None:
         rows.write.parquet(self.path, mode="append")

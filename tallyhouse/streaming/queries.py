@@ -19,7 +19,8 @@ BATCHES = 3
 def stream_split_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the split feed into its three tables and return each order's row counts and last state."""
     lake, warehouse = open_snapshot(spark, data_dir)
-    headers, items, states, _ = orders.consume_split_messages(_inbox(lake.messages("split")), warehouse)
+    inbox = Inbox.replaying(lake.messages("split"), lake.path("order_messages"), BATCHES)
+    headers, items, states, _ = orders.consume_split_messages(inbox, warehouse)
     rows = union_by_name(
         [
             headers.read().selectExpr("business_type", "id_sales_order", "'order' AS kind"),
@@ -52,22 +53,19 @@ def stream_crm_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all CRM record versions, in no order, and return the current-state table."""
     lake, warehouse = open_snapshot(spark, data_dir)
     columns = "object_name record_id seen_at first_seen_at created_date last_modified_date status"
-    return crm.consume_crm_versions(_inbox(lake.table("crm_records")), warehouse).read().select(columns.split())
+    inbox = Inbox.replaying(lake.table("crm_records"), lake.path("crm_records"), BATCHES)
+    return crm.consume_crm_versions(inbox, warehouse).read().select(columns.split())
 
 
 def stream_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all web events, provisional and final, and return the daily counts per event."""
     lake, warehouse = open_snapshot(spark, data_dir)
     events = lake.table("web_events").select("event_name", "event_timestamp", "user_pseudo_id", "event_params")
-    return web.consume_daily_counts(_inbox(events), warehouse).read()
+    return web.consume_daily_counts(Inbox.replaying(events, lake.path("web_events"), BATCHES), warehouse).read()
 
 
 def stream_purchase_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all purchases and order events, in no order, and return those that confirm each other."""
     lake, warehouse = open_snapshot(spark, data_dir)
     events = lake.table("web_events").where("event_name IN ('purchase', 'Order')")
-    return web.consume_purchase_pairs(_inbox(events), warehouse).read()
-
-
-def _inbox(rows: DataFrame) -> Inbox:
-    return Inbox.filled_from(rows, scratch_folder(rows.sparkSession), BATCHES)
+    return web.consume_purchase_pairs(Inbox.replaying(events, lake.path("web_events"), BATCHES), warehouse).read()

@@ -1,5 +1,6 @@
 """Streams of web events, in which rows are resent and may be weeks late."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import distinct_except
-from tallyhouse.operators.sizing import fetch_metadata
+from tallyhouse.operators.sizing import distinct_values
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -55,7 +56,7 @@ def _count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
             "IF(kind = 'session', ga_session_id, user_pseudo_id) AS id",
             "IF(kind = 'event', event_timestamp, 0) AS moment",
         )
-        days = _days_of(visits)
+        days = distinct_values(visits, "event_day")
         _add_new(seen, ids.where("id IS NOT NULL"), days)
     recounted = aggregate(
         seen.read_days(days).withColumnRenamed("event_day", "event_date_nk"),
@@ -69,15 +70,11 @@ def _pair_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Note the batch's mentions of orders, and add the pairs that they form with all noted around their days."""
     seen = warehouse.table(SEEN_MENTIONS)
     with cached(batch.distinct()) as arrived:
-        around = {day + timedelta(days=step) for day in _days_of(arrived) for step in (-1, 0, 1)}
+        around = {day + timedelta(days=step) for day in distinct_values(arrived, "event_day") for step in (-1, 0, 1)}
         _add_new(seen, arrived, around)
         _add_new(warehouse.table(PAIRS), confirmed_pairs(arrived, seen.read_days(around)), around)
 
 
-def _add_new(table: Table, rows: DataFrame, days: set[date]) -> None:
+def _add_new(table: Table, rows: DataFrame, days: Collection[date]) -> None:
     """Add the distinct ``rows`` that the table lacks. All of them are dated on one of ``days``."""
     table.append(distinct_except(rows, table.read_days(days)) if table.exists() else rows.distinct())
-
-
-def _days_of(rows: DataFrame) -> set[date]:
-    return set(fetch_metadata(rows.select("event_day").distinct(), "days")["event_day"].to_pylist())
