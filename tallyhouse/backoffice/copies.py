@@ -1,20 +1,22 @@
 """Copying other systems' tables into the warehouse as they are."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.naming import free_names, snake_name_of
+from tallyhouse.functions.naming import free_names, plain_name_of, snake_name_of
 from tallyhouse.operators.cleaning import coerce_timestamps, stamp, stringify
-from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.table import Table
+from tallyhouse.session import run_together
+from tallyhouse.sinks.maintenance import restate, snapshot_weekly
+from tallyhouse.sinks.rejects import unpacked_once
+from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.databases import ExportedDatabase, JdbcDatabase
-from tallyhouse.sources.delimited import read_blocks, records
-from tallyhouse.sources.documents import learn_names
+from tallyhouse.sources.delimited import fitting_records, overlong_records, read_blocks, records
+from tallyhouse.sources.documents import learn_names, learn_names_by
 from tallyhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -26,17 +28,56 @@ def load_csv_folders(lake: Lake, warehouse: Warehouse, *, prefixes: Sequence[str
     Files are combined by their snake-case column names. Columns ending in ``_at`` become times.
     """
     files = lake.files(*(f"{prefix}/*/*.csv" for prefix in prefixes))
-    with cached(read_blocks(files, rename=snake_name_of)) as blocks:
+    with unpacked_once(read_blocks(files, rename=snake_name_of), warehouse, f"{tenant}_export") as blocks:
 
         def load(file_name: str, header: list[str]) -> Table:
             table = warehouse.table(f"{tenant}_{file_name.removesuffix('.csv')}")
             table.replace(coerce_timestamps(records(blocks.where(F.col("member") == file_name), free_names(header))))
             return table
 
-        headers = learn_names(blocks, "header", by="member")
+        headers = learn_names_by(blocks, "header", by="member")
         return run_together(lake.spark, [partial(load, *found) for found in headers.items()])
 
 
+def load_delimited_files(
+    lake: Lake,
+    warehouse: Warehouse,
+    *,
+    run_at: datetime,
+    pattern: str,
+    target: str,
+    separator: str = ",",
+    truncate: bool = False,
+) -> Table:
+    """Replace ``target`` by the distinct records of the files that match a path pattern.
+
+    Records with more fields than their header are set aside. With ``truncate``, a stored table
+    keeps its columns and types, and files that bring other columns are refused.
+    """
+    table = warehouse.table(target)
+    with unpacked_once(read_blocks(lake.files(pattern), separator, plain_name_of), warehouse, target) as blocks:
+        columns = free_names(learn_names(blocks, "header"), taken=["inserted_at"])
+        rows = stamp(coerce_timestamps(fitting_records(blocks, columns)), run_at).distinct()
+        if truncate and table.exists():
+            table.truncate_reload(rows)
+        else:
+            table.replace(rows)
+        restate(warehouse.table(f"rejected_{target}_records"), overlong_records(blocks), since=None)
+    return table
+
+
+def keep_weekly_history(
+    lake: Lake, warehouse: Warehouse, *, table: str, fields: Sequence[str], scope: Sequence[str] = ()
+) -> Table:
+    """Add the distinct ``fields`` of a reloaded table to ``<table>_history``, if its load fell on a snapshot day.
+
+    ``scope`` names the columns, such as the tenant, whose values are loaded independently.
+    """
+    history = warehouse.table(TableSpec(f"{table}_history", month_of="snapshot_date"))
+    snapshot_weekly(history, warehouse.table(table).read(), scope, fields)
+    return history
+
+
 def snapshot_database(
     lake: Lake,
     warehouse: Warehouse,
@@ -45,6 +86,7 @@ def snapshot_database(
     source_schema: str,
     target_schema: str,
     jdbc_url: str | None = None,
+    jdbc_options: Mapping[str, str] | None = None,
     only: Sequence[str] | None = None,
 ) -> list[Table]:
     """Replace ``<target_schema>_<table>`` by an all-text copy of each table that the source lists.
@@ -53,7 +95,10 @@ def snapshot_database(
     Empty tables are skipped.
     """
     spark = lake.spark
-    source = JdbcDatabase(spark, jdbc_url, source_schema) if jdbc_url else ExportedDatabase(spark, source_schema)
+    if jdbc_url:
+        source = JdbcDatabase(spark, jdbc_url, source_schema, jdbc_options)
+    else:
+        source = ExportedDatabase(spark, source_schema)
 
     def copy(name: str) -> Table | None:
         rows = source.read(name)

@@ -9,7 +9,7 @@ from tallyhouse.functions.naming import free_names, literal, quoted
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.cleaning import stamp
 from tallyhouse.operators.joins import KeySet, lookup
-from tallyhouse.session import cached
+from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.delimited import RECORD_NO, read_blocks, records
@@ -30,9 +30,10 @@ def load_latest_extracts(
     last extract is empty or unreadable keeps its rows.
     """
     table = warehouse.table(TableSpec(target, bucket_of="source_folder", cluster_by=("file_path", "record_no")))
-    with cached(read_blocks(last_extracts(lake.files(f"{folder}/*/*"), fragment))) as blocks:
+    extracts = last_extracts(lake.files(f"{folder}/*/*"), fragment)
+    with unpacked_once(read_blocks(extracts), warehouse, target) as blocks:
         filled = _filled_headers(blocks)
-        columns = free_names(learn_names(filled, "headers").get("", []), _LINEAGE)
+        columns = free_names(learn_names(filled, "headers"), _LINEAGE)
         stored_as = ", ".join(f"{literal(header)}, {literal(column)}" for column, header in columns.items())
         own_columns = f"map_filter(CAST(map({stored_as}) AS map<string, string>), (h, c) -> array_contains(headers, h))"
         rows = records(blocks, columns, keep=[f"{_SOURCE} AS source_folder", "file_path", f"{RECORD_NO} AS record_no"])
@@ -51,13 +52,13 @@ def last_extracts(files: DataFrame, fragment: str) -> DataFrame:
 
 def extract_cells(stored: DataFrame) -> DataFrame:
     """A stored extract in long form: a row per record and column that the record's file filled."""
-    values = ", ".join(f"{literal(name)}, {quoted(name)}" for name in stored.columns if name not in _LINEAGE)
+    values = ", ".join(f"lower({literal(name)}), {quoted(name)}" for name in stored.columns if name not in _LINEAGE)
     return stored.selectExpr(
         "file_path",
         "record_no",
         f"CAST(map({values}) AS map<string, string>) AS cells",
         "explode(filled_columns) AS (column_name, stored_as)",
-    ).selectExpr("file_path", "record_no", "column_name", "cells[stored_as] AS cell_value")
+    ).selectExpr("file_path", "record_no", "column_name", "cells[lower(stored_as)] AS cell_value")
 
 
 def _filled_headers(blocks: DataFrame) -> DataFrame:

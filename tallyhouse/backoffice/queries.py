@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.backoffice import calendar, copies, exports, extracts, housekeeping, sheets
+from tallyhouse.backoffice import calendar, copies, exports, extracts, freshness, housekeeping, sheets
 from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.operators.profile import profile_tables
@@ -75,6 +75,11 @@ def discover_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return housekeeping.pending_files(Lake(spark, data_dir), RUN_DATE, mark=midnight(date(2024, 12, 30)))
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each source last delivered and how much, and whether it has been silent for unusually long."""
+    return freshness.freshness(freshness.arrivals(Lake(spark, data_dir)), RUN_AT)
+
+
 def load_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the messages in five runs, of which the third never logs its mark, and return the log."""
     lake, warehouse = open_snapshot(spark, data_dir)

@@ -101,3 +101,22 @@ WITH used AS (
 SELECT *, count(*) AS row_count FROM used ANTI JOIN listed USING (sheet, business_type, key)
 WHERE key <> '' GROUP BY ALL
 """
+
+SOURCE_FRESHNESS = """
+WITH arrived(input, source, arrived_at) AS (
+    SELECT 'order_messages', feed || '/' || business_type, modified_at FROM order_messages
+    UNION ALL SELECT 'landing_files', split_part(file_path, '/', 1), modified_at FROM landing_files
+    UNION ALL SELECT 'api_pages', api, fetched_at FROM api_pages WHERE status_code = 200
+    UNION ALL SELECT 'crm_records', object_name, seen_at FROM crm_records
+    UNION ALL SELECT 'web_events', shard_kind, try_strptime(event_date, '%Y%m%d') FROM web_events
+), days AS (
+    SELECT *, max(day) OVER (PARTITION BY input, source) AS last_day,
+        day - lag(day) OVER (PARTITION BY input, source ORDER BY day) AS pause
+    FROM (SELECT input, source, arrived_at::DATE AS day, count(*) AS n FROM arrived
+          WHERE arrived_at <= '2025-01-05 12:00:00' GROUP BY ALL)
+)
+SELECT input, source, last_day, max(n) FILTER (day = last_day) AS last_day_rows,
+    avg(n) FILTER (day < last_day) AS usual_day_rows, max(pause) AS longest_pause_days,
+    DATE '2025-01-05' - last_day AS silent_days, silent_days > longest_pause_days AS is_overdue
+FROM days WHERE last_day - day <= 60 GROUP BY input, source, last_day
+"""

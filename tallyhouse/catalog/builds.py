@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.catalog import models, wholesale
-from tallyhouse.catalog.feeds import FLAT_FEED, SPLIT_FEED, FeedLayout, feed_products, overlong_records
+from tallyhouse.catalog.feeds import FLAT_FEED, SPLIT_FEED, FeedLayout, feed_products
 from tallyhouse.functions.naming import plain_name_of
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import cast_to_schema, stamp
-from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.maintenance import snapshot_weekly
+from tallyhouse.session import run_together
+from tallyhouse.sinks.maintenance import restate, snapshot_weekly
+from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.delimited import declared_tables, read_blocks
+from tallyhouse.sources.delimited import declared_tables, overlong_records, read_blocks
 from tallyhouse.sources.lake import Lake
 
 TENANT = ("business_type",)
@@ -74,10 +75,10 @@ def load_catalog_feeds(
         table = warehouse.table(TableSpec(FEED_TABLE_PREFIX + layout.name, TENANT, few_partitions=True))
         rejects = warehouse.table(f"rejected_{layout.name}_feed_records")
         files = lake.files(f"{folder}/*/{layout.name}.csv")
-        with cached(read_blocks(files, layout.separator, plain_name_of)) as blocks:
+        with unpacked_once(read_blocks(files, layout.separator, plain_name_of), warehouse, table.name) as blocks:
             products = feed_products(blocks, layout).withColumn("business_type", F.lit(tenant))
             table.overwrite_partitions(stamp(products, run_at))
-            rejects.replace_where(stamp(overlong_records(blocks), run_at), F.lit(True))
+            restate(rejects, stamp(overlong_records(blocks), run_at), since=None)
         return table
 
     return run_together(lake.spark, [partial(load, layout) for layout in layouts])
@@ -107,7 +108,7 @@ def build_wholesale_catalog(
     }[source]
     files = lake.files(*(f"{folder}/*/{name}.csv" for name in exports))
     table = warehouse.table("wholesale_catalog")
-    with cached(read_blocks(files, rename=plain_name_of)) as blocks:
+    with unpacked_once(read_blocks(files, rename=plain_name_of), warehouse, table.name) as blocks:
         table.replace(build(declared_tables(blocks, exports)))
     return table
 

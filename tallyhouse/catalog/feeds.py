@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.casts import typed_fields
 from tallyhouse.functions.naming import literal
-from tallyhouse.sources.delimited import RAW_FIELDS, RECORD_NO, records
+from tallyhouse.sources.delimited import fitting_records
 
 # The catalogue columns that are not text.
 NUMERIC_COLUMNS = {
@@ -20,7 +20,6 @@ NUMERIC_COLUMNS = {
     "net_default_price": "double",
     "net_original_price": "double",
 }
-_IS_OVERLONG = f"size({RAW_FIELDS}) > size(header)"
 
 
 @dataclass(frozen=True)
@@ -77,12 +76,6 @@ SPLIT_FEED = FeedLayout(
 def feed_products(blocks: DataFrame, layout: FeedLayout) -> DataFrame:
     """The distinct products of a feed. Short records are padded and overlong ones left out."""
     columns = {column: header for header, column in layout.fields.items()}
-    fitting = records(blocks, columns, keep=[f"{_IS_OVERLONG} AS overlong"]).where("NOT overlong")
+    fitting = fitting_records(blocks, columns)
     kinds = {column: NUMERIC_COLUMNS.get(column, "string") for column in columns}
     return fitting.selectExpr(f"{literal(layout.name)} AS feed", *typed_fields(kinds)).distinct()
-
-
-def overlong_records(blocks: DataFrame) -> DataFrame:
-    """The records with more fields than their header. Their values cannot be matched to columns."""
-    keep = ["file_path", f"{RECORD_NO} AS record_no", f"{RAW_FIELDS} AS fields", f"{_IS_OVERLONG} AS overlong"]
-    return records(blocks, [], keep).where("overlong").drop("overlong")

@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(arguments)
     if args.command in STREAMS:
-        inbox = Inbox(args.inbox, args.files_per_batch)
+        inbox = Inbox(args.inbox, args.files_per_batch, args.raw_messages, args.poll_every)
         written = STREAMS[args.command](inbox, Warehouse(build_session(), args.warehouse))
     elif args.command in JOBS:
         job = JOBS[args.command]
@@ -77,6 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[target], **_documentation(stream))
         command.add_argument("--inbox", required=True, help="folder in which Parquet files arrive")
         command.add_argument("--files-per-batch", type=int, help="default: all new files")
+        command.add_argument("--raw-messages", action="store_true", help="the files are JSON order messages")
+        command.add_argument("--poll-every", help="keep running, as in '1 minute' (default: stop when caught up)")
     return parser
 
 

@@ -49,11 +49,14 @@ def labelled_leads(versions: DataFrame, holdout_from: date) -> DataFrame:
 
 
 def fit_conversion(leads: DataFrame) -> LogisticRegressionModel:
-    """Leads with equal traits and outcome are counted first, so the solver passes over combinations."""
-    count = leads.count()
-    if not count:
-        raise ValueError("There are no leads to learn from.")
-    labelled = leads.selectExpr("traits", "double(converted) AS label")
+    """Leads with equal traits and outcome are counted first, so the solver passes over combinations.
+
+    As in Laplace's rule of succession, each outcome is given one extra count, which keeps the
+    scores of a very short history away from 0 and 1.
+    """
+    prior = leads.sparkSession.range(2, numPartitions=1).selectExpr("array() AS traits", "double(id) AS label")
+    labelled = leads.selectExpr("traits", "double(converted) AS label").union(prior)
     examples = aggregate(labelled, ["traits", "label"], weight="count(*)")
-    learner = LogisticRegression(weightCol="weight", regParam=PRIOR_PRECISION / count, standardization=False, tol=1e-5)
+    penalty = PRIOR_PRECISION / labelled.count()
+    learner = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=1e-5)
     return learner.fit(with_features(examples.sortWithinPartitions("traits", "label")))

@@ -16,7 +16,7 @@ from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.documents import OPEN_OBJECT, as_text_map, learn_names, parse_bodies, spread_members
+from tallyhouse.sources.documents import OPEN_OBJECT, as_text_map, learn_names_by, parse_bodies, spread_members
 from tallyhouse.sources.lake import Lake
 
 # How far back an object's first load reaches.
@@ -56,7 +56,7 @@ def sync_objects(
                 table.upsert(rows, ["record_id"])
             return table
 
-        fields = learn_names(changed, "map_keys(fields)", by="object_name")
+        fields = learn_names_by(changed, "map_keys(fields)", by="object_name")
         tables = run_together(lake.spark, [partial(store, *found) for found in fields.items()])
         times = changed.unpivot("object_name", MARKED_COLUMNS, "marked_column", "time")
         log.record(greatest_times(times, MARK_SCOPE, "time"), run_at)

@@ -18,6 +18,8 @@ WHOLE_NUMBER = r"^\s*[+-]?\d+(\.0*)?\s*$"
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,2})?\s*$"
 STARTS_WITH_DATE = r"^\s*\d{4}-\d\d?-\d\d?"
 EPOCH_SECONDS = r"^\s*-?\d{1,10}(\.\d*)?\s*$"
+# Spark reads a time zone only after seconds, which ISO 8601 allows to leave out.
+MINUTES_BEFORE_ZONE = r"[T ]\d\d:\d\d(?=[Z+-])"
 
 
 def read_as_sql(source: str, kind: str) -> str:
@@ -31,8 +33,12 @@ def read_as_sql(source: str, kind: str) -> str:
             WHEN contains({source}, 'E') AND {scientific} % 1 = 0 THEN try_cast({scientific} AS bigint) END"""
     if kind == "double" or kind.startswith("decimal"):
         return _cast_if(source, NUMBER, f"try_cast({source} AS {kind})")
-    if kind in ("timestamp", "date"):
-        return _cast_if(source, STARTS_WITH_DATE, f"try_cast({source} AS {kind})")
+    if kind == "date":
+        return _cast_if(source, STARTS_WITH_DATE, f"try_cast({source} AS date)")
+    if kind == "timestamp":
+        with_seconds = f"regexp_replace({source}, r'{MINUTES_BEFORE_ZONE}', '$0:00')"
+        cast = f"coalesce(try_cast({source} AS timestamp), try_cast({with_seconds} AS timestamp))"
+        return _cast_if(source, STARTS_WITH_DATE, cast)
     if kind == "instant":
         epoch = _cast_if(source, EPOCH_SECONDS, f"timestamp_seconds(try_cast({source} AS decimal(17, 6)))")
         return f"coalesce({epoch}, {read_as_sql(source, 'timestamp')})"

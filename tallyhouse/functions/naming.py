@@ -67,3 +67,8 @@ def quoted(name: str) -> str:
 def literal(text: str) -> str:
     """Text as a SQL string literal."""
     return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """Texts as a SQL array literal."""
+    return f"CAST(array({', '.join(map(literal, texts))}) AS array<string>)"

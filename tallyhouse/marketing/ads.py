@@ -61,7 +61,7 @@ def load_ad_actions(lake: Lake, warehouse: Warehouse, *, fetch_date: date | None
             "fetched_at AS inserted_at",
             "extras",
         )
-        extra_keys = learn_names(campaigns, "map_keys(extras)").get("", [])
+        extra_keys = learn_names(campaigns, "map_keys(extras)")
         table.upsert(spread_members(rows, "extras", extra_keys, plain_name), ["inserted_at"], since=fetch_date)
     return table
 

@@ -1,4 +1,4 @@
-"""App attribution: loading the provider's event files, and revenue by the day of install."""
+"""Jobs that load the attribution provider's event files and build the install cohorts."""
 
 from datetime import date, datetime
 
@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import read_as
-from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.naming import free_names, plain_name_of
-from tallyhouse.operators.aggregates import aggregate
+from tallyhouse.marketing.installs import COHORTS_FROM, install_cohorts
 from tallyhouse.operators.cleaning import cast_to_schema, coerce_timestamps
-from tallyhouse.operators.joins import lookup
-from tallyhouse.session import cached, materialize, run_together
-from tallyhouse.sinks.maintenance import WriteMode, set_aside_files
+from tallyhouse.sinks.maintenance import WriteMode
 from tallyhouse.sinks.marks import MarkLog
+from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.delimited import read_blocks, records, unreadable_files
+from tallyhouse.sources.delimited import read_blocks, records
 from tallyhouse.sources.documents import learn_names
 from tallyhouse.sources.files import file_name_date, search_days
 from tallyhouse.sources.lake import Lake
@@ -35,8 +33,6 @@ KNOWN_COLUMNS = (
     "_country_",
     "_app_version_",
 )
-# Events dated before this come from devices whose clock is wrong.
-COHORTS_FROM = date(2022, 1, 1)
 
 
 def load_attribution_files(
@@ -61,81 +57,31 @@ def load_attribution_files(
     if batch.is_empty and table.exists():
         return table
 
-    with cached(read_blocks(batch.files, rename=plain_name_of)) as blocks:
-        names = dict.fromkeys([*KNOWN_COLUMNS, *learn_names(blocks, "header").get("", [])])
+    with unpacked_once(read_blocks(batch.files, rename=plain_name_of), warehouse, "attribution") as blocks:
+        names = dict.fromkeys([*KNOWN_COLUMNS, *learn_names(blocks, "header")])
         columns = free_names(names, taken=["file_name", "inserted_at"])
         rows = coerce_timestamps(records(blocks, columns, keep=["file_path AS file_name"])).withColumns(
             {"_revenue_usd_": read_as("_revenue_usd_", "double"), "inserted_at": F.lit(batch.newest or run_at)}
         )
-
-        def write() -> None:
-            if mode == "replace":
-                table.replace(rows)
-            else:
-                table.upsert(rows, ["file_name"], since=batch.covers_from)
-
-        run_together(lake.spark, [write, lambda: set_aside_files(warehouse, "attribution", unreadable_files(blocks))])
+        if mode == "replace":
+            table.replace(rows)
+        else:
+            table.upsert(rows, ["file_name"], since=batch.covers_from)
     marks.commit(batch, run_at)
     return table
 
 
+def stored_events(lake: Lake, warehouse: Warehouse) -> DataFrame:
+    """The lake's earlier events together with those of the files loaded since."""
+    events, loaded = lake.history("attribution_events"), warehouse.table(EVENTS)
+    if not loaded.exists():
+        return events
+    renamed = loaded.read().selectExpr("file_name", "inserted_at", *(f"{n} AS {n.strip('_')}" for n in KNOWN_COLUMNS))
+    return events.union(cast_to_schema(renamed, events.schema))
+
+
 def build_install_cohorts(lake: Lake, warehouse: Warehouse, *, since: date = COHORTS_FROM) -> Table:
     """Replace the install cohorts, from the lake's history and the files loaded since."""
-    events, loaded = lake.history("attribution_events"), warehouse.table(EVENTS)
-    if loaded.exists():
-        renamed = loaded.read().selectExpr(*(f"{name} AS {name.strip('_')}" for name in KNOWN_COLUMNS))
-        events = events.union(cast_to_schema(renamed, events.schema))
     table = warehouse.table("fact_install_cohorts")
-    table.replace(install_cohorts(events, since))
+    table.replace(install_cohorts(stored_events(lake, warehouse), since))
     return table
-
-
-def install_cohorts(events: DataFrame, since: date = COHORTS_FROM) -> DataFrame:
-    """Attribute each day's purchases to the days on which their devices installed the app.
-
-    A purchase counts once for every install of its device. Both sides are reduced to device and
-    day first, so even the all-zero id that many devices share joins days, not events.
-    """
-    day = ["day", "os_name"]
-    activity = aggregate(
-        events.where(F.col("created_at") >= midnight(since))
-        .selectExpr(
-            "date(created_at) AS day",
-            "os_name",
-            "IF(lower(os_name) = 'android', gps_adid, idfv) AS device",
-            "startswith(lower(activity_kind), 'install') AS is_install",
-            "event_name = 'Revenue' AND lower(os_name) IN ('android', 'ios') AS is_purchase",
-            "try_cast(revenue_usd AS decimal(28, 9)) AS revenue",
-        )
-        .where("is_install OR is_purchase"),
-        [*day, "device"],
-        installs="count_if(is_install)",
-        purchases="count_if(is_purchase)",
-        revenue="sum(IF(is_purchase, revenue, NULL))",
-    )
-    activity = materialize(activity)
-    totals = aggregate(
-        activity, day, installs_num="sum(installs)", revenue_overall_amnt="CAST(sum(revenue) AS decimal(18, 2))"
-    )
-    installs = activity.where("installs > 0").selectExpr(
-        "device", "day AS install_date_nk", "os_name AS install_os", "installs"
-    )
-    pairs = aggregate(
-        activity.where("purchases > 0").drop("installs").join(installs, "device"),
-        [*day, "install_date_nk", "install_os"],
-        pairs="sum(purchases * installs)",
-        revenue="sum(CAST(revenue AS decimal(24, 9)) * CAST(installs AS decimal(13, 0)))",
-    )
-    install_totals = totals.selectExpr("day AS install_date_nk", "os_name AS install_os", "installs_num")
-    pairs = lookup(lookup(pairs, totals.drop("installs_num"), day), install_totals, ["install_date_nk", "install_os"])
-    return aggregate(
-        pairs.selectExpr(
-            "*",
-            "day AS date_nk",
-            "lower(os_name) AS os_name_en",
-            "bigint(datediff(day, install_date_nk)) AS days_since_install_num",
-        ),
-        ["date_nk", "os_name_en", "revenue_overall_amnt", "install_date_nk", "installs_num", "days_since_install_num"],
-        cohort_users_num="sum(pairs)",
-        cohort_revenue_amnt="CAST(sum(revenue) AS decimal(18, 2))",
-    )

@@ -12,12 +12,12 @@ from tallyhouse.functions.naming import free_names, snake_name_of
 from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.cleaning import coerce_timestamps, stack_as
-from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.maintenance import set_aside_files
+from tallyhouse.session import run_together
+from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.delimited import read_blocks, records, unreadable_files
-from tallyhouse.sources.documents import learn_names
+from tallyhouse.sources.delimited import read_blocks, records
+from tallyhouse.sources.documents import learn_names_by
 from tallyhouse.sources.lake import Lake
 
 TABLE_PREFIX = "sftp_"
@@ -39,7 +39,8 @@ def load_mailing_archives(
     """
     archives = lake.files(f"{folder}/*/mail_########.zip").withColumn("archive_date", F.expr(_ARCHIVE_DATE))
     unpacked = read_blocks(archives.where(one_of("archive_date", days)), "|", snake_name_of)
-    with cached(unpacked.selectExpr("*", f"{_ARCHIVE_DATE} AS archive_date", f"{_TARGET} AS target")) as blocks:
+    labelled = unpacked.selectExpr("*", f"{_ARCHIVE_DATE} AS archive_date", f"{_TARGET} AS target")
+    with unpacked_once(labelled, warehouse, "mailings") as blocks:
 
         def load(target: str, header: list[str]) -> Table:
             rows = records(blocks.where(F.col("target") == target), free_names(header, _LINEAGE), keep=_LINEAGE)
@@ -47,10 +48,8 @@ def load_mailing_archives(
             table.upsert(coerce_timestamps(rows), ["file_path"], since=min(days) if days else None)
             return table
 
-        loads = [partial(load, *member) for member in learn_names(blocks, "header", by="target").items()]
-        damaged = partial(set_aside_files, warehouse, "mailings", unreadable_files(blocks))
-        *tables, _ = run_together(lake.spark, [*loads, damaged])
-    return tables
+        headers = learn_names_by(blocks, "header", by="target")
+        return run_together(lake.spark, [partial(load, *member) for member in headers.items()])
 
 
 def stored_activity(warehouse: Warehouse) -> DataFrame:

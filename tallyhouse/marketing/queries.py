@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.marketing import ads, attribution, mailings
+from tallyhouse.marketing import ads, attribution, installs, mailings
 from tallyhouse.snapshot import RUN_AT, open_snapshot
 from tallyhouse.sources.lake import Lake
 from tallyhouse.web.jobs import final_visits
@@ -19,6 +19,11 @@ def fact_install_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.build_install_cohorts(*open_snapshot(spark, data_dir)).read()
 
 
+def install_network_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the devices that each network brought in a month have spent after a day, a week and a month."""
+    return installs.network_value(attribution.stored_events(*open_snapshot(spark, data_dir)))
+
+
 def ingest_ad_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all advertising responses and return a row per campaign page and action."""
     actions = ads.load_ad_actions(*open_snapshot(spark, data_dir))

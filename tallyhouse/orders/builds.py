@@ -1,6 +1,7 @@
 """Jobs that build the shop's facts and state dimension.
 
-Without ``tenants`` a job covers all of them, and without a look-back all of history.
+Without ``tenants`` a job covers all of them, and without a look-back all of history. Where a job
+replaces a tenant's table, an empty result is taken for missing input and leaves the table as it is.
 """
 
 from collections.abc import Sequence
@@ -132,12 +133,15 @@ def build_revenue_cohorts(
     lookback: Lookback | None = None,
     include_split: bool = False,
 ) -> Table:
-    """Build the revenue cohorts or restate whole order months. Split revenue counts only on request."""
+    """Build the revenue cohorts of the flat feed, or restate whole order months.
+
+    ``include_split`` counts both feeds, in a table of its own.
+    """
     since = window_start(run_at.date(), lookback, "month")
     shop = Shop.load(lake, warehouse, tenants)
     sold = shop if include_split else shop.flat_part_of_orders_since(since)
     lifecycles = item_fact.item_lifecycles(sold, lake.sheet("status"), run_at)
     rows = revenue_cohorts(order_fact(shop.orders, lake.sheet("cities")), lifecycles)
-    table = warehouse.table(tables.FACT_REVENUE_COHORTS)
+    table = warehouse.table(tables.FACT_COHORTS_OF_BOTH_FEEDS if include_split else tables.FACT_REVENUE_COHORTS)
     table.replace_where(rows, in_range("order_month", since) & one_of("business_type", tenants))
     return table

@@ -13,8 +13,9 @@ from tallyhouse.orders import flat_feed, split_feed, tables
 from tallyhouse.orders.shop import stored_states
 from tallyhouse.orders.validation import IS_MESSAGE_FILE, with_verdicts
 from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.maintenance import WriteMode, replace_checked
+from tallyhouse.sinks.maintenance import WriteMode
 from tallyhouse.sinks.marks import Batch, MarkLog, Marks, greatest_times
+from tallyhouse.sinks.rejects import replace_checked
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.files import search_days

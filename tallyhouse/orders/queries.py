@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.catalog.builds import current_products
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
-from tallyhouse.orders import builds, insights, item_fact, loads, recovery, split_feed
+from tallyhouse.orders import builds, insights, integrity, item_fact, loads, recovery, split_feed
 from tallyhouse.orders.shop import ORDER_KEY, Shop, stored_orders, stored_states
 from tallyhouse.snapshot import RUN_AT, RUN_DATE, open_snapshot
 
@@ -153,6 +153,16 @@ def fact_revenue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return builds.build_revenue_cohorts(*open_snapshot(spark, data_dir), run_at=RUN_AT).read()
 
 
+def fact_revenue_cohorts_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the revenue cohorts with the split feed's items counted under their parent orders."""
+    return builds.build_revenue_cohorts(*open_snapshot(spark, data_dir), run_at=RUN_AT, include_split=True).read()
+
+
+def order_integrity_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose header is missing or repeated, or whose lines and states do not match."""
+    return integrity.faulty_orders(Shop.load(*open_snapshot(spark, data_dir)))
+
+
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each first-order cohort that orders again in each later month."""
     return insights.customer_retention(stored_orders(*open_snapshot(spark, data_dir)))

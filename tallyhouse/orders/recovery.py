@@ -12,7 +12,8 @@ from tallyhouse.operators.cleaning import stamp
 from tallyhouse.operators.joins import attach_all
 from tallyhouse.orders import flat_feed, tables
 from tallyhouse.orders.denylist import flag_by_customer_id
-from tallyhouse.session import cached, run_together
+from tallyhouse.session import run_together
+from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.delimited import declared_tables, read_blocks, typed_records
@@ -60,7 +61,8 @@ def backfill_orders(
 
     Both ends are included and either may be open. Running a range again replaces it.
     """
-    with cached(read_blocks(lake.files(*(f"{folder}/*/{name}.csv" for name in SHOP_TABLES)))) as blocks:
+    exports = lake.files(*(f"{folder}/*/{name}.csv" for name in SHOP_TABLES))
+    with unpacked_once(read_blocks(exports), warehouse, "backfill") as blocks:
         source = declared_tables(blocks, SHOP_TABLES)
         outputs = (
             (tables.BACKFILLED_ORDERS, joined_orders(source), "id_sales_order"),
@@ -118,7 +120,7 @@ def restore_dumps(lake: Lake, warehouse: Warehouse, *, run_at: datetime, folder:
     labelled = read_blocks(lake.files(*(f"{folder}/*/*_{name}.csv" for name in DUMPS))).withColumns(
         {"business_type": F.regexp_extract("member", file_name, 1), "dump": F.regexp_extract("member", file_name, 2)}
     )
-    with cached(labelled) as blocks:
+    with unpacked_once(labelled, warehouse, "dump") as blocks:
 
         def restore(name: str) -> Table:
             rows = typed_records(blocks.where(F.col("dump") == name), DUMPS[name], keep=tables.TENANT)

@@ -320,6 +320,7 @@ _ITEMS = f"""(
             min(i.quantity) AS line_quantity, min(i.discount_amount) AS discount, min(i.merchant_id) AS merchant_id,
             if(i.feed = 'flat', min(o.order_reference),
                coalesce(min(p.order_reference), min(p.id_sales_order)::VARCHAR)) AS order_reference,
+            min(p.id_sales_order) AS parent_id,
             min(if(i.feed = 'flat', i.sku, e.sku)) AS sku, min(e.merchant_name_en) AS merchant, min(e.brand) AS brand,
             max(e.fk_product_category) AS fk_product_category,
             min(if(i.feed = 'flat', i.price, i.gross_price)) AS item_price,
@@ -420,13 +421,15 @@ def _cohort_columns(name: str, unit: str = "") -> str:
 
 _MEASURES = "count(DISTINCT customer_reference) AS customers, count(DISTINCT id) AS orders, sum(price) AS revenue"
 
-REVENUE_COHORTS = f"""
+
+def _revenue_cohorts(order_of_item: str) -> str:
+    return f"""
 WITH sales AS (
     SELECT o.business_type, date_trunc('month', first_order_date)::DATE AS cohort_month,
         date_trunc('month', order_date)::DATE AS order_month, o.customer_reference, id_sales_order AS id,
         item_aggregation_price AS price
-    FROM ({ORDER_FACT}) o JOIN {_ITEMS} i ON i.business_type = o.business_type AND fk_sales_order = id_sales_order
-    WHERE NOT if_test_order AND order_date IS NOT NULL AND feed = 'flat' AND if_gross = 1
+    FROM ({ORDER_FACT}) o JOIN {_ITEMS} i ON i.business_type = o.business_type AND {order_of_item} = id_sales_order
+    WHERE NOT if_test_order AND order_date IS NOT NULL AND if_gross = 1
 )
 SELECT business_type, cohort_month, order_month,
     {_cohort_columns("customers")}, {_cohort_columns("orders")}, {_cohort_columns("revenue", " / 100")}
@@ -434,6 +437,36 @@ FROM (SELECT business_type, cohort_month, order_month, {_MEASURES} FROM sales GR
 JOIN (SELECT business_type, order_month, {_MEASURES} FROM sales GROUP BY ALL) m USING (business_type, order_month)
 """
 
+
+REVENUE_COHORTS = _revenue_cohorts("if(feed = 'flat', fk_sales_order, NULL)")
+REVENUE_COHORTS_OF_BOTH_FEEDS = _revenue_cohorts("if(feed = 'flat', fk_sales_order, parent_id)")
+
+FAULTY_ORDERS = """
+WITH items AS (
+    SELECT fk_sales_order, business_type, feed, count(lined) AS line_count,
+        count(*) - count(stated) AS lines_without_states, count(*) - count(lined) AS items_without_line
+    FROM (SELECT DISTINCT fk_sales_order, business_type, feed, item_id, true AS lined FROM shop_order_items)
+    FULL JOIN (SELECT DISTINCT fk_sales_order, business_type, feed, item_id, true AS stated FROM shop_item_states)
+        USING (fk_sales_order, business_type, feed, item_id)
+    GROUP BY ALL
+), headers AS (
+    SELECT id_sales_order AS fk_sales_order, business_type, feed, count(*) AS header_rows FROM shop_orders GROUP BY ALL
+), parents AS (
+    SELECT fk_parent_order AS fk_sales_order, business_type, feed, count(*) AS child_rows
+    FROM shop_orders WHERE fk_parent_order IS NOT NULL GROUP BY ALL
+), counts AS (
+    SELECT fk_sales_order, business_type, feed, coalesce(header_rows, 0) AS header_rows,
+        coalesce(child_rows, 0) AS child_rows, coalesce(line_count, 0) AS line_count,
+        coalesce(lines_without_states, 0) AS lines_without_states, coalesce(items_without_line, 0) AS items_without_line
+    FROM headers FULL JOIN parents USING (fk_sales_order, business_type, feed)
+    FULL JOIN items USING (fk_sales_order, business_type, feed)
+)
+SELECT *, concat_ws(',', if(header_rows = 0, 'no_header', NULL), if(header_rows > 1, 'repeated_header', NULL),
+    if(line_count = 0, 'no_lines', NULL), if(lines_without_states > 0 AND child_rows = 0, 'lines_without_states', NULL),
+    if(items_without_line > 0, 'states_without_line', NULL)) AS faults
+FROM counts WHERE faults <> ''
+"""
+
 CUSTOMER_RETENTION = """
 WITH bought AS (
     SELECT *, min(order_month) OVER (PARTITION BY business_type, fk_customer) AS cohort_month

@@ -41,3 +41,4 @@ FACT_ITEMS = TableSpec("fact_items", TENANT, "order_date_nk", cluster_by=("order
 FACT_SPLIT_ONLY_ITEMS = TableSpec("fact_items_split_only", TENANT, "order_date_nk")
 FACT_SPLIT_ONLY_DETAILS = TableSpec("fact_items_split_only_detailed", TENANT, "order_date_nk")
 FACT_REVENUE_COHORTS = TableSpec("fact_revenue_cohorts", TENANT, few_partitions=True)
+FACT_COHORTS_OF_BOTH_FEEDS = TableSpec("fact_revenue_cohorts_both_feeds", TENANT, few_partitions=True)

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.backoffice.freshness import arrivals, freshness
 from tallyhouse.backoffice.sheets import mapping_gaps
 from tallyhouse.catalog.builds import catalog_loads
 from tallyhouse.catalog.models import price_history
@@ -13,8 +14,8 @@ from tallyhouse.crm import reports
 from tallyhouse.crm.records import keyset_pages
 from tallyhouse.crm.sync import FIRST_LOAD_SPAN
 from tallyhouse.functions.predicates import one_of
-from tallyhouse.marketing import ads, mailings
-from tallyhouse.orders import insights
+from tallyhouse.marketing import ads, attribution, installs, mailings
+from tallyhouse.orders import insights, integrity
 from tallyhouse.orders.item_fact import item_lifecycles
 from tallyhouse.orders.shop import Shop, stored_orders, stored_states
 from tallyhouse.realestate import market
@@ -64,13 +65,16 @@ def analyses(lake: Lake, warehouse: Warehouse, run_at: datetime, web_tenant: str
         "customer_retention": lambda: insights.customer_retention(orders()),
         "merchant_fulfilment": lambda: insights.merchant_fulfilment(flat_items()),
         "state_transitions": lambda: insights.state_transitions(stored_states(lake, warehouse)),
+        "faulty_orders": lambda: integrity.faulty_orders(Shop.load(lake, warehouse)),
         "price_history": lambda: price_history(catalog_loads(lake, warehouse)),
         "item_funnel": lambda: commerce.item_funnel(final_shards()),
         "order_reconciliation": lambda: commerce.reconcile_orders(visits(), web_orders()),
+        "sessions": lambda: audiences.sessions(visits()),
         "identity_groups": lambda: audiences.identity_groups(visits(), web_orders()),
         "reach": lambda: audiences.rolling_reach(warehouse.table(USER_SKETCHES).read()),
         "parameter_inventory": lambda: inventory.parameter_inventory(lake.table("web_events")),
         "shard_lateness": lambda: inventory.shard_lateness(final_shards()),
+        "network_value": lambda: installs.network_value(attribution.stored_events(lake, warehouse)),
         "campaign_returns": lambda: ads.campaign_returns(lake.table("api_pages"), visits()),
         "mailing_engagement": lambda: mailings.engagement(mailings.stored_activity(warehouse)),
         "price_changes": lambda: market.price_changes(snapshots()),
@@ -82,5 +86,6 @@ def analyses(lake: Lake, warehouse: Warehouse, run_at: datetime, web_tenant: str
         "lead_funnel": lambda: reports.lead_funnel(crm()),
         "receivables": lambda: reports.receivables(crm(), run_at.date()),
         "team_rollup": lambda: reports.team_rollup(crm()),
+        "source_freshness": lambda: freshness(arrivals(lake), run_at),
         "mapping_gaps": lambda: mapping_gaps(lake, warehouse, web_tenant),
     }

@@ -64,6 +64,8 @@ JOBS = {
         sheets.publish_sheets,
         extracts.load_latest_extracts,
         copies.load_csv_folders,
+        copies.load_delimited_files,
+        copies.keep_weekly_history,
         copies.snapshot_database,
         calendar.build_calendar,
         housekeeping.list_pending_files,

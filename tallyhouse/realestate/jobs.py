@@ -22,7 +22,7 @@ from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.maintenance import restate
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.documents import learn_names, spread_members
+from tallyhouse.sources.documents import learn_names, learn_names_by, spread_members
 from tallyhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def load_listings(lake: Lake, warehouse: Warehouse, *, portal: Portal, crawl_dat
         store(portals.portal_b_listings(pages))
         return table
     with cached(portals.portal_a_entries(pages)) as entries:
-        store(portals.portal_a_listings(entries, learn_names(entries, "map_keys(attributes)").get("", [])))
+        store(portals.portal_a_listings(entries, learn_names(entries, "map_keys(attributes)")))
     return table
 
 
@@ -62,7 +62,7 @@ def archive_portal_attributes(lake: Lake, warehouse: Warehouse, *, crawl_date: d
     pages = lake.table("api_pages").where(on_day("fetched_at", crawl_date))
     with cached(portals.portal_a_entries(pages).select("attributes", "inserted_at")) as entries:
         table.create(entries.select("inserted_at").schema)
-        for crawled_at, keys in learn_names(entries, "map_keys(attributes)", by="inserted_at").items():
+        for crawled_at, keys in learn_names_by(entries, "map_keys(attributes)", by="inserted_at").items():
             this_crawl = (F.col("inserted_at") == crawled_at) & table.dated(crawled_at.date(), crawled_at.date())
             table.replace_where(mark_missing(spread_members(entries, "attributes", keys)), this_crawl)
             log.info("Columns of %s after the crawl of %s: %s", table.name, crawled_at, table.describe())
@@ -107,7 +107,7 @@ def reload_registry(
         dataset, table = registry.DATASETS[name], warehouse.table(REGISTRY[name])
         with cached(registry.usable_pages(lake.table("api_pages"), dataset, date_from, date_to)) as pages:
             fetches = registry.latest_fetches(pages, date_from, date_to)
-            fields = learn_names(pages.selectExpr("explode(records) AS record"), "map_keys(record)").get("", [])
+            fields = learn_names(pages.selectExpr("explode(records) AS record"), "map_keys(record)")
             rows = registry.current_records(pages, fetches, dataset, fields)
             table.replace_keys(rows, KeySet(fetches.select("record_date")), since=date_from)
         return table

@@ -1,5 +1,6 @@
 """A fair asking price for each listing, learned from earlier listings."""
 
+import logging
 import math
 from datetime import date
 
@@ -18,6 +19,8 @@ from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 # A price per square foot further than this factor from the median is a typing error.
 OUTLIER_FACTOR = 10
 # The ridge penalty: each trait's effect is pulled toward none as if by this many listings.
@@ -77,7 +80,9 @@ def fit_rates(listings: DataFrame) -> tuple[LinearRegressionModel, float]:
     """
     count, median_rate = listings.selectExpr("count(*)", "percentile_approx(price / size, 0.5)").first()
     if not count:
-        raise ValueError("There are no listings to learn from.")
+        log.warning("There are no listings to learn from, so every estimate is just the listing's size.")
+        unit = listings.sparkSession.range(1).selectExpr("array('') AS traits", "1D AS price", "1D AS size")
+        return fit_rates(unit)
     plausible = listings.selectExpr("traits", "ln(price / size) AS log_rate").where(
         F.abs(F.col("log_rate") - math.log(median_rate)) <= math.log(OUTLIER_FACTOR)
     )

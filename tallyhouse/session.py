@@ -22,13 +22,19 @@ REQUIRED_SETTINGS = {
 TUNING_SETTINGS = {
     # Parquet keeps statistics for times in this form, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Well-compressed files of a few megabytes are worth sharing out over several tasks.
+    "spark.sql.files.openCostInBytes": "512KB",
     # Hot join keys are split at run time even if that costs a shuffle, also in cached plans.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A join skips both sorts when every partition of one side measures less than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # The JVM compiles no longer method, so very wide stages run faster as separate operators.
+    # The JVM only interprets methods above this size, so wider stages run as separate operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM's own case mapping has a fast path for ASCII and spares each executor seconds of set-up.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 # These help too, but can be set only when a session starts.
 STARTUP_SETTINGS = {

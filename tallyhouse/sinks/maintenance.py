@@ -1,6 +1,6 @@
-"""Recurring ways to keep a table current: trailing windows, checked loads and weekly history."""
+"""Recurring ways to keep a table current: trailing windows and weekly history."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
@@ -11,9 +11,8 @@ from tallyhouse.functions.dates import Grain, Lookback
 from tallyhouse.functions.predicates import all_of, one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import KeySet, lookup
-from tallyhouse.session import materialize, run_together
+from tallyhouse.session import materialize
 from tallyhouse.sinks.table import Table
-from tallyhouse.sinks.warehouse import Warehouse
 
 WriteMode = Literal["append", "replace"]
 
@@ -43,26 +42,6 @@ def refresh_window(
     return restate(table, rows, lookback.start(run_date, grain), **scope)
 
 
-def replace_checked(table: Table, rejects: Table, rows: DataFrame, required: Mapping[str, str]) -> None:
-    """Replace ``table`` with the rows that have their required columns, and set the others aside.
-
-    ``required`` maps a column to the SQL condition under which it must not be null. Rejected rows
-    list what they lack in ``missing_columns``.
-    """
-    checks = ", ".join(f"IF(({when}) AND {name} IS NULL, '{name}', NULL)" for name, when in required.items())
-    checked = rows.selectExpr("*", f"concat_ws(',', {checks}) AS missing_columns")
-    accepted = checked.where("missing_columns = ''").drop("missing_columns")
-    rejected = F.expr("missing_columns <> ''")
-    run_together(table.spark, [lambda: table.replace(accepted), lambda: rejects.replace_where(checked, rejected)])
-
-
-def set_aside_files(warehouse: Warehouse, load: str, damaged: DataFrame) -> Table:
-    """Record, once each, the ``file_path`` and ``error`` of files that a load could not read."""
-    table = warehouse.table(f"rejected_{load}_files")
-    table.append_absent(damaged, damaged.columns)
-    return table
-
-
 def snapshot_weekly(
     history: Table, loads: DataFrame, scope: Sequence[str], fields: Sequence[str], anchor: date = SNAPSHOT_ANCHOR
 ) -> None:

@@ -13,6 +13,7 @@ from tallyhouse.operators.cleaning import keep_fields, stringify
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.storage import Location
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +38,12 @@ class Report:
     def replace(self, rows: DataFrame, fields: Sequence[str]) -> bool:
         """Write the ``fields`` that ``rows`` have, sorted as text from the first field on.
 
-        Without rows the previous report stays and the answer is false.
+        Without rows a previous report stays and the answer is false.
         """
         chosen = keep_fields(rows, fields)
         if not chosen.columns:
             raise ValueError(f"Report {self.name} names none of the columns {rows.columns}.")
-        if chosen.isEmpty():
+        if Location(self.spark, self.path).exists() and chosen.isEmpty():
             log.warning("Skipped an empty export; report %s is unchanged.", self.name)
             return False
         times = [name for name, kind in chosen.dtypes if kind.startswith("timestamp")]

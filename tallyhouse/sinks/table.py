@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.naming import literal, quoted
-from tallyhouse.functions.predicates import all_of
+from tallyhouse.functions.predicates import all_of, any_of, has_values
 from tallyhouse.operators.cleaning import cast_to_schema, empty_frame
 from tallyhouse.operators.joins import KeySet, unseen
 from tallyhouse.operators.sizing import fetch_metadata
@@ -167,7 +167,7 @@ class Table:
         return self._reload(self._with_folders(cast_to_schema(rows, schema)))
 
     def overwrite_partitions(self, rows: DataFrame, also: Sequence[dict] = ()) -> None:
-        """Replace the partitions that ``rows`` fall into, without reading any of the table.
+        """Replace the partitions that ``rows`` fall into, without reading what they held.
 
         The partitions named in ``also`` are replaced too, by nothing if they get no rows.
         """
@@ -178,8 +178,9 @@ class Table:
         with cached(batch):
             filled = self._partitions(batch).values()
             self._write(batch, "overwrite")
-        for partition in also:
-            if partition not in filled:
+        unfilled = [has_values(partition) for partition in also if partition not in filled]
+        if unfilled:
+            for partition in self._partitions(self._scan().where(any_of(unfilled))).values():
                 self._clear(partition)
 
     def replace_where(self, rows: DataFrame, condition: Column) -> None:

@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.casts import typed_fields
-from tallyhouse.functions.naming import literal, quoted
+from tallyhouse.functions.naming import quoted, text_array
 from tallyhouse.operators.sizing import spread
 from tallyhouse.sources import unpacking
 
 # Executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(unpacking)
 
-# Expressions that ``keep`` may use besides the columns of a block.
+# A record's number within its file, which ``keep`` may use besides the columns of a block.
 RECORD_NO = "first_record_no + _index"
-RAW_FIELDS = "_fields"
+_OVERLONG = "size(_fields) > size(header) AS _overlong"
 
 
 def read_blocks(
@@ -42,10 +42,6 @@ def read_headers(files: DataFrame, separator: str | Column = ",") -> DataFrame:
     return _unpack(files, separator, headers_only=True).where("error IS NULL").select("file_path", "member", "header")
 
 
-def unreadable_files(blocks: DataFrame) -> DataFrame:
-    return blocks.where("error IS NOT NULL").select("file_path", "error")
-
-
 def records(blocks: DataFrame, columns: Mapping[str, str] | Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per record: the ``keep`` expressions, then ``columns`` as text.
 
@@ -53,13 +49,23 @@ def records(blocks: DataFrame, columns: Mapping[str, str] | Iterable[str], keep:
     end of a short record and columns that a file lacks are null.
     """
     columns = columns if isinstance(columns, Mapping) else {name: name for name in columns}
-    names = ", ".join(map(literal, columns.values()))
-    positions = f"transform(CAST(array({names}) AS array<string>), n -> int(array_position(header, n)) - 1)"
+    positions = f"transform({text_array(columns.values())}, name -> int(array_position(header, name)) - 1)"
     located = blocks.selectExpr("*", f"{positions} AS _positions")
     values = (f"nullif(get(_fields, _positions[{i}]), '') AS {quoted(name)}" for i, name in enumerate(columns))
     return located.selectExpr("*", "posexplode(records) AS (_index, _fields)").selectExpr(*keep, *values)
 
 
+def fitting_records(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Like :func:`records`, but without those that :func:`overlong_records` lists."""
+    return records(blocks, columns, [_OVERLONG]).where("NOT _overlong").drop("_overlong")
+
+
+def overlong_records(blocks: DataFrame) -> DataFrame:
+    """The records with more fields than their header. Their values cannot be matched to columns."""
+    keep = ["file_path", f"{RECORD_NO} AS record_no", "_fields AS fields", _OVERLONG]
+    return records(blocks, [], keep).where("_overlong").drop("_overlong")
+
+
 def typed_records(blocks: DataFrame, kinds: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Records with a declared schema, after the block columns in ``keep``. Unreadable values are null."""
     return records(blocks, list(kinds), keep).selectExpr(*keep, *typed_fields(kinds))

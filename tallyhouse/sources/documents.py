@@ -71,8 +71,13 @@ def as_text_map(members: str, objects: bool = True, capital_booleans: bool = Fal
     return f"transform_values({written}, (key, json) -> {text})"
 
 
-def learn_names(frame: DataFrame, names: str, by: str = "''") -> dict[object, list[str]]:
-    """Per value of ``by``, every name that occurs in the list ``names``, in order of position."""
+def learn_names(frame: DataFrame, names: str) -> list[str]:
+    """Every name that occurs in the list ``names`` of any row, in order of position."""
+    return learn_names_by(frame, names, by="true").get(True, [])
+
+
+def learn_names_by(frame: DataFrame, names: str, by: str) -> dict[object, list[str]]:
+    """:func:`learn_names` for each value of ``by``, in ascending order of those."""
     lists = frame.selectExpr(f"{by} AS owner", f"posexplode_outer({names}) AS (position, name)")
     found = aggregate(lists.where("owner IS NOT NULL"), ["owner", "name"], position="min(position)")
     learned = {}

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.dates import days_from
 from tallyhouse.operators.aggregates import aggregate
@@ -65,14 +66,7 @@ def read_folders(spark: SparkSession, root: str, folders: Iterable[str]) -> Data
     paths = [path for path in outermost if Location(spark, path).exists()]
     if not paths:
         return empty_frame(spark, TABLES["landing_files"])
-    skipped = len(Location(spark, str(root)).absolute_path().rstrip("/")) + 1
-    absolute = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
-    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listed.selectExpr(
-        f"substring({absolute}, {skipped + 1}) AS file_path",
-        "_metadata.file_modification_time AS modified_at",
-        "content",
-    )
+    return _relative_to(root, spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths))
 
 
 def read_message_folders(spark: SparkSession, root: str, days: Sequence[date] | None) -> DataFrame:
@@ -81,7 +75,27 @@ def read_message_folders(spark: SparkSession, root: str, days: Sequence[date] |
         folders = {""}
     else:
         folders = {name for d in days for name in (f"{d:%Y/%m/%d}", f"{d.year}/{d.month}/{d.day}")}
-    return read_folders(spark, root, folders).selectExpr(
+    return _as_messages(read_folders(spark, root, folders))
+
+
+def stream_message_folders(reader: DataStreamReader, root: str) -> DataFrame:
+    """Like :func:`read_message_folders`, as a stream."""
+    reader = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    return _as_messages(_relative_to(root, reader.option("recursiveFileLookup", True).load(root)))
+
+
+def _relative_to(root: str, listed: DataFrame) -> DataFrame:
+    skipped = len(Location(listed.sparkSession, root).absolute_path().rstrip("/")) + 1
+    absolute = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+    return listed.selectExpr(
+        f"substring({absolute}, {skipped + 1}) AS file_path",
+        "_metadata.file_modification_time AS modified_at",
+        "content",
+    )
+
+
+def _as_messages(found: DataFrame) -> DataFrame:
+    return found.selectExpr(
         "file_path",
         "modified_at",
         "split_part(file_path, '/', 4) AS feed",

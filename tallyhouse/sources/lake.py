@@ -7,12 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.naming import plain_name_of
+from tallyhouse.functions.naming import free_names, plain_name_of
 from tallyhouse.functions.predicates import any_of, one_of
 from tallyhouse.operators.cleaning import empty_frame
 from tallyhouse.session import configure
 from tallyhouse.sources import files
 from tallyhouse.sources.delimited import RECORD_NO, read_blocks, records
+from tallyhouse.sources.documents import learn_names
 from tallyhouse.sources.schemas import SHEETS, TABLES
 from tallyhouse.storage import Location
 
@@ -52,11 +53,18 @@ class Lake:
         return empty_frame(self.spark, TABLES[name])
 
     def sheet(self, name: str) -> DataFrame:
-        """One mapping sheet: ``row_no``, its own columns and ``business_type``. Empty cells are null."""
-        columns = (*SHEETS[name], "business_type")
+        """One mapping sheet: ``row_no``, its own columns and ``business_type``. Empty cells are null.
+
+        ``sheets_root`` may hold further sheets than the models use. Those have the columns of their header.
+        """
+        columns = (*SHEETS[name], "business_type") if name in SHEETS else None
         if self.sheets_root:
-            export = files.read_folders(self.spark, self.sheets_root, [f"{name}.csv"])
-            return records(read_blocks(export, rename=plain_name_of), columns, keep=[f"{RECORD_NO} AS row_no"])
+            export = read_blocks(files.read_folders(self.spark, self.sheets_root, [f"{name}.csv"]), ",", plain_name_of)
+            columns = columns or free_names(learn_names(export, "header"), taken=["row_no"])
+            if columns:
+                return records(export, columns, keep=[f"{RECORD_NO} AS row_no"])
+        if not columns:
+            raise FileNotFoundError(f"There is no sheet {name}.")
         cells = (f"nullif({column}, '') AS {column}" for column in columns)
         return self.table("mapping_sheets").where(F.col("sheet") == name).selectExpr("row_no", *cells)
 

@@ -10,7 +10,7 @@ from tallyhouse.operators.sizing import distinct_values
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.streaming.inbox import Inbox, drain
+from tallyhouse.streaming.inbox import Inbox
 
 CURRENT_RECORDS = TableSpec("streamed_crm_records", ("created_year",), few_partitions=True)
 
@@ -18,7 +18,7 @@ CURRENT_RECORDS = TableSpec("streamed_crm_records", ("created_year",), few_parti
 def consume_crm_versions(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Keep each record's last-seen version, and when the record was first seen."""
     versions = with_fields(inbox.read(warehouse.spark, "crm_records"), {"status": ("Status__c", "string")})
-    drain(versions.selectExpr("*", "seen_at AS first_seen_at"), warehouse, "crm_versions", _merge_batch)
+    inbox.drain(versions.selectExpr("*", "seen_at AS first_seen_at"), warehouse, "crm_versions", _merge_batch)
     return warehouse.table(CURRENT_RECORDS)
 
 

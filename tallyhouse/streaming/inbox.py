@@ -1,4 +1,4 @@
-"""Folders of Parquet files that streams consume, and running a stream until it has caught up.
+"""Folders whose arriving files feed a stream.
 
 The streams keep what they have seen in warehouse tables rather than in a state store. Rows may be
 any number of weeks late, so no watermark could ever release that state, whereas a table is read
@@ -14,18 +14,29 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.sizing import cores
 from tallyhouse.session import scratch_folder
 from tallyhouse.sinks.warehouse import Warehouse
+from tallyhouse.sources.files import stream_message_folders
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.storage import Location
 
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
+# By default Spark ignores a file that arrives with a modification time more than a week behind the newest.
+MAX_FILE_AGE = "3650d"
+
 
 @dataclass(frozen=True)
 class Inbox:
-    """Where rows arrive, and how many files make one batch; by default all that are new."""
+    """Where rows arrive, and how a stream takes them.
+
+    The files are Parquet, or with ``raw_messages`` one JSON order message each, in day folders.
+    A batch is all new files unless ``files_per_batch`` limits it. The stream stops once it has
+    caught up, unless ``poll_every`` gives an interval such as ``'1 minute'``.
+    """
 
     path: str
     files_per_batch: int | None = None
+    raw_messages: bool = False
+    poll_every: str | None = None
 
     @classmethod
     def replaying(cls, rows: DataFrame, stored_at: str, batches: int) -> "Inbox":
@@ -47,19 +58,23 @@ class Inbox:
 
     def read(self, spark: SparkSession, shaped_like: str) -> DataFrame:
         """The arriving rows as a stream, with the declared schema of the lake table ``shaped_like``."""
-        reader = spark.readStream.schema(TABLES[shaped_like])
+        reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        if not self.raw_messages:
+            return reader.schema(TABLES[shaped_like]).parquet(self.path)
+        if shaped_like != "order_messages":
+            raise ValueError(f"Only order messages arrive as raw files, not {shaped_like}.")
+        return stream_message_folders(reader, self.path)
 
+    def drain(self, stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
+        """Hand ``handle`` the batches that the stream ``name`` has not consumed yet.
 
-def drain(stream: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
-    """Hand ``handle`` the batches that the stream ``name`` has not consumed yet, and then stop.
-
-    After a stop, Spark hands over the unfinished batch again under the same id, so handlers must
-    be repeatable.
-    """
-    writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: handle(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
-    )
-    writer.trigger(availableNow=True).start(checkpointLocation=warehouse.path("streams", name)).awaitTermination()
+        After a stop, Spark hands over the unfinished batch again under the same id, so handlers must
+        be repeatable.
+        """
+        trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
+        writer = stream.writeStream.trigger(**trigger).foreachBatch(
+            lambda batch, batch_id: handle(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
+        )
+        writer.start(checkpointLocation=warehouse.path("streams", name)).awaitTermination()

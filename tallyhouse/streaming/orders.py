@@ -14,7 +14,7 @@ from tallyhouse.orders.validation import IS_MESSAGE_FILE
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.streaming.inbox import Inbox, drain
+from tallyhouse.streaming.inbox import Inbox
 
 # Each batch owns a partition of these tables, so handling it again overwrites its first attempt.
 BY_BATCH = ("batch_id",)
@@ -33,7 +33,7 @@ def consume_split_messages(inbox: Inbox, warehouse: Warehouse) -> list[Table]:
     """Fan each split-feed message out, exactly once, to orders, items and states, or else to the rejects."""
     parsed = split_feed.parse(inbox.read(warehouse.spark, "order_messages").where("feed = 'split'"))
     judged = parsed.selectExpr(*_LINEAGE, "document", f"{_IS_USABLE} AS usable", "IF(usable, NULL, body) AS body")
-    drain(judged, warehouse, "split_messages", _store_split_batch)
+    inbox.drain(judged, warehouse, "split_messages", _store_split_batch)
     return [warehouse.table(spec) for spec in SPLIT_TABLES]
 
 
@@ -47,7 +47,7 @@ def consume_flat_states(inbox: Inbox, warehouse: Warehouse) -> Table:
     parsed = flat_feed.parse(messages.withColumn("batch_date", F.to_date("modified_at")))
     candidates = flat_feed.state_candidates(parsed, ("business_type", "batch_date")).dropna(subset=STATE_KEY)
     states = candidates.select(*STATE_KEY, "batch_date", "created_at", "updated_at")
-    drain(states, warehouse, "flat_item_states", _store_state_batch)
+    inbox.drain(states, warehouse, "flat_item_states", _store_state_batch)
     return warehouse.table(FLAT_STATES)
 
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.operators.sizing import spread
@@ -12,6 +13,7 @@ from tallyhouse.session import scratch_folder
 from tallyhouse.snapshot import RUN_DATE, open_snapshot
 from tallyhouse.streaming import crm, orders, web
 from tallyhouse.streaming.inbox import Inbox
+from tallyhouse.web.events import ORDER_EVENTS
 
 BATCHES = 3
 
@@ -67,5 +69,5 @@ def stream_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_purchase_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all purchases and order events, in no order, and return those that confirm each other."""
     lake, warehouse = open_snapshot(spark, data_dir)
-    events = lake.table("web_events").where("event_name IN ('purchase', 'Order')")
+    events = lake.table("web_events").where(one_of("event_name", ORDER_EVENTS))
     return web.consume_purchase_pairs(Inbox.replaying(events, lake.path("web_events"), BATCHES), warehouse).read()

@@ -12,7 +12,7 @@ from tallyhouse.operators.sizing import distinct_values
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.streaming.inbox import Inbox, drain
+from tallyhouse.streaming.inbox import Inbox
 from tallyhouse.web import events
 from tallyhouse.web.commerce import confirmed_pairs
 
@@ -30,7 +30,7 @@ COUNTED = {"event": "number_of_events", "user": "number_of_unique_users", "sessi
 def consume_daily_counts(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Keep exact daily counts of events, users and sessions per event name."""
     visits = events.visits(inbox.read(warehouse.spark, "web_events")).where("user_pseudo_id IS NOT NULL")
-    drain(visits.select("event_day", *events.EVENT_KEY, "ga_session_id"), warehouse, "daily_counts", _count_batch)
+    inbox.drain(visits.select("event_day", *events.EVENT_KEY, "ga_session_id"), warehouse, "daily_counts", _count_batch)
     return warehouse.table(DAILY_COUNTS)
 
 
@@ -38,7 +38,7 @@ def consume_purchase_pairs(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Pair purchases with the order events that confirm them, whichever arrives first."""
     visits = events.visits(events.shards(inbox.read(warehouse.spark, "web_events"), "final"))
     mentions = events.order_mentions(visits).select("event_day", "order_reference", "is_purchase", "event_timestamp")
-    drain(mentions, warehouse, "purchase_pairs", _pair_batch)
+    inbox.drain(mentions, warehouse, "purchase_pairs", _pair_batch)
     return warehouse.table(PAIRS)
 
 

@@ -1,4 +1,4 @@
-"""Who the visitors are: estimated reach over any span of days, and identities across web and shop."""
+"""Who the visitors are: their reach over any span of days, their sessions, and identities across web and shop."""
 
 from pyspark.sql import DataFrame
 
@@ -41,6 +41,35 @@ def rolling_reach(sketches: DataFrame) -> DataFrame:
     ).where("number_of_events IS NOT NULL")
 
 
+def sessions(visits: DataFrame) -> DataFrame:
+    """One row per user and session: when and where it began, how long it lasted and how far it got.
+
+    Every column is a least or a greatest, so repeated rows change nothing and no session is sorted.
+    """
+    reduced = aggregate(
+        visits.dropna(subset=["user_pseudo_id", "ga_session_id"]),
+        ["user_pseudo_id", "ga_session_id"],
+        opening="min(struct(event_timestamp, event_day, platform, source, medium))",
+        landing="min(struct(event_timestamp, page_location)) FILTER (WHERE page_location IS NOT NULL)",
+        last_timestamp="max(event_timestamp)",
+        added_to_cart="bool_or(event_name = 'add_to_cart')",
+        purchased="bool_or(event_name = 'purchase')",
+    )
+    return reduced.selectExpr(
+        "user_pseudo_id",
+        "ga_session_id",
+        "opening.event_day AS event_date_nk",
+        "timestamp_micros(opening.event_timestamp) AS started_at",
+        "(last_timestamp - opening.event_timestamp) div 1000000 AS duration_seconds",
+        "opening.platform",
+        "opening.source",
+        "opening.medium",
+        "landing.page_location AS landing_page",
+        "added_to_cart",
+        "purchased",
+    )
+
+
 def identity_groups(visits: DataFrame, orders: DataFrame) -> DataFrame:
     """Group visitors (``v:<id>``) and customers (``c:<id>``) that shared purchases link, over any chain.
 

@@ -6,13 +6,14 @@ The export has a provisional *intraday* shard for each recent day, which a *fina
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import chain
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import SHOP_OFFSET_HOURS, local_date, midnight
-from tallyhouse.functions.naming import literal, quoted
+from tallyhouse.functions.naming import free_names, literal, quoted, snake_name, text_array
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.aggregates import aggregate
 
@@ -20,6 +21,7 @@ ShardKind = Literal["final", "intraday"]
 
 EVENT_TIME = "timestamp_micros(event_timestamp)"
 EVENT_KEY = ("event_name", "event_timestamp", "user_pseudo_id")
+ORDER_EVENTS = ("purchase", "Order")
 
 # Column names for the fields of the export that the models use.
 ATTRIBUTES = {
@@ -35,11 +37,30 @@ PARAMETERS = ("ga_session_id", "page_location", "campaign", "campaign_id", "tran
 
 @dataclass(frozen=True)
 class Flattening:
-    """What to keep of an event: fields of the export, fields of its item list, and parameters."""
+    """What to keep of an event: fields of the export, fields of its item list, and parameters.
+
+    An event that ``parameters_by_event`` names keeps its own list instead of ``parameters``.
+    """
 
     attributes: Mapping[str, str] = field(default_factory=ATTRIBUTES.copy)
     item_attributes: Sequence[str] = ("item_id",)
     parameters: Sequence[str] = PARAMETERS
+    parameters_by_event: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    def allowed_keys(self) -> str:
+        """SQL for the list of parameters that a row's event keeps."""
+        allowed = text_array(self.parameters)
+        for event, keys in self.parameters_by_event.items():
+            allowed = f"IF(event_name = {literal(event)}, {text_array(keys)}, {allowed})"
+        return allowed
+
+    def columns(self) -> dict[str, str]:
+        """SQL for each kept column. A parameter that is named like another column gets a trailing ``_``."""
+        fixed = {**self.attributes, **{name: f"get(array_compact(items.{name}), 0)" for name in self.item_attributes}}
+        keys = dict.fromkeys(chain(self.parameters, *self.parameters_by_event.values()))
+        names = free_names(map(snake_name, keys), taken=[*fixed, *EVENT_KEY, "event_date", "shard_kind", "inserted_at"])
+        values = (f"IF(array_contains({self.allowed_keys()}, {literal(key)}), {parameter(key)}, NULL)" for key in keys)
+        return fixed | dict(zip(names, values))
 
 
 def shard_name(day: date | None) -> str | None:
@@ -83,7 +104,7 @@ def visits(events: DataFrame, event_names: Sequence[str] | None = None, since: d
 def order_mentions(rows: DataFrame) -> DataFrame:
     """The purchases and order events among visits that name a real ``order_reference``."""
     # The generator keeps the test of the reference apart from the much cheaper filter on the name.
-    mentions = rows.where("event_name IN ('purchase', 'Order')").selectExpr(
+    mentions = rows.where(one_of("event_name", ORDER_EVENTS)).selectExpr(
         "*",
         "event_name = 'purchase' AS is_purchase",
         "explode(array(IF(event_name = 'purchase', transaction_id, order_id))) AS order_reference",
@@ -97,16 +118,13 @@ def flatten(events: DataFrame, keep: Flattening = Flattening(), per_shard: bool
     Rows without a user or without any kept parameter are dropped. Where rows of one event
     disagree, each column takes its least value.
     """
-    allowed = ", ".join(map(literal, keep.parameters))
-    rows = events.where(f"user_pseudo_id IS NOT NULL AND arrays_overlap(event_params.key, array({allowed}))")
+    rows = events.where(f"user_pseudo_id IS NOT NULL AND arrays_overlap(event_params.key, {keep.allowed_keys()})")
     wide = rows.selectExpr(
         "event_name",
         f"{EVENT_TIME} AS event_timestamp",
         "user_pseudo_id",
         "try_cast(event_date AS bigint) AS event_date",
-        *(f"{source} AS {quoted(name)}" for name, source in keep.attributes.items()),
-        *(f"get(array_compact(items.{name}), 0) AS {name}" for name in keep.item_attributes),
-        *(f"{parameter(key)} AS {quoted(key)}" for key in keep.parameters),
+        *(f"{source} AS {quoted(name)}" for name, source in keep.columns().items()),
     )
     return merge_repeats(wide, (*EVENT_KEY, "event_date") if per_shard else EVENT_KEY)
 

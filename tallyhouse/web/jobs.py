@@ -22,6 +22,7 @@ from tallyhouse.web import audiences, commerce, events, funnels
 from tallyhouse.web.events import Flattening, ShardKind
 
 Breakdown = Literal["platform", "channel", "page", "page_and_traffic"]
+Source = Literal["export", "event_tables"]
 
 # Each event's folder is a Parquet table of its own, laid out by month. Provisional rows are kept
 # apart, so replacing them every day never rewrites the month's final rows.
@@ -111,7 +112,7 @@ def build_funnel(
     grain: Grain = "day",
     event_names: Sequence[str] | None = None,
     lookback: Lookback | None = None,
-    source: Literal["export", "event_tables"] = "export",
+    source: Source = "export",
     tenant: str = "b2c",
     overall: Literal["day", "period"] = "day",
 ) -> Table:
@@ -128,16 +129,18 @@ def build_funnel(
         rows = funnels.channel_funnel(visits, grain, lake.sheet("channels").where(own_rows))
     else:
         rows = funnels.page_funnel(visits, grain, lake.sheet("page_groups").where(own_rows), breakdown != "page")
-    table = warehouse.table(TableSpec(f"fact_funnel_by_{grain}_and_{breakdown}", month_of="event_date_nk"))
+    name = f"fact_funnel_by_{grain}_and_{breakdown}" + ("_with_period_totals" if overall == "period" else "")
+    table = warehouse.table(TableSpec(name, month_of="event_date_nk"))
     return restate(table, rows, since, event_name=event_names)
 
 
 def build_web_transactions(
-    lake: Lake, warehouse: Warehouse, *, run_date: date, lookback: Lookback | None = None
+    lake: Lake, warehouse: Warehouse, *, run_date: date, lookback: Lookback | None = None, source: Source = "export"
 ) -> Table:
     """Build or restate the fact of purchases seen on the web."""
     since = window_start(run_date, lookback)
-    return restate(warehouse.table(FACT_TRANSACTIONS), commerce.transactions(final_visits(lake), since), since)
+    visits = final_visits(lake) if source == "export" else stored_visits(warehouse, events.ORDER_EVENTS, since=None)
+    return restate(warehouse.table(FACT_TRANSACTIONS), commerce.transactions(visits, since), since)
 
 
 def build_user_sketches(lake: Lake, warehouse: Warehouse, *, run_date: date, lookback: Lookback | None = None) -> Table:

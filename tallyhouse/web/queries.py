@@ -104,6 +104,11 @@ def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.rolling_reach(jobs.build_user_sketches(*open_snapshot(spark, data_dir), run_date=RUN_DATE).read())
 
 
+def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's start, length, traffic source and landing page, and whether it reached cart and purchase."""
+    return audiences.sessions(jobs.final_visits(Lake(spark, data_dir)))
+
+
 def web_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly path from view to cart, checkout and purchase."""
     return commerce.item_funnel(events.shards(Lake(spark, data_dir).table("web_events"), "final"))

@@ -193,6 +193,21 @@ FULL JOIN (
 USING (order_reference)
 """
 
+SESSIONS = f"""
+WITH ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_pseudo_id, ga_session_id
+        ORDER BY event_time, platform NULLS FIRST, source NULLS FIRST, medium NULLS FIRST) AS place
+    FROM {FINAL_EVENTS} WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+)
+SELECT user_pseudo_id, ga_session_id, min(event_day) AS event_date_nk, min(event_time) AS started_at,
+    date_sub('second', min(event_time), max(event_time)) AS duration_seconds,
+    max(platform) FILTER (place = 1) AS platform, max(source) FILTER (place = 1) AS source,
+    max(medium) FILTER (place = 1) AS medium,
+    any_value(page_location ORDER BY event_time, page_location) AS landing_page,
+    'add_to_cart' IN list(event_name) AS added_to_cart, 'purchase' IN list(event_name) AS purchased
+FROM ordered GROUP BY ALL
+"""
+
 IDENTITY_GROUPS = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT DISTINCT 'v:' || user_pseudo_id AS a, 'c:' || fk_customer AS b
