@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse import Warehouse, build_session
+from tallyhouse import Lake, Warehouse, build_session
+from tallyhouse.sources.schemas import TABLES
+
+pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -36,3 +39,11 @@ def sample_lakes() -> Path:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+    """A lake whose tables are all empty. Add rows with :func:`tests.support.fill`."""
+    for name in TABLES:
+        (tmp_path / "lake" / f"{name}.parquet").mkdir(parents=True)
+    return Lake(spark, str(tmp_path / "lake"))

@@ -1,21 +1,33 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for building small, made-up inputs and comparing results."""
 
 import gzip
 import io
+import itertools
 import json
 import math
+import uuid
 import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse import Lake
+from tallyhouse.sinks.table import Table
+from tallyhouse.sources.schemas import SHEETS, TABLES
+
 # Columns rounded to four places from a binary fraction, where an exact half may fall either way.
 ROUNDED_COLUMNS = {"item_points", "order_points_redeemed"}
+_PAGE_IDS = itertools.count(1)
 
 
 def at(text: str) -> datetime:
@@ -34,14 +46,62 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+def fill(lake: Lake, **tables: list) -> None:
+    """Add one more file of rows to each named table."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(TABLES[name], rows), f"{lake.path(name)}/{uuid.uuid4().hex}.parquet")
+
+
+def sheet(name: str, *rows: tuple, tenant: str = "b2c") -> list[dict]:
+    """Rows of ``mapping_sheets``, each given as the leading cells of the sheet's own columns."""
+    return [
+        dict(zip(SHEETS[name], cells), sheet=name, row_no=row_no, business_type=tenant)
+        for row_no, cells in enumerate(rows, 1)
+    ]
+
+
+@contextmanager
+def stopping_before_write_to(table_name: str) -> Iterator[None]:
+    """Expect a job to run until it writes to a table, and make it fail there."""
+    write = Table._write
+
+    def write_unless_chosen(table: Table, *arguments, **options) -> None:
+        if table.name == table_name:
+            raise RuntimeError("stopped on purpose")
+        write(table, *arguments, **options)
+
+    with mock.patch.object(Table, "_write", write_unless_chosen), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def rows_of(result: Table | DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first. Times are in UTC."""
+    result = result.read() if isinstance(result, Table) else result
     table = result.toArrow() if isinstance(result, DataFrame) else result
     table = table.select(list(columns)) if columns else table
     return in_order(zip(*([_comparable(value) for value in column.to_pylist()] for column in table.columns)))
 
 
-def in_order(rows) -> list[tuple]:
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row):
         return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
 
@@ -91,6 +151,23 @@ def dropped(path: str, content: str | bytes, modified_at: str = "2025-01-01") ->
     return {"file_path": path, "modified_at": at(modified_at), "content": raw}
 
 
+def page(api: str, fetched_at: str, body: object, status_code: int = 200, **columns) -> dict:
+    text = body if body is None or isinstance(body, str) else json.dumps(body)
+    saved = {"api": api, "fetched_at": at(fetched_at), "status_code": status_code, "body": text}
+    return {"page_id": next(_PAGE_IDS), **saved, **columns}
+
+
+def crm_version(object_name: str, record_id: str, created: str, seen: str, modified: str | None = None, **body) -> dict:
+    return {
+        "object_name": object_name,
+        "record_id": record_id,
+        "created_date": at(created),
+        "last_modified_date": modified and at(modified),
+        "seen_at": at(seen),
+        "body": json.dumps(body),
+    }
+
+
 def gzipped(text: str) -> bytes:
     return gzip.compress(text.encode())
 
@@ -103,7 +180,7 @@ def zipped(members: dict[str, str]) -> bytes:
     return buffer.getvalue()
 
 
-def web_event(name: str, time: str, user: str | None, shard: str | None = None, kind: str = "final", **parameters) -> dict:
+def web_event(name: str, time: str, user: str | None, shard: str = "", kind: str = "final", **parameters) -> dict:
     """A row of the web export. Each parameter goes into the slot of its Python type."""
     slots = {str: "string_value", int: "int_value", float: "double_value"}
     return {

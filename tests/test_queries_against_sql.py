@@ -42,6 +42,8 @@ RESTATED = {
     orders.fact_items_points: orders_sql.ITEM_POINTS,
     orders.fact_items_split_only: orders_sql.SPLIT_ONLY_ITEMS,
     orders.fact_revenue_cohorts: orders_sql.REVENUE_COHORTS,
+    orders.fact_revenue_cohorts_both_feeds: orders_sql.REVENUE_COHORTS_OF_BOTH_FEEDS,
+    orders.order_integrity_faults: orders_sql.FAULTY_ORDERS,
     orders.customer_retention: orders_sql.CUSTOMER_RETENTION,
     orders.merchant_fulfilment: orders_sql.MERCHANT_FULFILMENT,
     orders.item_state_transitions: orders_sql.STATE_TRANSITIONS,
@@ -67,12 +69,14 @@ RESTATED = {
     web.fact_web_transactions: web_sql.WEB_TRANSACTIONS,
     web.refresh_daily_window: web_sql.REFRESHED_DAILY_TOTALS,
     web.refresh_monthly_window: web_sql.REFRESHED_MONTHLY_TOTALS,
+    web.web_sessions: web_sql.SESSIONS,
     web.web_item_funnel: web_sql.ITEM_FUNNEL,
     web.web_parameter_inventory: web_sql.PARAMETER_INVENTORY,
     web.web_shard_lateness: web_sql.SHARD_LATENESS,
     web.web_order_reconciliation: web_sql.ORDER_RECONCILIATION,
     web.customer_identity_groups: web_sql.IDENTITY_GROUPS,
     marketing.fact_install_cohorts: marketing_sql.INSTALL_COHORTS,
+    marketing.install_network_value: marketing_sql.NETWORK_VALUE,
     marketing.ingest_ad_actions: marketing_sql.AD_ACTIONS,
     marketing.campaign_spend_return: marketing_sql.CAMPAIGN_RETURNS,
     realestate.ingest_portal_a_listings: realestate_sql.PORTAL_A_LISTINGS,
@@ -98,6 +102,7 @@ RESTATED = {
     backoffice.dim_dates: backoffice_sql.CALENDAR,
     backoffice.export_sorted_report: backoffice_sql.ORDER_REPORT_LINES,
     backoffice.discover_new_files: backoffice_sql.PENDING_FILES,
+    backoffice.source_freshness: backoffice_sql.SOURCE_FRESHNESS,
     backoffice.load_since_mark: backoffice_sql.ARCHIVE_MARKS,
     streaming.stream_split_messages: streaming_sql.SPLIT_MESSAGE_TOTALS,
     streaming.stream_flat_item_states: streaming_sql.DEDUPLICATED_FLAT_STATES,
