@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.naming import free_names, plain_name_of, snake_name_of
 from tallyhouse.operators.cleaning import coerce_timestamps, stamp, stringify
 from tallyhouse.session import run_together
-from tallyhouse.sinks.maintenance import restate, snapshot_weekly
+from tallyhouse.sinks.maintenance import snapshot_weekly
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -62,7 +62,7 @@ def load_delimited_files(
             table.truncate_reload(rows)
         else:
             table.replace(rows)
-        restate(warehouse.table(f"rejected_{target}_records"), overlong_records(blocks), since=None)
+        warehouse.table(f"rejected_{target}_records").replace(overlong_records(blocks), even_if_empty=True)
     return table
 
 

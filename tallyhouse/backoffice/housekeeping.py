@@ -10,7 +10,6 @@ from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.orders.validation import IS_MESSAGE_FILE
 from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.maintenance import restate
 from tallyhouse.sinks.marks import Batch, MarkLog
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -44,7 +43,9 @@ def list_pending_files(
     lake: Lake, warehouse: Warehouse, *, run_date: date, mark: datetime, start: date | None = None
 ) -> Table:
     """Replace the table of files that a load from ``mark`` would read, searching from ``start`` or a week ago."""
-    return restate(warehouse.table("pending_files"), pending_files(lake, run_date, mark, start), since=None)
+    table = warehouse.table("pending_files")
+    table.replace(pending_files(lake, run_date, mark, start), even_if_empty=True)
+    return table
 
 
 def archive_messages(lake: Lake, warehouse: Warehouse, *, run_at: datetime, replay_date: date | None = None) -> Table:
@@ -79,7 +80,7 @@ def audit_headers(lake: Lake, warehouse: Warehouse) -> list[Table]:
             lake.spark,
             [
                 lambda: names.replace(header_names(headers)),
-                lambda: restate(collisions, header_collisions(headers), since=None),
+                lambda: collisions.replace(header_collisions(headers), even_if_empty=True),
             ],
         )
     return [names, collisions]

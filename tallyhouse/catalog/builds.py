@@ -15,7 +15,7 @@ from tallyhouse.functions.naming import plain_name_of
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import cast_to_schema, stamp
 from tallyhouse.session import run_together
-from tallyhouse.sinks.maintenance import restate, snapshot_weekly
+from tallyhouse.sinks.maintenance import snapshot_weekly
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -78,7 +78,7 @@ def load_catalog_feeds(
         with unpacked_once(read_blocks(files, layout.separator, plain_name_of), warehouse, table.name) as blocks:
             products = feed_products(blocks, layout).withColumn("business_type", F.lit(tenant))
             table.overwrite_partitions(stamp(products, run_at))
-            restate(rejects, stamp(overlong_records(blocks), run_at), since=None)
+            rejects.replace(stamp(overlong_records(blocks), run_at), even_if_empty=True)
         return table
 
     return run_together(lake.spark, [partial(load, layout) for layout in layouts])

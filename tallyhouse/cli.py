@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         written = job(*_open(args), **options)
     else:
         listed = job_list.parse_job_list(args.job_list.read_text()) if args.job_list else job_list.standard_job_list()
-        by_job = job_list.run_schedule(*_open(args), listed, args.schedule, args.run_at)
+        by_job = job_list.run_schedule(*_open(args), listed, args.schedule, args.run_at, args.full_history)
         written = [output for outputs in by_job.values() for output in outputs]
     for output in written if isinstance(written, list) else [written]:
         print(f"{output.name}\t{output.path}")
@@ -68,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     schedule = commands.add_parser("run_schedule", parents=[batch], **_documentation(job_list.run_schedule))
     schedule.add_argument("schedule")
     schedule.add_argument("--job-list", type=Path, help="TOML file (default: the standard list)")
+    schedule.add_argument("--full-history", action="store_true", help="ignore the look-backs")
     for name, job in JOBS.items():
         command = commands.add_parser(name, parents=[batch], **_documentation(job))
         for option in options_of(job).values():

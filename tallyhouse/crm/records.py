@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import mapped_fields
 from tallyhouse.operators.aggregates import last_per_key
 from tallyhouse.operators.ordered import with_preceding
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sources.documents import parse_bodies, text_struct
 
 RECORD_KEY = ("record_id", "object_name")
@@ -25,7 +26,7 @@ def with_fields(versions: DataFrame, fields: Mapping[str, tuple[str, str]]) -> D
 def current(versions: DataFrame, object_name: str, **fields: tuple[str, str]) -> DataFrame:
     """The current version of each record of one object. Only the named fields are shuffled."""
     own = versions.where(F.col("object_name") == object_name).select("record_id", "created_date", "seen_at", "body")
-    return last_per_key(with_fields(own, fields), ["record_id"], ["seen_at"]).drop("seen_at")
+    return last_per_key(with_fields(spread(own), fields), ["record_id"], ["seen_at"]).drop("seen_at")
 
 
 def keyset_pages(versions: DataFrame, cursor: datetime, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -14,7 +14,7 @@ MEGABYTE = 2**20
 MAX_METADATA_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 * MEGABYTE
 # An input with less than this per core is cheap to shuffle, and has too few row groups to fill the cores.
-LIGHT_BYTES_PER_CORE = 32 * MEGABYTE
+LIGHT_BYTES_PER_CORE = 16 * MEGABYTE
 _FIELD_BYTES = 16
 
 
@@ -51,16 +51,18 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame | None:
 
 def is_light(scan: DataFrame) -> bool:
     """Whether the files behind ``scan`` are small for this cluster. Nothing is read to find out."""
-    estimate = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < LIGHT_BYTES_PER_CORE * cores(scan)
+    leaves = scan._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return size < LIGHT_BYTES_PER_CORE * cores(scan)
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Share out a light scan over all cores, ahead of costly parsing. Larger scans are not shuffled.
+    """Share out a light scan of few files over all cores, ahead of costly work. Others are not shuffled.
 
-    Compressed documents are far more work than their size suggests, and a task reads whole row groups.
+    Compressed rows are far more work than their size suggests, and a task reads whole row groups.
     """
-    return scan.repartition(cores(scan), *unique_key) if is_light(scan) else scan
+    is_narrow = is_light(scan) and len(scan.inputFiles()) < cores(scan)
+    return scan.repartition(cores(scan), *unique_key) if is_narrow else scan
 
 
 def cores(frame: DataFrame) -> int:

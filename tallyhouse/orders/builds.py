@@ -6,7 +6,6 @@ replaces a tenant's table, an empty result is taken for missing input and leaves
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from typing import Literal
 
 from pyspark.sql import functions as F
 
@@ -81,7 +80,7 @@ def build_item_lifecycles(
     lake: Lake,
     warehouse: Warehouse,
     *,
-    feed: Literal["flat", "split"],
+    feed: tables.Feed,
     run_at: datetime,
     tenants: Sequence[str] | None = None,
     lookback: Lookback | None = None,

@@ -1,6 +1,6 @@
 """Jobs that load order messages into the warehouse."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 from typing import Literal
@@ -14,9 +14,9 @@ from tallyhouse.orders.shop import stored_states
 from tallyhouse.orders.validation import IS_MESSAGE_FILE, with_verdicts
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.maintenance import WriteMode
-from tallyhouse.sinks.marks import Batch, MarkLog, Marks, greatest_times
+from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times
 from tallyhouse.sinks.rejects import replace_checked
-from tallyhouse.sinks.table import Table, TableSpec
+from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.files import search_days
 from tallyhouse.sources.lake import Lake
@@ -25,14 +25,19 @@ Part = Literal["orders", "items", "states"]
 ALL_PARTS: Sequence[Part] = ("orders", "items", "states")
 
 _PARSERS = {"flat": flat_feed.parse, "split": split_feed.parse}
+_TARGETS = {
+    "flat": {"orders": tables.FLAT_ORDERS, "items": tables.FLAT_ITEMS, "states": tables.FLAT_STATES},
+    "split": {"orders": tables.SPLIT_ORDERS, "items": tables.SPLIT_ITEMS, "states": tables.SPLIT_STATES},
+}
 _CARRY = ("business_type", "inserted_at")
 _MESSAGE = ("file_path", "modified_at", "feed", "business_type", "body")
 
 
-def load_flat_feed(
+def load_order_feed(
     lake: Lake,
     warehouse: Warehouse,
     *,
+    feed: tables.Feed,
     run_at: datetime,
     tenants: Sequence[str] | None = None,
     mode: WriteMode = "append",
@@ -41,69 +46,36 @@ def load_flat_feed(
     parts: Sequence[Part] = ALL_PARTS,
     after_history: bool = False,
 ) -> list[Table]:
-    """Load the flat feed's new messages into its order, item and state tables.
+    """Load a feed's new messages into its order, item and state tables, and then log the mark.
 
     Rows that are stored already are left out, so redelivered messages, replays and restarts add
     nothing. ``recent_folders_only`` looks no further back than a week, or than the replay date.
     With ``after_history``, a tenant that has logged no mark continues from the last order in the
     lake's history instead of from the beginning.
     """
+    days = search_days(run_at.date(), replay_date) if recent_folders_only else None
+    files = lake.messages(feed, days).where(IS_MESSAGE_FILE).where(one_of("business_type", tenants))
+    marks = _mark_log(warehouse, feed, parts)
+    batch = marks.next_batch(files, replay_date, _end_of_history(lake, feed) if after_history else None)
+    targets = {part: warehouse.table(_TARGETS[feed][part]) for part in parts}
+    if batch.is_empty and all(table.exists() for table in targets.values()):
+        return list(targets.values())
 
-    def states(messages: DataFrame) -> DataFrame:
-        incomplete = flat_feed.state_candidates(messages, ("file_path", "business_type"))
-        incomplete = incomplete.where(f"NOT ({flat_feed.HAS_STATE_IDS})").distinct()
-        warehouse.table(tables.REJECTED_STATES).append_absent(incomplete, incomplete.columns)
-        stored = stored_states(lake, warehouse) if mode == "append" else lake.history("shop_item_states")
-        candidates = flat_feed.state_candidates(messages, _CARRY)
-        return flat_feed.new_states(candidates, stored.where("feed = 'flat'"), run_at)
-
-    outputs = {
-        "orders": (tables.FLAT_ORDERS, lambda parsed: flat_feed.orders(parsed, lake.sheet("denylist"), _CARRY)),
-        "items": (tables.FLAT_ITEMS, lambda parsed: flat_feed.order_items(parsed, _CARRY)),
-        "states": (tables.FLAT_STATES, states),
-    }
-    messages = _message_files(lake, "flat", tenants, run_at, replay_date, recent_folders_only)
-    marks = _mark_log(warehouse, "flat", parts)
-    batch = marks.next_batch(messages, replay_date, _end_of_history(lake, "flat") if after_history else None)
-    written = _store_batch(warehouse, "flat", batch, dict(outputs[part] for part in parts), mode)
-    marks.commit(batch, run_at)
-    return written
-
-
-def load_split_feed(
-    lake: Lake,
-    warehouse: Warehouse,
-    *,
-    run_at: datetime,
-    tenants: Sequence[str] | None = None,
-    mode: WriteMode = "append",
-    replay_date: date | None = None,
-    recent_folders_only: bool = False,
-    parts: Sequence[Part] = ALL_PARTS,
-    after_history: bool = False,
-) -> list[Table]:
-    """Load the split feed's new messages into its order, item and state tables.
-
-    The options are those of :func:`load_flat_feed`, and repeats add nothing here either.
-    """
+    parsed = _PARSERS[feed](spread(batch.files, "file_path"))
+    with cached(parsed.selectExpr("* EXCEPT (body)", "IF(document IS NULL, body, NULL) AS body")) as messages:
 
-    def orders(messages: DataFrame) -> DataFrame:
-        return split_feed.flag_test_orders(split_feed.orders(messages, _CARRY), lake.sheet("denylist"))
+        def load(part: Part) -> None:
+            if feed == "split":
+                rows = _split_rows(part, messages, lake)
+            else:
+                rows = _flat_rows(part, messages, lake, warehouse, run_at, mode)
+            _store(targets[part], rows, mode)
 
-    def states(messages: DataFrame) -> DataFrame:
-        return split_feed.map_state_ids(split_feed.item_states(messages, _CARRY), lake.sheet("status"))
-
-    outputs = {
-        "orders": (tables.SPLIT_ORDERS, orders),
-        "items": (tables.SPLIT_ITEMS, lambda parsed: split_feed.order_items(parsed, _CARRY)),
-        "states": (tables.SPLIT_STATES, states),
-    }
-    messages = _message_files(lake, "split", tenants, run_at, replay_date, recent_folders_only)
-    marks = _mark_log(warehouse, "split", parts)
-    batch = marks.next_batch(messages, replay_date, _end_of_history(lake, "split") if after_history else None)
-    written = _store_batch(warehouse, "split", batch, dict(outputs[part] for part in parts), mode)
+        unreadable = messages.where("document IS NULL").select(*_MESSAGE)
+        set_aside = partial(_set_aside, warehouse.table(tables.UNREADABLE_MESSAGES[feed]), unreadable)
+        run_together(lake.spark, [*(partial(load, part) for part in targets), set_aside])
     marks.commit(batch, run_at)
-    return written
+    return list(targets.values())
 
 
 def validate_messages(lake: Lake, warehouse: Warehouse) -> list[Table]:
@@ -128,48 +100,42 @@ def store_order_lines(lake: Lake, warehouse: Warehouse) -> list[Table]:
     return [lines, rejects]
 
 
-def _store_batch(
-    warehouse: Warehouse,
-    feed: str,
-    batch: Batch,
-    outputs: Mapping[TableSpec, Callable[[DataFrame], DataFrame]],
-    mode: WriteMode,
-) -> list[Table]:
-    """Parse a batch once and write all its tables, setting unreadable messages aside."""
-    targets = [warehouse.table(spec) for spec in outputs]
-    if batch.is_empty and all(table.exists() for table in targets):
-        return targets
-
-    parsed = _PARSERS[feed](spread(batch.files, "file_path"))
-    with cached(parsed.selectExpr("* EXCEPT (body)", "IF(document IS NULL, body, NULL) AS body")) as messages:
+def _flat_rows(
+    part: Part, messages: DataFrame, lake: Lake, warehouse: Warehouse, run_at: datetime, mode: WriteMode
+) -> DataFrame:
+    """States that lack an id are set aside. Those of a table that is being replaced block nothing."""
+    if part == "orders":
+        return flat_feed.orders(messages, lake.sheet("denylist"), _CARRY)
+    if part == "items":
+        return flat_feed.order_items(messages, _CARRY)
+    candidates = flat_feed.state_candidates(messages, ("file_path", *_CARRY))
+    incomplete = candidates.where(f"NOT ({flat_feed.HAS_STATE_IDS})").drop("inserted_at").distinct()
+    warehouse.table(tables.REJECTED_STATES).append_absent(incomplete, incomplete.columns)
+    stored = stored_states(lake, warehouse) if mode == "append" else lake.history("shop_item_states")
+    return flat_feed.new_states(candidates.drop("file_path"), stored.where("feed = 'flat'"), run_at)
+
+
+def _split_rows(part: Part, messages: DataFrame, lake: Lake) -> DataFrame:
+    if part == "orders":
+        return split_feed.flag_test_orders(split_feed.orders(messages, _CARRY), lake.sheet("denylist"))
+    if part == "items":
+        return split_feed.order_items(messages, _CARRY)
+    return split_feed.map_state_ids(split_feed.item_states(messages, _CARRY), lake.sheet("status"))
 
-        def store(table: Table, build: Callable[[DataFrame], DataFrame]) -> None:
-            rows = build(messages).distinct()
-            content = [name for name in rows.columns if name != "inserted_at"]
-            rows = rows.select(*content, "inserted_at")
-            if mode == "replace":
-                table.upsert(rows, tables.TENANT)
-            else:
-                table.append_absent(rows, content)
 
-        unreadable = messages.where("document IS NULL").select(*_MESSAGE)
-        writes = [partial(store, table, build) for table, build in zip(targets, outputs.values())]
-        writes.append(partial(_set_aside, warehouse.table(tables.UNREADABLE_MESSAGES[feed]), unreadable))
-        run_together(warehouse.spark, writes)
-    return targets
+def _store(table: Table, rows: DataFrame, mode: WriteMode) -> None:
+    content = [name for name in rows.columns if name != "inserted_at"]
+    rows = rows.select(*content, "inserted_at").distinct()
+    if mode == "replace":
+        table.upsert(rows, tables.TENANT)
+    else:
+        table.append_absent(rows, content)
 
 
 def _set_aside(table: Table, messages: DataFrame) -> None:
     table.append_absent(messages, ["file_path", "modified_at"])
 
 
-def _message_files(
-    lake: Lake, feed: str, tenants: Sequence[str] | None, run_at: datetime, start: date | None, recent_only: bool
-) -> DataFrame:
-    days = search_days(run_at.date(), start) if recent_only else None
-    return lake.messages(feed, days).where(IS_MESSAGE_FILE).where(one_of("business_type", tenants))
-
-
 def _mark_log(warehouse: Warehouse, feed: str, parts: Sequence[Part]) -> MarkLog:
     """A load of only some tables keeps its own marks, so the other tables miss nothing."""
     return MarkLog(warehouse, "_".join([feed, *(part for part in ALL_PARTS if part in parts)]), tables.TENANT)

@@ -14,7 +14,7 @@ _ITEM = ("business_type", "feed", "fk_sales_order", "item_id")
 
 def ingest_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole flat feed and return the main fields of each distinct order version."""
-    orders, _, _ = loads.load_flat_feed(*open_snapshot(spark, data_dir), run_at=RUN_AT)
+    orders, _, _ = loads.load_order_feed(*open_snapshot(spark, data_dir), feed="flat", run_at=RUN_AT)
     columns = """business_type id_sales_order order_reference fk_customer created_at customer_created_at
         grand_total shipping_price fk_country address3 cart_note points_redeemed is_test"""
     return orders.read().select(columns.split()).distinct()
@@ -22,7 +22,7 @@ def ingest_flat_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_flat_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flat feed's order lines and return the main fields of each distinct version."""
-    (items,) = loads.load_flat_feed(*open_snapshot(spark, data_dir), run_at=RUN_AT, parts=["items"])
+    (items,) = loads.load_order_feed(*open_snapshot(spark, data_dir), feed="flat", run_at=RUN_AT, parts=["items"])
     columns = """business_type id_sales_order_item fk_sales_order fk_sku_simple merchant_id quantity
         is_quantity_splittable gross_price net_price price discount_amount_aggregation
         price_to_pay_aggregation refundable_amount subtotal_aggregation tax_amount created_at"""
@@ -31,25 +31,25 @@ def ingest_flat_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_flat_item_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the flat feed's item states and return those that the history did not have."""
-    (states,) = loads.load_flat_feed(*open_snapshot(spark, data_dir), run_at=RUN_AT, parts=["states"])
+    (states,) = loads.load_order_feed(*open_snapshot(spark, data_dir), feed="flat", run_at=RUN_AT, parts=["states"])
     return states.read().drop("inserted_at")
 
 
 def ingest_split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole split feed and return each distinct version of a settled order."""
-    orders, _, _ = loads.load_split_feed(*open_snapshot(spark, data_dir), run_at=RUN_AT)
+    orders, _, _ = loads.load_order_feed(*open_snapshot(spark, data_dir), feed="split", run_at=RUN_AT)
     return orders.read().select("business_type", *split_feed.ORDER_FIELDS, "is_test").distinct()
 
 
 def ingest_split_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and return the lines of settled split orders, with their discounts folded."""
-    (items,) = loads.load_split_feed(*open_snapshot(spark, data_dir), run_at=RUN_AT, parts=["items"])
+    (items,) = loads.load_order_feed(*open_snapshot(spark, data_dir), feed="split", run_at=RUN_AT, parts=["items"])
     return items.read().drop("inserted_at")
 
 
 def ingest_split_item_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and return every split item with the id of its order's state."""
-    (states,) = loads.load_split_feed(*open_snapshot(spark, data_dir), run_at=RUN_AT, parts=["states"])
+    (states,) = loads.load_order_feed(*open_snapshot(spark, data_dir), feed="split", run_at=RUN_AT, parts=["states"])
     columns = "business_type fk_sales_order fk_sku_simple state_id quantity remained_quantity created_at updated_at"
     return states.read().select(columns.split())
 

@@ -1,7 +1,11 @@
 """The warehouse tables of the shop. Each tenant's rows are a partition of their own."""
 
+from typing import Literal
+
 from tallyhouse.sinks.table import TableSpec
 
+Feed = Literal["flat", "split"]
+
 TENANT = ("business_type",)
 
 FLAT_ORDERS = TableSpec("flat_orders", TENANT, "created_at", cluster_by=("fk_country", "fk_customer", "id_sales_order"))

@@ -23,7 +23,6 @@ from tallyhouse.realestate.jobs import REGISTRY, stored_snapshots
 from tallyhouse.realestate.listing_fact import listing_fact
 from tallyhouse.realestate.registry import transaction_fact
 from tallyhouse.session import run_together
-from tallyhouse.sinks.maintenance import restate
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
@@ -41,7 +40,9 @@ def publish_analyses(
         raise ValueError(f"There is no analysis {', '.join(unknown)}. Choose from {', '.join(known)}.")
 
     def publish(name: str) -> Table:
-        return restate(warehouse.table(f"analysis_{name}"), known[name](), since=None)
+        table = warehouse.table(f"analysis_{name}")
+        table.replace(known[name](), even_if_empty=True)
+        return table
 
     return run_together(lake.spark, [partial(publish, name) for name in names])
 

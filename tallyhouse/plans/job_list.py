@@ -11,7 +11,7 @@ from datetime import datetime
 from functools import partial
 from importlib import resources
 
-from tallyhouse.plans.jobs import JOBS, bind_options
+from tallyhouse.plans.jobs import JOBS, bind_options, options_of
 from tallyhouse.session import run_together
 from tallyhouse.sinks.reports import Report
 from tallyhouse.sinks.table import Table
@@ -32,6 +32,15 @@ class ListedJob:
     enabled: bool = True
     options: Mapping[str, object] = field(default_factory=dict)
 
+    def arguments(self, run_at: datetime, full_history: bool) -> dict[str, object]:
+        job = JOBS[self.run]
+        arguments = bind_options(job, self.options, run_at)
+        if full_history:
+            arguments.pop("lookback", None)
+            if "catch_up" in options_of(job):
+                arguments["catch_up"] = True
+        return arguments
+
 
 def parse_job_list(text: str) -> list[ListedJob]:
     listed = [ListedJob(**entry) for entry in tomllib.loads(text).get("job", [])]
@@ -48,19 +57,22 @@ def standard_job_list() -> list[ListedJob]:
 
 
 def run_schedule(
-    lake: Lake, warehouse: Warehouse, job_list: Sequence[ListedJob], schedule: str, run_at: datetime
+    lake: Lake,
+    warehouse: Warehouse,
+    job_list: Sequence[ListedJob],
+    schedule: str,
+    run_at: datetime,
+    full_history: bool = False,
 ) -> dict[str, list[Table | Report]]:
     """Run the enabled jobs of one schedule and return what each has written.
 
     All options are checked before anything runs, and a failure keeps later stages from starting.
+    ``full_history`` ignores the listed look-backs, as a first run or a rebuild should.
     """
     due = [job for job in job_list if job.enabled and schedule in job.schedules]
     if not due:
         raise ValueError(f"The schedule {schedule!r} has no enabled jobs.")
-    calls = {
-        job.name: partial(JOBS[job.run], lake, warehouse, **bind_options(JOBS[job.run], job.options, run_at))
-        for job in due
-    }
+    calls = {job.name: partial(JOBS[job.run], lake, warehouse, **job.arguments(run_at, full_history)) for job in due}
     written = {}
     for stage in sorted({job.stage for job in due}):
         names = [job.name for job in due if job.stage == stage]

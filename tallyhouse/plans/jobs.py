@@ -25,8 +25,7 @@ from tallyhouse.web import jobs as web
 JOBS = {
     job.__name__: job
     for job in (
-        loads.load_flat_feed,
-        loads.load_split_feed,
+        loads.load_order_feed,
         loads.validate_messages,
         loads.store_order_lines,
         recovery.backfill_orders,

@@ -34,8 +34,8 @@ def listings_pages_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_configured_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standard list's ``models`` schedule and return each job's outputs with their row counts."""
-    written = run_schedule(*open_snapshot(spark, data_dir), standard_job_list(), "models", RUN_AT)
+    """Run the standard list's ``models`` schedule over all of history and return each job's outputs and row counts."""
+    written = run_schedule(*open_snapshot(spark, data_dir), standard_job_list(), "models", RUN_AT, full_history=True)
     return union_by_name(
         output.read().selectExpr(f"{literal(job)} AS job", f"{literal(output.name)} AS output", "count(*) AS row_count")
         for job, outputs in written.items()

@@ -10,7 +10,7 @@ from functools import partial
 
 from tallyhouse.functions.dates import Lookback
 from tallyhouse.orders.builds import build_order_fact
-from tallyhouse.orders.loads import load_split_feed
+from tallyhouse.orders.loads import load_order_feed
 from tallyhouse.realestate.jobs import BOTH_PORTALS, Portal, build_listing_fact, load_listings
 from tallyhouse.session import run_together
 from tallyhouse.sinks.table import Table
@@ -23,7 +23,7 @@ def order_run(
     lake: Lake, warehouse: Warehouse, *, run_at: datetime, tenants: Sequence[str] | None = None
 ) -> list[Table]:
     """Load the split feed's new messages, then rebuild the order fact over the whole history."""
-    loaded = load_split_feed(lake, warehouse, run_at=run_at, tenants=tenants, after_history=True)
+    loaded = load_order_feed(lake, warehouse, feed="split", run_at=run_at, tenants=tenants, after_history=True)
     return [*loaded, build_order_fact(lake, warehouse, tenants=tenants)]
 
 

@@ -5,7 +5,6 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.table import Table
@@ -35,5 +34,5 @@ def replace_checked(table: Table, rejects: Table, rows: DataFrame, required: Map
     checks = ", ".join(f"IF(({when}) AND {name} IS NULL, '{name}', NULL)" for name, when in required.items())
     checked = rows.selectExpr("*", f"concat_ws(',', {checks}) AS missing_columns")
     accepted = checked.where("missing_columns = ''").drop("missing_columns")
-    rejected = F.expr("missing_columns <> ''")
-    run_together(table.spark, [lambda: table.replace(accepted), lambda: rejects.replace_where(checked, rejected)])
+    rejected = checked.where("missing_columns <> ''")
+    run_together(table.spark, [lambda: table.replace(accepted), lambda: rejects.replace(rejected, even_if_empty=True)])

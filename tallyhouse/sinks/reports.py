@@ -43,7 +43,10 @@ class Report:
         chosen = keep_fields(rows, fields)
         if not chosen.columns:
             raise ValueError(f"Report {self.name} names none of the columns {rows.columns}.")
-        if Location(self.spark, self.path).exists() and chosen.isEmpty():
+        previous = Location(self.spark, self.path).children()
+        if not all(name.startswith(("part-", "_", ".")) for name in previous):
+            raise FileExistsError(f"{self.path} holds files that are no part of a report.")
+        if previous and chosen.isEmpty():
             log.warning("Skipped an empty export; report %s is unchanged.", self.name)
             return False
         times = [name for name, kind in chosen.dtypes if kind.startswith("timestamp")]

@@ -148,12 +148,12 @@ class Table:
                 stored = stored.where(self._within(self._partitions(batch)))
             self._write(unseen(batch, stored, keys), "append")
 
-    def replace(self, rows: DataFrame) -> bool:
-        """Replace rows and columns. An empty batch never wipes a table: the answer is then false."""
+    def replace(self, rows: DataFrame, even_if_empty: bool = False) -> bool:
+        """Replace rows and columns. By default an empty batch is skipped, and the answer is then false."""
         if self.create(rows.schema):
             self._write(self._with_folders(rows), "append")
             return True
-        replaced = self._reload(self._with_folders(rows))
+        replaced = self._reload(self._with_folders(rows), even_if_empty)
         if replaced:
             self._declare(rows.schema)
         return replaced
@@ -242,9 +242,10 @@ class Table:
             if gaining.keys() - losing.keys():
                 self._write(batch.where(~rewritten), "append")
 
-    def _reload(self, batch: DataFrame) -> bool:
+    def _reload(self, batch: DataFrame, even_if_empty: bool = False) -> bool:
+        """The batch is computed before the old rows go, so an error in it leaves the table as it was."""
         with cached(batch):
-            if batch.isEmpty():
+            if not even_if_empty and batch.isEmpty():
                 log.warning("Skipped an empty batch; table %s keeps its rows.", self.name)
                 return False
             self._write(batch, "overwrite", partitions="static")

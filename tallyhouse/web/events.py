@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import SHOP_OFFSET_HOURS, local_date, midnight
 from tallyhouse.functions.naming import free_names, literal, quoted, snake_name, text_array
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.aggregates import aggregate
+from tallyhouse.operators.sizing import spread
 
 ShardKind = Literal["final", "intraday"]
 
@@ -126,7 +127,7 @@ def flatten(events: DataFrame, keep: Flattening = Flattening(), per_shard: bool
         "try_cast(event_date AS bigint) AS event_date",
         *(f"{source} AS {quoted(name)}" for name, source in keep.columns().items()),
     )
-    return merge_repeats(wide, (*EVENT_KEY, "event_date") if per_shard else EVENT_KEY)
+    return merge_repeats(spread(wide), (*EVENT_KEY, "event_date") if per_shard else EVENT_KEY)
 
 
 def merge_repeats(rows: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:

@@ -14,6 +14,7 @@ from tallyhouse.functions.dates import Grain, Lookback, days_from, local_date, w
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import stamp
 from tallyhouse.operators.joins import union_by_name
+from tallyhouse.operators.sizing import spread
 from tallyhouse.sinks.maintenance import WriteMode, restate
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -119,7 +120,7 @@ def build_funnel(
     """Build a funnel, or restate its recent days or whole months for the chosen events."""
     since = window_start(run_date, lookback, grain)
     if source == "export":
-        visits = final_visits(lake, event_names, since)
+        visits = spread(final_visits(lake, event_names, since))
     else:
         visits = stored_visits(warehouse, event_names, since)
     own_rows = one_of("business_type", [tenant])

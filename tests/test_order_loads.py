@@ -61,7 +61,7 @@ def test_flat_orders_come_from_new_order_messages_only(lake, warehouse):
             message("6.json.tmp", "2025-01-04", flat_body(6)),
         ],
     )
-    orders, items, states = loads.load_flat_feed(lake, warehouse, run_at=RUN_AT)
+    orders, items, states = loads.load_order_feed(lake, warehouse, feed="flat", run_at=RUN_AT)
     columns = ("id_sales_order", "grand_total", "cart_note", "points_redeemed", "is_test", "inserted_at")
     assert rows_of(orders, *columns) == [
         (1, 500.0, "B|A", 40.0, True, at("2025-01-03")),
@@ -87,8 +87,8 @@ def test_a_stored_state_blocks_its_repeats_for_62_days(lake, warehouse):
             message("no state.json", "2025-01-02", flat_body(4, state=None)),
         ],
     )
-    (states,) = loads.load_flat_feed(lake, warehouse, run_at=RUN_AT, parts=["states"])
-    loads.load_flat_feed(lake, warehouse, run_at=RUN_AT, parts=["states"], replay_date=date(2025, 1, 1))
+    (states,) = loads.load_order_feed(lake, warehouse, feed="flat", run_at=RUN_AT, parts=["states"])
+    loads.load_order_feed(lake, warehouse, feed="flat", run_at=RUN_AT, parts=["states"], replay_date=date(2025, 1, 1))
     assert rows_of(states, "item_id", "updated_at") == [(20, at("2025-01-01 10:00")), (30, at("2025-01-02"))]
     assert rows_of(warehouse.table(tables.REJECTED_STATES), "file_path") == [("no state.json",)]
 
@@ -109,7 +109,7 @@ def test_split_orders_items_and_states(lake, warehouse):
             split_message("4.json", "2025-01-02", split_body(4, state="Lost")),
         ],
     )
-    orders, items, states = loads.load_split_feed(lake, warehouse, run_at=RUN_AT)
+    orders, items, states = loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT)
     assert rows_of(orders, "id_sales_order", "created_at", "city_name", "customer_created_at", "is_test") == [
         (1, at("2025-01-01 10:00"), "Billed", None, True),
         (2, at("2025-01-01 10:00"), None, at("2024-01-01"), False),
@@ -122,14 +122,14 @@ def test_split_orders_items_and_states(lake, warehouse):
 def test_a_stopped_load_neither_loses_nor_doubles_rows(lake, warehouse, stop_at):
     fill(lake, order_messages=[split_message("1.json", "2025-01-02", split_body(1))])
     with stopping_before_write_to(stop_at):
-        loads.load_split_feed(lake, warehouse, run_at=RUN_AT)
+        loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT)
     fill(lake, order_messages=[split_message("2.json", "2025-01-03", split_body(2))])
-    orders, items, states = loads.load_split_feed(lake, warehouse, run_at=RUN_AT)
+    orders, items, states = loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT)
     assert rows_of(orders, "id_sales_order") == [(1,), (2,)]
     assert rows_of(items, "fk_sales_order") == rows_of(states, "fk_sales_order") == [(1,), (2,)]
 
     written = data_files(warehouse.root)
-    loads.load_split_feed(lake, warehouse, run_at=RUN_AT)
+    loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT)
     assert data_files(warehouse.root) == written
 
 
@@ -143,9 +143,9 @@ def test_replacing_from_a_replay_date_leaves_other_tenants_alone(lake, warehouse
             message("2025/1/2/split/b2b/4.json", "2025-01-02", split_body(4), "split", "b2b"),
         ],
     )
-    loads.load_split_feed(lake, warehouse, run_at=RUN_AT, parts=["orders"])
+    loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT, parts=["orders"])
     replay = {"mode": "replace", "replay_date": date(2025, 1, 3), "recent_folders_only": True, "tenants": ["b2c"]}
-    (orders,) = loads.load_split_feed(lake, warehouse, run_at=RUN_AT, parts=["orders"], **replay)
+    (orders,) = loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT, parts=["orders"], **replay)
     assert rows_of(orders, "business_type", "id_sales_order") == [("b2b", 4), ("b2c", 2)]
 
 

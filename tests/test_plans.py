@@ -79,6 +79,12 @@ def test_options_are_read_from_text():
     }
 
 
+def test_a_run_over_all_history_ignores_look_backs():
+    (job,) = (job for job in standard_job_list() if job.run == "web_run")
+    assert job.arguments(RUN_AT, full_history=False) == {"run_at": RUN_AT, "lookback": Lookback(days=30)}
+    assert job.arguments(RUN_AT, full_history=True) == {"run_at": RUN_AT, "catch_up": True}
+
+
 def test_all_standard_schedules_and_analyses_work_in_one_warehouse(spark, sample_lakes, warehouse):
     lake, job_list = Lake(spark, str(sample_lakes / "sf0.001")), standard_job_list()
     outputs = []

@@ -147,12 +147,12 @@ def test_what_a_killed_write_left_behind_is_never_published(spark, warehouse):
 
 
 def test_a_folder_with_foreign_files_is_never_written_to(spark, warehouse):
-    table = warehouse.table("taken")
-    Path(table.path).mkdir(parents=True)
-    Path(table.path, "notes.txt").write_text("mine")
-    with pytest.raises(FileExistsError):
-        table.replace(spark.range(1))
-    assert Path(table.path, "notes.txt").read_text() == "mine"
+    for target, options in ((warehouse.table("taken"), {}), (reports.Report(warehouse, "taken"), {"fields": ["id"]})):
+        Path(target.path).mkdir(parents=True)
+        Path(target.path, "notes.txt").write_text("mine")
+        with pytest.raises(FileExistsError):
+            target.replace(spark.range(1), **options)
+        assert Path(target.path, "notes.txt").read_text() == "mine"
 
 
 def test_names_from_data_stay_inside_the_warehouse(warehouse):
