@@ -9,7 +9,8 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from tallyhouse.plans import job_list
-from tallyhouse.plans.jobs import CLOCK_OPTIONS, JOBS, bind_options, convert, options_of, without_none
+from tallyhouse.plans.jobs import JOBS
+from tallyhouse.plans.options import CLOCK_OPTIONS, bind_options, options_of, utc_time, without_none
 from tallyhouse.session import build_session
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
@@ -61,14 +62,14 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--files-root", help="read dropped files from this folder, not from the lake")
     batch.add_argument("--messages-root", help="read order messages from this folder, not from the lake")
     batch.add_argument("--sheets-root", help="read mapping sheets from the CSV files in this folder")
-    batch.add_argument("--run-at", type=_utc_time, default=datetime.now(UTC), help="run date or time (default: now)")
+    batch.add_argument("--run-at", type=utc_time, default=datetime.now(UTC), help="run date or time (default: now)")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     schedule = commands.add_parser("run_schedule", parents=[batch], **_documentation(job_list.run_schedule))
     schedule.add_argument("schedule")
     schedule.add_argument("--job-list", type=Path, help="TOML file (default: the standard list)")
-    schedule.add_argument("--full-history", action="store_true", help="ignore the look-backs")
+    schedule.add_argument("--full-history", action="store_true", help="leave out every job's window")
     for name, job in JOBS.items():
         command = commands.add_parser(name, parents=[batch], **_documentation(job))
         for option in options_of(job).values():
@@ -89,10 +90,6 @@ def _open(args: argparse.Namespace) -> tuple[Lake, Warehouse]:
     return lake, Warehouse(spark, args.warehouse)
 
 
-def _utc_time(text: str) -> datetime:
-    return convert(text, datetime)
-
-
 def _documentation(function: Callable) -> dict[str, str]:
     text = inspect.getdoc(function).replace("``", "")
     return {"help": text.splitlines()[0], "description": text}

@@ -138,8 +138,8 @@ def build_revenue_cohorts(
     """
     since = window_start(run_at.date(), lookback, "month")
     shop = Shop.load(lake, warehouse, tenants)
-    sold = shop if include_split else shop.flat_part_of_orders_since(since)
-    lifecycles = item_fact.item_lifecycles(sold, lake.sheet("status"), run_at)
+    sold = shop if include_split else shop.where("feed = 'flat'")
+    lifecycles = item_fact.item_lifecycles(sold.ordered_since(since), lake.sheet("status"), run_at)
     rows = revenue_cohorts(order_fact(shop.orders, lake.sheet("cities")), lifecycles)
     table = warehouse.table(tables.FACT_COHORTS_OF_BOTH_FEEDS if include_split else tables.FACT_REVENUE_COHORTS)
     table.replace_where(rows, in_range("order_month", since) & one_of("business_type", tenants))

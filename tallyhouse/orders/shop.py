@@ -1,16 +1,15 @@
 """Orders, items and states of both feeds in one shape: the lake's history plus what was loaded since."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import SHOP_OFFSET_HOURS, midnight
+from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.cleaning import cast_to_schema
-from tallyhouse.operators.joins import KeySet
 from tallyhouse.orders import split_feed, tables
 from tallyhouse.sinks.table import TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -19,6 +18,8 @@ from tallyhouse.sources.lake import Lake
 # The id comes first because Spark sorts fastest when the first key rarely ties.
 ORDER_KEY = ("fk_sales_order", "business_type", "feed")
 ITEM_KEY = (*ORDER_KEY, "item_id")
+# A restatement expects all rows of an order, its parent's included, to be created within this span.
+ORDER_SPAN = timedelta(days=62)
 # Each feed and tenant keeps an order's city in another column.
 ORDER_CITY = "CASE WHEN feed = 'split' THEN city_name WHEN business_type = 'b2c' THEN address3 ELSE address2 END"
 
@@ -84,28 +85,13 @@ class Shop:
         return Shop(self.orders.where(condition), self.items.where(condition), self.states.where(condition))
 
     def ordered_since(self, first: date | None) -> "Shop":
-        """Narrow to the orders that can have an item with a local order date from ``first`` on.
+        """Narrow to what the facts dated from ``first`` on are made of, by a filter that reaches the scans.
 
-        Those orders keep all their rows, so their facts equal those of a full rebuild.
+        Undated rows stay, and so do those up to ``ORDER_SPAN`` older, so that orders at the edge are whole.
         """
         if first is None:
             return self
-        recent = F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS)
-        headers = self.orders.where(recent).select("id_sales_order", "business_type", "feed")
-        return self._of_orders(self.items.where(recent).select(*ORDER_KEY).union(headers))
-
-    def flat_part_of_orders_since(self, first: date | None) -> "Shop":
-        """Narrow to the flat feed, and there to the ids that the order fact can date from ``first`` on."""
-        flat = self.where("feed = 'flat'")
-        if first is None:
-            return flat
-        recent = self.orders.where(F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS))
-        fact_id = "IF(feed = 'flat', id_sales_order, fk_parent_order) AS fk_sales_order"
-        return flat._of_orders(recent.selectExpr(fact_id, "business_type"))
-
-    def _of_orders(self, keys: DataFrame) -> "Shop":
-        wanted = KeySet(keys)
-        return replace(self, items=wanted.members(self.items), states=wanted.members(self.states))
+        return self.where(F.isnull("created_at") | (F.col("created_at") >= midnight(first) - ORDER_SPAN))
 
 
 def _continued(

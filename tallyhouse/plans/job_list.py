@@ -11,7 +11,8 @@ from datetime import datetime
 from functools import partial
 from importlib import resources
 
-from tallyhouse.plans.jobs import JOBS, bind_options, options_of
+from tallyhouse.plans.jobs import JOBS
+from tallyhouse.plans.options import bind_options
 from tallyhouse.session import run_together
 from tallyhouse.sinks.reports import Report
 from tallyhouse.sinks.table import Table
@@ -23,7 +24,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ListedJob:
-    """One ``[[job]]`` of a list. Stages run in ascending order, the jobs of one stage side by side."""
+    """One ``[[job]]`` of a list. Stages run in ascending order, the jobs of one stage side by side.
+
+    ``window`` holds the options that confine a regular run to recent data.
+    """
 
     name: str
     run: str
@@ -31,15 +35,10 @@ class ListedJob:
     stage: int = 1
     enabled: bool = True
     options: Mapping[str, object] = field(default_factory=dict)
+    window: Mapping[str, object] = field(default_factory=dict)
 
     def arguments(self, run_at: datetime, full_history: bool) -> dict[str, object]:
-        job = JOBS[self.run]
-        arguments = bind_options(job, self.options, run_at)
-        if full_history:
-            arguments.pop("lookback", None)
-            if "catch_up" in options_of(job):
-                arguments["catch_up"] = True
-        return arguments
+        return bind_options(JOBS[self.run], self.options if full_history else {**self.options, **self.window}, run_at)
 
 
 def parse_job_list(text: str) -> list[ListedJob]:
@@ -67,7 +66,7 @@ def run_schedule(
     """Run the enabled jobs of one schedule and return what each has written.
 
     All options are checked before anything runs, and a failure keeps later stages from starting.
-    ``full_history`` ignores the listed look-backs, as a first run or a rebuild should.
+    ``full_history`` leaves out every job's window, as a first run or a rebuild should.
     """
     due = [job for job in job_list if job.enabled and schedule in job.schedules]
     if not due:

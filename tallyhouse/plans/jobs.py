@@ -1,20 +1,11 @@
-"""Every job by name, and the reading of its options from text.
+"""Every job by name.
 
 A job is a function of ``(lake, warehouse)`` and keyword options. It returns what it has written.
 """
 
-import dataclasses
-import inspect
-import json
-import types
-import typing
-from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, date, datetime
-
 from tallyhouse.backoffice import calendar, copies, exports, extracts, housekeeping, sheets
 from tallyhouse.catalog import builds as catalog
 from tallyhouse.crm import lead_model, sync
-from tallyhouse.functions.dates import Lookback
 from tallyhouse.marketing import ads, attribution, mailings
 from tallyhouse.orders import builds, loads, recovery
 from tallyhouse.plans import analyses, runs, sql_models
@@ -78,51 +69,3 @@ JOBS = {
         runs.listing_run,
     )
 }
-CLOCK_OPTIONS = ("run_at", "run_date")
-
-
-def options_of(job: Callable) -> dict[str, inspect.Parameter]:
-    parameters = inspect.signature(job).parameters
-    return {name: parameter for name, parameter in parameters.items() if parameter.kind is parameter.KEYWORD_ONLY}
-
-
-def bind_options(job: Callable, given: Mapping[str, object], run_at: datetime) -> dict[str, object]:
-    """Check ``given`` against a job's options and convert it to their types, filling in the run time."""
-    known = options_of(job)
-    clock = {name: value for name, value in zip(CLOCK_OPTIONS, (run_at, run_at.date())) if name in known}
-    values = {**clock, **given}
-    unknown = sorted(values.keys() - known.keys())
-    missing = [name for name, option in known.items() if option.default is option.empty and name not in values]
-    if unknown:
-        raise ValueError(f"{job.__name__} has no option {', '.join(unknown)}.")
-    if missing:
-        raise ValueError(f"{job.__name__} needs the option {', '.join(missing)}.")
-    return {name: convert(value, known[name].annotation) for name, value in values.items()}
-
-
-def without_none(kind: object) -> object:
-    """``X`` for the annotation ``X | None``."""
-    return typing.get_args(kind)[0] if typing.get_origin(kind) in (typing.Union, types.UnionType) else kind
-
-
-def convert(value: object, kind: object) -> object:
-    """Bring a value from the command line or a job list to the annotated type."""
-    kind = without_none(kind)
-    origin, arguments = typing.get_origin(kind), typing.get_args(kind)
-    if origin is Sequence:
-        return [convert(item, arguments[0]) for item in (value if isinstance(value, (list, tuple)) else [value])]
-    if origin is typing.Literal:
-        if value not in arguments:
-            raise ValueError(f"{value!r} is not one of {', '.join(arguments)}.")
-        return value
-    kind = origin or kind
-    readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, Lookback: Lookback.parse, str: str}
-    if isinstance(value, str):
-        value = readers.get(kind, json.loads)(value)
-    if isinstance(value, Mapping) and dataclasses.is_dataclass(kind):
-        value = kind(**value)
-    if not isinstance(value, kind):
-        raise ValueError(f"{value!r} is not of type {kind.__name__}.")
-    if kind is datetime:
-        return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
-    return value

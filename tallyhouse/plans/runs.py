@@ -5,14 +5,15 @@ so a run that stopped anywhere is simply started again.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
-from tallyhouse.functions.dates import Lookback
+from tallyhouse.functions.dates import Lookback, midnight
 from tallyhouse.orders.builds import build_order_fact
 from tallyhouse.orders.loads import load_order_feed
 from tallyhouse.realestate.jobs import BOTH_PORTALS, Portal, build_listing_fact, load_listings
 from tallyhouse.session import run_together
+from tallyhouse.sinks.marks import MarkLog
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
@@ -27,18 +28,20 @@ def order_run(
     return [*loaded, build_order_fact(lake, warehouse, tenants=tenants)]
 
 
-def web_run(
-    lake: Lake, warehouse: Warehouse, *, run_at: datetime, catch_up: bool = False, lookback: Lookback | None = None
-) -> list[Table]:
+def web_run(lake: Lake, warehouse: Warehouse, *, run_at: datetime, lookback: Lookback | None = None) -> list[Table]:
     """Flatten the day's final and provisional shards, then build the daily funnel from the event tables.
 
-    ``catch_up`` loads all earlier final shards as well, as a first run should.
+    Final shards that no earlier run has loaded are loaded too: all on a first run, and those of missed days.
     """
     load = partial(load_web_events, lake, warehouse, run_at=run_at, per_shard=True)
-    final_day, _ = due_days("final", run_at.date())
-    load(kind="final", first_day=None if catch_up else final_day, last_day=final_day)
-    yesterday, today = due_days("intraday", run_at.date())
-    events = load(kind="intraday", first_day=yesterday, last_day=today)
+    log = MarkLog(warehouse, "web_shards", ["shard_kind"])
+    (final_day, _), (yesterday, today) = (due_days(kind, run_at.date()) for kind in ("final", "intraday"))
+    mark = log.marks().get(("final",))
+    first_open = mark and mark.date() + timedelta(days=1)
+    load(kind="final", first_day=first_open and min(first_open, final_day), last_day=final_day)
+    log.record({("final",): midnight(final_day)}, run_at)
+    # Repeating an old run must not put provisional rows back in place of final ones.
+    events = load(kind="intraday", first_day=max(first_open or yesterday, yesterday), last_day=today)
     return [events, build_funnel(lake, warehouse, run_date=today, lookback=lookback, source="event_tables")]
 
 

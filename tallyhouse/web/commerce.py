@@ -1,14 +1,12 @@
 """What the web export says about buying: transactions, products, and how they match the shop."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import read_as_sql
 from tallyhouse.functions.dates import MICROS_PER_HOUR, local_month
 from tallyhouse.operators.aggregates import aggregate
-from tallyhouse.operators.joins import KeySet, lookup, union_by_name
+from tallyhouse.operators.joins import lookup, union_by_name
 from tallyhouse.web.events import EVENT_TIME, order_mentions
 
 # The events of the buying path, with the column that counts each.
@@ -22,21 +20,14 @@ BUYING_STEPS = {
 CONFIRMATION_MICROS = MICROS_PER_HOUR
 
 
-def transactions(visits: DataFrame, since: date | None = None) -> DataFrame:
-    """One row per purchased order with its session and traffic source, and whether an order event confirms it.
-
-    With ``since``, only orders purchased from that day on are reduced, each from all its events.
-    """
-    mentions = order_mentions(visits)
-    if since:
-        recent = mentions.where(F.col("is_purchase") & (F.col("event_day") >= since))
-        mentions = KeySet(recent.select("order_reference")).members(mentions)
+def transactions(visits: DataFrame) -> DataFrame:
+    """One row per purchased order with its session and traffic source, and whether an order event confirms it."""
 
     def of_purchases(column: str, otherwise: str = "'undefined'") -> str:
         return f"coalesce(min(IF(is_purchase, {column}, NULL)), {otherwise})"
 
     return aggregate(
-        mentions,
+        order_mentions(visits),
         ["order_reference"],
         event_date_nk=of_purchases("event_day", "NULL"),
         ga_session_id=of_purchases("ga_session_id", "min(ga_session_id)"),

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Grain, Lookback, days_from, local_date, window_start
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import stamp
-from tallyhouse.operators.joins import union_by_name
+from tallyhouse.operators.joins import union_by_name, unseen
 from tallyhouse.operators.sizing import spread
+from tallyhouse.session import materialize
 from tallyhouse.sinks.maintenance import WriteMode, restate
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -34,6 +35,9 @@ EVENT_LOG = TableSpec("web_event_log", ("event_date",), cluster_by=("event_name"
 FACT_TRANSACTIONS = TableSpec("fact_web_transactions", month_of="event_date_nk")
 USER_SKETCHES = TableSpec("web_user_sketches", month_of="event_date_nk")
 
+# How long before a purchase another event may have named the same order.
+MENTION_SPAN = timedelta(days=31)
+
 
 def final_visits(lake: Lake, event_names: Sequence[str] | None = None, since: date | None = None) -> DataFrame:
     """Visits straight from the export's final shards, repeats included."""
@@ -119,10 +123,7 @@ def build_funnel(
 ) -> Table:
     """Build a funnel, or restate its recent days or whole months for the chosen events."""
     since = window_start(run_date, lookback, grain)
-    if source == "export":
-        visits = spread(final_visits(lake, event_names, since))
-    else:
-        visits = stored_visits(warehouse, event_names, since)
+    visits = _visits(lake, warehouse, source, event_names, since)
     own_rows = one_of("business_type", [tenant])
     if breakdown == "platform":
         rows = funnels.platform_funnel(visits, grain, overall)
@@ -138,10 +139,16 @@ def build_funnel(
 def build_web_transactions(
     lake: Lake, warehouse: Warehouse, *, run_date: date, lookback: Lookback | None = None, source: Source = "export"
 ) -> Table:
-    """Build or restate the fact of purchases seen on the web."""
-    since = window_start(run_date, lookback)
-    visits = final_visits(lake) if source == "export" else stored_visits(warehouse, events.ORDER_EVENTS, since=None)
-    return restate(warehouse.table(FACT_TRANSACTIONS), commerce.transactions(visits, since), since)
+    """Build or restate the fact of purchases seen on the web.
+
+    A restatement reads ``MENTION_SPAN`` further back than its window. An order that is stored under
+    a date before the window keeps that row, however much later it is seen again.
+    """
+    since, table = window_start(run_date, lookback), warehouse.table(FACT_TRANSACTIONS)
+    rows = commerce.transactions(_visits(lake, warehouse, source, events.ORDER_EVENTS, since and since - MENTION_SPAN))
+    if since and table.exists():
+        rows = materialize(unseen(rows, table.read(last=since - timedelta(days=1)), ["order_reference"]))
+    return restate(table, rows, since)
 
 
 def build_user_sketches(lake: Lake, warehouse: Warehouse, *, run_date: date, lookback: Lookback | None = None) -> Table:
@@ -149,3 +156,11 @@ def build_user_sketches(lake: Lake, warehouse: Warehouse, *, run_date: date, loo
     since = window_start(run_date, lookback)
     sketches = audiences.daily_user_sketches(final_visits(lake, since=since))
     return restate(warehouse.table(USER_SKETCHES), sketches, since)
+
+
+def _visits(
+    lake: Lake, warehouse: Warehouse, source: Source, event_names: Sequence[str] | None, since: date | None
+) -> DataFrame:
+    if source == "export":
+        return spread(final_visits(lake, event_names, since))
+    return stored_visits(warehouse, event_names, since)

@@ -1,14 +1,18 @@
 """Job lists, models in SQL, published analyses and the command line."""
 
+from dataclasses import replace
 from datetime import date
+from itertools import chain
 
 import pytest
 
 from tallyhouse import Lake, Lookback, cli
 from tallyhouse.plans import analyses
 from tallyhouse.plans.job_list import parse_job_list, run_schedule, standard_job_list
-from tallyhouse.plans.jobs import JOBS, bind_options
+from tallyhouse.plans.jobs import JOBS
+from tallyhouse.plans.options import bind_options
 from tallyhouse.plans.sql_models import build_sql_model
+from tallyhouse.session import run_together
 from tallyhouse.web.events import Flattening
 from tests.support import at, fill, rows_of, sheet, stopping_before_write_to, web_event
 
@@ -70,7 +74,7 @@ def test_a_faulty_list_is_refused_before_anything_runs(lake, warehouse, sound, f
 
 
 def test_options_are_read_from_text():
-    given = {"first_day": "2025-01-02", "event_names": "view", "keep": '{"parameters": ["coupon"]}'}
+    given = {"first_day": "today-3", "event_names": "view", "keep": '{"parameters": ["coupon"]}'}
     assert bind_options(JOBS["load_web_events"], given, RUN_AT) == {
         "run_at": RUN_AT,
         "first_day": date(2025, 1, 2),
@@ -79,21 +83,30 @@ def test_options_are_read_from_text():
     }
 
 
-def test_a_run_over_all_history_ignores_look_backs():
+def test_a_run_over_all_history_leaves_out_the_window():
     (job,) = (job for job in standard_job_list() if job.run == "web_run")
     assert job.arguments(RUN_AT, full_history=False) == {"run_at": RUN_AT, "lookback": Lookback(days=30)}
-    assert job.arguments(RUN_AT, full_history=True) == {"run_at": RUN_AT, "catch_up": True}
+    assert job.arguments(RUN_AT, full_history=True) == {"run_at": RUN_AT}
 
 
-def test_all_standard_schedules_and_analyses_work_in_one_warehouse(spark, sample_lakes, warehouse):
+def test_the_standard_schedules_fill_one_warehouse_and_a_regular_run_changes_no_row_count(
+    spark, sample_lakes, warehouse
+):
     lake, job_list = Lake(spark, str(sample_lakes / "sf0.001")), standard_job_list()
-    outputs = []
-    for schedule in sorted({schedule for job in job_list for schedule in job.schedules}):
-        written = run_schedule(lake, warehouse, job_list, schedule, RUN_AT)
-        outputs += [output for of_job in written.values() for output in of_job]
+    everything = [replace(job, schedules=["all"]) for job in job_list]
+
+    def row_counts(outputs):
+        counts = run_together(spark, [output.read().count for output in outputs])
+        return {output.name: count for output, count in zip(outputs, counts)}
+
+    def run(full_history):
+        return row_counts(list(chain(*run_schedule(lake, warehouse, everything, "all", RUN_AT, full_history).values())))
+
+    complete = run(full_history=True)
+    assert run(full_history=False).items() <= complete.items()
     names = list(analyses.analyses(lake, warehouse, RUN_AT, "b2c"))
-    outputs += analyses.publish_analyses(lake, warehouse, run_at=RUN_AT, names=names)
-    assert [output.name for output in outputs if output.read().isEmpty()] == []
+    complete |= row_counts(analyses.publish_analyses(lake, warehouse, run_at=RUN_AT, names=names))
+    assert [name for name, count in complete.items() if not count] == []
 
 
 def test_a_model_in_sql_restates_only_its_window_and_scope(lake, warehouse, tmp_path):

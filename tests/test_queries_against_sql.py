@@ -112,9 +112,22 @@ RESTATED = {
 }
 
 
+@pytest.fixture(scope="module")
+def folder(sample_lakes):
+    return str(sample_lakes / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected queries, run side by side because none of them fills the cores."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, folder).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", RESTATED, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, sample_lakes, query):
-    folder = str(sample_lakes / "sf0.01")
+def test_query_equals_its_sql(folder, results, query):
     expected = duckdb_over(folder).sql(RESTATED[query]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder).toArrow(), expected)
+    assert_same_rows(results[query].result(), expected)

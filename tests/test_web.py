@@ -89,7 +89,7 @@ def test_a_final_shard_supersedes_the_provisional_one_even_if_it_is_missing(lake
     assert first_day <= data_files(log.path)
 
 
-def test_daily_web_runs_count_each_event_once_also_after_a_stop(lake, warehouse):
+def test_web_runs_count_each_event_once_through_stops_missed_days_and_repeats(lake, warehouse):
     fill(
         lake,
         web_events=[
@@ -103,8 +103,9 @@ def test_daily_web_runs_count_each_event_once_also_after_a_stop(lake, warehouse)
     web_run(lake, warehouse, run_at=at("2025-01-04"))
     with stopping_before_write_to("fact_funnel_by_day_and_platform"):
         web_run(lake, warehouse, run_at=RUN_AT)
-    _, funnel = web_run(lake, warehouse, run_at=RUN_AT)
-    assert rows_of(funnel, "event_date_nk", "number_of_users") == [(date(2025, 1, 2), 1), (date(2025, 1, 3), 1)]
+    for run_at in (at("2025-01-07"), at("2025-01-04")):
+        _, funnel = web_run(lake, warehouse, run_at=run_at)
+        assert rows_of(funnel, "event_date_nk", "number_of_users") == [(date(2025, 1, 2), 1), (date(2025, 1, 3), 1)]
 
 
 @pytest.mark.parametrize(("overall", "expected"), [("day", 2), ("period", 7)])
@@ -138,7 +139,7 @@ def test_a_look_back_restates_only_its_events_and_days(lake, warehouse):
 
 
 def test_a_purchase_seen_again_inside_the_window_keeps_its_one_row(lake, warehouse):
-    fill(lake, web_events=[web_event("purchase", "2024-12-01", "u", transaction_id="S--1")])
+    fill(lake, web_events=[web_event("purchase", "2024-03-01", "u", transaction_id="S--1")])
     jobs.build_web_transactions(lake, warehouse, run_date=RUN_DATE)
     fill(
         lake,
@@ -152,7 +153,7 @@ def test_a_purchase_seen_again_inside_the_window_keeps_its_one_row(lake, warehou
     )
     fact = jobs.build_web_transactions(lake, warehouse, run_date=RUN_DATE, lookback=Lookback(days=7))
     assert rows_of(fact, "order_reference", "event_date_nk", "user_pseudo_id", "platform", "if_order") == [
-        ("S--1", date(2024, 12, 1), "u", "undefined", 0),
+        ("S--1", date(2024, 3, 1), "u", "undefined", 0),
         ("S--2", date(2025, 1, 2), "from order", "undefined", 1),
     ]
 
