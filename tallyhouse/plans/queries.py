@@ -20,7 +20,7 @@ def orders_messages_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def web_shards_to_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all final shards and the two provisional ones, and return the daily funnel built from them."""
-    _, funnel = runs.web_run(*open_snapshot(spark, data_dir), run_at=RUN_AT, catch_up=True)
+    _, funnel = runs.web_run(*open_snapshot(spark, data_dir), run_at=RUN_AT)
     return funnel.read().select(*funnels.PERIOD, *funnels.SEGMENT, *funnels.COUNTS, "number_of_unique_users_overall")
 
 
