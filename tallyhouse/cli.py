@@ -35,6 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     parser = build_parser()
     args = parser.parse_args(arguments)
+    if args.command == "list_tables":
+        warehouse = Warehouse(build_session(), args.warehouse)
+        for name in warehouse.table_names():
+            print(f"{name}\t{warehouse.table(name).describe()}")
+        return
     if args.command in STREAMS:
         inbox = Inbox(args.inbox, args.files_per_batch, args.raw_messages, args.poll_every)
         written = STREAMS[args.command](inbox, Warehouse(build_session(), args.warehouse))
@@ -66,6 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list_tables", parents=[target], help="Print each stored table with its columns as JSON.")
     schedule = commands.add_parser("run_schedule", parents=[batch], **_documentation(job_list.run_schedule))
     schedule.add_argument("schedule")
     schedule.add_argument("--job-list", type=Path, help="TOML file (default: the standard list)")

@@ -15,7 +15,7 @@ from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.orders import item_fact, tables
 from tallyhouse.orders.insights import revenue_cohorts
 from tallyhouse.orders.mappings import used_states
-from tallyhouse.orders.order_fact import SPLIT_FROM, order_fact, with_date_keys
+from tallyhouse.orders.order_fact import SPLIT_FROM, order_dates, order_fact, with_date_keys
 from tallyhouse.orders.shop import Shop, stored_orders, stored_states
 from tallyhouse.sinks.maintenance import restate
 from tallyhouse.sinks.table import Table, TableSpec
@@ -140,7 +140,7 @@ def build_revenue_cohorts(
     shop = Shop.load(lake, warehouse, tenants)
     sold = shop if include_split else shop.where("feed = 'flat'")
     lifecycles = item_fact.item_lifecycles(sold.ordered_since(since), lake.sheet("status"), run_at)
-    rows = revenue_cohorts(order_fact(shop.orders, lake.sheet("cities")), lifecycles)
+    rows = revenue_cohorts(order_dates(shop.orders), lifecycles)
     table = warehouse.table(tables.FACT_COHORTS_OF_BOTH_FEEDS if include_split else tables.FACT_REVENUE_COHORTS)
     table.replace_where(rows, in_range("order_month", since) & one_of("business_type", tenants))
     return table

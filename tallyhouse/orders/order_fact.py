@@ -67,6 +67,18 @@ def order_fact(
     return placed.groupBy(*_ORDER).agg(*greatest).select("business_type", "id_sales_order", *values)
 
 
+def order_dates(orders: DataFrame, split_from: date = SPLIT_FROM) -> DataFrame:
+    """The columns of the order fact that cohorts need. They take no ranking, which is most of its cost."""
+    rows = _counted_rows(orders, split_from)
+    dated = lookup(rows, aggregate(rows, _CUSTOMER, first_time="min(created_at)"), _CUSTOMER, "inner", nulls_match=True)
+    return dated.groupBy(*_ORDER).agg(
+        F.max("is_test").alias("if_test_order"),
+        F.max("customer_reference").alias("customer_reference"),
+        F.max(local_time("created_at")).alias("order_date"),
+        F.max(local_time("IF(created_at IS NULL, NULL, first_time)")).alias("first_order_date"),
+    )
+
+
 def with_date_keys(fact: DataFrame) -> DataFrame:
     """Put a ``<name>_nk`` date, the key into the calendar, beside each time column."""
     columns = []

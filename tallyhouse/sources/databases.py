@@ -21,7 +21,7 @@ class ExportedDatabase:
         return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
 
     def read(self, name: str) -> DataFrame:
-        return spread(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+        return spread(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), "_metadata.row_index")
 
 
 class JdbcDatabase:

@@ -27,7 +27,10 @@ def parameter_inventory(events: DataFrame) -> DataFrame:
         **{f"{kind}_count": f"count_if(slot = {i})" for i, kind in enumerate(("string", "int", "double", "empty"))},
     }
     keys = ["event_name", "parameter_key"]
-    found = aggregate(entries, keys, **counts, first_shard="min(event_date)", last_shard="max(event_date)")
+    # Counting by shard first leaves few rows for the least and greatest text, which Spark finds by sorting.
+    by_shard = aggregate(entries, [*keys, "event_date"], **counts)
+    totals = {name: f"sum({name})" for name in counts}
+    found = aggregate(by_shard, keys, **totals, first_shard="min(event_date)", last_shard="max(event_date)")
     return lookup(found, aggregate(events, ["event_name"], row_count="count(*)"), ["event_name"]).selectExpr(
         *keys, *counts, "event_count / row_count AS coverage", "first_shard", "last_shard"
     )

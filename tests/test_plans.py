@@ -135,6 +135,8 @@ def test_the_command_line_runs_jobs_streams_and_schedules(lake, warehouse, tmp_p
     printed = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
     assert printed == ["fact_funnel_by_day_and_page", "streamed_daily_counts", "dim_dates", "dim_dates"]
     assert rows_of(warehouse.table(printed[0]), "event_name", "page_location") == [("view", "shop")]
+    cli.main(["list_tables", "--warehouse", warehouse.root])
+    assert 'dim_dates\t[{"name": "date_nk", "type": "date"}, ' in capsys.readouterr().out
 
 
 def test_the_command_line_explains_a_bad_option(lake, warehouse, capsys):
