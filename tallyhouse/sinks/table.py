@@ -1,9 +1,10 @@
 """A Parquet table that jobs can append to, reload and restate in part.
 
-All rows are written and replaced by Spark's own writer. A table has one writer at a time, and a
-change is not atomic across partitions. Every change other than a plain append can be repeated
-without effect, so a job that stopped midway is repaired by running it again. Rows that are computed
-from a table must be materialized before they replace rows of that same table.
+All rows are written by Spark's own writer, and replaced by its dynamic overwrite, which swaps a
+partition only once its successor is complete. A table has one writer at a time, and a change is not
+atomic across partitions. Every change other than a plain append can be repeated without effect, so
+a job that stopped midway is repaired by running it again. Except for ``overwrite_partitions``, rows
+that are computed from a table must be materialized before they replace rows of that same table.
 """
 
 import json
@@ -22,7 +23,7 @@ from tallyhouse.functions.predicates import all_of, any_of, has_values
 from tallyhouse.operators.cleaning import cast_to_schema, empty_frame
 from tallyhouse.operators.joins import KeySet, unseen
 from tallyhouse.operators.sizing import fetch_metadata
-from tallyhouse.session import cached, materialize
+from tallyhouse.session import cached
 from tallyhouse.storage import Location
 
 log = logging.getLogger(__name__)
@@ -50,14 +51,24 @@ class TableSpec:
     few_partitions: bool = False
 
     def derived_columns(self) -> dict[str, tuple[str, T.DataType]]:
-        """The partition columns that are computed from others, with their SQL and type."""
+        """The partition columns that are computed from others, with their SQL and type.
+
+        A table without a layout gets a single bucket, because Spark would otherwise delete its
+        rows before it starts to write their replacement.
+        """
         derived = {}
         if self.month_of:
             derived[MONTH] = (f"trunc({quoted(self.month_of)}, 'month')", T.DateType())
         if self.bucket_of:
             derived[BUCKET] = (f"int(pmod(xxhash64({quoted(self.bucket_of)}), {self.buckets}))", T.IntegerType())
+        if not self.is_divided:
+            derived[BUCKET] = ("0", T.IntegerType())
         return derived
 
+    @property
+    def is_divided(self) -> bool:
+        return bool(self.partition_by or self.month_of or self.bucket_of)
+
     @property
     def folders(self) -> list[str]:
         return [*self.partition_by, *self.derived_columns()]
@@ -144,7 +155,7 @@ class Table:
             return
         with cached(self._conform(rows)) as batch:
             stored = self._scan()
-            if self.spec.folders:
+            if self.spec.is_divided:
                 stored = stored.where(self._within(self._partitions(batch)))
             self._write(unseen(batch, stored, keys), "append")
 
@@ -180,8 +191,7 @@ class Table:
             self._write(batch, "overwrite")
         unfilled = [has_values(partition) for partition in also if partition not in filled]
         if unfilled:
-            for partition in self._partitions(self._scan().where(any_of(unfilled))).values():
-                self._clear(partition)
+            self._clear_where(any_of(unfilled))
 
     def replace_where(self, rows: DataFrame, condition: Column) -> None:
         """Make ``rows`` the only content where ``condition`` holds, even if there are none.
@@ -224,9 +234,6 @@ class Table:
     ) -> None:
         """Rewrite the partitions that lose rows. Partitions that only gain rows are appended to."""
         stored = self._scan()
-        if not self.spec.folders:
-            self._write(materialize(surviving(stored).unionByName(batch)), "overwrite")
-            return
         losing = self._partitions(outdated(stored))
         if not losing:
             self._write(batch, "append")
@@ -243,27 +250,32 @@ class Table:
                 self._write(batch.where(~rewritten), "append")
 
     def _reload(self, batch: DataFrame, even_if_empty: bool = False) -> bool:
-        """The batch is computed before the old rows go, so an error in it leaves the table as it was."""
         with cached(batch):
-            if not even_if_empty and batch.isEmpty():
+            filled = self._partitions(batch)
+            if not filled and not even_if_empty:
                 log.warning("Skipped an empty batch; table %s keeps its rows.", self.name)
                 return False
-            self._write(batch, "overwrite", partitions="static")
+            self._write(batch, "overwrite")
+        self._clear_where(~self._within(filled))
         return True
 
-    def _write(self, batch: DataFrame, mode: str, partitions: str = "dynamic") -> None:
+    def _write(self, batch: DataFrame, mode: str) -> None:
         """Rebalancing gives each partition few files and splits a hot one over many tasks."""
         folders = self.spec.folders
-        if folders and not self.spec.few_partitions:
+        if self.spec.is_divided and not self.spec.few_partitions:
             batch = batch.hint("rebalance", *folders)
         if self.spec.cluster_by:
             batch = batch.sortWithinPartitions(*folders, *self.spec.cluster_by)
         # A write that was killed leaves finished tasks in the work folder of its attempt number.
         # The next write would publish those along with its own rows if it shared that number.
         writer = batch.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.option("partitionOverwriteMode", partitions).parquet(self.path, mode, folders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, folders)
         log.info("Wrote to table %s (%s).", self.name, mode)
 
+    def _clear_where(self, condition: Column) -> None:
+        for partition in self._partitions(self._scan().where(condition)).values():
+            self._clear(partition)
+
     def _clear(self, partition: dict) -> None:
         """Overwrite one partition with no rows, which a dynamic overwrite cannot do."""
         folders = self.spec.folders

@@ -2,14 +2,27 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
+from tallyhouse.sources.schemas import TABLES
 from tallyhouse.streaming import crm, orders, web
 from tallyhouse.streaming.inbox import Inbox
-from tests.support import at, crm_version, data_files, fill, message, rows_of, stopping_before_write_to, web_event
+from tests.support import (
+    at,
+    crm_version,
+    data_files,
+    fill,
+    frame,
+    message,
+    rows_of,
+    stopping_before_write_to,
+    web_event,
+)
 
 
 @pytest.fixture
@@ -84,6 +97,22 @@ def test_an_older_crm_version_never_overwrites_a_newer_one(lake, warehouse):
     ]
 
 
+def test_a_polling_stream_keeps_running_until_it_is_stopped(spark, lake, warehouse):
+    inbox = Inbox(lake.path("crm_records"), poll_every="1 second")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(crm.consume_crm_versions, inbox, warehouse)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            inbox.deliver(frame(spark, TABLES["crm_records"], [crm_version("Lead", "a", "2024-01-01", "2024-01-01")]))
+            stream.processAllAvailable()
+            assert not running.done()
+        finally:
+            stream.stop()
+    assert rows_of(running.result(), "record_id") == [("a",)]
+
+
 def test_resent_events_count_once_and_late_ones_for_their_own_day(lake, warehouse, events):
     fill(lake, web_events=[web_event("view", "2025-01-01", "u", kind="intraday", ga_session_id=1)] * 2)
     with stopping_before_write_to(web.DAILY_COUNTS.name):

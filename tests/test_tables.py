@@ -13,7 +13,7 @@ from tallyhouse.sinks import maintenance, reports
 from tallyhouse.sinks.marks import MarkLog
 from tallyhouse.sinks.rejects import replace_checked
 from tallyhouse.sinks.table import TableSpec
-from tests.support import at, data_files, frame, rows_of
+from tests.support import at, data_files, frame, rows_of, settings
 
 FACT = "day date, event string, amount int"
 BY_MONTH = TableSpec("fact", month_of="day")
@@ -67,6 +67,17 @@ def test_replacing_a_table_replaces_its_columns_too(spark, warehouse):
     assert rows_of(warehouse.table("copy")) == [("x",)]
 
 
+def test_a_replacement_that_fails_while_writing_leaves_the_old_rows(spark, warehouse):
+    table = warehouse.table("copy")
+    table.replace(spark.range(1))
+    # Spark finds out only in its tasks that this codec is not installed.
+    with settings(spark, {"spark.sql.parquet.compression.codec": "lzo"}), pytest.raises(Exception, match="Lzo"):
+        table.replace(spark.range(5))
+    assert rows_of(table) == [(0,)]
+    table.replace(spark.range(0), even_if_empty=True)
+    assert rows_of(table) == []
+
+
 def test_one_cutoff_bounds_what_goes_and_what_comes(spark, fact):
     november = {name for name in data_files(fact.path) if "2024-11" in name}
     offered = frame(spark, FACT, [(date(2024, 12, 28), "view", 20), (date(2024, 12, 29), "view", 30)])
@@ -138,7 +149,7 @@ def test_what_a_killed_write_left_behind_is_never_published(spark, warehouse):
     table = warehouse.table("plain")
     table.append(spark.range(1).coalesce(1))
     (name,) = data_files(table.path)
-    leftover = Path(table.path, "_temporary/0/task_202501050000_0001_m_000000/part-leftover.parquet")
+    leftover = Path(table.path, "_temporary/0/task_202501050000_0001_m_000000/part_bucket=0/part-left.parquet")
     leftover.parent.mkdir(parents=True)
     leftover.write_bytes(Path(table.path, name).read_bytes())
     Path(f"{table.path}.schema", "2.json.unfinished.draft").write_text("{")
