@@ -7,13 +7,13 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.predicates import one_of
+from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.sizing import spread
 from tallyhouse.orders import flat_feed, split_feed, tables
 from tallyhouse.orders.shop import stored_states
 from tallyhouse.orders.validation import IS_MESSAGE_FILE, with_verdicts
 from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.maintenance import WriteMode
+from tallyhouse.sinks.maintenance import WriteMode, restate
 from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times
 from tallyhouse.sinks.rejects import replace_checked
 from tallyhouse.sinks.table import Table
@@ -78,14 +78,18 @@ def load_order_feed(
     return list(targets.values())
 
 
-def validate_messages(lake: Lake, warehouse: Warehouse) -> list[Table]:
-    """Give every order message a verdict, and quarantine those that fail with their unchanged body."""
-    judged = with_verdicts(spread(lake.messages(), "file_path"))
-    slim = judged.selectExpr("* EXCEPT (body)", "IF(verdict = 'ok', NULL, body) AS body")
-    verdicts, quarantine = warehouse.table("message_verdicts"), warehouse.table(tables.QUARANTINE)
+def validate_messages(lake: Lake, warehouse: Warehouse, *, since: date | None = None) -> list[Table]:
+    """Give every order message a verdict, and quarantine those that fail with their unchanged body.
+
+    With ``since``, the verdicts on messages modified before that day stay as they are.
+    """
+    messages = lake.messages().where(in_range("modified_at", since))
+    inspected = with_verdicts(spread(messages, "file_path"))
+    slim = inspected.selectExpr("* EXCEPT (body)", "IF(verdict = 'ok', NULL, body) AS body")
+    verdicts, quarantine = warehouse.table(tables.VERDICTS), warehouse.table(tables.QUARANTINE)
     with cached(slim) as checked:
         writes = [
-            partial(verdicts.replace, checked.drop("body", "modified_at")),
+            partial(restate, verdicts, checked.drop("body"), since),
             partial(_set_aside, quarantine, checked.where("verdict <> 'ok'").select(*_MESSAGE, "verdict")),
         ]
         run_together(lake.spark, writes)

@@ -57,7 +57,7 @@ def ingest_split_item_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every message, quarantine the faulty ones and return all verdicts."""
     verdicts, _ = loads.validate_messages(*open_snapshot(spark, data_dir))
-    return verdicts.read()
+    return verdicts.read().drop("modified_at")
 
 
 def backfill_orders(spark: SparkSession, data_dir: str) -> DataFrame:

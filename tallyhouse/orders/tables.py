@@ -28,6 +28,7 @@ RESTORED = {
     for dump in ("orders", "order_items", "item_states")
 }
 
+VERDICTS = TableSpec("message_verdicts", month_of="modified_at", few_partitions=True)
 QUARANTINE = TableSpec("quarantined_messages", month_of="modified_at")
 UNREADABLE_MESSAGES = {
     feed: TableSpec(f"unreadable_{feed}_messages", month_of="modified_at") for feed in ("flat", "split")

@@ -6,9 +6,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import distinct_except
-from tallyhouse.operators.sizing import distinct_values
+from tallyhouse.operators.sizing import distinct_values, fetch_metadata
 from tallyhouse.session import cached
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -25,6 +26,7 @@ PAIRS = TableSpec("streamed_purchase_pairs", month_of="purchase_time", few_parti
 
 # The kinds of id that are counted per day and event name, with the column that counts each.
 COUNTED = {"event": "number_of_events", "user": "number_of_unique_users", "session": "number_of_unique_sessions"}
+BUSY_DAY_ROWS = 50_000
 
 
 def consume_daily_counts(inbox: Inbox, warehouse: Warehouse) -> Table:
@@ -56,14 +58,25 @@ def _count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
             "IF(kind = 'session', ga_session_id, user_pseudo_id) AS id",
             "IF(kind = 'event', event_timestamp, 0) AS moment",
         )
-        days = distinct_values(visits, "event_day")
-        _add_new(seen, ids.where("id IS NOT NULL"), days)
+        busy, quiet = _days_by_volume(visits)
+        # Taken apart, the late rows of quiet days are few enough to be looked up without a shuffle of those days.
+        for days in filter(None, (busy, quiet)):
+            _add_new(seen, ids.where("id IS NOT NULL").where(one_of("event_day", days)), days)
     recounted = aggregate(
-        seen.read_days(days).withColumnRenamed("event_day", "event_date_nk"),
+        seen.read_days(busy + quiet).withColumnRenamed("event_day", "event_date_nk"),
         ["event_date_nk", "event_name"],
         **{column: f"count_if(kind = '{kind}')" for kind, column in COUNTED.items()},
     )
-    counts.replace_where(recounted, counts.on_days(days))
+    counts.replace_where(recounted, counts.on_days(busy + quiet))
+
+
+def _days_by_volume(visits: DataFrame) -> tuple[list[date], list[date]]:
+    """The days for which a batch has many rows, and those for which it has few."""
+    volumes = aggregate(visits, ["event_day"], is_busy=f"count(*) > {BUSY_DAY_ROWS}")
+    busy, quiet = [], []
+    for day in fetch_metadata(volumes, "days").to_pylist():
+        (busy if day["is_busy"] else quiet).append(day["event_day"])
+    return busy, quiet
 
 
 def _pair_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:

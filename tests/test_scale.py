@@ -13,10 +13,12 @@ from tallyhouse.operators.joins import attach_all, lookup
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.orders import flat_feed, item_fact
 from tallyhouse.orders.shop import Shop
+from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import TableSpec
+from tallyhouse.sources.delimited import read_blocks, records
 from tallyhouse.web import funnels
 from tallyhouse.web.jobs import final_visits
-from tests.support import at, data_files, executed_plan, settings
+from tests.support import at, data_files, dropped, executed_plan, fill, settings
 
 # Shrinks Spark's thresholds until a few thousand rows behave like billions.
 AS_IF_LARGE = {
@@ -68,6 +70,12 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(hot, wa
     assert folders.count("part=hot") >= 8 and min(map(folders.count, folders)) == 1
 
 
+def test_the_records_of_a_long_file_are_shared_out(spark, lake, warehouse):
+    fill(lake, landing_files=[dropped("long.csv", "\n".join(["n", *map(str, range(ROW_COUNT))]))])
+    with settings(spark, AS_IF_LARGE), unpacked_once(read_blocks(lake.files("*")), warehouse, "long") as blocks:
+        assert largest_task_share(records(blocks, ["n"])) < 0.25
+
+
 def test_the_lowest_values_are_chosen_before_the_shuffle(hot):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(two_lowest(hot, ["key"], {"id": "id"})))
 

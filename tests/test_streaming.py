@@ -113,7 +113,9 @@ def test_a_polling_stream_keeps_running_until_it_is_stopped(spark, lake, warehou
     assert rows_of(running.result(), "record_id") == [("a",)]
 
 
-def test_resent_events_count_once_and_late_ones_for_their_own_day(lake, warehouse, events):
+@pytest.mark.parametrize("busy_day_rows", [1, web.BUSY_DAY_ROWS])
+def test_resent_events_count_once_and_late_ones_for_their_own_day(lake, warehouse, events, monkeypatch, busy_day_rows):
+    monkeypatch.setattr(web, "BUSY_DAY_ROWS", busy_day_rows)
     fill(lake, web_events=[web_event("view", "2025-01-01", "u", kind="intraday", ga_session_id=1)] * 2)
     with stopping_before_write_to(web.DAILY_COUNTS.name):
         web.consume_daily_counts(events, warehouse)
