@@ -5,7 +5,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from tallyhouse.plans import job_list
@@ -27,6 +27,19 @@ STREAMS = {
         web.consume_purchase_pairs,
     )
 }
+# What the options mean that several jobs share. A job's docstring explains its other ones.
+OPTION_HELP = {
+    "tenants": "only these business types (default: all)",
+    "event_names": "only these events (default: all)",
+    "lookback": "restate only this far back from the run date, as in 7d or 2m",
+    "mode": "add to the stored rows, or put the loaded rows in their place",
+    "replay_date": "read again from this day on, whatever the mark says",
+    "crawl_date": "only the crawls of this day (default: all)",
+    "holdout_from": "learn from what is older than this day, and measure on the rest",
+    "folder": "where among the dropped files to look",
+    "target": "name of the table to write",
+    "grain": "the period that a row covers",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -105,9 +118,8 @@ def _settings(option: inspect.Parameter) -> dict[str, object]:
     kind, required = without_none(option.annotation), option.default is option.empty
     if kind is bool:
         return {"action": "store_true"}
-    settings = {"required": required}
-    if isinstance(option.default, str):
-        settings["help"] = f"default: {option.default}"
+    default = f"(default: {option.default})" if isinstance(option.default, (str, date)) else ""
+    settings = {"required": required, "help": f"{OPTION_HELP.get(option.name, '')} {default}".strip()}
     if typing.get_origin(kind) is Sequence:
         (kind,) = typing.get_args(kind)
         settings["nargs"] = "+"

@@ -80,7 +80,7 @@ def portal_b_listings(pages: DataFrame) -> DataFrame:
     """All-text snapshots of the named search hits, repeats kept, under portal A's column names."""
     schema = text_struct(results=f"array<{text_struct(hits=f'array<{_HIT}>')}>")
     readable = read_pages(pages, "portal_b", schema, numbers_as_written=True)
-    areas = "neighborhoods.name.en"
+    areas = "array_compact(neighborhoods.name.en)"
     location = (
         or_default_sql("city.name.en", "unknown_city"),
         f"IF(size({areas}) > 0, array_join({areas}, '{AREA_SEPARATOR}'), 'unspecified_area')",

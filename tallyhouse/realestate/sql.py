@@ -31,16 +31,16 @@ _PORTAL_B = f"""(
         {_text("hit", "categories.name.en[0]")} AS category_identifier,
         {_text("hit", "categories.name.en[1]")} AS offering_type,
         {_text("hit", "categories.slug[0]")} AS type_identifier, {_text("hit", "agent.name.en")} AS broker_id,
-        {_text("hit", "agent_profile.id", "-9999")} AS agent_id, {_text("hit", "listed_by.en", "unknown")} AS listed_by,
+        coalesce(nullif(coalesce({member("hit", "agent_profile.id")}, '-9999'), ''), 'nan') AS agent_id, coalesce(nullif(coalesce({member("hit", "listed_by.en")}, 'unknown'), ''), 'nan') AS listed_by,
         coalesce(nullif(concat(
             if({member("hit", "is_premium_ad", "BOOLEAN")}, '|premium', NULL),
             if({member("hit", "highlighted_ad", "BOOLEAN")}, '|highlighted', NULL),
             if({member("hit", "featured_listing", "BOOLEAN")}, '|featured', NULL),
             if({member("hit", "promoted", "BOOLEAN")}, '|promoted', NULL)), ''), 'nan') AS listing_level_label,
         concat_ws(',', {_text("hit", "city.name.en", "unknown_city")},
-            coalesce(nullif(array_to_string({member("hit", "neighborhoods.name.en[*]")}, '|/|'), ''),
+            coalesce(list_aggregate({member("hit", "neighborhoods.name.en[*]")}, 'string_agg', '|/|'),
                      'unspecified_area'),
-            {_text("hit", "building.name.en", "unknown_building")}) AS location_tree_path,
+            coalesce({member("hit", "building.name.en")}, 'unknown_building')) AS location_tree_path,
         if({member("hit", "active", "BOOLEAN")}, 'False', 'True') AS is_expired,
         coalesce(strftime(to_timestamp({member("hit", "added", "BIGINT")}), '%Y-%m-%d %H:%M:%S'), 'nan') AS date_insert,
         'sqft' AS size_unit_identifier, 'AED' AS price_period_label, fetched_at::TIMESTAMP AS inserted_at

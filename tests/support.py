@@ -127,7 +127,9 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        files = [str(file) for file in (path.glob("*.parquet") if path.is_dir() else [path])]
+        if files:
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet({files})")
     return connection
 
 
