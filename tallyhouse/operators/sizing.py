@@ -4,16 +4,19 @@ This is the only place where rows are fetched from the executors or marked for b
 measurement, and both happen behind a limit.
 """
 
+from urllib.parse import unquote
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.naming import quoted
+from tallyhouse.storage import Location
 
 MEGABYTE = 2**20
 MAX_METADATA_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 * MEGABYTE
-# An input with less than this per core is cheap to shuffle, and has too few row groups to fill the cores.
+# An input with less than this per core is cheaper to shuffle than to plan around.
 LIGHT_BYTES_PER_CORE = 16 * MEGABYTE
 _FIELD_BYTES = 16
 
@@ -57,12 +60,15 @@ def is_light(scan: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Share out a light scan of few files over all cores, ahead of costly work. Others are not shuffled.
+    """Share out a scan that would leave half of the cores idle, ahead of costly work. Others are not shuffled.
 
-    Compressed rows are far more work than their size suggests, and a task reads whole row groups.
+    A task reads whole row groups, and one of compressed documents can be minutes of parsing.
     """
-    is_narrow = is_light(scan) and len(scan.inputFiles()) < cores(scan)
-    return scan.repartition(cores(scan), *unique_key) if is_narrow else scan
+    files = scan._jdf.inputFiles()
+    pieces = len(files)
+    if 0 < pieces <= cores(scan) / 2 and files[0].endswith(".parquet"):
+        pieces *= Location(scan.sparkSession, unquote(files[0])).row_group_count()
+    return scan.repartition(cores(scan), *unique_key) if 0 < pieces <= cores(scan) / 2 else scan
 
 
 def cores(frame: DataFrame) -> int:

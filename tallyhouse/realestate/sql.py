@@ -31,7 +31,8 @@ _PORTAL_B = f"""(
         {_text("hit", "categories.name.en[0]")} AS category_identifier,
         {_text("hit", "categories.name.en[1]")} AS offering_type,
         {_text("hit", "categories.slug[0]")} AS type_identifier, {_text("hit", "agent.name.en")} AS broker_id,
-        coalesce(nullif(coalesce({member("hit", "agent_profile.id")}, '-9999'), ''), 'nan') AS agent_id, coalesce(nullif(coalesce({member("hit", "listed_by.en")}, 'unknown'), ''), 'nan') AS listed_by,
+        coalesce(nullif(coalesce({member("hit", "agent_profile.id")}, '-9999'), ''), 'nan') AS agent_id,
+        coalesce(nullif(coalesce({member("hit", "listed_by.en")}, 'unknown'), ''), 'nan') AS listed_by,
         coalesce(nullif(concat(
             if({member("hit", "is_premium_ad", "BOOLEAN")}, '|premium', NULL),
             if({member("hit", "highlighted_ad", "BOOLEAN")}, '|highlighted', NULL),

@@ -2,6 +2,7 @@
 
 import copy
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +11,8 @@ class Location:
     """A file or folder, local or remote."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Location":
@@ -35,23 +37,23 @@ class Location:
         """How many files match this path as a glob pattern."""
         return len(self._files.globStatus(self._path) or ())
 
+    def row_group_count(self) -> int:
+        """How many row groups the footer of this Parquet file lists."""
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(self._files.getConf(), self._path)) as reader:
+            return reader.getRowGroups().size()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, text: str) -> None:
         """Create a new file, which appears complete or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"Another writer has created {self._path.toString()}.")

@@ -4,10 +4,13 @@ import re
 from datetime import date
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Lake, session
 from tallyhouse.catalog.builds import current_products
+from tallyhouse.operators import sizing
 from tallyhouse.operators.aggregates import aggregate, two_lowest
 from tallyhouse.operators.joins import attach_all, lookup
 from tallyhouse.operators.ordered import with_preceding
@@ -76,6 +79,14 @@ def test_the_records_of_a_long_file_are_shared_out(spark, lake, warehouse):
         assert largest_task_share(records(blocks, ["n"])) < 0.25
 
 
+@pytest.mark.parametrize(("row_groups", "is_shuffled"), [(1, True), (100, False)])
+def test_only_a_scan_of_few_row_groups_is_shared_out(spark, tmp_path, monkeypatch, row_groups, is_shuffled):
+    monkeypatch.setattr(sizing, "cores", lambda frame: 8)
+    pq.write_table(pa.table({"id": range(row_groups)}), tmp_path / "a b+c%.parquet", row_group_size=1)
+    scan = spark.read.parquet(str(tmp_path))
+    assert (sizing.spread(scan) is not scan) == is_shuffled
+
+
 def test_the_lowest_values_are_chosen_before_the_shuffle(hot):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(two_lowest(hot, ["key"], {"id": "id"})))
 
