@@ -29,8 +29,8 @@ TUNING_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A join skips both sorts when every partition of one side measures less than this.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
-    # The JVM only interprets methods above this size, so wider stages run as separate operators.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM is slow to compile long methods, so very wide stages run faster as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     # The JVM's own case mapping has a fast path for ASCII and spares each executor seconds of set-up.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Adaptive execution describes the whole plan anew after every stage.
