@@ -30,16 +30,12 @@ def with_preceding(
     piece = ["_range", *keys]
     calls = {name: f"{function}({source})" for name, (function, source) in measures.items()}
 
-    # A group has one total per range at most, and only one group can continue into each range.
-    by_range = f"{'PARTITION BY ' if keys else ''}{', '.join(keys)} ORDER BY _range"
-    carried = (
-        aggregate(ranged, piece, **calls)
-        .selectExpr(
-            *piece,
-            f"row_number() OVER ({by_range}) > 1 AS _continues",
-            *(f"{fn}({name}) OVER ({by_range} {_EARLIER}) AS _carried_{name}" for name, (fn, _) in measures.items()),
-        )
-        .where("_continues")
+    # Only the last group of a range can continue into the next, so one row per range is carried over.
+    so_far = f"OVER ({'PARTITION BY ' if keys else ''}{', '.join(keys)} ORDER BY _range)"
+    carried = aggregate(_last_groups(ranged, keys), piece, **calls).selectExpr(
+        "lead(_range) OVER (ORDER BY _range) AS _range",
+        *keys,
+        *(f"{function}({name}) {so_far} AS _carried_{name}" for name, (function, _) in measures.items()),
     )
 
     inside = f"OVER (PARTITION BY {', '.join(piece)} ORDER BY {', '.join(order)} {_EARLIER})"
@@ -50,6 +46,14 @@ def with_preceding(
     return lookup(ranged, F.broadcast(carried), piece, nulls_match=True).selectExpr(*frame.columns, *combined)
 
 
+def _last_groups(ranged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each range's greatest key."""
+    if not keys:
+        return ranged
+    greatest = aggregate(ranged, ["_range"], _last=f"max(struct({', '.join(keys)}))").select("_range", "_last.*")
+    return lookup(ranged, F.broadcast(greatest), ["_range", *keys], "left_semi", nulls_match=True)
+
+
 def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, ``row_count`` and the exact ``median`` of the non-null values of a column."""
     counted = aggregate(frame.where(f"{value} IS NOT NULL"), [*keys, value], copies="count(*)")

@@ -334,7 +334,7 @@ class Table:
         versions = self._versions()
         if not versions or columns != self.schema():
             declaration = json.dumps({"layout": asdict(self.spec), "schema": columns.jsonValue()})
-            self._declarations.child(f"{max(versions, default=0) + 1}.json").publish_text(declaration)
+            self._declarations.child(f"{max(versions, default=0) + 1}.json").publish(declaration.encode())
 
     def _declaration(self) -> dict:
         versions = self._versions()

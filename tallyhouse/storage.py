@@ -50,10 +50,10 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create a new file, which appears complete or not at all."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"Another writer has created {self._path.toString()}.")
