@@ -1,0 +1,52 @@
+"""Each document beside the one before it in id order, with one shuffle of the texts and no global window."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.columns import or_empty
+from tallyhouse.llm.runtime import shuffle_partitions
+
+# Blocks are hashed to tasks, and several per task even out the load.
+_BLOCKS_PER_TASK = 4
+
+
+def with_lower_neighbour(documents: DataFrame, describe: Callable[[Column], Column]) -> DataFrame:
+    """``doc_id``, ``own`` and ``neighbour``: ``describe(text)`` of each row and of the row with the next lower id.
+
+    The lowest row's neighbour is the highest, so a single row is its own. A null id is the lowest, rows with one
+    id are ordered by text, and a null text is empty. The ids are cut into blocks, and the last row of each block
+    also visits the next one.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    ends = _block_ends(texts)
+    bounds = F.from_json(F.lit(str(ends)), "array<long>")
+    home = F.col("home")
+    visits = F.when(F.col("doc_id").eqNullSafe(F.get(bounds, home)), F.lit([0, 1])).otherwise(F.lit([0]))
+    placed = (
+        texts.withColumn("home", _count_below(bounds, len(ends), F.col("doc_id")))
+        .withColumn("visiting", F.explode(visits))
+        .withColumn("block", (home + F.col("visiting")) % max(len(ends), 1))
+        .repartition("block")
+        .withColumn("own", describe(F.col("text")))
+    )
+    in_block = Window.partitionBy("block").orderBy(F.desc("visiting"), "doc_id", "text")
+    paired = placed.withColumn("neighbour", F.lag("own").over(in_block))
+    return paired.where("visiting = 0").select("doc_id", "own", "neighbour")
+
+
+def _block_ends(texts: DataFrame) -> list[int]:
+    """Ids that cut the table into about equal blocks, ascending and ending with the highest."""
+    ranged = texts.select("doc_id").repartitionByRange(_BLOCKS_PER_TASK * shuffle_partitions(texts), "doc_id")
+    highest = ranged.groupBy(F.spark_partition_id()).agg(F.max("doc_id").alias("end")).dropna()
+    return sorted(row["end"] for row in highest.collect())
+
+
+def _count_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many entries are less than ``value``, by binary search."""
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found)
+
+    return F.aggregate(F.lit([2**power for power in range(length.bit_length(), -1, -1)]), F.lit(0), advance)
