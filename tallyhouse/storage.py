@@ -27,6 +27,10 @@ class Location:
         """The path from the root of its file system, without scheme and host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine and outside Spark."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def children(self) -> list[str]:
         """The sorted names directly inside a folder; none if the folder is missing."""
         if not self.exists():
