@@ -3,12 +3,15 @@
 import random
 import re
 from collections.abc import Iterable
+from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tallyhouse.llm.tokens import Encoding, vocabulary_file
 from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -62,3 +65,18 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict[int, dict]:
 
 def runs_python(result: DataFrame) -> bool:
     return bool(re.search("Python|Pandas|InArrow", result._jdf.queryExecution().executedPlan().toString()))
+
+
+@cache
+def encoding_of(name: str) -> Encoding:
+    return Encoding.from_file(vocabulary_file(name), end_id=2)
+
+
+def ids_of(name: str, text: str | None) -> list[int]:
+    """A document's ids, straight from the tokenizer library."""
+    return [*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, 2]
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(str(vocabulary_file(name)))
