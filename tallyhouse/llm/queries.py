@@ -4,16 +4,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import fingerprints, mixing, quality, secrets
+from tallyhouse.llm.extraction import extract_articles
+from tallyhouse.llm.jaccard import JaccardJoin
+from tallyhouse.llm.language import LanguageModel, read_pieces
 from tallyhouse.llm.neighbours import with_lower_neighbour
+from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.token_store import TokenStore
+from tallyhouse.llm.tokens import Encoding, vocabulary_file
 from tallyhouse.operators.sizing import spread
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.lake import Lake
 
+END_ID = 2
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Lake(spark, data_dir).table("documents"), "doc_id")
 
 
+def standard_packing(documents: DataFrame) -> DataFrame:
+    """The pieces of sequences of 4096 word-level tokens, each with its ids and their checksum."""
+    pieces = pack_documents(documents, Encoding.from_file(vocabulary_file("word_bpe_49k.json"), END_ID))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies after the standard packing, with a checksum of its ids."""
+    return standard_packing(read_documents(spark, data_dir)).drop("ids")
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to a token store, then fetch each by its key and report its place, size and checksum."""
+    encoding = Encoding.from_file(vocabulary_file("byte_bpe_50k.json"), END_ID)
+    written = TokenStore.write(Lake(spark, data_dir).table("documents"), scratch_folder(spark), encoding)
+    store = TokenStore.open(written.uri)
+    return store.read(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the quarter of them that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    pieces = read_pieces(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    model = LanguageModel.fit(documents.where("NOT held_out"), pieces)
+    return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the count of each base kind of secret, a digest of those spans, and the spans of all kinds."""
     kinds = F.lit([rule.kind for rule in secrets.STANDARD_RULES])
@@ -85,3 +122,14 @@ def standard_mix(documents: DataFrame) -> mixing.Mix:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words the standard mix takes of it, beside its source's size and target."""
     return standard_mix(read_documents(spark, data_dir)).report()
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of five-word shingles and its group of documents linked by a similarity of 0.75."""
+    return JaccardJoin(read_documents(spark, data_dir)).components()
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length, by a wrapper inferred from all pages of its host."""
+    articles = extract_articles(spread(Lake(spark, data_dir).table("pages"), "page_id"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
