@@ -2,15 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import midnight
+from tallyhouse.functions.dates import SHOP_OFFSET_HOURS, midnight
 from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.cleaning import cast_to_schema
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.orders import split_feed, tables
+from tallyhouse.session import materialize
 from tallyhouse.sinks.table import TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
@@ -18,8 +21,6 @@ from tallyhouse.sources.lake import Lake
 # The id comes first because Spark sorts fastest when the first key rarely ties.
 ORDER_KEY = ("fk_sales_order", "business_type", "feed")
 ITEM_KEY = (*ORDER_KEY, "item_id")
-# A restatement expects all rows of an order, its parent's included, to be created within this span.
-ORDER_SPAN = timedelta(days=62)
 # Each feed and tenant keeps an order's city in another column.
 ORDER_CITY = "CASE WHEN feed = 'split' THEN city_name WHEN business_type = 'b2c' THEN address3 ELSE address2 END"
 
@@ -84,14 +85,34 @@ class Shop:
     def where(self, condition: Column | str) -> "Shop":
         return Shop(self.orders.where(condition), self.items.where(condition), self.states.where(condition))
 
-    def ordered_since(self, first: date | None) -> "Shop":
-        """Narrow to what the facts dated from ``first`` on are made of, by a filter that reaches the scans.
+    def order_keys(self, *columns: str) -> DataFrame:
+        """The order key and ``columns`` of every row of all three tables."""
+        orders, items, states = (rows.select(*ORDER_KEY, *columns) for rows in (self._keyed(), self.items, self.states))
+        return orders.union(items).union(states)
 
-        Undated rows stay, and so do those up to ``ORDER_SPAN`` older, so that orders at the edge are whole.
-        """
+    def ordered_since(self, first: date | None) -> "Shop":
+        """Narrow to what the facts dated from the local day ``first`` on are made of."""
         if first is None:
             return self
-        return self.where(F.isnull("created_at") | (F.col("created_at") >= midnight(first) - ORDER_SPAN))
+        return self.of_orders(self.where(F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS)).order_keys())
+
+    def of_orders(self, keys: DataFrame) -> "Shop":
+        """Narrow to all rows, however old, of some orders and of the other parts of their purchases."""
+        keys = materialize(keys.select(*ORDER_KEY).distinct())
+        purchases = self._with_relatives(self._with_relatives(keys, "up"), "down")
+        headers, lines = KeySet(self._with_relatives(purchases, "up")), KeySet(purchases)
+        orders = headers.members(self._keyed()).drop("fk_sales_order")
+        return Shop(orders, lines.members(self.items), lines.members(self.states))
+
+    def _keyed(self) -> DataFrame:
+        return self.orders.withColumn("fk_sales_order", F.col("id_sales_order"))
+
+    def _with_relatives(self, keys: DataFrame, direction: Literal["up", "down"]) -> DataFrame:
+        """``keys`` and those of their parents, or of their children."""
+        known, related = ("id_sales_order", "fk_parent_order")[:: 1 if direction == "up" else -1]
+        children = self.orders.where("fk_parent_order IS NOT NULL")
+        found = KeySet(keys).members(children.withColumnRenamed(known, "fk_sales_order"))
+        return materialize(keys.union(found.select(related, *ORDER_KEY[1:])).distinct())
 
 
 def _continued(

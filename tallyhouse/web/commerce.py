@@ -20,14 +20,14 @@ BUYING_STEPS = {
 CONFIRMATION_MICROS = MICROS_PER_HOUR
 
 
-def transactions(visits: DataFrame) -> DataFrame:
+def transactions(mentions: DataFrame) -> DataFrame:
     """One row per purchased order with its session and traffic source, and whether an order event confirms it."""
 
     def of_purchases(column: str, otherwise: str = "'undefined'") -> str:
         return f"coalesce(min(IF(is_purchase, {column}, NULL)), {otherwise})"
 
     return aggregate(
-        order_mentions(visits),
+        mentions,
         ["order_reference"],
         event_date_nk=of_purchases("event_day", "NULL"),
         ga_session_id=of_purchases("ga_session_id", "min(ga_session_id)"),

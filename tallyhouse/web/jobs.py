@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Grain, Lookback, days_from, local_date, window_start
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import stamp
-from tallyhouse.operators.joins import union_by_name, unseen
+from tallyhouse.operators.joins import KeySet, union_by_name
 from tallyhouse.operators.sizing import spread
 from tallyhouse.session import materialize
 from tallyhouse.sinks.maintenance import WriteMode, restate
@@ -35,9 +35,6 @@ EVENT_LOG = TableSpec("web_event_log", ("event_date",), cluster_by=("event_name"
 FACT_TRANSACTIONS = TableSpec("fact_web_transactions", month_of="event_date_nk")
 USER_SKETCHES = TableSpec("web_user_sketches", month_of="event_date_nk")
 
-# How long before a purchase another event may have named the same order.
-MENTION_SPAN = timedelta(days=31)
-
 
 def final_visits(lake: Lake, event_names: Sequence[str] | None = None, since: date | None = None) -> DataFrame:
     """Visits straight from the export's final shards, repeats included."""
@@ -141,13 +138,14 @@ def build_web_transactions(
 ) -> Table:
     """Build or restate the fact of purchases seen on the web.
 
-    A restatement reads ``MENTION_SPAN`` further back than its window. An order that is stored under
-    a date before the window keeps that row, however much later it is seen again.
+    A restatement takes the orders that were purchased in its window, and reads every mention of them, however old.
     """
     since, table = window_start(run_date, lookback), warehouse.table(FACT_TRANSACTIONS)
-    rows = commerce.transactions(_visits(lake, warehouse, source, events.ORDER_EVENTS, since and since - MENTION_SPAN))
-    if since and table.exists():
-        rows = materialize(unseen(rows, table.read(last=since - timedelta(days=1)), ["order_reference"]))
+    mentions = events.order_mentions(_visits(lake, warehouse, source, events.ORDER_EVENTS, None))
+    if since:
+        recent = events.order_mentions(_visits(lake, warehouse, source, ["purchase"], since))
+        mentions = KeySet(materialize(recent.select("order_reference").distinct())).members(mentions)
+    rows = commerce.transactions(mentions)
     return restate(table, rows, since)
 
 

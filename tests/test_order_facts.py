@@ -1,6 +1,7 @@
 """The order and item facts on small cases that were worked out by hand."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,3 +183,21 @@ def test_restating_a_window_gives_what_a_full_build_gives(spark, sample_lakes, w
     assert 0 < table.read().count() < len(complete)
     build(lake, warehouse, run_at=RUN_AT, tenants=["b2c"], lookback=Lookback(months=2))
     assert rows_of(table) == complete
+
+
+def test_a_restated_window_keeps_orders_whose_other_rows_are_a_year_older(lake, warehouse):
+    buyer = {"fk_customer": 7, "customer_reference": "cu-7"}
+    parent, flat = order(1, "2024-01-02", "split", order_reference="parent", **buyer), order(4, "2025-01-02", **buyer)
+    child, sibling = order(2, "2025-01-02", "split", fk_parent_order=1), order(3, "2024-06-01", "split", fk_parent_order=1)
+    old_header = order(5, "2024-01-02", **buyer)
+    fill(lake, shop_orders=[parent, child, sibling, flat, old_header])
+    add_item(lake, child, 1, [1, 2])
+    add_item(lake, sibling, 1, [1, 2])
+    add_item(lake, flat, 1, [1, {"state_id": 4, "created_at": at("2024-01-02")}])
+    add_item(lake, old_header, 1, [2], created_at=at("2025-01-02"))
+    for build in (partial(builds.build_revenue_cohorts, include_split=True), builds.build_item_fact):
+        complete = rows_of(build(lake, warehouse, run_at=RUN_AT))
+        table = build(lake, warehouse, run_at=RUN_AT, lookback=Lookback(days=7))
+        assert rows_of(table) == complete
+    recent = rows_of(table.read(date(2025, 1, 1)), "fk_sales_order", "order_reference", "if_sold")
+    assert recent == [(2, "parent", 0), (4, None, 1), (5, None, 0)]
