@@ -15,6 +15,7 @@ from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import lookup
 from tallyhouse.orders.mappings import STATE_KEY, map_city, map_customer_category, state_definitions
 from tallyhouse.orders.shop import ITEM_KEY, ORDER_CITY, ORDER_KEY, Shop
+from tallyhouse.session import materialize
 
 # A delivery counts as closed once it has gone unchanged for longer than this.
 CLOSE_AFTER = timedelta(days=14)
@@ -138,7 +139,10 @@ def with_points(items: DataFrame) -> DataFrame:
     """
     share = "IF(order_points > order_live_value, 1, order_points) * item_aggregation_price / order_live_value"
     points = f"IF({IS_LIVE} AND order_points > 0 AND order_live_value > 0, round({share}, 4), 0)"
-    return items.selectExpr("*", f"{points} AS item_points")
+    # The totals come from the reduced items, so lines and states are read once.
+    items = materialize(items)
+    values = aggregate(items.where(IS_LIVE), ORDER_KEY, order_live_value="sum(item_aggregation_price)")
+    return lookup(items, values, ORDER_KEY).fillna(0, "order_live_value").selectExpr("*", f"{points} AS item_points")
 
 
 def item_fact(lifecycles: DataFrame, cities: DataFrame, customers: DataFrame) -> DataFrame:
@@ -161,12 +165,9 @@ def _flat_and_child_orders(orders: DataFrame) -> DataFrame:
 def _reduce(
     orders: DataFrame, items: DataFrame, states: DataFrame, status_sheet: DataFrame, products: DataFrame | None
 ) -> DataFrame:
-    """Items with their order's columns. Spark leaves out ``order_live_value`` where nothing reads it."""
-    histories = _histories(states, status_sheet)
-    live = _lines(items).join(histories.where(IS_LIVE), list(ITEM_KEY))
-    values = aggregate(live, ORDER_KEY, order_live_value="sum(item_aggregation_price)")
-    headers = _headers(orders).join(values, list(ORDER_KEY), "left").fillna(0, "order_live_value")
-    return lookup(_lines(items, products).join(histories, list(ITEM_KEY)), headers, ORDER_KEY, "inner")
+    """One row per item, with its order's columns."""
+    reduced = _lines(items, products).join(_histories(states, status_sheet), list(ITEM_KEY))
+    return lookup(reduced, _headers(orders), ORDER_KEY, "inner")
 
 
 def _histories(states: DataFrame, status_sheet: DataFrame) -> DataFrame:

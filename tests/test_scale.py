@@ -110,12 +110,19 @@ def test_each_message_is_parsed_once_and_without_python(sample):
     assert plan.count("from_json(") == 1 and not re.search("Python|Arrow", plan)
 
 
-def test_the_item_fact_has_no_window_and_totals_orders_only_for_points(sample, warehouse):
+def test_the_item_fact_scans_lines_and_states_once_and_has_no_window(spark, sample, warehouse):
     shop, products = Shop.load(sample, warehouse), current_products(sample, warehouse)
     items = item_fact.item_lifecycles(shop, sample.sheet("status"), RUN_AT, products)
-    with_points, without = executed_plan(item_fact.with_points(items)), executed_plan(items.select(*item_fact.FLAGS))
-    assert not re.search("Window|Cartesian|NestedLoop", with_points)
-    assert "sum(item_aggregation_price" in with_points and "sum(" not in without
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(items) + executed_plan(item_fact.with_points(items))
+    assert not re.search("Window|Cartesian|NestedLoop", plan)
+    assert plan.count("shop_order_items.parquet") == plan.count("shop_item_states.parquet") == 1
+
+
+def test_the_points_of_a_hot_order_are_spread_by_many_tasks(hot):
+    order = ("key AS fk_sales_order", "'b2c' AS business_type", "'flat' AS feed", "9 AS order_points")
+    items = hot.selectExpr("payload", *order, "1 AS lowest_rank", "id AS item_aggregation_price")
+    assert largest_task_share(item_fact.with_points(items)) < 0.1
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
