@@ -55,6 +55,7 @@ def snapshot_weekly(
     loads = loads.withColumn("snapshot_date", F.to_date("inserted_at"))
     days = aggregate(loads, key, inserted_at="max(inserted_at)").withColumn("counted_from", F.lit(anchor))
     if history.exists():
+        history.repair()
         taken = history.read().selectExpr(*scope, "snapshot_date AS taken_on").distinct()
         following = taken.selectExpr("*", "explode(sequence(taken_on, taken_on + 31)) AS snapshot_date")
         recent = aggregate(following.where("taken_on > add_months(snapshot_date, -1)"), key, taken_on="max(taken_on)")

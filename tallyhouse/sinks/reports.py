@@ -25,15 +25,20 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 MAX_RECORDS_PER_FILE = 1_000_000
+_EDITION = "report_edition"
 
 
 class Report:
-    """A folder of CSV files that, taken in the order of their numbers, form one sorted list."""
+    """A folder of CSV files that, taken in the order of their numbers, form one sorted list.
+
+    The folder is a partition of its own, because Spark replaces a partition only once its successor is complete.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.name = name
-        self.path = warehouse.path("reports", name)
+        self._parent = warehouse.path("reports", name)
+        self.path = f"{self._parent}/{_EDITION}=current"
 
     def replace(self, rows: DataFrame, fields: Sequence[str]) -> bool:
         """Write the ``fields`` that ``rows`` have, sorted as text from the first field on.
@@ -46,7 +51,8 @@ class Report:
         previous = Location(self.spark, self.path).children()
         if not all(name.startswith(("part-", "_", ".")) for name in previous):
             raise FileExistsError(f"{self.path} holds files that are no part of a report.")
-        if previous and chosen.isEmpty():
+        is_empty = chosen.isEmpty()
+        if previous and is_empty:
             log.warning("Skipped an empty export; report %s is unchanged.", self.name)
             return False
         times = [name for name, kind in chosen.dtypes if kind.startswith("timestamp")]
@@ -54,8 +60,12 @@ class Report:
         # Sorting last by where a row comes from lets many equal rows spread over several files.
         text = stringify(chosen).fillna(MISSING).withColumn("_origin", F.spark_partition_id())
         ordered = text.orderBy(*map(quoted, text.columns)).drop("_origin")
-        writer = ordered.write.options(**CSV_OPTIONS, quoteAll=True, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
-        writer.csv(self.path, mode="overwrite")
+        options = {**CSV_OPTIONS, "quoteAll": True, "maxRecordsPerFile": MAX_RECORDS_PER_FILE}
+        if is_empty:
+            ordered.write.options(**options).csv(self.path, mode="append")
+        else:
+            writer = ordered.withColumn(_EDITION, F.lit("current")).write.partitionBy(_EDITION)
+            writer.options(**options, partitionOverwriteMode="dynamic").csv(self._parent, mode="overwrite")
         return True
 
     def read(self) -> DataFrame:

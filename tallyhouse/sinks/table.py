@@ -3,15 +3,18 @@
 All rows are written by Spark's own writer, and replaced by its dynamic overwrite, which swaps a
 partition only once its successor is complete. A table has one writer at a time, and a change is not
 atomic across partitions. Every change other than a plain append can be repeated without effect, so
-a job that stopped midway is repaired by running it again. Except for ``overwrite_partitions``, rows
-that are computed from a table must be materialized before they replace rows of that same table.
+a job that stopped midway is repaired by running it again.
+
+A swap deletes before it renames. Partitions that keep some of their rows are therefore first written
+to ``<path>.staged``, and the next change finishes a swap that was cut short. Rows that are computed
+from a table must be read after :meth:`Table.repair`, and materialized before they replace its rows.
 """
 
 import json
 import logging
 import secrets
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions.naming import literal, quoted
-from tallyhouse.functions.predicates import all_of, any_of, has_values
+from tallyhouse.functions.predicates import all_of, any_of, has_values, one_of
 from tallyhouse.operators.cleaning import cast_to_schema, empty_frame
 from tallyhouse.operators.joins import KeySet, unseen
-from tallyhouse.operators.sizing import fetch_metadata
+from tallyhouse.operators.sizing import distinct_values, fetch_metadata
 from tallyhouse.session import cached
 from tallyhouse.storage import Location
 
@@ -31,14 +34,15 @@ log = logging.getLogger(__name__)
 MONTH = "part_month"
 BUCKET = "part_bucket"
 DECLARATIONS = ".schema"
+STAGING = ".staged"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and layout.
 
-    Folders nest in the order ``partition_by``, the month of the column ``month_of``, and one of
-    ``buckets`` hash buckets of the column ``bucket_of``. Files are sorted by ``cluster_by``.
+    Folders nest in the order ``partition_by``, the month of the column ``month_of``, one of ``buckets``
+    hash buckets of the column ``bucket_of``, and ``subfolders``. Files are sorted by the expressions ``cluster_by``.
     ``few_partitions`` says that a write touches so few that rows need not be gathered by partition.
     """
 
@@ -49,6 +53,7 @@ class TableSpec:
     buckets: int = 8
     cluster_by: Sequence[str] = ()
     few_partitions: bool = False
+    subfolders: Sequence[str] = ()
 
     def derived_columns(self) -> dict[str, tuple[str, T.DataType]]:
         """The partition columns that are computed from others, with their SQL and type.
@@ -71,7 +76,7 @@ class TableSpec:
 
     @property
     def folders(self) -> list[str]:
-        return [*self.partition_by, *self.derived_columns()]
+        return [*self.partition_by, *self.derived_columns(), *self.subfolders]
 
 
 class Table:
@@ -79,14 +84,18 @@ class Table:
 
     The declaration keeps column order and types stable, also while the table is empty, and spares
     readers from merging the schemas of all files. Each change adds a numbered version of it. Once
-    stored, its layout wins over ``spec``.
+    stored, its folders win over those of ``spec``.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self._declarations = Location(spark, path + DECLARATIONS)
-        self.spec = TableSpec(**self._declaration()["layout"]) if self.exists() else spec
+        self._staging = Location(spark, path + STAGING)
+        self.spec = spec
+        if self.exists():
+            stored = TableSpec(**self._declaration()["layout"])
+            self.spec = replace(stored, cluster_by=spec.cluster_by or stored.cluster_by)
 
     @property
     def name(self) -> str:
@@ -124,6 +133,10 @@ class Table:
         """The rows dated on any of ``days``, reading only their months."""
         return self._scan().where(self.on_days(days)).drop(MONTH, BUCKET)
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of ``keys``, reading only the buckets that can hold them."""
+        return KeySet(keys).members(self._scan().where(self._in_buckets_of(keys))).drop(MONTH, BUCKET)
+
     def on_days(self, days: Collection[date]) -> Column:
         """Like :meth:`dated`, for days that need not be consecutive."""
         if not days:
@@ -211,7 +224,7 @@ class Table:
         ``since`` promises that no such row is dated earlier, which spares reading older months.
         """
         if self.exists():
-            self._swap_keys(self._conform(rows), keys, since)
+            self._swap_keys(self._conform(rows), keys, self.dated(since))
         else:
             self.append(rows)
 
@@ -221,10 +234,19 @@ class Table:
             self.append(rows)
             return
         with cached(self._conform(rows)) as batch:
-            self._swap_keys(batch, KeySet(batch.select(*keys)), since)
+            offered = batch.select(*keys)
+            self._swap_keys(batch, KeySet(offered), self.dated(since) & self._in_buckets_of(offered))
 
-    def _swap_keys(self, batch: DataFrame, keys: KeySet, since: date | None) -> None:
-        self._swap(batch, lambda stored: keys.members(stored.where(self.dated(since))), keys.others)
+    def repair(self) -> None:
+        """Finish the swap of a run that stopped midway. Every change begins with this, so only writers may call it."""
+        for work in map(self._staging.child, self._staging.children()):
+            if work.child("pending").exists() and not work.child("finished").exists():
+                log.warning("Finishing an interrupted swap of table %s. Afterwards, %s can go.", self.name, work)
+                self._finish_swap(work)
+                work.child("finished").publish(b"")
+
+    def _swap_keys(self, batch: DataFrame, keys: KeySet, among: Column) -> None:
+        self._swap(batch, lambda stored: keys.members(stored.where(among)), keys.others)
 
     def _swap(
         self,
@@ -243,13 +265,21 @@ class Table:
         with cached(batch):
             gaining = self._partitions(batch)
             emptied = self._without_rows(losing.keys() - gaining.keys(), survivors)
-            self._write(survivors.unionByName(batch.where(rewritten)), "overwrite")
-            for partition_id in emptied:
-                self._clear(losing[partition_id])
+            with self._staging.work_folder() as work:
+                self._gathered(survivors.unionByName(batch.where(rewritten))).write.parquet(f"{work}/rows")
+                work.child("pending").publish(json.dumps(sorted(emptied)).encode())
+                self._finish_swap(work)
             if gaining.keys() - losing.keys():
                 self._write(batch.where(~rewritten), "append")
 
+    def _finish_swap(self, work: Location) -> None:
+        """Put the staged rows in place of their partitions, and clear those that the pending note lists."""
+        self._write(self.spark.read.schema(self._file_schema()).parquet(f"{work}/rows"), "overwrite", gathered=True)
+        if emptied := json.loads(work.child("pending").read_text()):
+            self._clear_where(self._within(emptied))
+
     def _reload(self, batch: DataFrame, even_if_empty: bool = False) -> bool:
+        self.repair()
         with cached(batch):
             filled = self._partitions(batch)
             if not filled and not even_if_empty:
@@ -259,13 +289,15 @@ class Table:
         self._clear_where(~self._within(filled))
         return True
 
-    def _write(self, batch: DataFrame, mode: str) -> None:
+    def _gathered(self, batch: DataFrame) -> DataFrame:
         """Rebalancing gives each partition few files and splits a hot one over many tasks."""
-        folders = self.spec.folders
-        if self.spec.is_divided and not self.spec.few_partitions:
-            batch = batch.hint("rebalance", *folders)
+        is_scattered = self.spec.is_divided and not self.spec.few_partitions
+        return batch.hint("rebalance", *self.spec.folders) if is_scattered else batch
+
+    def _write(self, batch: DataFrame, mode: str, gathered: bool = False) -> None:
+        folders, batch = self.spec.folders, batch if gathered else self._gathered(batch)
         if self.spec.cluster_by:
-            batch = batch.sortWithinPartitions(*folders, *self.spec.cluster_by)
+            batch = batch.sortWithinPartitions(*folders, *map(F.expr, self.spec.cluster_by))
         # A write that was killed leaves finished tasks in the work folder of its attempt number.
         # The next write would publish those along with its own rows if it shared that number.
         writer = batch.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
@@ -302,13 +334,22 @@ class Table:
         listed = ", ".join(map(literal, partition_ids))
         return F.expr(f"{self._partition_id()} IN ({listed})" if listed else "false")
 
+    def _in_buckets_of(self, keys: DataFrame) -> Column:
+        if self.spec.bucket_of not in keys.columns:
+            return F.lit(True)
+        bucket, _ = self.spec.derived_columns()[BUCKET]
+        return one_of(BUCKET, distinct_values(keys.selectExpr(f"{bucket} AS {BUCKET}"), BUCKET))
+
     def _partition_id(self) -> str:
         parts = ", ".join(f"coalesce(hex(string({name})), '')" for name in self.spec.folders)
         return f"concat_ws('/', {parts})"
 
-    def _files(self, schema: T.StructType | None = None) -> DataFrame:
+    def _file_schema(self, schema: T.StructType | None = None) -> T.StructType:
         derived = [T.StructField(name, kind) for name, (_, kind) in self.spec.derived_columns().items()]
-        reader = self.spark.read.schema(T.StructType([*(schema or self.schema()), *derived]))
+        return T.StructType([*(schema or self.schema()), *derived])
+
+    def _files(self, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(self._file_schema(schema))
         return reader.option("partitionOverwriteMode", "static").parquet(self.path)
 
     def _scan(self) -> DataFrame:
@@ -319,6 +360,7 @@ class Table:
         """Create or widen the table for ``rows`` and bring them into its shape."""
         if self.create(rows.schema):
             return self._with_folders(rows)
+        self.repair()
         schema = self.schema()
         added = [T.StructField(field.name, T.StringType()) for field in _new_fields(schema, rows.schema)]
         if added:

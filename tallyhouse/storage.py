@@ -1,8 +1,9 @@
-"""Small file operations on any file system that Spark can reach. Nothing here deletes."""
+"""Small file operations on any file system that Spark can reach."""
 
 import copy
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,9 @@ class Location:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
     def child(self, name: str) -> "Location":
         inner = copy.copy(self)
         inner._path = self._path.suffix(f"/{name}")
@@ -50,6 +54,17 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    @contextmanager
+    def work_folder(self) -> Iterator["Location"]:
+        """A new folder inside this one. It is removed once the block succeeds, and left for inspection otherwise."""
+        folder = self.child(uuid.uuid4().hex)
+        folder.make_folder()
+        yield folder
+        # Files go before folders, so that no note outlives the data it points to.
+        for status in sorted(self._files.listStatus(folder._path), key=lambda status: status.isDirectory()):
+            self._files.delete(status.getPath(), True)
+        self._files.delete(folder._path, True)
+
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -60,4 +75,4 @@ class Location:
         with closing(self._files.create(draft, False)) as stream:
             stream.write(content)
         if self.exists() or not self._files.rename(draft, self._path):
-            raise FileExistsError(f"Another writer has created {self._path.toString()}.")
+            raise FileExistsError(f"Another writer has created {self}.")

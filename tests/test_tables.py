@@ -1,6 +1,7 @@
 """Writing and maintaining tables, marks and reports."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -112,6 +113,31 @@ def test_a_failed_refresh_raises_and_loses_nothing(spark, fact):
     assert rows_of(fact) == [*STORED[:3], (date(2025, 1, 1), "view", 5)]
 
 
+@pytest.mark.parametrize("rerun_lookback", [WEEK, Lookback(days=1)], ids=["same window", "later window"])
+def test_a_rerun_restores_the_partition_that_an_interrupted_swap_took(spark, fact, rerun_lookback):
+    new_rows = [(date(2024, 12, 30), "view", 5)]
+    with stopping_before_write_to(fact.name):
+        maintenance.refresh_window(fact, frame(spark, FACT, new_rows), RUN_DATE, WEEK)
+    # Stands for a kill after Spark has deleted the old partition and before it has renamed the new one.
+    shutil.rmtree(Path(fact.path, "part_month=2024-12-01"))
+    maintenance.refresh_window(fact, frame(spark, FACT, new_rows), RUN_DATE, rerun_lookback)
+    assert rows_of(fact) == [*STORED[:3], *new_rows]
+
+    fact.append(frame(spark, FACT, new_rows))
+    fact.repair()
+    assert rows_of(fact) == [*STORED[:3], *new_rows * 2]
+    assert len(list(Path(f"{fact.path}.staged").iterdir())) == 1
+
+
+def test_a_report_that_fails_while_writing_leaves_the_old_one(spark, warehouse):
+    report = reports.Report(warehouse, "ids")
+    report.replace(spark.range(1), ["id"])
+    broken = spark.range(0, 9, numPartitions=1).selectExpr("IF(id = 8, raise_error('broken'), id) AS id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.raises(Exception, match="broken"):
+        report.replace(broken, ["id"])
+    assert rows_of(report.read()) == [(1, "0")]
+
+
 @pytest.mark.parametrize(
     "spec",
     [TableSpec("plain"), TableSpec("folders", ("kind",)), TableSpec("hashed", bucket_of="id")],
