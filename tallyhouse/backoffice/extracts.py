@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.naming import free_names, literal, quoted
-from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.cleaning import stamp
 from tallyhouse.operators.joins import KeySet, lookup
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.delimited import RECORD_NO, read_blocks, records
+from tallyhouse.sources.delimited import RECORD_NO, filled_headers, read_blocks, records
 from tallyhouse.sources.documents import learn_names
 from tallyhouse.sources.lake import Lake
 
@@ -32,7 +31,7 @@ def load_latest_extracts(
     table = warehouse.table(TableSpec(target, bucket_of="source_folder", cluster_by=("file_path", "record_no")))
     extracts = last_extracts(lake.files(f"{folder}/*/*"), fragment)
     with unpacked_once(read_blocks(extracts), warehouse, target) as blocks:
-        filled = _filled_headers(blocks)
+        filled = filled_headers(blocks)
         columns = free_names(learn_names(filled, "headers"), _LINEAGE)
         stored_as = ", ".join(f"{literal(header)}, {literal(column)}" for column, header in columns.items())
         own_columns = f"map_filter(CAST(map({stored_as}) AS map<string, string>), (h, c) -> array_contains(headers, h))"
@@ -59,10 +58,3 @@ def extract_cells(stored: DataFrame) -> DataFrame:
         f"CAST(map({values}) AS map<string, string>) AS cells",
         "explode(filled_columns) AS (column_name, stored_as)",
     ).selectExpr("file_path", "record_no", "column_name", "cells[lower(stored_as)] AS cell_value")
-
-
-def _filled_headers(blocks: DataFrame) -> DataFrame:
-    """Per file, the ``headers`` under which any record has a value."""
-    filled = "filter(header, (name, place) -> exists(records, record -> get(record, place) <> ''))"
-    names = blocks.selectExpr("file_path", f"explode({filled}) AS name")
-    return aggregate(names, ["file_path"], headers="sort_array(collect_set(name))")

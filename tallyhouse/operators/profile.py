@@ -33,8 +33,10 @@ def column_history(table: DataFrame) -> DataFrame:
 def _profile(table_name: str, frame: DataFrame) -> DataFrame:
     values = ", ".join(as_text_sql(quoted(field.name), field.dataType) for field in frame.schema)
     cells = frame.selectExpr(f"posexplode(array({values})) AS (position, value)")
+    positions = frame.sparkSession.range(len(frame.columns), numPartitions=1)
+    no_cells = positions.selectExpr("int(id)", "string(NULL)", "0L")
     counts = aggregate(
-        aggregate(cells, ["position", "value"], copies="count(*)"),
+        aggregate(cells, ["position", "value"], copies="count(*)").union(no_cells),
         ["position"],
         row_count="sum(copies)",
         filled_count="sum(IF(value IS NULL, 0, copies))",

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
@@ -17,17 +18,19 @@ LONG_FILE_RECORDS = 50_000
 
 @contextmanager
 def unpacked_once(blocks: DataFrame, warehouse: Warehouse, load: str) -> Iterator[DataFrame]:
-    """Keep the blocks of a load's files at hand, and list the damaged files in ``rejected_<load>_files``.
+    """Keep the blocks of a load's sound files at hand, and list the damaged files in ``rejected_<load>_files``.
 
     One task has to unpack a whole file, but the records of a long one are then shared out over many.
     """
     with cached(blocks):
         damaged_count, longest = blocks.selectExpr("count(error)", "coalesce(max(first_record_no), 0)").first()
+        sound = blocks
         if damaged_count:
-            rejects = warehouse.table(f"rejected_{load}_files")
-            rejects.append_absent(blocks.select("file_path", "error").dropna(), ["file_path", "error"])
+            rejects, damaged = warehouse.table(f"rejected_{load}_files"), blocks.select("file_path", "error").dropna()
+            rejects.append_absent(damaged, damaged.columns)
             log.warning("Skipped %d damaged files; see table %s.", damaged_count, rejects.name)
-        yield blocks.repartition("file_path", "first_record_no") if longest > LONG_FILE_RECORDS else blocks
+            sound = KeySet(damaged.select("file_path")).others(blocks)
+        yield sound.repartition("file_path", "first_record_no") if longest > LONG_FILE_RECORDS else sound
 
 
 def replace_checked(table: Table, rejects: Table, rows: DataFrame, required: Mapping[str, str]) -> None:

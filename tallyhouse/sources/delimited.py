@@ -1,7 +1,8 @@
 """Delimited files whose columns move, appear and vanish from one file to the next.
 
 Spark's CSV reader matches columns by position and cannot open zip archives. Here each file is cut
-into *blocks* of records that carry their own ``header``, and values are then picked by name.
+into *blocks* of raw records that carry their own ``header``. Python only inflates and cuts; the JVM
+decodes the records, splits them into fields and picks the values by name.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.functions.casts import typed_fields
 from tallyhouse.functions.naming import quoted, text_array
+from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.sizing import spread
 from tallyhouse.sources import unpacking
 
@@ -23,6 +25,8 @@ cloudpickle.register_pickle_by_value(unpacking)
 # A record's number within its file, which ``keep`` may use besides the columns of a block.
 RECORD_NO = "first_record_no + _index"
 _OVERLONG = "size(_fields) > size(header) AS _overlong"
+# A field that opens with a quote, and what lies between its quotes.
+_QUOTED = '"((?:[^"]++|"")*+)"'
 
 
 def read_blocks(
@@ -30,8 +34,9 @@ def read_blocks(
 ) -> DataFrame:
     """Unpack plain, gzip and zip ``files`` into blocks, applying ``rename`` to each header name.
 
-    ``member`` is the name inside an archive, or else the file's own name. A file that does not
-    unpack completely gives only a block with an ``error``.
+    ``member`` is the name inside an archive, or else the file's own name. The blocks of a file that does
+    not unpack completely end with one that has an ``error``. A byte that is not UTF-8 reads as U+FFFD.
+    The separator is any one character but a letter or a digit.
     """
     blocks = _unpack(files, separator, headers_only=False)
     return blocks.withColumn("header", F.transform("header", rename)) if rename else blocks
@@ -39,7 +44,7 @@ def read_blocks(
 
 def read_headers(files: DataFrame, separator: str | Column = ",") -> DataFrame:
     """The ``header`` of each ``member`` of the files that unpack completely. No record is parsed."""
-    return _unpack(files, separator, headers_only=True).where("error IS NULL").select("file_path", "member", "header")
+    return _unpack(files, separator, headers_only=True).select("file_path", "member", "header")
 
 
 def records(blocks: DataFrame, columns: Mapping[str, str] | Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -52,7 +57,14 @@ def records(blocks: DataFrame, columns: Mapping[str, str] | Iterable[str], keep:
     positions = f"transform({text_array(columns.values())}, name -> int(array_position(header, name)) - 1)"
     located = blocks.selectExpr("*", f"{positions} AS _positions")
     values = (f"nullif(get(_fields, _positions[{i}]), '') AS {quoted(name)}" for i, name in enumerate(columns))
-    return located.selectExpr("*", "posexplode(records) AS (_index, _fields)").selectExpr(*keep, *values)
+    return _with_fields(located).selectExpr(*keep, *values)
+
+
+def filled_headers(blocks: DataFrame) -> DataFrame:
+    """Per file, the ``headers`` under which any record has a value."""
+    filled = "explode(filter(header, (name, place) -> get(_fields, place) <> '')) AS name"
+    names = _with_fields(blocks).selectExpr("file_path", filled).distinct()
+    return aggregate(names, ["file_path"], headers="sort_array(collect_list(name))")
 
 
 def fitting_records(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -77,6 +89,25 @@ def declared_tables(blocks: DataFrame, schemas: Mapping[str, Mapping[str, str]])
 
 
 def _unpack(files: DataFrame, separator: str | Column, headers_only: bool) -> DataFrame:
-    inputs = spread(files.select("file_path", "content", F.lit(separator).alias("separator")), "file_path")
+    location = F.col("location") if "location" in files.columns else F.lit(None).cast("string")
+    inputs = files.select("file_path", F.lit(separator).alias("separator"), "content", location.alias("location"))
     unpack = partial(unpacking.unpack_batches, headers_only=headers_only)
-    return inputs.mapInArrow(unpack, from_arrow_schema(unpacking.BLOCK_SCHEMA))
+    blocks = spread(inputs, "file_path").mapInArrow(unpack, from_arrow_schema(unpacking.BLOCK_SCHEMA))
+    return blocks.withColumn("header", F.expr(_split("make_valid_utf8(string(header))")))
+
+
+def _with_fields(blocks: DataFrame) -> DataFrame:
+    """A row per record, with its ``_index`` in the block and its ``_fields``."""
+    raw = blocks.selectExpr("* EXCEPT (records)", "posexplode(records) AS (_index, _record)")
+    decoded = raw.withColumn("_record", F.make_valid_utf8(F.col("_record").cast("string")))
+    # Filters cannot be pushed through a generator, so they never repeat the splitting.
+    return decoded.selectExpr("*", f"explode(array({_split('_record')})) AS _fields")
+
+
+def _split(record: str) -> str:
+    """SQL for the fields of a record. Most records have no quote, and a plain split does for those."""
+    separator = r"'\\' || separator"
+    field = f"""'((?:{_QUOTED})?[^' || {separator} || ']*+)' || {separator}"""
+    unquoted = f"""IF(startswith(field, '"'), replace(regexp_replace(field, '^{_QUOTED}', '$1'), '""', '"'), field)"""
+    with_quotes = f"transform(regexp_extract_all({record} || separator, {field}), field -> {unquoted})"
+    return f"""IF(contains({record}, '"'), {with_quotes}, split({record}, {separator}))"""

@@ -16,6 +16,8 @@ from tallyhouse.sources.schemas import TABLES
 from tallyhouse.storage import Location
 
 DEFAULT_SEARCH_DAYS = 7
+# Spark holds a file's content as one value, so a task streams any file larger than this instead.
+MAX_CONTENT_BYTES = 2**28
 WILDCARDS = {"**": ".*", "*": "[^/]*", "#": "[0-9]"}
 _WILDCARD = re.compile(r"(\*\*|\*|#)")
 
@@ -56,17 +58,23 @@ def new_files(candidates: DataFrame, days: Sequence[date], mark: datetime) -> Da
     return lookup(found, aggregate(found, ["load_name"], new_mark="max(modified_at)"), ["load_name"])
 
 
-def read_folders(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+def read_folders(spark: SparkSession, root: str, folders: Iterable[str], any_size: bool = False) -> DataFrame:
     """The files below some folders of ``root``, with paths relative to it. Missing folders are skipped.
 
     Filters on path and time apply to the listing, and a file is opened only if ``content`` is used.
+    With ``any_size``, a very large file has no content but a ``location`` from which it can be streamed.
     """
     wanted = {f"{str(root).rstrip('/')}/{folder}".rstrip("/") for folder in folders}
     outermost = (path for path in sorted(wanted) if not any(path.startswith(f"{other}/") for other in wanted))
     paths = [path for path in outermost if Location(spark, path).exists()]
     if not paths:
         return empty_frame(spark, TABLES["landing_files"])
-    return _relative_to(root, spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths))
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    if not any_size:
+        return _relative_to(root, listed, "content")
+    fits = F.col("length") <= MAX_CONTENT_BYTES
+    held = _relative_to(root, listed.where(fits), "content", "string(NULL) AS location")
+    return held.union(_relative_to(root, listed.where(~fits), "binary(NULL)", "_metadata.file_path"))
 
 
 def read_message_folders(spark: SparkSession, root: str, days: Sequence[date] | None) -> DataFrame:
@@ -81,16 +89,16 @@ def read_message_folders(spark: SparkSession, root: str, days: Sequence[date] |
 def stream_message_folders(reader: DataStreamReader, root: str) -> DataFrame:
     """Like :func:`read_message_folders`, as a stream."""
     reader = reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    return _as_messages(_relative_to(root, reader.option("recursiveFileLookup", True).load(root)))
+    return _as_messages(_relative_to(root, reader.option("recursiveFileLookup", True).load(root), "content"))
 
 
-def _relative_to(root: str, listed: DataFrame) -> DataFrame:
+def _relative_to(root: str, listed: DataFrame, *columns: str) -> DataFrame:
     skipped = len(Location(listed.sparkSession, root).absolute_path().rstrip("/")) + 1
     absolute = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
     return listed.selectExpr(
         f"substring({absolute}, {skipped + 1}) AS file_path",
         "_metadata.file_modification_time AS modified_at",
-        "content",
+        *columns,
     )
 
 

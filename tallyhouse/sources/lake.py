@@ -72,7 +72,7 @@ class Lake:
         """``file_path``, ``modified_at`` and ``content`` of the dropped files that match a pattern."""
         if self.files_root:
             folders = {files.fixed_folder(pattern) for pattern in patterns}
-            found = files.read_folders(self.spark, self.files_root, folders)
+            found = files.read_folders(self.spark, self.files_root, folders, any_size=True)
         else:
             found = self.table("landing_files")
         return found.where(any_of(map(files.path_matches, patterns)))

@@ -1,81 +1,101 @@
-"""The step that runs in Python on the executors: bytes of a CSV, gzip or zip file to blocks of records.
+"""The step that runs in Python on the executors: inflating a file and cutting its bytes where records end.
 
 This module imports nothing from its package, because it is sent to the executors as it is.
 """
 
-import csv
+import codecs
 import gzip
 import io
+import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 BLOCK_SCHEMA = pa.schema(
     [
         ("file_path", pa.string()),
         ("member", pa.string()),
-        ("header", pa.list_(pa.string())),
+        ("separator", pa.string()),
+        ("header", pa.binary()),
         ("first_record_no", pa.int64()),
-        ("records", pa.list_(pa.list_(pa.string()))),
+        ("records", pa.list_(pa.binary())),
         ("error", pa.string()),
     ]
 )
-RECORDS_PER_BLOCK = 2_000
-DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, zipfile.BadZipFile)
+BYTES_PER_BLOCK = 2**16
+BYTES_PER_BATCH = 2**22
+DAMAGE = (gzip.BadGzipFile, zipfile.BadZipFile, zlib.error, EOFError, ValueError, RuntimeError)
 
 
 def unpack_batches(batches: Iterable[pa.RecordBatch], headers_only: bool = False) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``(file_path, content, separator)`` into batches of blocks, a few at a time."""
-    csv.field_size_limit(2**31 - 1)
+    """Turn batches of ``(file_path, separator, content, location)`` into batches of blocks of a bounded size.
+
+    A file without ``content`` is streamed from its ``location``.
+    """
     pending, size = [], 0
     for batch in batches:
-        for path, content, separator in zip(*batch.columns):
-            for block in file_blocks(path.as_py(), content.as_py(), separator.as_py(), headers_only):
-                pending.append(block)
-                size += len(block.get("records", ())) + 1
-                if size >= RECORDS_PER_BLOCK:
-                    yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
-                    pending, size = [], 0
+        for row in zip(*batch.columns):
+            path, separator, content, location = (value.as_py() for value in row)
+            with _open(location) if location else io.BytesIO(content) as file:
+                blocks = file_blocks(path, file, separator)
+                for block in _sound_headers(blocks) if headers_only else blocks:
+                    pending.append(block)
+                    size += len(path) + len(block.get("header", b"")) + sum(map(len, block.get("records", ())))
+                    if size >= BYTES_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
+                        pending, size = [], 0
     if pending:
         yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
 
 
-def file_blocks(path: str, content: bytes, separator: str, headers_only: bool = False) -> Iterator[dict]:
-    """The blocks of one file, or a single block with an ``error`` if any part of it is damaged."""
+def file_blocks(path: str, file: BinaryIO, separator: str) -> Iterator[dict]:
+    """The blocks of one file. If it turns out to be damaged, they end with one that has an ``error``."""
     try:
-        for _, text in _members(path, content):
-            while text.read(2**20):
-                pass
+        for member, stream in _members(path, file):
+            shared, record_no = {"file_path": path, "member": member, "separator": separator}, 1
+            for records in filter(None, _cut_records(stream, separator)):
+                shared["header"] = shared.get("header") or records.pop(0)
+                yield shared | {"first_record_no": record_no, "records": records}
+                record_no += len(records)
     except DAMAGE as damage:
         yield {"file_path": path, "error": f"{type(damage).__name__}: {damage}"}
-        return
-    for member, text in _members(path, content):
-        lines = filter(None, csv.reader(text, delimiter=separator))
-        header, record_no = next(lines, None), 1
-        while header:
-            records = [] if headers_only else list(islice(lines, RECORDS_PER_BLOCK))
-            yield dict(file_path=path, member=member, header=header, first_record_no=record_no, records=records)
-            record_no += len(records)
-            if len(records) < RECORDS_PER_BLOCK:
-                break
-
-
-def _members(path: str, content: bytes) -> Iterator[tuple[str, io.TextIOBase]]:
-    raw = io.BytesIO(content)
+
+
+def _cut_records(stream: BinaryIO, separator: str) -> Iterator[list[bytes]]:
+    """Lists of non-empty records. A line break ends one, except inside a quote that opened at a field's start."""
+    at_field_start = rb"(?<![^%s\r\n])" % re.escape(separator.encode())
+    record = re.compile(rb'(?:[^"\r\n]++|%s"(?:[^"]++|"")*+"?|")++' % at_field_start)
+    rest = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    while more := stream.read(max(BYTES_PER_BLOCK, len(rest))):
+        chunk = rest + more
+        records = record.findall(chunk)
+        rest = records.pop() if records and chunk.endswith(records[-1]) else b""
+        yield records
+    yield record.findall(rest)
+
+
+def _sound_headers(blocks: Iterable[dict]) -> list[dict]:
+    headers = {block.get("member"): block | {"records": []} for block in blocks}
+    return [] if None in headers else list(headers.values())
+
+
+def _members(path: str, file: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
     name = path.rpartition("/")[2]
     if name.endswith(".gz"):
-        yield name, _text(gzip.GzipFile(fileobj=raw))
+        yield name, gzip.GzipFile(fileobj=file)
     elif ".zip" in name and not name.endswith(".csv"):
-        with zipfile.ZipFile(raw) as archive:
+        with zipfile.ZipFile(file) as archive:
             for entry in archive.infolist():
                 if not entry.is_dir():
-                    yield entry.filename, _text(archive.open(entry))
+                    yield entry.filename, archive.open(entry)
     else:
-        yield name, _text(raw)
+        yield name, file
 
 
-def _text(stream: io.IOBase) -> io.TextIOBase:
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
+def _open(uri: str) -> BinaryIO:
+    files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return files.open_input_file(path)

@@ -74,7 +74,7 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(hot, wa
 
 
 def test_the_records_of_a_long_file_are_shared_out(spark, lake, warehouse):
-    fill(lake, landing_files=[dropped("long.csv", "\n".join(["n", *map(str, range(ROW_COUNT))]))])
+    fill(lake, landing_files=[dropped("long.csv", "\n".join(["n", *map("{:030}".format, range(ROW_COUNT))]))])
     with settings(spark, AS_IF_LARGE), unpacked_once(read_blocks(lake.files("*")), warehouse, "long") as blocks:
         assert largest_task_share(records(blocks, ["n"])) < 0.25
 

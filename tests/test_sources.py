@@ -1,15 +1,19 @@
 """Reading JSON, delimited files, archives, folders and databases. All damaged input here is made up."""
 
+import csv
+import io
 import os
+import random
 from datetime import date
 from unittest import mock
 
 import pytest
 
 from tallyhouse import Lake
+from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sources import delimited, documents, files, unpacking
 from tallyhouse.sources.databases import JdbcDatabase
-from tests.support import at, dropped, fill, frame, gzipped, rows_of, zipped
+from tests.support import at, dropped, fill, frame, gzipped, rows_of, settings, zipped
 
 
 def parsed(spark, bodies, schema, **options):
@@ -64,18 +68,49 @@ def test_values_are_matched_by_header_in_every_kind_of_file(lake):
     ]
 
 
-@pytest.mark.parametrize(
-    ("name", "content"),
-    [("cut.gz", gzipped("a\n" + "1\n" * 9000)[:-9]), ("cut.zip", zipped({"m": "a\n1"})[:-9]), ("x.csv", b"a\n\xff")],
-    ids=["gzip", "zip", "not UTF-8"],
-)
-def test_a_damaged_file_gives_an_error_and_no_records(name, content):
-    (block,) = unpacking.file_blocks(name, content, ",")
-    assert block["error"] and "records" not in block
+def test_a_cut_archive_gives_no_records_but_a_bad_byte_costs_none(lake, warehouse):
+    fill(
+        lake,
+        landing_files=[
+            dropped("cut.gz", gzipped("a\n" + "1\n" * 90_000)[:-9]),
+            dropped("cut.zip", zipped({"m": "a\n1"})[:-9]),
+            dropped("latin.csv", b"a\nfirst\ncaf\xe9\nlast"),
+        ],
+    )
+    with unpacked_once(delimited.read_blocks(lake.files("*")), warehouse, "mixed") as blocks:
+        assert rows_of(delimited.records(blocks, ["a"])) == [("caf\N{REPLACEMENT CHARACTER}",), ("first",), ("last",)]
+    assert rows_of(warehouse.table("rejected_mixed_files"), "file_path") == [("cut.gz",), ("cut.zip",)]
+    assert rows_of(delimited.read_headers(lake.files("*"))) == [("latin.csv", "latin.csv", ["a"])]
+
+
+@pytest.mark.parametrize("separator", [",", "|", "\t"])
+def test_fields_are_split_as_the_csv_module_splits_them(lake, separator):
+    chance = random.Random(0)
+    fields = ["", "x", " é ", '5" disk', '""', f'"a{separator}b"', '"two\r\nlines"', '"say ""hi"""', '"q"tail', "\\"]
+    lines = (separator.join(chance.choices(fields, k=chance.randint(1, 4))) for _ in range(15_000))
+    text = separator.join("abc") + "".join(chance.choice(["\n", "\r\n"]) + line for line in lines)
+    _, *wanted = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=separator))
+    fill(lake, landing_files=[dropped("mixed.csv", text)])
+    blocks = delimited.read_blocks(lake.files("*"), separator)
+    assert rows_of(delimited.records(blocks, "abc", keep=[delimited.RECORD_NO])) == [
+        (number, *(field or None for field in [*record, "", ""][:3])) for number, record in enumerate(wanted, 1)
+    ]
+    overlong = [(number, record) for number, record in enumerate(wanted, 1) if len(record) > 3]
+    assert rows_of(delimited.overlong_records(blocks), "record_no", "fields") == overlong
+
+
+def test_a_file_too_large_to_hold_is_streamed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "MAX_CONTENT_BYTES", 5)
+    contents = {"small.csv": b"a\n1", "large a+b%.csv": b'a\n"2\n3"\n', "large.zip": zipped({"m": "a\n4"})}
+    for name, content in (contents | {"large.gz": gzipped("a\n5")}).items():
+        (tmp_path / name).write_bytes(content)
+    blocks = delimited.read_blocks(Lake(spark, str(tmp_path), str(tmp_path)).files("*"))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "5"}):
+        assert rows_of(delimited.records(blocks, ["a"])) == [("1",), ("2\n3",), ("4",), ("5",)]
 
 
 def test_a_long_file_keeps_its_record_numbers_across_blocks(lake):
-    count = 2 * unpacking.RECORDS_PER_BLOCK + 1
+    count = unpacking.BYTES_PER_BLOCK // 2
     fill(lake, landing_files=[dropped("long.csv", "\n".join(["n", *map(str, range(1, count + 1))]))])
     numbered = delimited.records(delimited.read_blocks(lake.files("*")), ["n"], keep=[delimited.RECORD_NO])
     assert rows_of(numbered) == [(n, str(n)) for n in range(1, count + 1)]
@@ -118,7 +153,8 @@ def test_files_messages_and_sheets_can_be_read_where_they_arrive(spark, tmp_path
         ("2025/01/02/flat/b2c/3.json", at("2025-01-03"), "flat", "b2c", "{}"),
         ("2025/1/2/split/b2b/a b+c%.json", at("2025-01-03"), "split", "b2b", "{}"),
     ]
-    assert rows_of(lake.files("feeds/*/flat.csv", "missing/*")) == [("feeds/0/flat.csv", at("2025-01-03"), b"a\n1\n")]
+    feeds = rows_of(lake.files("feeds/*/flat.csv", "missing/*"))
+    assert feeds == [("feeds/0/flat.csv", at("2025-01-03"), b"a\n1\n", None)]
     assert rows_of(lake.sheet("cities")) == [(1, "oldtown", "Old Town", "b2c")]
 
 

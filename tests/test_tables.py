@@ -14,7 +14,7 @@ from tallyhouse.sinks import maintenance, reports
 from tallyhouse.sinks.marks import MarkLog
 from tallyhouse.sinks.rejects import replace_checked
 from tallyhouse.sinks.table import TableSpec
-from tests.support import at, data_files, frame, rows_of, settings
+from tests.support import at, data_files, frame, rows_of, settings, stopping_before_write_to
 
 FACT = "day date, event string, amount int"
 BY_MONTH = TableSpec("fact", month_of="day")
