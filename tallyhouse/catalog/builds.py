@@ -16,6 +16,7 @@ from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import cast_to_schema, stamp
 from tallyhouse.session import run_together
 from tallyhouse.sinks.maintenance import snapshot_weekly
+from tallyhouse.sinks.marks import resuming
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -129,9 +130,17 @@ def build_category_dimension(lake: Lake, warehouse: Warehouse, *, tenants: Seque
 
 
 def snapshot_catalog(
-    lake: Lake, warehouse: Warehouse, *, since: date | None = None, fields: Sequence[str] = HISTORY_FIELDS
+    lake: Lake,
+    warehouse: Warehouse,
+    *,
+    since: date | None = None,
+    only_new: bool = False,
+    fields: Sequence[str] = HISTORY_FIELDS,
 ) -> Table:
     """Add the loads that fall on a snapshot day to the weekly history; ``since`` skips earlier loads."""
+    if only_new:
+        with resuming(warehouse, HISTORY.name, catalog_loads(lake, warehouse), "inserted_at", models.SOURCE) as day:
+            return snapshot_catalog(lake, warehouse, since=day, fields=fields)
     history = warehouse.table(HISTORY)
     loads = catalog_loads(lake, warehouse).where(in_range("inserted_at", since))
     snapshot_weekly(history, loads, models.SOURCE, fields)

@@ -34,7 +34,8 @@ OPTION_HELP = {
     "lookback": "restate only this far back from the run date, as in 7d or 2m",
     "mode": "add to the stored rows, or put the loaded rows in their place",
     "replay_date": "read again from this day on, whatever the mark says",
-    "crawl_date": "only the crawls of this day (default: all)",
+    "since": "only input from this day on (default: all)",
+    "only_new": "continue from the mark of the last such run, in place of any given days",
     "holdout_from": "learn from what is older than this day, and measure on the rest",
     "folder": "where among the dropped files to look",
     "target": "name of the table to write",

@@ -1,12 +1,13 @@
 """The CRM's record versions. A record's current version is the one seen last."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import mapped_fields
+from tallyhouse.functions.naming import literal, text_array
 from tallyhouse.operators.aggregates import last_per_key
 from tallyhouse.operators.ordered import with_preceding
 from tallyhouse.operators.sizing import spread
@@ -23,6 +24,12 @@ def with_fields(versions: DataFrame, fields: Mapping[str, tuple[str, str]]) -> D
     return parsed.selectExpr("* EXCEPT (body, document)", *mapped_fields(sources))
 
 
+def field_list(fields: Mapping[str, Sequence[str]]) -> str:
+    """SQL for the fields that are listed for a row's object; null for an object that has no list."""
+    lists = (f"{literal(name)}, {text_array(dict.fromkeys(listed))}" for name, listed in fields.items())
+    return f"CAST(map({', '.join(lists)}) AS map<string, array<string>>)[object_name]"
+
+
 def current(versions: DataFrame, object_name: str, **fields: tuple[str, str]) -> DataFrame:
     """The current version of each record of one object. Only the named fields are shuffled."""
     own = versions.where(F.col("object_name") == object_name).select("record_id", "created_date", "seen_at", "body")

@@ -1,19 +1,20 @@
 """Keeping one warehouse table per CRM object current."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.crm.records import RECORD_KEY
+from tallyhouse.crm.records import RECORD_KEY, field_list
 from tallyhouse.functions.predicates import any_of, one_of
-from tallyhouse.operators.aggregates import last_per_key
+from tallyhouse.operators.aggregates import aggregate, last_per_key
 from tallyhouse.operators.cleaning import stamp
-from tallyhouse.operators.joins import KeySet
+from tallyhouse.operators.joins import KeySet, lookup
+from tallyhouse.operators.sizing import broadcast_if_small
 from tallyhouse.session import cached, run_together
-from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times
+from tallyhouse.sinks.marks import MarkLog, greatest_times
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.documents import OPEN_OBJECT, as_text_map, learn_names_by, parse_bodies, spread_members
@@ -24,6 +25,8 @@ FIRST_LOAD_SPAN = timedelta(days=5 * 365)
 # Each object has a mark on both of these columns.
 MARKED_COLUMNS = ["created_date", "last_modified_date"]
 MARK_SCOPE = ("object_name", "marked_column")
+# The fields of a body that are stored whatever its object's list says.
+IDENTIFYING_FIELDS = ("Id", "CreatedDate", "LastModifiedDate")
 
 
 def sync_objects(
@@ -32,17 +35,20 @@ def sync_objects(
     *,
     run_at: datetime,
     objects: Sequence[str] | None = None,
+    fields: Mapping[str, Sequence[str]] | None = None,
     keep_versions: bool = False,
 ) -> list[Table]:
     """Bring each object's table up to what the CRM showed at ``run_at``, and return those that changed.
 
     An object's first run replaces its table. Later runs upsert what was created or modified since
-    its marks, or with ``keep_versions`` add it beside the earlier versions.
+    its marks, or with ``keep_versions`` add it beside the earlier versions. An object that is listed in
+    ``fields`` stores only those fields of its body, with the id and the two dates.
     """
     log = MarkLog(warehouse, "crm", MARK_SCOPE)
     marks = log.marks()
     versions = lake.table("crm_records").where(one_of("object_name", objects) & (F.col("seen_at") <= run_at))
-    with cached(_as_rows(_changed_records(versions, marks, run_at))) as changed:
+    due = _changed_records(versions, log.entries() if marks else None, run_at)
+    with cached(_as_rows(due, fields or {})) as changed:
 
         def store(object_name: str, keys: list[str]) -> Table:
             own = changed.where(F.col("object_name") == object_name).drop("object_name")
@@ -56,8 +62,8 @@ def sync_objects(
                 table.upsert(rows, ["record_id"])
             return table
 
-        fields = learn_names_by(changed, "map_keys(fields)", by="object_name")
-        tables = run_together(lake.spark, [partial(store, *found) for found in fields.items()])
+        learned = learn_names_by(changed, "map_keys(fields)", by="object_name")
+        tables = run_together(lake.spark, [partial(store, *found) for found in learned.items()])
         times = changed.unpivot("object_name", MARKED_COLUMNS, "marked_column", "time")
         log.record(greatest_times(times, MARK_SCOPE, "time"), run_at)
     return tables
@@ -68,24 +74,28 @@ def object_table(object_name: str) -> TableSpec:
     return TableSpec(f"crm_{object_name}", ("created_year",), cluster_by=("record_id",))
 
 
-def _changed_records(versions: DataFrame, marks: Marks, run_at: datetime) -> DataFrame:
-    """The current versions that are due. After a first run, only records with a due version are reduced."""
-    is_due = _is_due(marks, run_at)
-    if marks:
-        versions = KeySet(versions.where(is_due).select(*RECORD_KEY)).members(versions)
-    return last_per_key(versions, RECORD_KEY, ["seen_at"]).where(is_due)
+def _changed_records(versions: DataFrame, log: DataFrame | None, run_at: datetime) -> DataFrame:
+    """The current versions at or after either of their object's marks, or recent enough for an object that has none.
 
-
-def _is_due(marks: Marks, run_at: datetime) -> Column:
-    """At or after either of its object's marks, or recent enough for an object that has none."""
-    since_marks = ((F.col("object_name") == name) & (F.col(column) >= mark) for (name, column), mark in marks.items())
-    is_first_run = ~one_of("object_name", [name for name, _ in marks])
-    return any_of(since_marks) | (is_first_run & (F.col("created_date") >= run_at - FIRST_LOAD_SPAN))
-
-
-def _as_rows(records: DataFrame) -> DataFrame:
+    After a first run, only records with a due version are reduced.
+    """
+    is_recent = F.col("created_date") >= run_at - FIRST_LOAD_SPAN
+    if log is None:
+        return last_per_key(versions, RECORD_KEY, ["seen_at"]).where(is_recent)
+    latest = ", ".join(f"max(IF(marked_column = '{column}', mark, NULL)) AS {column}" for column in MARKED_COLUMNS)
+    marks = aggregate(log, ["object_name"], marks=f"struct({latest})")
+    is_past_mark = any_of(F.col(column) >= F.col(f"marks.{column}") for column in MARKED_COLUMNS)
+    marked = lookup(versions, broadcast_if_small(marks) or marks, ["object_name"])
+    judged = marked.withColumn("is_due", F.when(F.isnull("marks"), is_recent).otherwise(is_past_mark)).drop("marks")
+    affected = KeySet(judged.where("is_due").select(*RECORD_KEY)).members(judged)
+    return last_per_key(affected, RECORD_KEY, ["seen_at"]).where("is_due").drop("is_due")
+
+
+def _as_rows(records: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    wanted = field_list({name: [*IDENTIFYING_FIELDS, *listed] for name, listed in fields.items()})
+    members = f"map_filter(document, (key, value) -> array_contains({wanted}, key) IS NOT FALSE)" if fields else "document"
     return parse_bodies(records, OPEN_OBJECT).selectExpr(
         "* EXCEPT (body, document)",
-        f"{as_text_map('document', objects=False)} AS fields",
+        f"{as_text_map(members, objects=False)} AS fields",
         "year(created_date) AS created_year",
     )

@@ -1,9 +1,8 @@
 """Filters built from a job's arguments."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +12,11 @@ from tallyhouse.functions.naming import quoted
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
+    return _joined(operator.and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    return _joined(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def one_of(column: str, values: Sequence | None) -> Column:
@@ -41,3 +40,9 @@ def on_day(column: str, day: date | None) -> Column:
     if day is None:
         return F.lit(True)
     return (F.col(column) >= midnight(day)) & (F.col(column) < midnight(day + timedelta(days=1)))
+
+
+def _joined(connect: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
+    """A balanced tree, which Spark can walk however many conditions there are."""
+    half = len(conditions) // 2
+    return connect(_joined(connect, conditions[:half]), _joined(connect, conditions[half:])) if half else conditions[0]

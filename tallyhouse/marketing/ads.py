@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import read_as_sql, typed_fields
 from tallyhouse.functions.naming import literal, plain_name
-from tallyhouse.functions.predicates import on_day
+from tallyhouse.functions.predicates import in_range
 from tallyhouse.operators.aggregates import aggregate, last_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import cached
+from tallyhouse.sinks.marks import resuming
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.documents import learn_names, read_pages, spread_members, text_struct
@@ -46,13 +47,17 @@ def insights(pages: DataFrame) -> DataFrame:
     )
 
 
-def load_ad_actions(lake: Lake, warehouse: Warehouse, *, fetch_date: date | None = None) -> Table:
+def load_ad_actions(lake: Lake, warehouse: Warehouse, *, since: date | None = None, only_new: bool = False) -> Table:
     """Store a row per campaign page and action; a campaign without actions keeps one row.
 
     Fields that the responses have gained become text columns. Loading a fetch again replaces it.
     """
+    if only_new:
+        pages = lake.table("api_pages").where("api = 'ad_insights'")
+        with resuming(warehouse, AD_ACTIONS.name, pages, "fetched_at", ["api"]) as day:
+            return load_ad_actions(lake, warehouse, since=day)
     table = warehouse.table(AD_ACTIONS)
-    with cached(insights(lake.table("api_pages").where(on_day("fetched_at", fetch_date)))) as campaigns:
+    with cached(insights(lake.table("api_pages").where(in_range("fetched_at", since)))) as campaigns:
         rows = campaigns.selectExpr("*", "explode_outer(actions) AS action").selectExpr(
             "page_id",
             *INSIGHT_FIELDS,
@@ -62,7 +67,7 @@ def load_ad_actions(lake: Lake, warehouse: Warehouse, *, fetch_date: date | None
             "extras",
         )
         extra_keys = learn_names(campaigns, "map_keys(extras)")
-        table.upsert(spread_members(rows, "extras", extra_keys, plain_name), ["inserted_at"], since=fetch_date)
+        table.upsert(spread_members(rows, "extras", extra_keys, plain_name), ["inserted_at"], since=since)
     return table
 
 

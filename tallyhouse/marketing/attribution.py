@@ -10,13 +10,12 @@ from tallyhouse.functions.naming import free_names, plain_name_of
 from tallyhouse.marketing.installs import COHORTS_FROM, install_cohorts
 from tallyhouse.operators.cleaning import cast_to_schema, coerce_timestamps
 from tallyhouse.sinks.maintenance import WriteMode
-from tallyhouse.sinks.marks import MarkLog
+from tallyhouse.sinks.marks import MarkLog, greatest_times
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.delimited import read_blocks, records
 from tallyhouse.sources.documents import learn_names
-from tallyhouse.sources.files import file_name_date, search_days
 from tallyhouse.sources.lake import Lake
 
 EVENTS = TableSpec("attribution_events", month_of="inserted_at")
@@ -42,18 +41,19 @@ def load_attribution_files(
     run_at: datetime,
     mode: WriteMode = "append",
     replay_date: date | None = None,
-    recent_days_only: bool = False,
+    after_history: bool = False,
     folder: str = "attribution",
 ) -> Table:
     """Load the gzip CSV files modified since the last run, adding any new column as text.
 
-    Files that a stopped run or a replay covers again replace their own rows.
+    Files that a stopped run or a replay covers again replace their own rows. With ``after_history``,
+    a first run continues from the last load in the lake's history instead of from the beginning.
     """
     files = lake.files(f"{folder}/**csv.gz").withColumn("folder", F.lit(folder))
-    if recent_days_only:
-        files = files.where(file_name_date().isin(search_days(run_at.date(), replay_date)))
     marks, table = MarkLog(warehouse, "attribution", ["folder"]), warehouse.table(EVENTS)
-    batch = marks.next_batch(files, replay_date)
+    history = lake.history("attribution_events").withColumn("folder", F.lit(folder))
+    initial = greatest_times(history, ["folder"], "inserted_at") if after_history else None
+    batch = marks.next_batch(files, replay_date, initial)
     if batch.is_empty and table.exists():
         return table
 

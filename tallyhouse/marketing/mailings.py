@@ -12,7 +12,9 @@ from tallyhouse.functions.naming import free_names, snake_name_of
 from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.cleaning import coerce_timestamps, stack_as
+from tallyhouse.operators.sizing import distinct_values
 from tallyhouse.session import run_together
+from tallyhouse.sinks.marks import MarkLog
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
@@ -31,25 +33,41 @@ _LINEAGE = ("file_path", "archive_date")
 
 
 def load_mailing_archives(
-    lake: Lake, warehouse: Warehouse, *, days: Sequence[date] | None = None, folder: str = "marketing"
+    lake: Lake,
+    warehouse: Warehouse,
+    *,
+    days: Sequence[date] | None = None,
+    only_new: bool = False,
+    folder: str = "marketing",
 ) -> list[Table]:
     """Add each member of the archives of ``days``, or of all, to the table named after it.
 
     A day without an archive is no error, and loading an archive again replaces its rows.
     """
     archives = lake.files(f"{folder}/*/mail_########.zip").withColumn("archive_date", F.expr(_ARCHIVE_DATE))
-    unpacked = read_blocks(archives.where(one_of("archive_date", days)), "|", snake_name_of)
+    if not only_new:
+        return _load(archives.where(one_of("archive_date", days)), warehouse, min(days) if days else None)
+    marks = MarkLog(warehouse, "mailings", ["folder"])
+    batch = marks.next_batch(archives.withColumn("folder", F.lit(folder)))
+    dates = distinct_values(batch.files, "archive_date")
+    written = _load(batch.files, warehouse, min(dates) if dates and all(dates) else None)
+    marks.commit(batch, run_at=None)
+    return written
+
+
+def _load(archives: DataFrame, warehouse: Warehouse, first_day: date | None) -> list[Table]:
+    unpacked = read_blocks(archives, "|", snake_name_of)
     labelled = unpacked.selectExpr("*", f"{_ARCHIVE_DATE} AS archive_date", f"{_TARGET} AS target")
     with unpacked_once(labelled, warehouse, "mailings") as blocks:
 
         def load(target: str, header: list[str]) -> Table:
             rows = records(blocks.where(F.col("target") == target), free_names(header, _LINEAGE), keep=_LINEAGE)
             table = warehouse.table(TableSpec(target, month_of="archive_date"))
-            table.upsert(coerce_timestamps(rows), ["file_path"], since=min(days) if days else None)
+            table.upsert(coerce_timestamps(rows), ["file_path"], since=first_day)
             return table
 
         headers = learn_names_by(blocks, "header", by="target")
-        return run_together(lake.spark, [partial(load, *member) for member in headers.items()])
+        return run_together(warehouse.spark, [partial(load, *member) for member in headers.items()])
 
 
 def stored_activity(warehouse: Warehouse) -> DataFrame:

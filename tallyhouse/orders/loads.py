@@ -14,14 +14,14 @@ from tallyhouse.orders.shop import stored_states
 from tallyhouse.orders.validation import IS_MESSAGE_FILE, with_verdicts
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.maintenance import WriteMode, restate
-from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times
+from tallyhouse.sinks.marks import MarkLog, Marks, greatest_times, resuming
 from tallyhouse.sinks.rejects import replace_checked
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
-from tallyhouse.sources.files import search_days
 from tallyhouse.sources.lake import Lake
 
 Part = Literal["orders", "items", "states"]
+History = Literal["shop_orders", "shop_item_states"]
 ALL_PARTS: Sequence[Part] = ("orders", "items", "states")
 
 _PARSERS = {"flat": flat_feed.parse, "split": split_feed.parse}
@@ -42,21 +42,18 @@ def load_order_feed(
     tenants: Sequence[str] | None = None,
     mode: WriteMode = "append",
     replay_date: date | None = None,
-    recent_folders_only: bool = False,
     parts: Sequence[Part] = ALL_PARTS,
-    after_history: bool = False,
+    after_history: History | None = None,
 ) -> list[Table]:
     """Load a feed's new messages into its order, item and state tables, and then log the mark.
 
     Rows that are stored already are left out, so redelivered messages, replays and restarts add
-    nothing. ``recent_folders_only`` looks no further back than a week, or than the replay date.
-    With ``after_history``, a tenant that has logged no mark continues from the last order in the
-    lake's history instead of from the beginning.
+    nothing. Only the mark decides what is new, whatever day a message's folder names. A tenant that has
+    logged no mark starts at the beginning, or after the last row of the lake's table ``after_history``.
     """
-    days = search_days(run_at.date(), replay_date) if recent_folders_only else None
-    files = lake.messages(feed, days).where(IS_MESSAGE_FILE).where(one_of("business_type", tenants))
+    files = lake.messages(feed).where(IS_MESSAGE_FILE).where(one_of("business_type", tenants))
     marks = _mark_log(warehouse, feed, parts)
-    batch = marks.next_batch(files, replay_date, _end_of_history(lake, feed) if after_history else None)
+    batch = marks.next_batch(files, replay_date, after_history and _end_of_history(lake, after_history, feed))
     targets = {part: warehouse.table(_TARGETS[feed][part]) for part in parts}
     if batch.is_empty and all(table.exists() for table in targets.values()):
         return list(targets.values())
@@ -78,11 +75,16 @@ def load_order_feed(
     return list(targets.values())
 
 
-def validate_messages(lake: Lake, warehouse: Warehouse, *, since: date | None = None) -> list[Table]:
+def validate_messages(
+    lake: Lake, warehouse: Warehouse, *, since: date | None = None, only_new: bool = False
+) -> list[Table]:
     """Give every order message a verdict, and quarantine those that fail with their unchanged body.
 
     With ``since``, the verdicts on messages modified before that day stay as they are.
     """
+    if only_new:
+        with resuming(warehouse, "message_checks", lake.messages(), "modified_at", ["feed", *tables.TENANT]) as day:
+            return validate_messages(lake, warehouse, since=day)
     messages = lake.messages().where(in_range("modified_at", since))
     inspected = with_verdicts(spread(messages, "file_path"))
     slim = inspected.selectExpr("* EXCEPT (body)", "IF(verdict = 'ok', NULL, body) AS body")
@@ -145,5 +147,5 @@ def _mark_log(warehouse: Warehouse, feed: str, parts: Sequence[Part]) -> MarkLog
     return MarkLog(warehouse, "_".join([feed, *(part for part in ALL_PARTS if part in parts)]), tables.TENANT)
 
 
-def _end_of_history(lake: Lake, feed: str) -> Marks:
-    return greatest_times(lake.history("shop_orders").where(one_of("feed", [feed])), tables.TENANT, "inserted_at")
+def _end_of_history(lake: Lake, table: History, feed: str) -> Marks:
+    return greatest_times(lake.history(table).where(one_of("feed", [feed])), tables.TENANT, "inserted_at")

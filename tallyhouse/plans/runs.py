@@ -5,7 +5,7 @@ so a run that stopped anywhere is simply started again.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from tallyhouse.functions.dates import Lookback, midnight
@@ -24,7 +24,7 @@ def order_run(
     lake: Lake, warehouse: Warehouse, *, run_at: datetime, tenants: Sequence[str] | None = None
 ) -> list[Table]:
     """Load the split feed's new messages, then rebuild the order fact over the whole history."""
-    loaded = load_order_feed(lake, warehouse, feed="split", run_at=run_at, tenants=tenants, after_history=True)
+    loaded = load_order_feed(lake, warehouse, feed="split", run_at=run_at, tenants=tenants, after_history="shop_orders")
     return [*loaded, build_order_fact(lake, warehouse, tenants=tenants)]
 
 
@@ -46,9 +46,9 @@ def web_run(lake: Lake, warehouse: Warehouse, *, run_at: datetime, lookback: Loo
 
 
 def listing_run(
-    lake: Lake, warehouse: Warehouse, *, portals: Sequence[Portal] = BOTH_PORTALS, crawl_date: date | None = None
+    lake: Lake, warehouse: Warehouse, *, portals: Sequence[Portal] = BOTH_PORTALS, only_new: bool = False
 ) -> list[Table]:
     """Store the portals' crawls, then extend the shared listing fact from the stored snapshots."""
-    loads = (partial(load_listings, lake, warehouse, portal=portal, crawl_date=crawl_date) for portal in portals)
+    loads = (partial(load_listings, lake, warehouse, portal=portal, only_new=only_new) for portal in portals)
     snapshots = run_together(lake.spark, loads)
-    return [*snapshots, build_listing_fact(lake, warehouse, portals=portals, crawl_date=crawl_date)]
+    return [*snapshots, build_listing_fact(lake, warehouse, portals=portals, only_new=only_new)]

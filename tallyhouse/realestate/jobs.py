@@ -1,6 +1,6 @@
 """Jobs that load listings and registry records and build the property facts.
 
-Without a crawl date a job covers every crawl. Loading a crawl date again replaces it.
+A job covers the crawls from ``since`` on, or all of them. Loading a crawl date again replaces it.
 """
 
 import logging
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Lookback, window_start
-from tallyhouse.functions.predicates import on_day, one_of
+from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import cast_to_schema, mark_missing
 from tallyhouse.operators.joins import KeySet
 from tallyhouse.realestate import portals, registry
 from tallyhouse.realestate.listing_fact import listing_fact
 from tallyhouse.session import cached, run_together
 from tallyhouse.sinks.maintenance import restate
+from tallyhouse.sinks.marks import resuming
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.documents import learn_names, learn_names_by, spread_members
@@ -37,9 +38,15 @@ FACT_LISTINGS = TableSpec("fact_listings", ("listing_source_nk", "crawl_date"))
 FACT_TRANSACTIONS = TableSpec("fact_property_transactions", month_of="transaction_date_nk")
 
 
-def load_listings(lake: Lake, warehouse: Warehouse, *, portal: Portal, crawl_date: date | None = None) -> Table:
+def load_listings(
+    lake: Lake, warehouse: Warehouse, *, portal: Portal, since: date | None = None, only_new: bool = False
+) -> Table:
     """Add a portal's crawls to its all-text snapshot table. New attributes become new columns."""
-    pages = lake.table("api_pages").where(on_day("fetched_at", crawl_date))
+    pages = lake.table("api_pages").where(F.col("api") == f"portal_{portal}")
+    if only_new:
+        with resuming(warehouse, SNAPSHOTS[portal].name, pages, "fetched_at", ["api"]) as day:
+            return load_listings(lake, warehouse, portal=portal, since=day)
+    pages = pages.where(in_range("fetched_at", since))
     table = warehouse.table(SNAPSHOTS[portal])
 
     def store(listings: DataFrame) -> None:
@@ -53,13 +60,13 @@ def load_listings(lake: Lake, warehouse: Warehouse, *, portal: Portal, crawl_dat
     return table
 
 
-def archive_portal_attributes(lake: Lake, warehouse: Warehouse, *, crawl_date: date | None = None) -> Table:
+def archive_portal_attributes(lake: Lake, warehouse: Warehouse, *, since: date | None = None) -> Table:
     """Append portal A's attributes crawl by crawl, each with just the columns that it brought.
 
     A null in this table therefore means that the portal did not send the attribute at the time.
     """
     table = warehouse.table(RAW_ATTRIBUTES)
-    pages = lake.table("api_pages").where(on_day("fetched_at", crawl_date))
+    pages = lake.table("api_pages").where(in_range("fetched_at", since))
     with cached(portals.portal_a_entries(pages).select("attributes", "inserted_at")) as entries:
         table.create(entries.select("inserted_at").schema)
         for crawled_at, keys in learn_names_by(entries, "map_keys(attributes)", by="inserted_at").items():
@@ -69,23 +76,32 @@ def archive_portal_attributes(lake: Lake, warehouse: Warehouse, *, crawl_date: d
     return table
 
 
-def stored_snapshots(lake: Lake, warehouse: Warehouse, crawl_date: date | None = None) -> DataFrame:
+def stored_snapshots(lake: Lake, warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Both portals' snapshots: the lake's earlier crawls and those loaded since."""
-    snapshots = lake.history("listing_snapshots").where(on_day("inserted_at", crawl_date))
+    snapshots = lake.history("listing_snapshots").where(in_range("inserted_at", since))
     for portal, spec in SNAPSHOTS.items():
         table = warehouse.table(spec)
         if table.exists():
-            loaded = table.read().where(one_of("crawl_date", crawl_date and [crawl_date]))
+            loaded = table.read().where(in_range("crawl_date", since))
             snapshots = snapshots.union(cast_to_schema(loaded.withColumn("portal", F.lit(portal)), snapshots.schema))
     return snapshots
 
 
 def build_listing_fact(
-    lake: Lake, warehouse: Warehouse, *, portals: Sequence[Portal] = BOTH_PORTALS, crawl_date: date | None = None
+    lake: Lake,
+    warehouse: Warehouse,
+    *,
+    portals: Sequence[Portal] = BOTH_PORTALS,
+    since: date | None = None,
+    only_new: bool = False,
 ) -> Table:
     """Add the rows of each crawl date to the listing fact that both portals share."""
+    if only_new:
+        snapshots = stored_snapshots(lake, warehouse).where(one_of("portal", portals))
+        with resuming(warehouse, FACT_LISTINGS.name, snapshots, "inserted_at", ["portal"]) as day:
+            return build_listing_fact(lake, warehouse, portals=portals, since=day)
     table = warehouse.table(FACT_LISTINGS)
-    snapshots = stored_snapshots(lake, warehouse, crawl_date).where(one_of("portal", portals))
+    snapshots = stored_snapshots(lake, warehouse, since).where(one_of("portal", portals))
     table.overwrite_partitions(listing_fact(snapshots))
     return table
 
@@ -97,12 +113,19 @@ def reload_registry(
     datasets: Sequence[Literal["sales", "rents"]] = ("sales", "rents"),
     date_from: date | None = None,
     date_to: date | None = None,
+    only_new: bool = False,
 ) -> list[Table]:
     """Within a range of dates, replace the stored records of every date that a usable fetch covers.
 
     Failed fetches delete nothing, and a withdrawn record vanishes once its date is fetched again.
     """
 
+    def catch_up(name: str) -> Table:
+        pages = lake.table("api_pages").where(F.col("api") == registry.DATASETS[name].api)
+        with resuming(warehouse, REGISTRY[name].name, pages, "fetched_at", ["api"]) as day:
+            (first,) = pages.where(in_range("fetched_at", day)).agg(F.min("date_from")).first()
+            return reload_registry(lake, warehouse, datasets=[name], date_from=first)[0]
+
     def reload(name: str) -> Table:
         dataset, table = registry.DATASETS[name], warehouse.table(REGISTRY[name])
         with cached(registry.usable_pages(lake.table("api_pages"), dataset, date_from, date_to)) as pages:
@@ -112,7 +135,7 @@ def reload_registry(
             table.replace_keys(rows, KeySet(fetches.select("record_date")), since=date_from)
         return table
 
-    return run_together(lake.spark, [partial(reload, name) for name in datasets])
+    return run_together(lake.spark, [partial(catch_up if only_new else reload, name) for name in datasets])
 
 
 def build_property_transactions(

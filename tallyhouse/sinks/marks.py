@@ -1,6 +1,7 @@
 """High-water marks: how far each incremental load has come."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -20,8 +21,6 @@ from tallyhouse.sinks.warehouse import Warehouse
 Scope = tuple[str, ...]
 Marks = Mapping[Scope, datetime]
 
-MAX_SCOPES = 200
-
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -92,7 +91,7 @@ class MarkLog:
         stamps = (F.when(self._is(scope), arrived.newest) for scope, arrived in arrivals.items())
         return Batch(files.withColumn("inserted_at", F.coalesce(*stamps, modified)), arrivals)
 
-    def commit(self, batch: Batch, run_at: datetime, stored: DataFrame | None = None) -> None:
+    def commit(self, batch: Batch, run_at: datetime | None, stored: DataFrame | None = None) -> None:
         """Log a written batch, optionally with how many rows of each scope ``stored`` now holds."""
         if batch.is_empty:
             return
@@ -118,6 +117,21 @@ class MarkLog:
         return has_values(dict(zip(self.scope, scope)))
 
 
+@contextmanager
+def resuming(
+    warehouse: Warehouse, job: str, inputs: DataFrame, time: str, scope: Sequence[str]
+) -> Iterator[date | None]:
+    """Give the first day whose ``inputs`` a job must take again, and log their newest ``time`` once it succeeds.
+
+    That is the day of the oldest input beyond its scope's mark, however many runs were missed. It is never later
+    than the day of the newest mark, whose delivery may have been incomplete. ``None`` stands for all of history.
+    """
+    log = MarkLog(warehouse, job, scope)
+    batch, marks = log.next_batch(inputs.select(*scope, F.col(time).alias("modified_at"))), log.marks()
+    yield min(max(marks.values()).date(), batch.covers_from or date.max) if marks else None
+    log.commit(batch, run_at=None)
+
+
 def greatest_times(rows: DataFrame, scope: Sequence[str], column: str) -> Marks:
     """The marks that ``rows`` have reached: per scope, the greatest time in ``column``, if there is one."""
     found = _per_scope(rows.where(F.col(column).isNotNull()), scope, mark=f"max({column})")
@@ -125,5 +139,5 @@ def greatest_times(rows: DataFrame, scope: Sequence[str], column: str) -> Marks:
 
 
 def _per_scope(rows: DataFrame, scope: Sequence[str], **measures: str) -> dict[Scope, dict]:
-    fetched = fetch_metadata(aggregate(rows, scope, **measures), "scopes", MAX_SCOPES).to_pylist()
+    fetched = fetch_metadata(aggregate(rows, scope, **measures), "scopes").to_pylist()
     return {tuple(row[name] for name in scope): {name: row[name] for name in measures} for row in fetched}

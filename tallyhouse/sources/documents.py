@@ -14,7 +14,6 @@ MAX_COLUMNS = 20_000
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"""
-_IN_ORDER = [("owner", "ascending"), ("position", "ascending"), ("name", "ascending")]
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*)(?=\.\d|[eE][+-]?\d)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # Everything up to the next member whose value has a fraction or an exponent, and then that value.
@@ -80,9 +79,11 @@ def learn_names_by(frame: DataFrame, names: str, by: str) -> dict[object, list[s
     """:func:`learn_names` for each value of ``by``, in ascending order of those."""
     lists = frame.selectExpr(f"{by} AS owner", f"posexplode_outer({names}) AS (position, name)")
     found = aggregate(lists.where("owner IS NOT NULL"), ["owner", "name"], position="min(position)")
-    learned = {}
-    for row in fetch_metadata(found, "columns", MAX_COLUMNS).sort_by(_IN_ORDER).to_pylist():
-        learned.setdefault(row["owner"], []).extend([] if row["name"] is None else [row["name"]])
+    in_order = "sort_array(collect_list(struct(position, name)) FILTER (WHERE name IS NOT NULL)).name"
+    per_owner = aggregate(found, ["owner"], names=f"slice({in_order}, 1, {MAX_COLUMNS + 1})")
+    learned = dict(zip(*fetch_metadata(per_owner, "tables").sort_by("owner").to_pydict().values()))
+    if any(len(names) > MAX_COLUMNS for names in learned.values()):
+        raise ValueError(f"Found more columns than one table can have (at most {MAX_COLUMNS}).")
     return learned
 
 

@@ -21,7 +21,8 @@ from tallyhouse.storage import Location
 BatchHandler = Callable[[Warehouse, DataFrame, int], None]
 
 # By default Spark ignores a file that arrives with a modification time more than a week behind the newest.
-MAX_FILE_AGE = "3650d"
+# This is longer than any two times can be apart.
+MAX_FILE_AGE = "100000000d"
 
 
 @dataclass(frozen=True)

@@ -40,6 +40,16 @@ def test_a_sync_loads_what_was_created_or_modified_also_after_a_stop(lake, wareh
     assert rows_of(notes, "record_id", "name") == [("edited", "first"), ("newest", None)]
 
 
+def test_marks_are_logged_and_applied_for_any_number_of_objects(lake, warehouse, monkeypatch):
+    names = sorted(f"Object{number}" for number in range(150))
+    fill(lake, crm_records=[crm_version(name, "a", "2024-01-01", "2024-01-01", "2024-01-01") for name in names])
+    # Writing 150 tables would only make this test slow.
+    monkeypatch.setattr(sync, "run_together", lambda spark, writes: [write.args[0] for write in writes])
+    assert sync.sync_objects(lake, warehouse, run_at=FIRST_RUN) == names
+    assert sync.sync_objects(lake, warehouse, run_at=SECOND_RUN) == names
+    assert warehouse.table("marks_crm").read().count() == 2 * 2 * 150
+
+
 def test_pages_neither_lose_nor_repeat_records_of_equal_time(lake):
     tied = [crm_version("Lead", record_id, "2024-01-01", "2024-01-01") for record_id in "cabBa"]
     fill(lake, crm_records=[*tied, crm_version("Lead", "early", "2023-12-31", "2024-01-01")])

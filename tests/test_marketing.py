@@ -71,7 +71,7 @@ def test_advertising_pages_give_a_row_per_action_and_spend_meets_purchases(lake,
         ],
     )
     ads.load_ad_actions(lake, warehouse)
-    table = ads.load_ad_actions(lake, warehouse, fetch_date=date(2025, 1, 3))
+    table = ads.load_ad_actions(lake, warehouse, since=date(2025, 1, 3))
     assert rows_of(table, "spend", "action_type", "action_value", "reach") == [
         (5.0, "click", 3.0, None),
         (5.0, "lead", None, None),

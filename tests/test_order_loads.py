@@ -144,9 +144,9 @@ def test_replacing_from_a_replay_date_leaves_other_tenants_alone(lake, warehouse
         ],
     )
     loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT, parts=["orders"])
-    replay = {"mode": "replace", "replay_date": date(2025, 1, 3), "recent_folders_only": True, "tenants": ["b2c"]}
+    replay = {"mode": "replace", "replay_date": date(2025, 1, 3), "tenants": ["b2c"]}
     (orders,) = loads.load_order_feed(lake, warehouse, feed="split", run_at=RUN_AT, parts=["orders"], **replay)
-    assert rows_of(orders, "business_type", "id_sales_order") == [("b2b", 4), ("b2c", 2)]
+    assert rows_of(orders, "business_type", "id_sales_order") == [("b2b", 4), ("b2c", 2), ("b2c", 3)]
 
 
 def test_the_order_run_continues_from_the_history_and_survives_a_stop_before_the_fact(lake, warehouse):

@@ -1,20 +1,40 @@
 """Job lists, models in SQL, published analyses and the command line."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 from itertools import chain
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse import Lake, Lookback, cli
+from tallyhouse import Lake, Lookback, Warehouse, cli
+from tallyhouse.functions.naming import quoted
 from tallyhouse.plans import analyses
 from tallyhouse.plans.job_list import parse_job_list, run_schedule, standard_job_list
 from tallyhouse.plans.jobs import JOBS
 from tallyhouse.plans.options import bind_options
 from tallyhouse.plans.sql_models import build_sql_model
 from tallyhouse.session import run_together
+from tallyhouse.sinks.table import Table
+from tallyhouse.sources.schemas import TABLES
 from tallyhouse.web.events import Flattening
-from tests.support import at, fill, rows_of, sheet, stopping_before_write_to, web_event
+from tests.support import (
+    assert_same_rows,
+    at,
+    dropped,
+    fill,
+    gzipped,
+    message,
+    page,
+    rows_of,
+    sheet,
+    stopping_before_write_to,
+    web_event,
+    zipped,
+)
 
 RUN_AT = at("2025-01-05 12:00")
 JOB_LIST = """
@@ -89,24 +109,65 @@ def test_a_run_over_all_history_leaves_out_the_window():
     assert job.arguments(RUN_AT, full_history=True) == {"run_at": RUN_AT}
 
 
-def test_the_standard_schedules_fill_one_warehouse_and_a_regular_run_changes_no_row_count(
-    spark, sample_lakes, warehouse
-):
-    lake, job_list = Lake(spark, str(sample_lakes / "sf0.001")), standard_job_list()
-    everything = [replace(job, schedules=["all"]) for job in job_list]
-
-    def row_counts(outputs):
-        counts = run_together(spark, [output.read().count for output in outputs])
-        return {output.name: count for output, count in zip(outputs, counts)}
-
-    def run(full_history):
-        return row_counts(list(chain(*run_schedule(lake, warehouse, everything, "all", RUN_AT, full_history).values())))
-
-    complete = run(full_history=True)
-    assert run(full_history=False).items() <= complete.items()
-    names = list(analyses.analyses(lake, warehouse, RUN_AT, "b2c"))
-    complete |= row_counts(analyses.publish_analyses(lake, warehouse, run_at=RUN_AT, names=names))
-    assert [name for name, count in complete.items() if not count] == []
+def test_regular_runs_after_ten_missed_days_store_what_a_full_load_stores(spark, sample_lakes, tmp_path):
+    everything = [replace(job, schedules=["all"]) for job in standard_job_list()]
+    sample, ten_days_ago = sample_lakes / "sf0.001", RUN_AT - timedelta(days=10)
+    (tmp_path / "lake").mkdir()
+    for name in TABLES:
+        table = pq.read_table(sample / f"{name}.parquet")
+        for arrival in {"modified_at", "fetched_at"}.intersection(table.column_names):
+            table = table.filter(pc.less_equal(table[arrival].cast(pa.timestamp("us", "UTC")), ten_days_ago))
+        pq.write_table(table, tmp_path / "lake" / f"{name}.parquet")
+    earlier_lake, lake = Lake(spark, str(tmp_path / "lake")), Lake(spark, str(sample))
+    regular, full = (Warehouse(spark, str(tmp_path / name)) for name in ("regular", "full"))
+
+    def run_regularly():
+        run_schedule(earlier_lake, regular, everything, "all", ten_days_ago, full_history=True)
+        run_schedule(earlier_lake, regular, [job for job in everything if "only_new" in job.window], "all", ten_days_ago)
+        run_schedule(lake, regular, everything, "all", RUN_AT)
+
+    def run_once():
+        written = list(chain(*run_schedule(lake, full, everything, "all", RUN_AT, full_history=True).values()))
+        names = list(analyses.analyses(lake, full, RUN_AT, "b2c"))
+        return written, analyses.publish_analyses(lake, full, run_at=RUN_AT, names=names)
+
+    def compare(name):
+        expected = full.table(name).read().drop("inserted_at")
+        assert_same_rows(regular.table(name).read().select(*map(quoted, expected.columns)).toArrow(), expected.toArrow())
+
+    _, (written, published) = run_together(spark, [run_regularly, run_once])
+    outputs = [*written, *published]
+    are_empty = run_together(spark, [output.read().isEmpty for output in outputs])
+    assert [output.name for output, is_empty in zip(outputs, are_empty) if is_empty] == []
+    # What a first CRM sync takes depends on its day, so those tables may differ.
+    names = {table.name for table in written if isinstance(table, Table) and not table.name.startswith("crm_")}
+    run_together(spark, [partial(compare, name) for name in sorted(names)])
+
+
+def test_regular_loads_find_late_files_and_folders_dated_in_the_future(lake, warehouse):
+    chosen = ("split feed", "attribution", "advertising", "mailings")
+    loads = [replace(job, schedules=["loads"]) for job in standard_job_list() if job.name in chosen]
+
+    def deliver(number, day, arrived):
+        body = {"order": {"meta": {"state": "PaymentSettled", "idSalesOrder": number}, "items": [{}]}}
+        fill(
+            lake,
+            order_messages=[message(f"{day:%Y/%m/%d}/split/b2c/{number}.json", arrived, body, "split")],
+            api_pages=[page("ad_insights", arrived, {"data": [{"impressions": number}]})],
+            landing_files=[
+                dropped(f"attribution/app_{day}.csv.gz", gzipped(f"{{revenue_usd}}\n{number}"), arrived),
+                dropped(f"marketing/0/mail_{day:%d%m%Y}.zip", zipped({"Sent.csv": f"n\n{number}"}), arrived),
+            ],
+        )
+
+    deliver(1, date(2024, 12, 24), "2024-12-24 08:00")
+    run_schedule(lake, warehouse, loads, "loads", at("2024-12-24 09:00"))
+    deliver(2, date(2024, 6, 1), "2024-12-24 10:00")
+    deliver(3, date(2025, 6, 1), "2025-01-04")
+    run_schedule(lake, warehouse, loads, "loads", RUN_AT)
+    stored = {"split_orders": "id_sales_order", "ad_actions": "impressions", "attribution_events": "_revenue_usd_"}
+    for name, column in (stored | {"sftp_Sent": "n"}).items():
+        assert [int(value) for (value,) in rows_of(warehouse.table(name), column)] == [1, 2, 3]
 
 
 def test_a_model_in_sql_restates_only_its_window_and_scope(lake, warehouse, tmp_path):

@@ -46,7 +46,7 @@ def test_crawls_reach_one_fact_for_both_portals_also_after_a_stop(lake, warehous
     )
     with stopping_before_write_to("fact_listings"):
         listing_run(lake, warehouse)
-    portal_a, portal_b, fact = listing_run(lake, warehouse, crawl_date=date(2025, 1, 1))
+    portal_a, portal_b, fact = listing_run(lake, warehouse, only_new=True)
     assert rows_of(portal_a, "listing_nk", "price_text", "verified") == [
         ("1", "1", "True"),
         ("1", "1", "nan"),
@@ -67,7 +67,7 @@ def test_a_cell_is_null_only_if_its_crawl_lacked_the_attribute(lake, warehouse):
             page("portal_a", "2025-01-01", {"included": [entry(1, dropped=None)]}),
         ],
     )
-    jobs.archive_portal_attributes(lake, warehouse, crawl_date=date(2025, 1, 1))
+    jobs.archive_portal_attributes(lake, warehouse, since=date(2025, 1, 1))
     assert rows_of(column_history(jobs.archive_portal_attributes(lake, warehouse).read())) == [
         ("added", at("2025-01-08"), 1, 1, 1),
         ("dropped", at("2025-01-01"), 2, 1, 0),
