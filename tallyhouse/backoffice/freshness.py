@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.sources.lake import Lake
+from tallyhouse.web.events import FINAL_SHARD_LAG
 
 # A source's rhythm is taken from this long before its last delivery.
 RHYTHM_SPAN = timedelta(days=60)
@@ -15,13 +16,17 @@ _SOURCE = ["input", "source"]
 
 
 def arrivals(lake: Lake) -> DataFrame:
-    """A row for everything that other systems have delivered: its ``input``, ``source`` and time."""
+    """A row for everything that other systems have delivered: its ``input``, ``source`` and time.
+
+    A shard has no time of its own, and counts as delivered on the day on which it is due.
+    """
+    shard_due = f"try_to_date(event_date, 'yyyyMMdd') + IF(shard_kind = 'final', {FINAL_SHARD_LAG.days}, 0)"
     inputs = {
         "order_messages": (lake.messages(), "feed || '/' || business_type", "modified_at"),
         "landing_files": (lake.files("**"), "substring_index(file_path, '/', 1)", "modified_at"),
         "api_pages": (lake.table("api_pages").where("status_code = 200"), "api", "fetched_at"),
         "crm_records": (lake.table("crm_records"), "object_name", "seen_at"),
-        "web_events": (lake.table("web_events"), "shard_kind", "try_to_timestamp(event_date, 'yyyyMMdd')"),
+        "web_events": (lake.table("web_events"), "shard_kind", f"timestamp({shard_due})"),
     }
     return union_by_name(
         rows.selectExpr(f"'{name}' AS input", f"{source} AS source", f"{time} AS arrived_at")
@@ -32,7 +37,8 @@ def arrivals(lake: Lake) -> DataFrame:
 def freshness(arrived: DataFrame, run_at: datetime) -> DataFrame:
     """Per source: its last day of delivery and how much came then, against its usual day and longest pause.
 
-    A source ``is_overdue`` when it has been silent for longer than it ever lately was.
+    The ``status`` is ``overdue`` when a source has been silent for longer than it ever lately was, and else
+    ``on_time``. One that has delivered on a single day has no rhythm to go by, and is ``delivered_once``.
     """
     dated = arrived.where(F.col("arrived_at") <= run_at).withColumn("day", F.to_date("arrived_at"))
     # The windows see one row per day.
@@ -49,5 +55,8 @@ def freshness(arrived: DataFrame, run_at: datetime) -> DataFrame:
     ).selectExpr(
         "*",
         f"datediff(DATE '{run_at.date()}', last_day) AS silent_days",
-        "silent_days > longest_pause_days AS is_overdue",
+        """CASE
+            WHEN longest_pause_days IS NULL THEN 'delivered_once'
+            WHEN silent_days > longest_pause_days THEN 'overdue'
+            ELSE 'on_time' END AS status""",
     )

@@ -28,6 +28,13 @@ _KEYS = {
     "categories": (["string(id_category)"], ["id_product_category"]),
     "channels": (["source", "medium", "traffic_name"], ["traffic_source", "traffic_medium", "traffic_name"]),
 }
+# For each sheet, what a row must give for its key to count as mapped.
+_TARGETS = {
+    "status": f"string({read_as_sql('reporting_rank', 'bigint')})",
+    "cities": "city_name_en",
+    "categories": "category_l1_name_en",
+    "channels": "marketing_channel",
+}
 
 
 def publish_sheets(
@@ -52,6 +59,7 @@ def clean_sheet(sheet: DataFrame) -> DataFrame:
 def mapping_gaps(lake: Lake, warehouse: Warehouse, web_tenant: str = "b2c") -> DataFrame:
     """The keys that the data uses but a tenant's sheet lacks, with the number of rows that each affects.
 
+    A key that is listed with a blank target, or a state without a whole number as its rank, is lacking too.
     A key of several parts is written with `` / `` between them.
     """
     users = {
@@ -61,7 +69,8 @@ def mapping_gaps(lake: Lake, warehouse: Warehouse, web_tenant: str = "b2c") -> D
         "channels": final_visits(lake).fillna("undefined").selectExpr("*", f"{literal(web_tenant)} AS business_type"),
     }
     used = union_by_name(_keys(users[sheet], sheet, parts) for sheet, (parts, _) in _KEYS.items())
-    listed = union_by_name(_keys(lake.sheet(sheet), sheet, parts) for sheet, (_, parts) in _KEYS.items())
+    usable = {sheet: lake.sheet(sheet).where(f"trim({target}) <> ''") for sheet, target in _TARGETS.items()}
+    listed = union_by_name(_keys(usable[sheet], sheet, parts) for sheet, (_, parts) in _KEYS.items())
     return lookup(aggregate(used, used.columns, row_count="count(*)"), listed, used.columns, "left_anti")
 
 

@@ -97,6 +97,8 @@ WITH used AS (
         WHEN 'categories' THEN id_product_category
         ELSE traffic_source || ' / ' || traffic_medium || ' / ' || traffic_name END AS key
     FROM mapping_sheets
+    WHERE trim(coalesce(try_cast(reporting_rank AS BIGINT)::VARCHAR, city_name_en, category_l1_name_en,
+        marketing_channel)) <> ''
 )
 SELECT *, count(*) AS row_count FROM used ANTI JOIN listed USING (sheet, business_type, key)
 WHERE key <> '' GROUP BY ALL
@@ -108,7 +110,8 @@ WITH arrived(input, source, arrived_at) AS (
     UNION ALL SELECT 'landing_files', split_part(file_path, '/', 1), modified_at FROM landing_files
     UNION ALL SELECT 'api_pages', api, fetched_at FROM api_pages WHERE status_code = 200
     UNION ALL SELECT 'crm_records', object_name, seen_at FROM crm_records
-    UNION ALL SELECT 'web_events', shard_kind, try_strptime(event_date, '%Y%m%d') FROM web_events
+    UNION ALL SELECT 'web_events', shard_kind,
+        try_strptime(event_date, '%Y%m%d') + to_days(if(shard_kind = 'final', 2, 0)) FROM web_events
 ), days AS (
     SELECT *, max(day) OVER (PARTITION BY input, source) AS last_day,
         day - lag(day) OVER (PARTITION BY input, source ORDER BY day) AS pause
@@ -117,6 +120,7 @@ WITH arrived(input, source, arrived_at) AS (
 )
 SELECT input, source, last_day, max(n) FILTER (day = last_day) AS last_day_rows,
     avg(n) FILTER (day < last_day) AS usual_day_rows, max(pause) AS longest_pause_days,
-    DATE '2025-01-05' - last_day AS silent_days, silent_days > longest_pause_days AS is_overdue
+    DATE '2025-01-05' - last_day AS silent_days,
+    if(count(pause) = 0, 'delivered_once', if(silent_days > longest_pause_days, 'overdue', 'on_time')) AS status
 FROM days WHERE last_day - day <= 60 GROUP BY input, source, last_day
 """

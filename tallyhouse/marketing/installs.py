@@ -24,7 +24,7 @@ def install_cohorts(events: DataFrame, since: date = COHORTS_FROM) -> DataFrame:
     """
     day = ["day", "os_name"]
     activity = aggregate(
-        _installs_and_purchases(events, since),
+        _installs_and_purchases(events.where(F.col("created_at") >= midnight(since))),
         [*day, "device"],
         installs="count_if(is_install)",
         purchases="count_if(is_purchase)",
@@ -61,19 +61,25 @@ def install_cohorts(events: DataFrame, since: date = COHORTS_FROM) -> DataFrame:
 def network_value(events: DataFrame, since: date = COHORTS_FROM) -> DataFrame:
     """Per month and network of a device's first install: devices, buyers and revenue by the install's age.
 
-    Unlike in the cohorts, each purchase counts once. Ids made of zeros name no device, and
-    purchases from before the first install belong to no network.
+    Unlike in the cohorts, every purchase counts exactly once. Those that follow no install of their device are
+    in the row ``unattributed``, which has no month. Ids made of zeros name no device, and so no buyer either.
     """
-    known = _installs_and_purchases(events, since).where("device RLIKE '[^0-]'")
+    is_named = F.col("device").rlike("[^0-]")
+    labelled = _installs_and_purchases(events).withColumn("device", F.when(is_named, F.col("device")))
     firsts = aggregate(
-        known.where("is_install"),
+        labelled.where("is_install AND device IS NOT NULL").where(F.col("created_at") >= midnight(since)),
         ["device"],
         install="min(struct(created_at AS installed_at, coalesce(network_name, 'undefined') AS network_name))",
-    ).select("device", "install.*")
-    purchases = known.where("is_purchase").select("device", "created_at", "revenue").distinct()
-    earned = lookup(purchases, firsts, ["device"], "inner").where("created_at >= installed_at")
+    )
+    purchases = labelled.where("is_purchase").select("device", "created_at", "revenue", "is_purchase").distinct()
+    earlier_install = F.expr("IF(install.installed_at <= created_at, install, NULL)")
+    earned = lookup(purchases, firsts, ["device"]).withColumn("install", earlier_install)
     rows = firsts.unionByName(earned, allowMissingColumns=True).withColumns(
-        {"install_month": F.trunc("installed_at", "month"), "age": whole_days("installed_at", "created_at")}
+        {
+            "install_month": F.trunc("install.installed_at", "month"),
+            "network_name": F.coalesce("install.network_name", F.lit("unattributed")),
+            "age": whole_days("install.installed_at", "created_at"),
+        }
     )
 
     def revenue_if(condition: str) -> str:
@@ -82,15 +88,15 @@ def network_value(events: DataFrame, since: date = COHORTS_FROM) -> DataFrame:
     return aggregate(
         rows,
         ["install_month", "network_name"],
-        device_count="count_if(age IS NULL)",
-        buyer_count="count(DISTINCT IF(age IS NULL, NULL, device))",
+        device_count="count_if(is_purchase IS NULL)",
+        buyer_count="count(DISTINCT IF(is_purchase, device, NULL))",
         **{f"revenue_{days}d": revenue_if(f"age < {days}") for days in PAYBACK_DAYS},
         revenue_total=revenue_if("true"),
     )
 
 
-def _installs_and_purchases(events: DataFrame, since: date) -> DataFrame:
-    labelled = events.where(F.col("created_at") >= midnight(since)).selectExpr(
+def _installs_and_purchases(events: DataFrame) -> DataFrame:
+    labelled = events.selectExpr(
         "*",
         "date(created_at) AS day",
         "IF(lower(os_name) = 'android', gps_adid, idfv) AS device",

@@ -52,20 +52,20 @@ FROM bought GROUP BY campaign_id, date_start, date_stop, spend
 
 NETWORK_VALUE = """
 WITH known AS (
-    SELECT *, if(lower(os_name) = 'android', gps_adid, idfv) AS device FROM attribution_events
-    WHERE created_at >= '2022-01-01' AND trim(device, '0-') <> ''
+    SELECT *, if(lower(os_name) = 'android', gps_adid, idfv) AS id, if(trim(id, '0-') <> '', id, NULL) AS device
+    FROM attribution_events
 ), firsts AS (
     SELECT device, created_at AS installed_at, coalesce(network_name, 'undefined') AS network
-    FROM known WHERE activity_kind ILIKE 'install%'
+    FROM known WHERE activity_kind ILIKE 'install%' AND device IS NOT NULL AND created_at >= '2022-01-01'
     QUALIFY row_number() OVER (PARTITION BY device ORDER BY created_at, network) = 1
 ), purchases AS (
     SELECT DISTINCT device, created_at, revenue_usd::DECIMAL(28, 9) AS revenue
     FROM known WHERE event_name = 'Revenue' AND lower(os_name) IN ('android', 'ios')
 ), aged AS (
     SELECT f.*, p.device AS buyer, revenue, date_sub('day', installed_at, created_at) AS age
-    FROM firsts f LEFT JOIN purchases p ON p.device = f.device AND created_at >= installed_at
+    FROM firsts f FULL JOIN purchases p ON p.device = f.device AND created_at >= installed_at
 )
-SELECT date_trunc('month', installed_at)::DATE AS install_month, network AS network_name,
+SELECT date_trunc('month', installed_at)::DATE AS install_month, coalesce(network, 'unattributed') AS network_name,
     count(DISTINCT device) AS device_count, count(DISTINCT buyer) AS buyer_count,
     coalesce(sum(revenue) FILTER (age < 1), 0)::DECIMAL(18, 2) AS revenue_1d,
     coalesce(sum(revenue) FILTER (age < 7), 0)::DECIMAL(18, 2) AS revenue_7d,

@@ -111,22 +111,29 @@ def merchant_fulfilment(lifecycles: DataFrame) -> DataFrame:
 
 
 def state_transitions(states: DataFrame) -> DataFrame:
-    """Per pair of states, how many items went straight from one to the other and how long that took.
+    """Per pair of states, how many items went straight from one to the other, how often, and how long that took.
 
-    An item enters a state when it first reports it; states entered at the same time follow their ids.
+    An item enters a state whenever it reports another one than before, so a return is a move too.
+    States reported at the same time follow their ids.
     """
+
+    def with_previous(rows: DataFrame) -> DataFrame:
+        return with_preceding(rows, ITEM_KEY, ["time", "state_id"], before=("max", "struct(time, state_id)"))
+
     timed = states.where("state_id IS NOT NULL AND updated_at IS NOT NULL")
-    entered = aggregate(timed, [*ITEM_KEY, "state_id"], entered="unix_micros(min(updated_at))")
-    steps = with_preceding(entered, ITEM_KEY, ["entered", "state_id"], before=("max", "struct(entered, state_id)"))
+    reports = timed.selectExpr(*ITEM_KEY, "state_id", "unix_micros(updated_at) AS time").distinct()
+    entries = with_previous(reports).where("NOT before.state_id <=> state_id").drop("before")
+    moves = with_previous(entries).where("before IS NOT NULL")
     return aggregate(
-        steps.where("before IS NOT NULL").selectExpr(
-            "*",
+        moves.selectExpr(
+            *ITEM_KEY,
             "before.state_id AS from_state_id",
             "state_id AS to_state_id",
-            f"(entered - before.entered) / {MICROS_PER_HOUR} AS hours",
+            f"(time - before.time) / {MICROS_PER_HOUR} AS hours",
         ),
         ["business_type", "feed", "from_state_id", "to_state_id"],
-        item_count="count(*)",
+        item_count="count(DISTINCT fk_sales_order, item_id)",
+        move_count="count(*)",
         mean_hours="avg(hours)",
         longest_hours="max(hours)",
     )

@@ -492,13 +492,16 @@ GROUP BY ALL
 """
 
 STATE_TRANSITIONS = """
-SELECT business_type, feed, from_state_id, state_id AS to_state_id, count(*) AS item_count,
+SELECT business_type, feed, from_state_id, state_id AS to_state_id,
+    count(DISTINCT (fk_sales_order, item_id)) AS item_count, count(*) AS move_count,
     avg(hours) AS mean_hours, max(hours) AS longest_hours
 FROM (
     SELECT *, lag(state_id) OVER w AS from_state_id, (entered - lag(entered) OVER w) / 3600000000 AS hours
     FROM (
-        SELECT business_type, feed, fk_sales_order, item_id, state_id, min(epoch_us(updated_at)) AS entered
-        FROM shop_item_states WHERE state_id IS NOT NULL AND updated_at IS NOT NULL GROUP BY ALL)
+        SELECT business_type, feed, fk_sales_order, item_id, state_id, epoch_us(updated_at) AS entered
+        FROM shop_item_states WHERE state_id IS NOT NULL AND updated_at IS NOT NULL
+        QUALIFY state_id IS DISTINCT FROM
+            lag(state_id) OVER (PARTITION BY business_type, feed, fk_sales_order, item_id ORDER BY entered, state_id))
     WINDOW w AS (PARTITION BY business_type, feed, fk_sales_order, item_id ORDER BY entered, state_id))
 WHERE from_state_id IS NOT NULL GROUP BY ALL
 """

@@ -12,12 +12,14 @@ SQUARE_FEET_PER_METRE = 10.7639
 QUANTILE_ACCURACY = 2_000
 
 
-def priced_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The snapshots with a positive ``price``, with their number and size typed and their ``crawl_date``."""
+def typed_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The snapshots with their number, ``price`` and size typed, and their ``crawl_date``."""
     typed = {"listing_nk": ("listing_nk", "bigint"), "price": ("default_price", "double"), "size": ("size", "double")}
-    return snapshots.selectExpr(
-        "* EXCEPT (listing_nk, size)", *mapped_fields(typed), "date(inserted_at) AS crawl_date"
-    ).where("price > 0")
+    return snapshots.selectExpr("* EXCEPT (listing_nk, size)", *mapped_fields(typed), "date(inserted_at) AS crawl_date")
+
+
+def priced_snapshots(snapshots: DataFrame) -> DataFrame:
+    return typed_snapshots(snapshots).where("price > 0")
 
 
 def price_changes(snapshots: DataFrame) -> DataFrame:
@@ -103,17 +105,20 @@ def rental_yields(sales: DataFrame, rents: DataFrame) -> DataFrame:
 
 
 def time_on_market(snapshots: DataFrame) -> DataFrame:
-    """Each priced listing's first and last crawl and price, and whether its portal's last crawl still has it."""
-    numbered = priced_snapshots(snapshots).where("listing_nk IS NOT NULL")
-    daily = aggregate(numbered, ["portal", "listing_nk", "crawl_date"], price="min(price)")
+    """Each listing's first and last crawl, and whether its portal's last crawl still has it.
+
+    A listing is on the market with or without a price. Its prices are the first and last that it stated.
+    """
+    numbered = typed_snapshots(snapshots).where("listing_nk IS NOT NULL")
+    daily = aggregate(numbered, ["portal", "listing_nk", "crawl_date"], price="min(price) FILTER (WHERE price > 0)")
     spans = aggregate(
         daily,
         ["portal", "listing_nk"],
         first_seen="min(crawl_date)",
         last_seen="max(crawl_date)",
         crawl_count="count(*)",
-        first_price="min_by(price, crawl_date)",
-        last_price="max_by(price, crawl_date)",
+        first_price="min_by(price, crawl_date) FILTER (WHERE price > 0)",
+        last_price="max_by(price, crawl_date) FILTER (WHERE price > 0)",
     )
     last_crawls = aggregate(snapshots, ["portal"], last_crawl="date(max(inserted_at))")
     return lookup(spans, last_crawls, ["portal"]).selectExpr(

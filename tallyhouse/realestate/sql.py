@@ -184,11 +184,12 @@ FROM deals WHERE amount > 0 AND size > 0 AND area NOT IN ('', 'nan') GROUP BY ar
 
 TIME_ON_MARKET = f"""
 SELECT portal, number AS listing_nk, min(day) AS first_seen, max(day) AS last_seen, count(DISTINCT day) AS crawl_count,
-    first(price ORDER BY day, price) AS first_price, first(price ORDER BY day DESC, price) AS last_price,
+    first(price ORDER BY day, price) FILTER (price > 0) AS first_price,
+    first(price ORDER BY day DESC, price) FILTER (price > 0) AS last_price,
     (last_seen - first_seen)::INT AS days_on_market, last_seen = max(last_crawl) AS is_listed
 FROM (
     SELECT portal, try_cast(listing_nk AS BIGINT) AS number, {typed("default_price", "DOUBLE")} AS price,
         inserted_at::DATE AS day, max(day) OVER (PARTITION BY portal) AS last_crawl
     FROM listing_snapshots)
-WHERE number IS NOT NULL AND price > 0 GROUP BY portal, number
+WHERE number IS NOT NULL GROUP BY portal, number
 """

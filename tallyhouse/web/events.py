@@ -5,7 +5,7 @@ The export has a provisional *intraday* shard for each recent day, which a *fina
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 from itertools import chain
 from typing import Literal
 
@@ -20,6 +20,8 @@ from tallyhouse.operators.sizing import spread
 
 ShardKind = Literal["final", "intraday"]
 
+# A day's final shard is delivered this much later.
+FINAL_SHARD_LAG = timedelta(days=2)
 EVENT_TIME = "timestamp_micros(event_timestamp)"
 EVENT_KEY = ("event_name", "event_timestamp", "user_pseudo_id")
 ORDER_EVENTS = ("purchase", "Order")

@@ -21,7 +21,7 @@ from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
 from tallyhouse.web import audiences, commerce, events, funnels
-from tallyhouse.web.events import Flattening, ShardKind
+from tallyhouse.web.events import FINAL_SHARD_LAG, Flattening, ShardKind
 
 Breakdown = Literal["platform", "channel", "page", "page_and_traffic"]
 Source = Literal["export", "event_tables"]
@@ -52,7 +52,7 @@ def due_days(kind: ShardKind, run_date: date) -> tuple[date, date]:
     """A daily run finds provisional shards for yesterday and today, and the final one of the day before."""
     if kind == "intraday":
         return run_date - timedelta(days=1), run_date
-    return run_date - timedelta(days=2), run_date - timedelta(days=2)
+    return run_date - FINAL_SHARD_LAG, run_date - FINAL_SHARD_LAG
 
 
 def load_web_events(
