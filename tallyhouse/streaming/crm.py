@@ -1,52 +1,45 @@
 """A current-state CRM table, fed by record versions that arrive in any order."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.crm.records import RECORD_KEY, with_fields
-from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.aggregates import aggregate
-from tallyhouse.operators.joins import KeySet
-from tallyhouse.operators.sizing import distinct_values
-from tallyhouse.session import cached
+from tallyhouse.session import cached, materialize
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.streaming.inbox import Inbox
 
-CURRENT_RECORDS = TableSpec("streamed_crm_records", ("created_year",), few_partitions=True)
+CURRENT_RECORDS = TableSpec("streamed_crm_records", bucket_of="record_id", buckets=16, cluster_by=("record_id",))
+
 
+def consume_crm_versions(inbox: Inbox, warehouse: Warehouse, buckets: int = CURRENT_RECORDS.buckets) -> Table:
+    """Keep each record's last-seen version, and when the record was first seen.
 
-def consume_crm_versions(inbox: Inbox, warehouse: Warehouse) -> Table:
-    """Keep each record's last-seen version, and when the record was first seen."""
+    A trigger reads and rewrites only the buckets of its records. Their number is fixed when the table is created.
+    """
+    spec = replace(CURRENT_RECORDS, buckets=buckets)
     versions = with_fields(inbox.read(warehouse.spark, "crm_records"), {"status": ("Status__c", "string")})
-    inbox.drain(versions.selectExpr("*", "seen_at AS first_seen_at"), warehouse, "crm_versions", _merge_batch)
-    return warehouse.table(CURRENT_RECORDS)
+    sightings = versions.selectExpr("*", "seen_at AS first_seen_at")
+    inbox.drain(sightings, warehouse, "crm_versions", partial(_merge_batch, spec))
+    return warehouse.table(spec)
 
 
-def _merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Rewrite the years that hold or gain a record of the batch."""
-    table = warehouse.table(CURRENT_RECORDS)
-    arrived = batch.selectExpr("*", "int(NULL) AS created_year")
+def _merge_batch(spec: TableSpec, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    table = warehouse.table(spec)
     if not table.exists():
-        table.overwrite_partitions(_merged(arrived))
+        table.append(_merged(batch))
         return
-    with cached(arrived):
-        stored = table.read()
-        holding = KeySet(arrived.select(*RECORD_KEY)).members(stored).select("created_year")
-        years = distinct_values(holding.union(arrived.selectExpr("year(created_date)")), "created_year")
-        table.overwrite_partitions(_merged(arrived.unionByName(stored.where(one_of("created_year", years)))))
+    table.repair()
+    with cached(batch) as arrived:
+        stored = table.read_keys(arrived.select(*RECORD_KEY))
+        table.upsert(materialize(_merged(arrived.unionByName(stored))), RECORD_KEY)
 
 
 def _merged(versions: DataFrame) -> DataFrame:
-    """Merging takes a least and a greatest, so neither order nor repetition affects the result.
-
-    A record stays in the year under which it was first stored, so a stop between two years loses nothing.
-    """
-    records = aggregate(
-        versions,
-        RECORD_KEY,
-        first_seen_at="min(first_seen_at)",
-        stored_year="min(created_year)",
-        last="max(struct(seen_at, created_date, last_modified_date, status))",
-    )
-    year = "coalesce(stored_year, year(last.created_date)) AS created_year"
-    return records.selectExpr(*RECORD_KEY, "first_seen_at", "last.*", year)
+    """Merging takes a least and a greatest, so neither order nor repetition affects the result."""
+    last = "max(struct(seen_at, created_date, last_modified_date, status))"
+    records = aggregate(versions, RECORD_KEY, first_seen_at="min(first_seen_at)", last=last)
+    return records.select(*RECORD_KEY, "first_seen_at", "last.*")

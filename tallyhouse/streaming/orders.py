@@ -1,5 +1,6 @@
 """Streams of order messages."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import read_as_sql
 from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.aggregates import aggregate, last_per_key
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.orders import flat_feed, split_feed
 from tallyhouse.orders.flat_feed import STATE_HORIZON, STATE_KEY
 from tallyhouse.orders.validation import IS_MESSAGE_FILE
-from tallyhouse.session import cached, run_together
+from tallyhouse.session import cached, materialize, run_together
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.streaming.inbox import Inbox
@@ -22,7 +24,11 @@ SPLIT_TABLES = [
     TableSpec(f"streamed_split_{name}", BY_BATCH, few_partitions=True)
     for name in ("orders", "order_items", "item_states", "rejects")
 ]
-FLAT_STATES = TableSpec("streamed_flat_item_states", BY_BATCH, cluster_by=("created_at",), few_partitions=True)
+FLAT_STATES, STATE_CANDIDATES = (
+    TableSpec(name, month_of="batch_date", subfolders=("batch_date",), cluster_by=("created_at",))
+    for name in ("streamed_flat_item_states", "streamed_flat_state_candidates")
+)
+_DAY_KEY = (*STATE_KEY, "batch_date")
 
 _ORDER_ID = read_as_sql("document.order.meta.idSalesOrder", "bigint")
 _IS_USABLE = f"({IS_MESSAGE_FILE} AND size(document.order.items) > 0 AND {_ORDER_ID} IS NOT NULL) IS TRUE"
@@ -40,8 +46,8 @@ def consume_split_messages(inbox: Inbox, warehouse: Warehouse) -> list[Table]:
 def consume_flat_states(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Store each flat item state once: a day's newest wins, and a stored one wins over later days.
 
-    Days are expected whole and in order; a batch may hold any number of them. A straggler for a
-    day that is done never changes or repeats what is stored.
+    A day may come in any number of triggers, and in any order. Its candidates are kept, and each trigger settles
+    the states it touches again from its own first day on. So the table is always what one batch would have stored.
     """
     messages = inbox.read(warehouse.spark, "order_messages").where(f"feed = 'flat' AND {IS_MESSAGE_FILE}")
     parsed = flat_feed.parse(messages.withColumn("batch_date", F.to_date("modified_at")))
@@ -66,36 +72,39 @@ def _store_split_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) ->
 
 
 def _store_state_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    table = warehouse.table(FLAT_STATES)
-    winners = last_per_key(batch, [*STATE_KEY, "batch_date"], ["updated_at", "created_at"])
-    with cached(winners.selectExpr("*", f"{batch_id}L AS batch_id")) as rows:
-        first_day = table.exists() and rows.agg(F.min("batch_date")).first()[0]
-        if first_day:
-            is_young = F.col("created_at") >= midnight(first_day) - STATE_HORIZON
-            can_block = (F.col("batch_id") < batch_id) & (is_young | (F.col("batch_date") >= first_day))
-            rows = rows.unionByName(table.read().where(can_block))
-        table.overwrite_partitions(_admitted(rows, batch_id))
-
-
-def _admitted(rows: DataFrame, batch_id: int) -> DataFrame:
-    """Walk each key's daily winners of this batch in date order, keeping those that nothing stored blocks.
-
-    The list that is walked has at most one entry per day of the batch.
+    """A repeated trigger notes its candidates twice, which changes no winner."""
+    states, candidates = warehouse.table(FLAT_STATES), warehouse.table(STATE_CANDIDATES)
+    states.create(batch.schema)
+    states.repair()
+    with cached(_daily_winners(batch)) as arrived:
+        (first_day,) = arrived.agg(F.min("batch_date")).first()
+        if first_day is None:
+            return
+        candidates.append(arrived)
+        touched = KeySet(arrived.select(*STATE_KEY))
+        offered = materialize(_daily_winners(touched.members(candidates.read(first_day))))
+        earlier = states.read(last=first_day - timedelta(days=1))
+        blocking = touched.members(earlier.where(F.col("created_at") >= midnight(first_day) - STATE_HORIZON))
+        states.replace_keys(materialize(_admitted(offered, blocking)), KeySet(offered.select(*_DAY_KEY)), first_day)
+
+
+def _daily_winners(candidates: DataFrame) -> DataFrame:
+    return last_per_key(candidates, _DAY_KEY, ["updated_at", "created_at"])
+
+
+def _admitted(offered: DataFrame, blocking: DataFrame) -> DataFrame:
+    """Walk each key's daily winners in date order, keeping those that nothing stored before blocks.
+
+    The list that is walked has at most one entry per day.
     """
-    is_new = f"batch_id = {batch_id}"
-    keys = aggregate(
-        rows,
-        STATE_KEY,
-        youngest=f"max(created_at) FILTER (WHERE NOT {is_new})",
-        done_until=f"max(batch_date) FILTER (WHERE NOT {is_new})",
-        days=f"sort_array(collect_list(struct(batch_date, created_at, updated_at)) FILTER (WHERE {is_new}))",
-    )
+    days = aggregate(offered, STATE_KEY, days="sort_array(collect_list(struct(batch_date, created_at, updated_at)))")
+    keys = days.join(aggregate(blocking, STATE_KEY, youngest="max(created_at)"), list(STATE_KEY), "left")
     walk = f"""aggregate(
         days,
         struct(youngest, slice(days, 1, 0) AS kept),
         (seen, day) -> IF(
-            seen.youngest >= timestamp(day.batch_date - {STATE_HORIZON.days}) OR day.batch_date <= done_until,
+            seen.youngest >= timestamp(day.batch_date - {STATE_HORIZON.days}),
             seen,
             struct(greatest(seen.youngest, day.created_at) AS youngest, seen.kept || array(day) AS kept)),
         seen -> seen.kept)"""
-    return keys.selectExpr(*STATE_KEY, f"inline({walk})", f"{batch_id}L AS batch_id")
+    return keys.selectExpr(*STATE_KEY, f"inline({walk})")

@@ -1,16 +1,11 @@
 """Ready-made runs of the streams, which catch up on a snapshot of the lake in several batches."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.predicates import one_of
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
-from tallyhouse.operators.sizing import spread
-from tallyhouse.session import scratch_folder
-from tallyhouse.snapshot import RUN_DATE, open_snapshot
+from tallyhouse.snapshot import open_snapshot
 from tallyhouse.streaming import crm, orders, web
 from tallyhouse.streaming.inbox import Inbox
 from tallyhouse.web.events import ORDER_EVENTS
@@ -40,15 +35,10 @@ def stream_split_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flat_item_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the flat feed's days in three deliveries, restarting after each, and return the stored states."""
+    """Stream the flat feed's messages, in no order, and return the stored states."""
     lake, warehouse = open_snapshot(spark, data_dir)
-    inbox = Inbox(scratch_folder(spark))
-    day = F.to_date("modified_at")
-    early, late = (RUN_DATE - timedelta(days=days) for days in (6, 3))
-    for delivery in (day <= early, (day > early) & (day <= late), day > late):
-        inbox.deliver(spread(lake.messages("flat").where(delivery), "file_path"))
-        states = orders.consume_flat_states(inbox, warehouse)
-    return states.read().drop("batch_id")
+    inbox = Inbox.replaying(lake.messages("flat"), lake.path("order_messages"), BATCHES)
+    return orders.consume_flat_states(inbox, warehouse).read()
 
 
 def stream_crm_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,11 @@ from tallyhouse.streaming.inbox import Inbox
 from tallyhouse.web import events
 from tallyhouse.web.commerce import confirmed_pairs
 
-SEEN_IDS = TableSpec("streamed_daily_ids", month_of="event_day", cluster_by=("event_day",), few_partitions=True)
+# Each batch owns its folders of these two tables, so handling it again overwrites its first attempt.
+SEEN_IDS, BATCH_COUNTS = (
+    TableSpec(name, month_of="event_day", subfolders=("batch_id",), cluster_by=("event_day",), few_partitions=True)
+    for name in ("streamed_daily_ids", "streamed_batch_counts")
+)
 SEEN_MENTIONS = TableSpec(
     "streamed_order_mentions", month_of="event_day", cluster_by=("event_day",), few_partitions=True
 )
@@ -45,11 +49,11 @@ def consume_purchase_pairs(inbox: Inbox, warehouse: Warehouse) -> Table:
 
 
 def _count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Note the events, users and sessions that are new to their day, and recount only those days.
+    """Note and count the events, users and sessions that are new to their day, and add up the batches' counts.
 
-    Each is noted once, so counting needs no distinct, and a resend or a retry changes nothing.
+    Each id is counted by the first batch that has it, so no day is ever counted again.
     """
-    seen, counts = warehouse.table(SEEN_IDS), warehouse.table(DAILY_COUNTS)
+    seen, batch_counts, counts = map(warehouse.table, (SEEN_IDS, BATCH_COUNTS, DAILY_COUNTS))
     with cached(batch) as visits:
         ids = visits.withColumn("kind", F.explode(F.lit(list(COUNTED)))).selectExpr(
             "event_day",
@@ -58,16 +62,24 @@ def _count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
             "IF(kind = 'session', ga_session_id, user_pseudo_id) AS id",
             "IF(kind = 'event', event_timestamp, 0) AS moment",
         )
+        seen.create(ids.selectExpr("*", "0L AS batch_id").schema)
         busy, quiet = _days_by_volume(visits)
+
+        def unseen_on(days: list[date]) -> DataFrame:
+            earlier = seen.read_days(days).where(F.col("batch_id") < batch_id)
+            return distinct_except(ids.where("id IS NOT NULL").where(one_of("event_day", days)), earlier)
+
         # Taken apart, the late rows of quiet days are few enough to be looked up without a shuffle of those days.
-        for days in filter(None, (busy, quiet)):
-            _add_new(seen, ids.where("id IS NOT NULL").where(one_of("event_day", days)), days)
-    recounted = aggregate(
-        seen.read_days(busy + quiet).withColumnRenamed("event_day", "event_date_nk"),
+        seen.overwrite_partitions(unseen_on(busy).union(unseen_on(quiet)).selectExpr("*", f"{batch_id}L AS batch_id"))
+    days, by_kind = busy + quiet, {column: f"count_if(kind = '{kind}')" for kind, column in COUNTED.items()}
+    new_ids = seen.read_days(days).where(F.col("batch_id") == batch_id)
+    batch_counts.overwrite_partitions(aggregate(new_ids, ["event_day", "event_name", "batch_id"], **by_kind))
+    totals = aggregate(
+        batch_counts.read_days(days).withColumnRenamed("event_day", "event_date_nk"),
         ["event_date_nk", "event_name"],
-        **{column: f"count_if(kind = '{kind}')" for kind, column in COUNTED.items()},
+        **{column: f"sum({column})" for column in COUNTED.values()},
     )
-    counts.replace_where(recounted, counts.on_days(busy + quiet))
+    counts.replace_where(totals, counts.on_days(days))
 
 
 def _days_by_volume(visits: DataFrame) -> tuple[list[date], list[date]]:

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse import Warehouse
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.streaming import crm, orders, web
 from tallyhouse.streaming.inbox import Inbox
@@ -82,6 +83,36 @@ def test_the_newest_state_of_a_day_wins_and_then_blocks_for_62_days(lake, wareho
     assert stored == [(1, first), (2, first), (2, third), (3, first), (3, second), (3, third)]
 
 
+def test_one_file_per_trigger_stores_the_same_states_as_one_batch(lake, warehouse):
+    deliveries = [("2025-01-02", "09:00"), ("2025-01-01", "08:00"), ("2025-01-01", "11:00"), ("2025-01-01", "10:00")]
+    inbox = Inbox(lake.path("order_messages"), files_per_batch=1)
+    for day, time_of_day in deliveries:
+        change = {"fk_oms_order_item_state": 4, "updated_at": f"{day} {time_of_day}"}
+        items = [{"id_sales_order_item": 1, "created_at": "2025-01-01", **change}, {"id_sales_order_item": 2, **change}]
+        fill(lake, order_messages=[message(f"{day} {time_of_day}.json", day, {"items": items})])
+        states = orders.consume_flat_states(inbox, warehouse)
+    newest, next_day = at("2025-01-01 11:00"), at("2025-01-02 09:00")
+    assert rows_of(states, "item_id", "updated_at") == [(1, newest), (2, newest), (2, next_day)]
+    assert rows_of(orders.consume_flat_states(Inbox(inbox.path), Warehouse.scratch(lake.spark))) == rows_of(states)
+
+
+def test_one_changed_record_rewrites_one_bucket(lake, warehouse):
+    inbox = Inbox(lake.path("crm_records"))
+    fill(lake, crm_records=[crm_version("Lead", str(number), "2024-01-01", "2024-01-01") for number in range(200)])
+    before = data_files(crm.consume_crm_versions(inbox, warehouse).path)
+    fill(lake, crm_records=[crm_version("Lead", "7", "2024-01-01", "2024-02-01")])
+    table = crm.consume_crm_versions(inbox, warehouse)
+    assert len({Path(name).parent for name in before ^ data_files(table.path)}) == 1 and table.read().count() == 200
+
+
+def test_a_late_event_is_added_to_its_day_without_a_recount(lake, warehouse, events):
+    for users in ("abc", "cd"):
+        fill(lake, web_events=[web_event("view", "2025-01-01", user) for user in users])
+        counts = web.consume_daily_counts(events, warehouse)
+    assert rows_of(warehouse.table(web.BATCH_COUNTS), "batch_id", "number_of_unique_users") == [(0, 3), (1, 1)]
+    assert rows_of(counts, "number_of_unique_users") == [(4,)]
+
+
 def test_an_older_crm_version_never_overwrites_a_newer_one(lake, warehouse):
     inbox = Inbox(lake.path("crm_records"), files_per_batch=1)
     fill(lake, crm_records=[crm_version("Lead", "a", "2023-01-01", "2024-02-01", Status__c="second")])
