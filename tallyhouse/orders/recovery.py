@@ -28,7 +28,7 @@ SHOP_TABLES = {
     "sales_order": {**_ORDER, "fk_sales_order_address_billing": "bigint"},
     "customer": {"id_customer": "bigint", "customer_reference": "string", "created_at": "timestamp"},
     "order_totals": {**flat_feed.TOTALS, "fk_sales_order": "bigint"},
-    "expense": {"id_sales_expense": "bigint", "fk_sales_order": "bigint", "name": "string", "gross_price": "double"},
+    "expense": {**flat_feed.EXPENSE, "fk_sales_order": "bigint"},
     "address": flat_feed.ADDRESS,
     "order_item": {**_ITEM, "sku": "string", "merchant_reference": "string"},
     "state_history": {"fk_sales_order_item": "bigint", "fk_oms_order_item_state": "bigint", "created_at": "timestamp"},
@@ -86,9 +86,8 @@ def joined_orders(source: Mapping[str, DataFrame]) -> DataFrame:
     )
     addresses = source["address"].withColumnRenamed("id_sales_order_address", "fk_sales_order_address_billing")
     totals = source["order_totals"].withColumnRenamed("fk_sales_order", "id_sales_order")
-    expenses = source["expense"].withColumnsRenamed(
-        {"fk_sales_order": "id_sales_order", "name": "expense_name", "gross_price": "expense_gross_price"}
-    )
+    prefixed = {name: f"expense_{name}" for name in flat_feed.EXPENSE if name != "id_sales_expense"}
+    expenses = source["expense"].withColumnsRenamed({"fk_sales_order": "id_sales_order", **prefixed})
     return attach_all(
         source["sales_order"].drop("fk_customer"),
         (customers, "customer_reference"),

@@ -61,6 +61,7 @@ def listing_fact(snapshots: DataFrame) -> DataFrame:
         {
             "scrapping_date_nk": local_date("crawled_at", PROPERTY_OFFSET_HOURS),
             "listing_created_at": local_time("listed_at", PROPERTY_OFFSET_HOURS),
+            "inserted_at": local_time("crawled_at", PROPERTY_OFFSET_HOURS),
             "listing_ageing_day": whole_days("listed_at", "crawled_at"),
         }
     )
@@ -84,4 +85,6 @@ def listing_fact(snapshots: DataFrame) -> DataFrame:
         "listing_ageing_day",
         "listing_url",
         "IF(portal = 'a', 0, 1) AS listing_source_nk",
+        "date(listing_created_at) AS listing_date_nk",
+        "inserted_at",
     )

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.casts import or_default_sql, read_as_sql
 from tallyhouse.operators.cleaning import drop_blank_rows, mark_missing
-from tallyhouse.sources.documents import OPEN_OBJECT, as_text_map, read_pages, spread_members, text_struct
+from tallyhouse.sources.documents import (
+    NUMBER_MARK,
+    OPEN_OBJECT,
+    as_text_map,
+    read_pages,
+    spread_members,
+    text_struct,
+    unmarked,
+)
 
 # The attributes of portal A that the listing fact relies on. Crawls bring further ones.
 PORTAL_A_ATTRIBUTES = (
@@ -48,8 +56,10 @@ _HIT = text_struct(
     building=_NAMED,
     city=_NAMED,
     listed_by=_ENGLISH,
-    _geoloc="map<string, double>",
+    _geoloc="map<string, string>",
 )
+PORTAL_A_PAGE = text_struct(included=f"array<{_ENTRY}>")
+PORTAL_B_PAGE = text_struct(results=f"array<{text_struct(hits=f'array<{_HIT}>')}>")
 
 
 def portal_a_entries(pages: DataFrame) -> DataFrame:
@@ -57,13 +67,13 @@ def portal_a_entries(pages: DataFrame) -> DataFrame:
 
     ``price_text`` is ``'0'`` where the price is given only on request.
     """
-    readable = read_pages(pages, "portal_a", text_struct(included=f"array<{_ENTRY}>"), numbers_as_written=True)
+    readable = read_pages(pages, "portal_a", PORTAL_A_PAGE, numbers_as_written=True, mark=NUMBER_MARK)
     return (
         readable.selectExpr("fetched_at", "inline(document.included)")
         .where("type = 'property'")
         .selectExpr(
             f"{as_text_map('attributes', capital_booleans=True)} AS attributes",
-            "id AS listing_nk",
+            f"{unmarked('id')} AS listing_nk",
             "IF(contains(lower(meta.price_text), 'ask'), '0', '1') AS price_text",
             "fetched_at AS inserted_at",
         )
@@ -78,8 +88,7 @@ def portal_a_listings(entries: DataFrame, attributes: Sequence[str] = ()) -> Dat
 
 def portal_b_listings(pages: DataFrame) -> DataFrame:
     """All-text snapshots of the named search hits, repeats kept, under portal A's column names."""
-    schema = text_struct(results=f"array<{text_struct(hits=f'array<{_HIT}>')}>")
-    readable = read_pages(pages, "portal_b", schema, numbers_as_written=True)
+    readable = read_pages(pages, "portal_b", PORTAL_B_PAGE, numbers_as_written=True)
     areas = "array_compact(neighborhoods.name.en)"
     location = (
         or_default_sql("city.name.en", "unknown_city"),
@@ -103,7 +112,7 @@ def portal_b_listings(pages: DataFrame) -> DataFrame:
         "default_price": "price",
         "price_period_label": "'AED'",
         "location_tree_path": f"concat_ws(',', {', '.join(location)})",
-        "coordinates": "to_json(_geoloc)",
+        "coordinates": "to_json(transform_values(_geoloc, (axis, degrees) -> try_cast(degrees AS double)))",
         "broker_id": "agent.name.en",
         "agent_id": "coalesce(agent_profile.id, '-9999')",
         "listed_by": "coalesce(listed_by.en, 'unknown')",

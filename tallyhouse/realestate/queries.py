@@ -52,12 +52,12 @@ def reload_registry_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_listings_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build portal A's listing fact: one typed row per priced listing and crawl."""
-    return jobs.build_listing_fact(*open_snapshot(spark, data_dir), portals=["a"]).read()
+    return _listing_fact_of(spark, data_dir, "a")
 
 
 def fact_listings_b(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build portal B's listing fact in the same shape, with a bedroom bucket."""
-    return jobs.build_listing_fact(*open_snapshot(spark, data_dir), portals=["b"]).read()
+    return _listing_fact_of(spark, data_dir, "b")
 
 
 def fact_property_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,11 @@ def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.read()
 
 
+def _listing_fact_of(spark: SparkSession, data_dir: str, portal: jobs.Portal) -> DataFrame:
+    fact = jobs.build_listing_fact(*open_snapshot(spark, data_dir), portals=[portal])
+    return fact.read().drop("listing_date_nk", "inserted_at")
+
+
 def _registry_records(lake: Lake, name: str) -> DataFrame:
     dataset = registry.DATASETS[name]
     pages = materialize(registry.usable_pages(lake.table("api_pages"), dataset))

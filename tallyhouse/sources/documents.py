@@ -11,13 +11,15 @@ from tallyhouse.operators.sizing import fetch_metadata, spread
 # The schema of an object whose keys are not known in advance.
 OPEN_OBJECT = "map<string, variant>"
 MAX_COLUMNS = 20_000
+# Tells a number that was quoted here from a text. Unicode sets this code point aside for such internal use.
+NUMBER_MARK = "\ufdd0"
 
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_misfit')"""
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRACTION = r"-?(?:0|[1-9]\d*)(?=\.\d|[eE][+-]?\d)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-# Everything up to the next member whose value has a fraction or an exponent, and then that value.
-_NEXT_FRACTION = rf'\G((?:[^":]++|{_STRING}|:(?!\s*{_FRACTION}))*+:\s*)({_FRACTION})'
+# Everything up to the next value that has a fraction or an exponent, and then that value.
+_NEXT_FRACTION = rf'\G((?:[^":,\[]++|{_STRING}|[:,\[](?!\s*{_FRACTION}))*+[:,\[]\s*)({_FRACTION})'
 
 
 def text_struct(names: Iterable[str] = (), /, **nested: str) -> str:
@@ -26,31 +28,43 @@ def text_struct(names: Iterable[str] = (), /, **nested: str) -> str:
     return "struct<" + ", ".join(f"{quoted(name)}: {kind}" for name, kind in fields.items()) + ">"
 
 
-def parse_bodies(frame: DataFrame, schema: str, numbers_as_written: bool = False) -> DataFrame:
+def parse_bodies(frame: DataFrame, schema: str, numbers_as_written: bool = False, mark: str = "") -> DataFrame:
     """Add ``document``: the column ``body`` read with ``schema``, or null if it is not one JSON object.
 
     A field of the wrong shape is null and spoils nothing else. Declare leaves as text and convert
     them afterwards, so that quoted and bare numbers read alike. With ``numbers_as_written``,
-    ``1.50`` reads as ``'1.50'`` rather than ``'1.5'``.
+    ``1.50`` reads as ``'1.50'`` rather than ``'1.5'``, because it is quoted first. Where values stay
+    JSON, pass ``NUMBER_MARK`` as ``mark`` and let :func:`unmarked` take those quotes off again.
     """
-    body = f"regexp_replace(body, r'{_NEXT_FRACTION}', '$1\"$2\"')" if numbers_as_written else "body"
-    # Spark's parsers ignore text after the first value; only a clean body lets them reach "complete".
-    wrapped = f"""concat('{{"document":', {body}, ',"complete":true}}')"""
-    quick = f"from_json({wrapped}, 'document {schema}, complete boolean, _misfit string', {_STRICT})"
     # The quick parser can lose sound fields after one of the wrong shape. Such bodies are read again.
     careful = "try_variant_get(try_parse_json(_misfit), '$.{}', '{}')".format
     document = f"""CASE
         WHEN _misfit IS NULL THEN IF(complete, document, NULL)
         WHEN {careful("complete", "boolean")} THEN {careful("document", schema)} END"""
-    # Filters cannot be pushed through a generator, so they never repeat the parsing.
-    opened = frame.selectExpr("*", f"inline_outer(array({quick}))")
+    opened = quick_parse(frame, schema, numbers_as_written, mark)
     return opened.selectExpr("* EXCEPT (document, complete, _misfit)", f"explode(array({document})) AS document")
 
 
-def read_pages(pages: DataFrame, api: str, schema: str, numbers_as_written: bool = False) -> DataFrame:
+def quick_parse(frame: DataFrame, schema: str, numbers_as_written: bool = False, mark: str = "") -> DataFrame:
+    """Add ``document``, whether the body is ``complete``, and the ``_misfit`` text if it does not fit ``schema``."""
+    body = f"regexp_replace(body, r'{_NEXT_FRACTION}', '$1\"{mark}$2\"')" if numbers_as_written else "body"
+    # Spark's parsers ignore text after the first value; only a clean body lets them reach "complete".
+    wrapped = f"""concat('{{"document":', {body}, ',"complete":true}}')"""
+    quick = f"from_json({wrapped}, 'document {schema}, complete boolean, _misfit string', {_STRICT})"
+    # Filters cannot be pushed through a generator, so they never repeat the parsing.
+    return frame.selectExpr("*", f"inline_outer(array({quick}))")
+
+
+def read_pages(pages: DataFrame, api: str, schema: str, numbers_as_written: bool = False, mark: str = "") -> DataFrame:
     """The successful, readable responses of one API. Failed and cut pages are skipped."""
     answered = spread(pages.where(f"api = {literal(api)} AND status_code = 200"), "page_id")
-    return parse_bodies(answered, schema, numbers_as_written).where("document IS NOT NULL").drop("body")
+    return parse_bodies(answered, schema, numbers_as_written, mark).where("document IS NOT NULL").drop("body")
+
+
+def unmarked(text: str) -> str:
+    """SQL for a value, or a JSON text, with its marked numbers as they were written."""
+    unquoted = f"""replace(regexp_replace({text}, '"{NUMBER_MARK}([^"]*)"', '$1'), '{NUMBER_MARK}', '')"""
+    return f"IF(contains({text}, '{NUMBER_MARK}'), {unquoted}, {text})"
 
 
 def as_text_map(members: str, objects: bool = True, capital_booleans: bool = False) -> str:
@@ -64,7 +78,7 @@ def as_text_map(members: str, objects: bool = True, capital_booleans: bool = Fal
     text = f"""CASE
         WHEN json = 'null' THEN NULL
         WHEN {capital_booleans} AND json IN ('true', 'false') THEN initcap(json)
-        WHEN NOT startswith(json, '"') THEN json
+        WHEN NOT startswith(json, '"') OR startswith(json, '"{NUMBER_MARK}') THEN {unmarked("json")}
         WHEN contains(json, r'\\') THEN string(parse_json(json))
         ELSE btrim(json, '"') END"""
     return f"transform_values({written}, (key, json) -> {text})"

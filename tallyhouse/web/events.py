@@ -24,7 +24,11 @@ ShardKind = Literal["final", "intraday"]
 FINAL_SHARD_LAG = timedelta(days=2)
 EVENT_TIME = "timestamp_micros(event_timestamp)"
 EVENT_KEY = ("event_name", "event_timestamp", "user_pseudo_id")
+SESSION_KEY = ("user_pseudo_id", "ga_session_id")
 ORDER_EVENTS = ("purchase", "Order")
+ORDER_CLUSTER_KEYS = {"purchase": ("transaction_id", *SESSION_KEY), "Order": ("order_id", *SESSION_KEY)}
+# The columns that a load adds to the flattened events.
+LOAD_COLUMNS = ("inserted_at", "shard_kind", "event_folder", "shard_month")
 
 # Column names for the fields of the export that the models use.
 ATTRIBUTES = {
@@ -42,13 +46,32 @@ PARAMETERS = ("ga_session_id", "page_location", "campaign", "campaign_id", "tran
 class Flattening:
     """What to keep of an event: fields of the export, fields of its item list, and parameters.
 
-    An event that ``parameters_by_event`` names keeps its own list instead of ``parameters``.
+    An event that ``parameters_by_event`` names keeps its own list instead of ``parameters``. Likewise, its
+    files are sorted by its own ``cluster_keys_by_event`` or else by ``cluster_keys``, so lookups by them skip most rows.
     """
 
     attributes: Mapping[str, str] = field(default_factory=ATTRIBUTES.copy)
     item_attributes: Sequence[str] = ("item_id",)
     parameters: Sequence[str] = PARAMETERS
     parameters_by_event: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    cluster_keys: Sequence[str] = SESSION_KEY
+    cluster_keys_by_event: Mapping[str, Sequence[str]] = field(default_factory=ORDER_CLUSTER_KEYS.copy)
+
+    def clustering(self) -> list[str]:
+        """SQL for a row's first, second and further cluster keys. Keys that are not kept are passed over."""
+        kept = {*self.columns(), *EVENT_KEY}
+
+        def key_at(keys: Sequence[str], place: int) -> str:
+            return f"string({quoted(keys[place])})" if place < len(keys) and keys[place] in kept else "string(NULL)"
+
+        def of_row(place: int) -> str:
+            key = key_at(self.cluster_keys, place)
+            for event, keys in self.cluster_keys_by_event.items():
+                key = f"IF(event_name = {literal(event)}, {key_at(keys, place)}, {key})"
+            return key
+
+        depth = max(map(len, [self.cluster_keys, *self.cluster_keys_by_event.values()]))
+        return [*map(of_row, range(depth)), "event_timestamp"]
 
     def allowed_keys(self) -> str:
         """SQL for the list of parameters that a row's event keeps."""
@@ -61,7 +84,7 @@ class Flattening:
         """SQL for each kept column. A parameter that is named like another column gets a trailing ``_``."""
         fixed = {**self.attributes, **{name: f"get(array_compact(items.{name}), 0)" for name in self.item_attributes}}
         keys = dict.fromkeys(chain(self.parameters, *self.parameters_by_event.values()))
-        names = free_names(map(snake_name, keys), taken=[*fixed, *EVENT_KEY, "event_date", "shard_kind", "inserted_at"])
+        names = free_names(map(snake_name, keys), taken=[*fixed, *EVENT_KEY, "event_date", *LOAD_COLUMNS])
         values = (f"IF(array_contains({self.allowed_keys()}, {literal(key)}), {parameter(key)}, NULL)" for key in keys)
         return fixed | dict(zip(names, values))
 

@@ -4,10 +4,11 @@ Without ``event_names`` a job covers all events, and without a look-back all of
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Grain, Lookback, days_from, local_date, window_start
@@ -27,10 +28,9 @@ Breakdown = Literal["platform", "channel", "page", "page_and_traffic"]
 Source = Literal["export", "event_tables"]
 
 # Each event's folder is a Parquet table of its own, laid out by month. Provisional rows are kept
-# apart, so replacing them every day never rewrites the month's final rows.
-EVENT_TABLES = TableSpec(
-    "web_events", ("event_name", "shard_kind"), "event_timestamp", cluster_by=("event_date", "event_timestamp")
-)
+# apart, so replacing them every day never rewrites the month's final rows. The folders of the
+# shards' months let a load find its day without opening older files.
+EVENT_TABLES = TableSpec("web_events", ("event_folder", "shard_kind"), "event_timestamp", subfolders=("shard_month",))
 EVENT_LOG = TableSpec("web_event_log", ("event_date",), cluster_by=("event_name", "event_timestamp"))
 FACT_TRANSACTIONS = TableSpec("fact_web_transactions", month_of="event_date_nk")
 USER_SKETCHES = TableSpec("web_user_sketches", month_of="event_date_nk")
@@ -44,10 +44,17 @@ def final_visits(lake: Lake, event_names: Sequence[str] | None = None, since: da
 def stored_visits(warehouse: Warehouse, event_names: Sequence[str] | None, since: date | None) -> DataFrame:
     """Visits from the event tables. An event that came in several loads counts once."""
     stored = warehouse.table(EVENT_TABLES).read(since and since - timedelta(days=1))
-    merged = events.merge_repeats(stored.where(one_of("event_name", event_names)))
+    merged = events.merge_repeats(stored.where(in_event_folders(event_names)))
     return merged.withColumn("event_day", local_date("event_timestamp")).where(in_range("event_day", since))
 
 
+def in_event_folders(event_names: Sequence[str] | None) -> Column:
+    """A condition on the event tables that opens only the folders of some events, or of all."""
+    if event_names is None:
+        return F.lit(True)
+    return F.col("event_folder").isin([_event_folder(F.lit(name)) for name in event_names])
+
+
 def due_days(kind: ShardKind, run_date: date) -> tuple[date, date]:
     """A daily run finds provisional shards for yesterday and today, and the final one of the day before."""
     if kind == "intraday":
@@ -73,15 +80,20 @@ def load_web_events(
     Appending a day that is stored already replaces it, which is also how a final shard supersedes
     a provisional one. Use ``per_shard`` when single days of the range will be loaded again.
     """
-    chosen = one_of("event_name", event_names)
-    shards = events.shards(lake.table("web_events"), kind, first_day, last_day).where(chosen)
-    rows = stamp(events.flatten(shards, keep, per_shard), run_at, first=True).withColumn("shard_kind", F.lit(kind))
-    table = warehouse.table(EVENT_TABLES)
+    shards = events.shards(lake.table("web_events"), kind, first_day, last_day).where(one_of("event_name", event_names))
+    folders = {
+        "shard_kind": F.lit(kind),
+        "event_folder": _event_folder(F.col("event_name")),
+        "shard_month": F.expr("event_date div 100"),
+    }
+    rows = stamp(events.flatten(shards, keep, per_shard), run_at, first=True).withColumns(folders)
+    table = warehouse.table(replace(EVENT_TABLES, cluster_by=keep.clustering()))
     if mode == "replace":
-        table.upsert(rows, ["event_name"])
+        table.upsert(rows, ["event_folder"])
     else:
         first, last = (day and int(events.shard_name(day)) for day in (first_day, last_day))
-        table.replace_where(rows, chosen & in_range("event_date", first, last))
+        months = in_range("shard_month", first and first // 100, last and last // 100)
+        table.replace_where(rows, in_event_folders(event_names) & months & in_range("event_date", first, last))
     return table
 
 
@@ -156,6 +168,11 @@ def build_user_sketches(lake: Lake, warehouse: Warehouse, *, run_date: date, loo
     return restate(warehouse.table(USER_SKETCHES), sketches, since)
 
 
+def _event_folder(name: Column) -> Column:
+    """An empty folder name would be read back as null, so it is escaped, and so are the names that look escaped."""
+    return F.when((name == "") | name.startswith("_"), F.concat(F.lit("_"), name)).otherwise(name)
+
+
 def _visits(
     lake: Lake, warehouse: Warehouse, source: Source, event_names: Sequence[str] | None, since: date | None
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.web import audiences, commerce, events, funnels, inventory, jobs
 
 def ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all final shards into one table per event name and return them together."""
-    return jobs.load_web_events(*open_snapshot(spark, data_dir), run_at=RUN_AT).read().drop("inserted_at", "shard_kind")
+    return jobs.load_web_events(*open_snapshot(spark, data_dir), run_at=RUN_AT).read().drop(*events.LOAD_COLUMNS)
 
 
 def restate_late_web_events(spark: SparkSession, data_dir: str) -> DataFrame:

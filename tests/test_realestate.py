@@ -10,7 +10,8 @@ import pytest
 from tallyhouse import Lookback
 from tallyhouse.operators.profile import column_history
 from tallyhouse.plans.runs import listing_run
-from tallyhouse.realestate import jobs, market, price_model
+from tallyhouse.realestate import jobs, market, portals, price_model
+from tallyhouse.sources.documents import quick_parse
 from tests.support import at, fill, page, rows_of, stopping_before_write_to
 
 
@@ -149,3 +150,19 @@ def test_the_price_model_beats_the_median_rate_and_never_sees_held_out_prices(la
     fill(lake, listing_snapshots=[listing(number, "2024-12-01", mistyped=True) for number in range(1000, 1500)])
     price_model.estimate_prices(lake, warehouse, holdout_from=date(2024, 11, 23))
     assert rows_of(estimates, "listing_nk", "is_holdout", "price", "predicted_price")[:361] == first_run
+
+
+def test_nested_numbers_stay_numbers_as_written(lake, warehouse):
+    attributes = '{"name": "n", "size": 1.50, "plans": [{"area":12.50,"label":"7.5"},[2.0,-1e3,4]]}'
+    body = f'{{"included": [{{"type": "property", "id": 7.0, "attributes": {attributes}}}]}}'
+    fill(lake, api_pages=[page("portal_a", "2025-01-01", body)])
+    stored = rows_of(jobs.load_listings(lake, warehouse, portal="a"), "listing_nk", "size", "plans")
+    assert stored == [("7.0", "1.50", '[{"area":12.50,"label":"7.5"},[2.0,-1e3,4]]')]
+
+
+def test_a_sound_page_with_coordinates_needs_no_second_parse(lake, warehouse):
+    hit = {"id": 1, "name": {"en": "n"}, "price": 1.5, "_geoloc": {"lat": 25.25, "lng": 55}}
+    fill(lake, api_pages=[page("portal_b", "2025-01-01", {"results": [{"hits": [hit]}]})])
+    parsed = quick_parse(lake.table("api_pages"), portals.PORTAL_B_PAGE, numbers_as_written=True)
+    assert rows_of(parsed, "complete", "_misfit") == [(True, None)]
+    assert rows_of(jobs.load_listings(lake, warehouse, portal="b"), "coordinates") == [('{"lat":25.25,"lng":55.0}',)]

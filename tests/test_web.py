@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -52,7 +53,7 @@ def test_flattening_merges_rows_and_later_loads_add_parameters(spark, lake, ware
         ("buy", None, None, None, "TEN"),
         ("view", "a", "1", "P", None),
     ]
-    own_table = spark.read.parquet(f"{table.path}/event_name=view")
+    own_table = spark.read.parquet(f"{table.path}/event_folder=view")
     assert own_table.columns[0] == "inserted_at" and own_table.count() == 1
 
 
@@ -68,6 +69,27 @@ def test_an_event_can_keep_parameters_of_its_own(lake, warehouse):
     assert rows_of(table, *columns) == [("buy", "1", None, None), ("view", "1", None, None)]
 
 
+def test_every_event_name_survives_and_files_are_sorted_by_their_events_keys(spark, lake, warehouse):
+    names = ["", "Order", "_", "__HIVE_DEFAULT_PARTITION__"]
+    buyers = [("b", "S--1"), ("c", "S--3"), ("a", "S--2")]
+    fill(lake, web_events=[web_event(name, "2025-01-01", user, order_id=n) for name in names for user, n in buyers])
+    jobs.load_web_events(lake, warehouse, run_at=RUN_AT)
+    table = jobs.load_web_events(lake, warehouse, run_at=RUN_AT, event_names=[""])
+    assert rows_of(table.read().groupBy("event_name").count()) == [(name, 3) for name in names]
+    for folder, users in (("Order", "bac"), ("_", "abc")):
+        rows = spark.read.parquet(f"{table.path}/event_folder={folder}").collect()
+        assert "".join(row["user_pseudo_id"] for row in rows) == users
+
+
+def test_loading_a_day_opens_no_file_of_an_earlier_month_of_shards(lake, warehouse):
+    fill(lake, web_events=[web_event("view", "2024-12-30", "u", shard, campaign="c") for shard in ("20241230", "20250102")])
+    table = jobs.load_web_events(lake, warehouse, run_at=RUN_AT, per_shard=True)
+    (december,) = (name for name in data_files(table.path) if "shard_month=202412" in name)
+    Path(table.path, december).write_bytes(b"damaged on purpose")
+    jobs.load_web_events(lake, warehouse, run_at=RUN_AT, first_day=date(2025, 1, 2), per_shard=True)
+    assert rows_of(table.read().where("shard_month = 202501"), "event_date") == [(20250102,)]
+
+
 def test_a_final_shard_supersedes_the_provisional_one_even_if_it_is_missing(lake, warehouse):
     fill(
         lake,
@@ -146,7 +168,7 @@ def test_a_purchase_seen_again_inside_the_window_keeps_its_one_row(lake, warehou
         web_events=[
             web_event("purchase", "2025-01-02", "u", transaction_id="S--1"),
             web_event("purchase", "2025-01-02", None, transaction_id="S--2"),
-            web_event("Order", "2024-12-01", "from order", order_id="S--2"),
+            web_event("Order", "2023-12-01", "from order", order_id="S--2"),
             web_event("Order", "2025-01-02", "u", order_id="S--3"),
             web_event("purchase", "2025-01-02", "u", transaction_id="junk"),
         ],
