@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.crm import lead_model, records, reports, sync
+from tallyhouse.crm import history, lead_model, records, reports, sync
 from tallyhouse.operators.cleaning import stack_as
 from tallyhouse.snapshot import RUN_AT, RUN_DATE, open_snapshot
 from tallyhouse.sources.lake import Lake
@@ -27,6 +27,12 @@ def sync_crm_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def crm_field_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync only the tracked fields of each object, and return every change of one of them."""
+    changes, *_ = history.track_fields(*open_snapshot(spark, data_dir), run_at=RUN_AT)
+    return changes.read()
+
+
 def crm_keyset_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record of the last five years with its page of 2,000 and its position there."""
     return records.keyset_pages(_versions(spark, data_dir), cursor=RUN_AT - sync.FIRST_LOAD_SPAN)

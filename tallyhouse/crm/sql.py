@@ -1,5 +1,6 @@
 """The results of the CRM queries, restated in DuckDB SQL."""
 
+from tallyhouse.crm.history import TRACKED_FIELDS
 from tallyhouse.sources.sql import member
 
 _MONEY = "DECIMAL(18, 2)"
@@ -92,3 +93,15 @@ SELECT above AS user_id, top_user_id, depth, count(DISTINCT member) AS team_size
 FROM chains LEFT JOIN levels ON id = above LEFT JOIN {_BOOKINGS} ON {member("doc", "OwnerId")} = member
 GROUP BY ALL
 """
+
+_TRACKED = ", ".join(str((name, field)) for name, fields in TRACKED_FIELDS.items() for field in fields)
+
+FIELD_CHANGES = f"""
+SELECT *, lead(changed_at) OVER (PARTITION BY object_name, record_id, field_name ORDER BY changed_at) AS valid_to
+FROM (
+    SELECT object_name, record_id, field_name, seen_at AS changed_at,
+        lag(new_value) OVER (PARTITION BY object_name, record_id, field_name ORDER BY seen_at) AS old_value, new_value
+    FROM (SELECT *, json_extract_string(try_cast(body AS JSON), field_name) AS new_value
+          FROM crm_records JOIN (VALUES {_TRACKED}) tracked(object_name, field_name) USING (object_name)))
+WHERE old_value IS DISTINCT FROM new_value
+"""

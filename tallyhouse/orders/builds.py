@@ -7,17 +7,20 @@ replaces a tenant's table, an empty result is taken for missing input and leaves
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog.builds import current_products
 from tallyhouse.functions.dates import SHOP_OFFSET_HOURS, Lookback, midnight, window_start
 from tallyhouse.functions.predicates import in_range, one_of
+from tallyhouse.operators.joins import KeySet
 from tallyhouse.orders import item_fact, tables
 from tallyhouse.orders.insights import revenue_cohorts
 from tallyhouse.orders.mappings import used_states
 from tallyhouse.orders.order_fact import SPLIT_FROM, order_dates, order_fact, with_date_keys
 from tallyhouse.orders.shop import Shop, stored_orders, stored_states
 from tallyhouse.sinks.maintenance import restate
+from tallyhouse.sinks.marks import MarkLog
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
@@ -70,12 +73,27 @@ def build_item_fact(
 ) -> Table:
     """Build or restate the full item fact over both feeds."""
     since = window_start(run_at.date(), lookback)
-    shop = Shop.load(lake, warehouse, tenants).ordered_since(since)
-    lifecycles = item_fact.item_lifecycles(shop, lake.sheet("status"), run_at, current_products(lake, warehouse))
-    rows = item_fact.item_fact(lifecycles, lake.sheet("cities"), lake.sheet("customers"))
+    rows = _item_rows(Shop.load(lake, warehouse, tenants).ordered_since(since), lake, warehouse, run_at)
     return restate(warehouse.table(tables.FACT_ITEMS), rows, since, business_type=tenants)
 
 
+def update_item_fact(lake: Lake, warehouse: Warehouse, *, run_at: datetime) -> Table:
+    """Restate the items of every purchase, however old, that has gained a row since this job last ran.
+
+    Its first run builds the whole fact. Other items keep the durations and mappings of their last build.
+    """
+    shop, table = Shop.load(lake, warehouse), warehouse.table(tables.FACT_ITEMS)
+    marks = MarkLog(warehouse, table.name, ["feed", *tables.TENANT])
+    batch = marks.next_batch(shop.order_keys("inserted_at").withColumnRenamed("inserted_at", "modified_at"))
+    if not marks.table.exists():
+        build_item_fact(lake, warehouse, run_at=run_at)
+    elif not batch.is_empty:
+        purchases = shop.whole_purchases(batch.files)
+        table.replace_keys(_item_rows(shop.of_orders(purchases), lake, warehouse, run_at), KeySet(purchases))
+    marks.commit(batch, run_at)
+    return table
+
+
 def build_item_lifecycles(
     lake: Lake,
     warehouse: Warehouse,
@@ -144,3 +162,8 @@ def build_revenue_cohorts(
     table = warehouse.table(tables.FACT_COHORTS_OF_BOTH_FEEDS if include_split else tables.FACT_REVENUE_COHORTS)
     table.replace_where(rows, in_range("order_month", since) & one_of("business_type", tenants))
     return table
+
+
+def _item_rows(shop: Shop, lake: Lake, warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    lifecycles = item_fact.item_lifecycles(shop, lake.sheet("status"), run_at, current_products(lake, warehouse))
+    return item_fact.item_fact(lifecycles, lake.sheet("cities"), lake.sheet("customers"))

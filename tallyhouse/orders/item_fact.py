@@ -28,6 +28,8 @@ CANCELLED_SPLIT = 32
 SPLIT_COUNTRY = 111
 UNKNOWN_COUNTRY = -9999
 
+# A split item has no id of its own, and gets its product's id added to this.
+SPLIT_ID_BASE = "CAST(fk_sales_order AS decimal(20, 0)) * 1000000000"
 IS_LIVE = "lowest_rank > 0"
 FLAGS = {
     "if_cancelled": "lowest_rank = 0",
@@ -241,11 +243,10 @@ def _with_outcome(items: DataFrame, status_sheet: DataFrame, run_at: datetime) -
     closed = f"highest_rank = 5 AND lowest_rank > 0 AND changed_at < TIMESTAMP '{settled_before}'"
     start = _by_feed("line_created_at", "order_created_at")
     end = f"IF(lowest_rank > 0 AND highest_rank < 5, TIMESTAMP '{run_at.isoformat()}', changed_at)"
-    packed_id = "CAST(fk_sales_order AS decimal(20, 0)) * 1000000000 + item_id"
     outcome = {
         "state_id": f"IF({closed}, IF(business_type = 'b2c', closed_id, {CLOSED_WHOLESALE}), state_id)",
         "state_name": f"IF({closed}, 'closed', state_name)",
-        "id_sales_order_item": _by_feed("string(item_id)", f"string({packed_id})"),
+        "id_sales_order_item": _by_feed("string(item_id)", f"string({SPLIT_ID_BASE} + item_id)"),
         "coupon_code": _by_feed("cart_note", "discount_type"),
         **{flag: f"int({condition})" for flag, condition in FLAGS.items()},
     }

@@ -1,12 +1,15 @@
 """Ready-made runs of the order jobs over a snapshot of the lake."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog.builds import current_products
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import union_by_name
-from tallyhouse.orders import builds, insights, integrity, item_fact, loads, recovery, split_feed
+from tallyhouse.orders import baskets, builds, expenses, insights, integrity, item_fact, loads, recovery, split_feed
 from tallyhouse.orders.shop import ORDER_KEY, Shop, stored_orders, stored_states
+from tallyhouse.session import run_together
 from tallyhouse.snapshot import RUN_AT, RUN_DATE, open_snapshot
 
 _ITEM = ("business_type", "feed", "fk_sales_order", "item_id")
@@ -178,3 +181,16 @@ def merchant_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many items moved from each state to each other, and how many hours that took."""
     return insights.state_transitions(stored_states(*open_snapshot(spark, data_dir)))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that are bought in the same orders, with support, confidence and lift."""
+    return baskets.product_pairs(Shop.load(*open_snapshot(spark, data_dir)))
+
+
+def shipping_charges_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the flat orders, backfill the older ones, and total the expenses of both per month."""
+    lake, warehouse = open_snapshot(spark, data_dir)
+    load_messages = partial(loads.load_order_feed, lake, warehouse, feed="flat", run_at=RUN_AT, parts=["orders"])
+    run_together(spark, [load_messages, partial(recovery.backfill_orders, lake, warehouse)])
+    return expenses.monthly_charges(expenses.stored_expenses(warehouse))

@@ -94,13 +94,17 @@ class Shop:
         """Narrow to what the facts dated from the local day ``first`` on are made of."""
         if first is None:
             return self
-        return self.of_orders(self.where(F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS)).order_keys())
+        recent = self.where(F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS))
+        return self.of_orders(self.whole_purchases(recent.order_keys()))
+
+    def whole_purchases(self, rows: DataFrame) -> DataFrame:
+        """The order keys of ``rows``, with those of their parents and of all children of either."""
+        keys = materialize(rows.select(*ORDER_KEY).distinct())
+        return self._with_relatives(self._with_relatives(keys, "up"), "down")
 
     def of_orders(self, keys: DataFrame) -> "Shop":
-        """Narrow to all rows, however old, of some orders and of the other parts of their purchases."""
-        keys = materialize(keys.select(*ORDER_KEY).distinct())
-        purchases = self._with_relatives(self._with_relatives(keys, "up"), "down")
-        headers, lines = KeySet(self._with_relatives(purchases, "up")), KeySet(purchases)
+        """Narrow to all rows of some orders, however old, and to their parents' headers."""
+        headers, lines = KeySet(self._with_relatives(keys, "up")), KeySet(keys)
         orders = headers.members(self._keyed()).drop("fk_sales_order")
         return Shop(orders, lines.members(self.items), lines.members(self.states))
 

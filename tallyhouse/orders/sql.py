@@ -1,6 +1,8 @@
 """The results of the order queries, restated in DuckDB SQL."""
 
 from tallyhouse.catalog.sql import PRODUCT_DIMENSION
+from tallyhouse.functions.naming import camel_name
+from tallyhouse.orders.expenses import AMOUNTS
 from tallyhouse.sources.sql import csv_table, documents, member, sheet
 
 FLAT_MESSAGES = documents("order_messages", "feed = 'flat' AND file_path LIKE '%json'")
@@ -505,3 +507,46 @@ FROM (
     WINDOW w AS (PARTITION BY business_type, feed, fk_sales_order, item_id ORDER BY entered, state_id))
 WHERE from_state_id IS NOT NULL GROUP BY ALL
 """
+
+PRODUCT_PAIRS = """
+WITH contents AS (
+    SELECT DISTINCT i.business_type, i.feed, fk_sales_order, upper(sku) AS sku
+    FROM shop_order_items i JOIN shop_orders o USING (business_type, feed)
+    WHERE fk_sales_order = id_sales_order AND NOT is_test AND fk_parent_order IS NULL AND sku IS NOT NULL
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY business_type, sku) AS baskets,
+        count(DISTINCT (feed, fk_sales_order)) OVER (PARTITION BY business_type) AS total
+    FROM contents
+)
+SELECT business_type, a.sku AS sku_a, b.sku AS sku_b, count(*) AS pair_baskets, a.baskets AS baskets_a,
+    b.baskets AS baskets_b, count(*) / a.total AS support, count(*) / a.baskets AS confidence_a,
+    count(*) / b.baskets AS confidence_b, count(*) * a.total / (a.baskets * b.baskets) AS lift
+FROM counted a JOIN counted b USING (business_type, feed, fk_sales_order)
+WHERE a.sku < b.sku GROUP BY business_type, a.sku, b.sku, a.baskets, b.baskets, a.total HAVING count(*) >= 2
+"""
+
+
+def _shipping(field: str, kind: str) -> str:
+    spellings = (member("doc", f"shipping_expense[0].{name}", kind) for name in (field, camel_name(field)))
+    return f"coalesce({', '.join(spellings)}) AS {field}"
+
+
+_EXPENSE_FIELDS = {"id_sales_expense": "BIGINT", "name": "VARCHAR", **dict.fromkeys(AMOUNTS, "DOUBLE")}
+
+MONTHLY_CHARGES = f"""
+WITH charged AS (
+    SELECT 'message' AS origin, business_type, {member("doc", "order.created_at", "TIMESTAMP")} AS created_at,
+        {member("doc", "order.currency_iso_code")} AS currency_iso_code,
+        {", ".join(_shipping(field, kind) for field, kind in _EXPENSE_FIELDS.items())}
+    FROM {_NEW_FLAT_MESSAGES}
+    UNION ALL
+    SELECT 'backfill', 'b2c', created_at, currency_iso_code, {", ".join(_EXPENSE_FIELDS)}
+    FROM {_SALES_ORDERS} JOIN {_shop_table("expense", fk_sales_order="BIGINT", **_EXPENSE_FIELDS)}
+        ON fk_sales_order = id_sales_order
+)
+SELECT origin, business_type, date_trunc('month', created_at + INTERVAL 3 HOUR)::DATE AS order_month, currency_iso_code,
+    name AS expense_name, count(*) AS expense_count, {", ".join(f"sum({name}) AS {name}" for name in AMOUNTS)}
+FROM (SELECT max(COLUMNS(*)) FROM charged WHERE id_sales_expense IS NOT NULL
+      GROUP BY origin, business_type, id_sales_expense)
+GROUP BY ALL
+"""

@@ -15,18 +15,18 @@ from tallyhouse.crm.records import keyset_pages
 from tallyhouse.crm.sync import FIRST_LOAD_SPAN
 from tallyhouse.functions.predicates import one_of
 from tallyhouse.marketing import ads, attribution, installs, mailings
-from tallyhouse.orders import insights, integrity
+from tallyhouse.orders import baskets, expenses, insights, integrity
 from tallyhouse.orders.item_fact import item_lifecycles
 from tallyhouse.orders.shop import Shop, stored_orders, stored_states
 from tallyhouse.realestate import market
-from tallyhouse.realestate.jobs import REGISTRY, stored_snapshots
+from tallyhouse.realestate.jobs import FACT_LISTINGS, REGISTRY, stored_snapshots
 from tallyhouse.realestate.listing_fact import listing_fact
 from tallyhouse.realestate.registry import transaction_fact
 from tallyhouse.session import run_together
 from tallyhouse.sinks.table import Table
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
-from tallyhouse.web import audiences, commerce, events, inventory
+from tallyhouse.web import audiences, commerce, events, inventory, journeys
 from tallyhouse.web.jobs import USER_SKETCHES, final_visits
 
 
@@ -52,6 +52,7 @@ def analyses(lake: Lake, warehouse: Warehouse, run_at: datetime, web_tenant: str
     orders, snapshots = partial(stored_orders, lake, warehouse), partial(stored_snapshots, lake, warehouse)
     visits, crm = partial(final_visits, lake), partial(lake.table, "crm_records")
     sales, rents = warehouse.table(REGISTRY["sales"]).read, warehouse.table(REGISTRY["rents"]).read
+    listings = warehouse.table(FACT_LISTINGS).read
 
     def final_shards() -> DataFrame:
         return events.shards(lake.table("web_events"), "final")
@@ -67,6 +68,8 @@ def analyses(lake: Lake, warehouse: Warehouse, run_at: datetime, web_tenant: str
         "merchant_fulfilment": lambda: insights.merchant_fulfilment(flat_items()),
         "state_transitions": lambda: insights.state_transitions(stored_states(lake, warehouse)),
         "faulty_orders": lambda: integrity.faulty_orders(Shop.load(lake, warehouse)),
+        "product_pairs": lambda: baskets.product_pairs(Shop.load(lake, warehouse)),
+        "monthly_charges": lambda: expenses.monthly_charges(expenses.stored_expenses(warehouse)),
         "price_history": lambda: price_history(catalog_loads(lake, warehouse)),
         "item_funnel": lambda: commerce.item_funnel(final_shards()),
         "order_reconciliation": lambda: commerce.reconcile_orders(visits(), web_orders()),
@@ -77,11 +80,13 @@ def analyses(lake: Lake, warehouse: Warehouse, run_at: datetime, web_tenant: str
         "shard_lateness": lambda: inventory.shard_lateness(final_shards()),
         "network_value": lambda: installs.network_value(attribution.stored_events(lake, warehouse)),
         "campaign_returns": lambda: ads.campaign_returns(lake.table("api_pages"), visits()),
+        "touch_credit": lambda: journeys.touch_credit(visits()),
         "mailing_engagement": lambda: mailings.engagement(mailings.stored_activity(warehouse)),
         "price_changes": lambda: market.price_changes(snapshots()),
         "rate_quantiles": lambda: market.rate_quantiles(snapshots()),
         "time_on_market": lambda: market.time_on_market(snapshots()),
         "asking_versus_sold": lambda: market.asking_versus_sold(listing_fact(snapshots()), transaction_fact(sales())),
+        "supply_calendar": lambda: market.supply_calendar(listings(), warehouse.table("dim_dates").read()),
         "rental_yields": lambda: market.rental_yields(sales(), rents()),
         "record_pages": lambda: keyset_pages(crm(), cursor=run_at - FIRST_LOAD_SPAN),
         "lead_funnel": lambda: reports.lead_funnel(crm()),

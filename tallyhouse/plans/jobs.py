@@ -5,7 +5,7 @@ A job is a function of ``(lake, warehouse)`` and keyword options. It returns wha
 
 from tallyhouse.backoffice import calendar, copies, exports, extracts, housekeeping, sheets
 from tallyhouse.catalog import builds as catalog
-from tallyhouse.crm import lead_model, sync
+from tallyhouse.crm import history, lead_model, sync
 from tallyhouse.marketing import ads, attribution, mailings
 from tallyhouse.orders import builds, loads, recovery
 from tallyhouse.plans import analyses, runs, sql_models
@@ -24,6 +24,7 @@ JOBS = {
         builds.build_state_dimension,
         builds.build_order_fact,
         builds.build_item_fact,
+        builds.update_item_fact,
         builds.build_item_lifecycles,
         builds.build_split_only_items,
         builds.build_revenue_cohorts,
@@ -38,6 +39,7 @@ JOBS = {
         web.restate_event_log,
         web.build_funnel,
         web.build_web_transactions,
+        web.trace_orders,
         web.build_user_sketches,
         attribution.load_attribution_files,
         attribution.build_install_cohorts,
@@ -50,6 +52,7 @@ JOBS = {
         realestate.build_property_transactions,
         price_model.estimate_prices,
         sync.sync_objects,
+        history.track_fields,
         lead_model.score_leads,
         sheets.publish_sheets,
         extracts.load_latest_extracts,
@@ -65,6 +68,8 @@ JOBS = {
         analyses.publish_analyses,
         sql_models.build_sql_model,
         runs.order_run,
+        runs.item_run,
+        runs.app_run,
         runs.web_run,
         runs.listing_run,
     )

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.naming import literal
 from tallyhouse.operators.joins import union_by_name
+from tallyhouse.orders.builds import update_item_fact
+from tallyhouse.orders.item_fact import SPLIT_ID_BASE
 from tallyhouse.plans import runs
 from tallyhouse.plans.job_list import run_schedule, standard_job_list
+from tallyhouse.session import materialize
 from tallyhouse.snapshot import RUN_AT, open_snapshot
 from tallyhouse.web import funnels
 
@@ -18,6 +21,28 @@ def orders_messages_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read().select(columns.split())
 
 
+def orders_messages_to_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the item fact, restate it from both feeds' new messages, and return each item with what became of it."""
+    lake, warehouse = open_snapshot(spark, data_dir)
+    key = ["business_type", "feed", "fk_sales_order", "id_sales_order_item"]
+    columns = """order_date_nk order_reference fk_sales_order_item_state order_item_state status_last_changed_date_nk
+        quantity item_aggregation_price days_in_process_num days_delivery_num if_cancelled if_rejected if_gross if_net
+        order_points_redeemed""".split()
+    values = f"struct({', '.join(columns)})"
+    first_build = materialize(update_item_fact(lake, warehouse, run_at=RUN_AT).read().selectExpr(*key, f"{values} AS was"))
+    *_, fact = runs.item_run(lake, warehouse, run_at=RUN_AT)
+    item_id = f"CAST(id_sales_order_item AS decimal(32, 0)) - IF(feed = 'flat', 0, {SPLIT_ID_BASE})"
+    change = f"CASE WHEN was IS NULL THEN 'new' WHEN was <=> {values} THEN 'same' ELSE 'changed' END"
+    compared = fact.read().join(first_build, key, "left")
+    return compared.selectExpr(*key[:-1], f"bigint({item_id}) AS item_id", *columns, f"{change} AS row_change")
+
+
+def attribution_files_to_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the attribution files that follow the history and return the install cohorts over both."""
+    _, cohorts = runs.app_run(*open_snapshot(spark, data_dir), run_at=RUN_AT)
+    return cohorts.read()
+
+
 def web_shards_to_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all final shards and the two provisional ones, and return the daily funnel built from them."""
     _, funnel = runs.web_run(*open_snapshot(spark, data_dir), run_at=RUN_AT)

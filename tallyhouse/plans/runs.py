@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from tallyhouse.functions.dates import Lookback, midnight
-from tallyhouse.orders.builds import build_order_fact
+from tallyhouse.marketing.attribution import build_install_cohorts, load_attribution_files
+from tallyhouse.orders.builds import build_order_fact, update_item_fact
 from tallyhouse.orders.loads import load_order_feed
 from tallyhouse.realestate.jobs import BOTH_PORTALS, Portal, build_listing_fact, load_listings
 from tallyhouse.session import run_together
@@ -28,6 +29,19 @@ def order_run(
     return [*loaded, build_order_fact(lake, warehouse, tenants=tenants)]
 
 
+def item_run(lake: Lake, warehouse: Warehouse, *, run_at: datetime) -> list[Table]:
+    """Load both feeds' new messages, then restate the item fact wherever they affect it."""
+    load = partial(load_order_feed, lake, warehouse, run_at=run_at, after_history="shop_item_states")
+    flat, split = run_together(lake.spark, [partial(load, feed="flat"), partial(load, feed="split")])
+    return [*flat, *split, update_item_fact(lake, warehouse, run_at=run_at)]
+
+
+def app_run(lake: Lake, warehouse: Warehouse, *, run_at: datetime) -> list[Table]:
+    """Load the attribution files that are new, then rebuild the install cohorts over the whole history."""
+    events = load_attribution_files(lake, warehouse, run_at=run_at, after_history=True)
+    return [events, build_install_cohorts(lake, warehouse)]
+
+
 def web_run(lake: Lake, warehouse: Warehouse, *, run_at: datetime, lookback: Lookback | None = None) -> list[Table]:
     """Flatten the day's final and provisional shards, then build the daily funnel from the event tables.
 

@@ -1,15 +1,18 @@
-"""Views of the property market: asking prices and their changes, sold prices, rents and time on the market."""
+"""Views of the property market: asking prices and their changes, sold prices, rents, supply and time on offer."""
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.casts import MISSING, mapped_fields, read_as_sql
+from tallyhouse.functions.dates import MICROS_PER_HOUR
 from tallyhouse.operators.aggregates import aggregate, last_per_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import exact_medians
+from tallyhouse.session import materialize
 
 SQUARE_FEET_PER_METRE = 10.7639
 # An estimated quantile lies within one part in this many of its true position.
 QUANTILE_ACCURACY = 2_000
+SUPPLY_DAYS = 28
 
 
 def typed_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -124,3 +127,42 @@ def time_on_market(snapshots: DataFrame) -> DataFrame:
     return lookup(spans, last_crawls, ["portal"]).selectExpr(
         *spans.columns, "datediff(last_seen, first_seen) AS days_on_market", "last_seen = last_crawl AS is_listed"
     )
+
+
+def supply_calendar(listing_fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """New listings per portal, city and day of the calendar, quiet days included, with a total over four weeks.
+
+    A listing counts once, as its first crawl saw it. A city's days run from its first listing to its portal's last.
+    """
+    place = ["listing_source_nk", "city_name_en"]
+    sightings = listing_fact.selectExpr(
+        "listing_source_nk",
+        "listing_nk",
+        "crawl_date",
+        "trim(city_name_en) AS city_name_en",
+        "listing_date_nk AS date_nk",
+        "price_aed",
+        f"(unix_micros(inserted_at) - unix_micros(listing_created_at)) / {MICROS_PER_HOUR} AS hours",
+    )
+    weeks = calendar.select("date_nk", "year_week_nk")
+    daily = aggregate(
+        last_per_key(sightings, ["listing_nk", "listing_source_nk"], ["-unix_date(crawl_date)"]),
+        [*place, "date_nk"],
+        new_listings="count(*)",
+        mean_price_aed="avg(price_aed)",
+        mean_hours_to_crawl="avg(hours)",
+    )
+    daily = materialize(lookup(daily, weeks, ["date_nk"], "left_semi"))
+    last_days = aggregate(daily, ["listing_source_nk"], last_day="max(date_nk)")
+    spans = lookup(aggregate(daily, place, first_day="min(date_nk)"), last_days, ["listing_source_nk"])
+    days = lookup(spans.selectExpr(*place, "explode(sequence(first_day, last_day)) AS date_nk"), weeks, ["date_nk"])
+    # The window sees one row per day.
+    trailing = f"OVER (PARTITION BY {', '.join(place)} ORDER BY date_nk ROWS {SUPPLY_DAYS - 1} PRECEDING)"
+    filled = lookup(days, daily, [*place, "date_nk"], nulls_match=True).fillna(0, "new_listings")
+    return filled.selectExpr(
+        *days.columns,
+        "new_listings",
+        f"sum(new_listings) {trailing} AS new_listings_{SUPPLY_DAYS}d",
+        "mean_price_aed",
+        "mean_hours_to_crawl",
+    )

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.backoffice.calendar import build_calendar
 from tallyhouse.functions.casts import mapped_fields
 from tallyhouse.operators.joins import union_by_name
 from tallyhouse.operators.profile import column_history
@@ -95,6 +96,13 @@ def listing_time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.time_on_market(Lake(spark, data_dir).table("listing_snapshots"))
 
 
+def listing_supply_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the listing fact and the calendar, and return the new listings per portal, city and day."""
+    lake, warehouse = open_snapshot(spark, data_dir)
+    fact, calendar = jobs.build_listing_fact(lake, warehouse), build_calendar(lake, warehouse, run_date=RUN_DATE)
+    return market.supply_calendar(fact.read(), calendar.read())
+
+
 def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn prices from the listings first seen before 23 November 2024 and estimate one for every listing."""
     estimates, _ = price_model.estimate_prices(*open_snapshot(spark, data_dir), holdout_from=date(2024, 11, 23))

@@ -193,3 +193,28 @@ FROM (
     FROM listing_snapshots)
 WHERE number IS NOT NULL GROUP BY portal, number
 """
+
+SUPPLY_CALENDAR = f"""
+WITH crawls AS (
+    SELECT (portal = 'b')::INT AS listing_source_nk, try_cast(listing_nk AS BIGINT) AS listing_nk,
+        inserted_at::DATE AS crawl_date, max(inserted_at)::TIMESTAMP + INTERVAL 4 HOUR AS crawled
+    FROM listing_snapshots WHERE portal = 'b' OR price_text = '1' GROUP BY ALL
+), listings AS (
+    SELECT listing_source_nk AS source, trim(city_name_en) AS city, listing_created_at::DATE AS listed, price_aed,
+        (epoch_us(crawled) - epoch_us(listing_created_at)) / 3600000000 AS hours
+    FROM {_STORED_FACT} JOIN crawls USING (listing_source_nk, listing_nk, crawl_date)
+    QUALIFY row_number() OVER (PARTITION BY listing_source_nk, listing_nk ORDER BY crawl_date) = 1
+        AND listed BETWEEN '2022-01-01' AND '2025-01-05'
+), days AS (
+    SELECT source, city, unnest(generate_series(first_day, last_day, INTERVAL 1 DAY))::DATE AS date_nk
+    FROM (SELECT source, city, min(listed) AS first_day, max(max(listed)) OVER (PARTITION BY source) AS last_day
+          FROM listings GROUP BY source, city)
+)
+SELECT d.source AS listing_source_nk, d.city AS city_name_en, date_nk, strftime(date_nk, '%Y-%W') AS year_week_nk,
+    count(*) FILTER (listed = date_nk) AS new_listings, count(listed) AS new_listings_28d,
+    avg(price_aed) FILTER (listed = date_nk) AS mean_price_aed,
+    avg(hours) FILTER (listed = date_nk) AS mean_hours_to_crawl
+FROM days d LEFT JOIN listings l
+    ON l.source = d.source AND l.city IS NOT DISTINCT FROM d.city AND date_nk - listed BETWEEN 0 AND 27
+GROUP BY ALL
+"""

@@ -21,7 +21,7 @@ from tallyhouse.sinks.maintenance import WriteMode, restate
 from tallyhouse.sinks.table import Table, TableSpec
 from tallyhouse.sinks.warehouse import Warehouse
 from tallyhouse.sources.lake import Lake
-from tallyhouse.web import audiences, commerce, events, funnels
+from tallyhouse.web import audiences, commerce, events, funnels, journeys
 from tallyhouse.web.events import FINAL_SHARD_LAG, Flattening, ShardKind
 
 Breakdown = Literal["platform", "channel", "page", "page_and_traffic"]
@@ -33,6 +33,7 @@ Source = Literal["export", "event_tables"]
 EVENT_TABLES = TableSpec("web_events", ("event_folder", "shard_kind"), "event_timestamp", subfolders=("shard_month",))
 EVENT_LOG = TableSpec("web_event_log", ("event_date",), cluster_by=("event_name", "event_timestamp"))
 FACT_TRANSACTIONS = TableSpec("fact_web_transactions", month_of="event_date_nk")
+ORDER_TRAILS = TableSpec("web_order_trails", bucket_of="order_reference", cluster_by=("order_reference", "step_no"))
 USER_SKETCHES = TableSpec("web_user_sketches", month_of="event_date_nk")
 
 
@@ -161,6 +162,19 @@ def build_web_transactions(
     return restate(table, rows, since)
 
 
+def trace_orders(lake: Lake, warehouse: Warehouse, *, references: Sequence[str] | None = None) -> Table:
+    """Replace the trails of some orders, or of all, from the event tables.
+
+    The orders lead to their users and those to their events, and the tables are sorted for both lookups.
+    """
+    stored = warehouse.table(EVENT_TABLES).read()
+    mentions = stored.where(in_event_folders(events.ORDER_EVENTS) & journeys.names_order(references))
+    buyers = KeySet(mentions.select("user_pseudo_id"))
+    columns = (*events.EVENT_KEY, "ga_session_id", "page_location", "item_id", "transaction_id", "order_id")
+    trails = journeys.order_trails(materialize(events.merge_repeats(buyers.members(stored.select(*columns)))), references)
+    return restate(warehouse.table(ORDER_TRAILS), trails, None, order_reference=references)
+
+
 def build_user_sketches(lake: Lake, warehouse: Warehouse, *, run_date: date, lookback: Lookback | None = None) -> Table:
     """Build or restate the daily user sketches, from which reach over any span of days is estimated."""
     since = window_start(run_date, lookback)

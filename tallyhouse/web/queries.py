@@ -10,7 +10,7 @@ from tallyhouse.sinks.maintenance import refresh_window
 from tallyhouse.sinks.table import TableSpec
 from tallyhouse.snapshot import RUN_AT, RUN_DATE, open_snapshot
 from tallyhouse.sources.lake import Lake
-from tallyhouse.web import audiences, commerce, events, funnels, inventory, jobs
+from tallyhouse.web import audiences, commerce, events, funnels, inventory, jobs, journeys
 
 
 def ingest_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +136,18 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.identity_groups(jobs.final_visits(lake), lake.table("shop_orders").where("business_type = 'b2c'"))
 
 
+def order_event_trails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the event tables and trace every web order through the sessions that placed it."""
+    lake, warehouse = open_snapshot(spark, data_dir)
+    jobs.load_web_events(lake, warehouse, run_at=RUN_AT)
+    return jobs.trace_orders(lake, warehouse).read()
+
+
+def campaign_touch_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web orders and revenue per campaign of the 30 days before them, by first touch, last touch and equal shares."""
+    return journeys.touch_credit(jobs.final_visits(Lake(spark, data_dir)))
+
+
 def _funnel(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     return jobs.build_funnel(*open_snapshot(spark, data_dir), run_date=RUN_DATE, **options).read()
 

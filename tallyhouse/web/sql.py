@@ -231,3 +231,42 @@ FROM (
     SELECT event_name, (try_strptime(event_date, '%Y%m%d')::DATE - event_day)::INT AS days_late, count(*) AS row_count
     FROM {FINAL_EVENTS} GROUP BY ALL)
 """
+
+ORDER_TRAILS = f"""
+WITH events AS (
+    SELECT *, CASE event_name WHEN 'purchase' THEN transaction_id WHEN 'Order' THEN order_id END AS mentioned
+    FROM ({FLATTENED_EVENTS})
+), mentions AS (
+    SELECT *, min(event_timestamp) OVER (PARTITION BY mentioned) AS ordered_at FROM events WHERE mentioned LIKE '%--%'
+), trails AS (
+    SELECT m.mentioned AS order_reference, e.*, ordered_at
+    FROM mentions m JOIN events e ON m.user_pseudo_id = e.user_pseudo_id AND m.ga_session_id = e.ga_session_id
+    UNION SELECT mentioned, * FROM mentions
+)
+SELECT order_reference,
+    row_number() OVER (PARTITION BY order_reference ORDER BY event_timestamp, event_name, user_pseudo_id) AS step_no,
+    event_name, event_timestamp, user_pseudo_id, ga_session_id, page_location, item_id,
+    mentioned IS NOT DISTINCT FROM order_reference AS is_mention,
+    epoch_us(event_timestamp) - epoch_us(ordered_at) AS micros_from_order
+FROM trails
+"""
+
+TOUCH_CREDIT = f"""
+WITH orders AS (
+    SELECT transaction_id, min(event_time) AS placed, coalesce(max(try_cast(value AS DOUBLE)), 0) AS revenue,
+        first(user_pseudo_id ORDER BY event_time, user_pseudo_id) AS buyer
+    FROM {PURCHASES} WHERE user_pseudo_id IS NOT NULL GROUP BY ALL
+), sessions AS (
+    SELECT user_pseudo_id, ga_session_id, min(event_time) AS began, coalesce(min(campaign_id), 'undefined') AS campaign
+    FROM {FINAL_EVENTS} WHERE ga_session_id IS NOT NULL GROUP BY ALL
+), touches AS (
+    SELECT revenue, coalesce(campaign, 'unattributed') AS campaign_id, count(*) OVER (PARTITION BY transaction_id) AS n,
+        row_number() OVER (PARTITION BY transaction_id ORDER BY began, ga_session_id) AS place
+    FROM orders LEFT JOIN sessions ON user_pseudo_id = buyer AND began BETWEEN placed - INTERVAL 720 HOUR AND placed
+)
+SELECT model, campaign_id, sum(credit) AS credited_orders, sum(credit * revenue) AS credited_revenue
+FROM (SELECT *, 'linear' AS model, 1 / n AS credit FROM touches
+      UNION ALL SELECT *, 'first', 1 FROM touches WHERE place = 1
+      UNION ALL SELECT *, 'last', 1 FROM touches WHERE place = n)
+GROUP BY ALL
+"""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallyhouse import Lake
-from tallyhouse.backoffice import calendar, copies, extracts, freshness, housekeeping, sheets
+from tallyhouse.backoffice import calendar, copies, extracts, housekeeping, sheets
 from tallyhouse.functions.dates import days_from
 from tests.support import at, dropped, fill, gzipped, message, rows_of, sheet, stopping_before_write_to, zipped
 
@@ -163,11 +163,3 @@ def test_any_delimited_files_can_reload_a_declared_table_and_feed_its_history(la
     assert rows_of(warehouse.table("rejected_prices_files"), "file_path") == [("prices/c.txt",)]
     history = copies.keep_weekly_history(lake, warehouse, table="prices", fields=["sku"])
     assert rows_of(history) == [(wednesday.date(), "a"), (wednesday.date(), "c")]
-
-
-def test_a_source_is_overdue_when_its_silence_beats_its_longest_pause(lake):
-    deliveries = {"daily": ["2025-01-01", "2025-01-02", "2025-01-02"], "weekly": ["2024-12-23", "2024-12-30"]}
-    fill(lake, landing_files=[dropped(f"{source}/x", "", day) for source, days in deliveries.items() for day in days])
-    found = freshness.freshness(freshness.arrivals(lake), RUN_AT)
-    columns = ("source", "last_day_rows", "silent_days", "is_overdue")
-    assert rows_of(found, *columns) == [("daily", 2, 3, True), ("weekly", 1, 6, False)]

@@ -48,6 +48,8 @@ RESTATED = {
     orders.order_integrity_faults: orders_sql.FAULTY_ORDERS,
     orders.customer_retention: orders_sql.CUSTOMER_RETENTION,
     orders.merchant_fulfilment: orders_sql.MERCHANT_FULFILMENT,
+    orders.products_bought_together: orders_sql.PRODUCT_PAIRS,
+    orders.shipping_charges_monthly: orders_sql.MONTHLY_CHARGES,
     orders.item_state_transitions: orders_sql.STATE_TRANSITIONS,
     catalog.ingest_catalog_feeds: catalog_sql.FEED_PRODUCTS,
     catalog.catalog_from_offers: catalog_sql.CATALOG_FROM_OFFERS,
@@ -76,6 +78,8 @@ RESTATED = {
     web.web_parameter_inventory: web_sql.PARAMETER_INVENTORY,
     web.web_shard_lateness: web_sql.SHARD_LATENESS,
     web.web_order_reconciliation: web_sql.ORDER_RECONCILIATION,
+    web.order_event_trails: web_sql.ORDER_TRAILS,
+    web.campaign_touch_credit: web_sql.TOUCH_CREDIT,
     web.customer_identity_groups: web_sql.IDENTITY_GROUPS,
     marketing.fact_install_cohorts: marketing_sql.INSTALL_COHORTS,
     marketing.install_network_value: marketing_sql.NETWORK_VALUE,
@@ -92,8 +96,10 @@ RESTATED = {
     realestate.listing_price_changes: realestate_sql.PRICE_CHANGES,
     realestate.asking_versus_sold_prices: realestate_sql.ASKING_VERSUS_SOLD,
     realestate.rental_yields: realestate_sql.RENTAL_YIELDS,
+    realestate.listing_supply_calendar: realestate_sql.SUPPLY_CALENDAR,
     realestate.listing_time_on_market: realestate_sql.TIME_ON_MARKET,
     crm.sync_crm_objects: crm_sql.SYNCED_RECORDS,
+    crm.crm_field_history: crm_sql.FIELD_CHANGES,
     crm.crm_keyset_pages: crm_sql.KEYSET_PAGES,
     crm.crm_lead_funnel: crm_sql.LEAD_FUNNEL,
     crm.crm_receivables: crm_sql.RECEIVABLES,
