@@ -93,7 +93,7 @@ def _changed_records(versions: DataFrame, log: DataFrame | None, run_at: datetim
 
 def _as_rows(records: DataFrame, fields: Mapping[str, Sequence[str]]) -> DataFrame:
     wanted = field_list({name: [*IDENTIFYING_FIELDS, *listed] for name, listed in fields.items()})
-    members = f"map_filter(document, (key, value) -> array_contains({wanted}, key) IS NOT FALSE)" if fields else "document"
+    members = f"map_filter(document, (key, value) -> array_contains({wanted}, key) IS NOT FALSE)"
     return parse_bodies(records, OPEN_OBJECT).selectExpr(
         "* EXCEPT (body, document)",
         f"{as_text_map(members, objects=False)} AS fields",

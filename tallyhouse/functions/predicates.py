@@ -2,12 +2,10 @@
 
 import operator
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import midnight
 from tallyhouse.functions.naming import quoted
 
 
@@ -35,13 +33,6 @@ def in_range(column: str, first: object = None, last: object = None) -> Column:
     return all_of(compare(F.col(column), bound) for compare, bound in bounds if bound is not None)
 
 
-def on_day(column: str, day: date | None) -> Column:
-    """True for the times of one UTC day; ``None`` selects everything."""
-    if day is None:
-        return F.lit(True)
-    return (F.col(column) >= midnight(day)) & (F.col(column) < midnight(day + timedelta(days=1)))
-
-
 def _joined(connect: Callable[[Column, Column], Column], conditions: list[Column]) -> Column:
     """A balanced tree, which Spark can walk however many conditions there are."""
     half = len(conditions) // 2

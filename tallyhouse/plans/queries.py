@@ -29,11 +29,12 @@ def orders_messages_to_item_facts(spark: SparkSession, data_dir: str) -> DataFra
         quantity item_aggregation_price days_in_process_num days_delivery_num if_cancelled if_rejected if_gross if_net
         order_points_redeemed""".split()
     values = f"struct({', '.join(columns)})"
-    first_build = materialize(update_item_fact(lake, warehouse, run_at=RUN_AT).read().selectExpr(*key, f"{values} AS was"))
+    first_build = update_item_fact(lake, warehouse, run_at=RUN_AT).read()
+    earlier = materialize(first_build.selectExpr(*key, f"{values} AS was"))
     *_, fact = runs.item_run(lake, warehouse, run_at=RUN_AT)
     item_id = f"CAST(id_sales_order_item AS decimal(32, 0)) - IF(feed = 'flat', 0, {SPLIT_ID_BASE})"
     change = f"CASE WHEN was IS NULL THEN 'new' WHEN was <=> {values} THEN 'same' ELSE 'changed' END"
-    compared = fact.read().join(first_build, key, "left")
+    compared = fact.read().join(earlier, key, "left")
     return compared.selectExpr(*key[:-1], f"bigint({item_id}) AS item_id", *columns, f"{change} AS row_change")
 
 

@@ -47,7 +47,7 @@ class Flattening:
     """What to keep of an event: fields of the export, fields of its item list, and parameters.
 
     An event that ``parameters_by_event`` names keeps its own list instead of ``parameters``. Likewise, its
-    files are sorted by its own ``cluster_keys_by_event`` or else by ``cluster_keys``, so lookups by them skip most rows.
+    files are sorted by its ``cluster_keys_by_event`` or else by ``cluster_keys``, so lookups by them skip most rows.
     """
 
     attributes: Mapping[str, str] = field(default_factory=ATTRIBUTES.copy)

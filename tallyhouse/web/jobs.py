@@ -171,7 +171,8 @@ def trace_orders(lake: Lake, warehouse: Warehouse, *, references: Sequence[str]
     mentions = stored.where(in_event_folders(events.ORDER_EVENTS) & journeys.names_order(references))
     buyers = KeySet(mentions.select("user_pseudo_id"))
     columns = (*events.EVENT_KEY, "ga_session_id", "page_location", "item_id", "transaction_id", "order_id")
-    trails = journeys.order_trails(materialize(events.merge_repeats(buyers.members(stored.select(*columns)))), references)
+    of_buyers = materialize(events.merge_repeats(buyers.members(stored.select(*columns))))
+    trails = journeys.order_trails(of_buyers, references)
     return restate(warehouse.table(ORDER_TRAILS), trails, None, order_reference=references)
 
 

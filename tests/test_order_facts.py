@@ -188,7 +188,8 @@ def test_restating_a_window_gives_what_a_full_build_gives(spark, sample_lakes, w
 def test_a_restated_window_keeps_orders_whose_other_rows_are_a_year_older(lake, warehouse):
     buyer = {"fk_customer": 7, "customer_reference": "cu-7"}
     parent, flat = order(1, "2024-01-02", "split", order_reference="parent", **buyer), order(4, "2025-01-02", **buyer)
-    child, sibling = order(2, "2025-01-02", "split", fk_parent_order=1), order(3, "2024-06-01", "split", fk_parent_order=1)
+    child = order(2, "2025-01-02", "split", fk_parent_order=1)
+    sibling = order(3, "2024-06-01", "split", fk_parent_order=1)
     old_header = order(5, "2024-01-02", **buyer)
     fill(lake, shop_orders=[parent, child, sibling, flat, old_header])
     add_item(lake, child, 1, [1, 2])

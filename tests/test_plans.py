@@ -123,7 +123,8 @@ def test_regular_runs_after_ten_missed_days_store_what_a_full_load_stores(spark,
 
     def run_regularly():
         run_schedule(earlier_lake, regular, everything, "all", ten_days_ago, full_history=True)
-        run_schedule(earlier_lake, regular, [job for job in everything if "only_new" in job.window], "all", ten_days_ago)
+        resuming = [job for job in everything if "only_new" in job.window]
+        run_schedule(earlier_lake, regular, resuming, "all", ten_days_ago)
         run_schedule(lake, regular, everything, "all", RUN_AT)
 
     def run_once():
@@ -133,7 +134,8 @@ def test_regular_runs_after_ten_missed_days_store_what_a_full_load_stores(spark,
 
     def compare(name):
         expected = full.table(name).read().drop("inserted_at")
-        assert_same_rows(regular.table(name).read().select(*map(quoted, expected.columns)).toArrow(), expected.toArrow())
+        found = regular.table(name).read().select(*map(quoted, expected.columns))
+        assert_same_rows(found.toArrow(), expected.toArrow())
 
     _, (written, published) = run_together(spark, [run_regularly, run_once])
     outputs = [*written, *published]

@@ -44,8 +44,8 @@ def run(lake):
 
 def registry_page(api, *records):
     """Records of flats in one area, each with its amount, its square metres and further fields."""
-    shared = {"INSTANCE_DATE": "2025-01-01", "REGISTRATION_DATE": "2025-01-01", "AREA_EN": " North", "GROUP_EN": "Sales"}
-    shared |= {"TRANSACTION_NUMBER": "1", "CONTRACT_NUMBER": "1", "PROP_TYPE_EN": "Unit"}
+    shared = {"INSTANCE_DATE": "2025-01-01", "REGISTRATION_DATE": "2025-01-01", "AREA_EN": " North"}
+    shared |= {"TRANSACTION_NUMBER": "1", "CONTRACT_NUMBER": "1", "PROP_TYPE_EN": "Unit", "GROUP_EN": "Sales"}
     result = [shared | {"TRANS_VALUE": n, "ANNUAL_AMOUNT": n, "ACTUAL_AREA": size} | more for n, size, more in records]
     return page(api, "2025-01-02", {"response": {"result": result}}, date_from=JANUARY, date_to=JANUARY)
 
@@ -270,7 +270,8 @@ def test_only_files_after_the_history_join_the_install_cohorts(run):
         return dropped(f"attribution/app{amount}_2020-01-01.csv.gz", gzipped(text), modified_at)
 
     install = {"created_at": at("2024-12-01"), "activity_kind": "install", "os_name": "ios", "idfv": "a"}
-    history, files = [install | {"inserted_at": at("2025-01-01")}], [purchases(1, "2025-01-01"), purchases(2, "2025-01-02")]
+    history = [install | {"inserted_at": at("2025-01-01")}]
+    files = [purchases(1, "2025-01-01"), purchases(2, "2025-01-02")]
     rows = run(plans.attribution_files_to_cohorts, attribution_events=history, landing_files=files)
     assert rows == [(JANUARY, "ios", 2, DECEMBER, 1, 31, 1, 2)]
 

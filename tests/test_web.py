@@ -82,7 +82,8 @@ def test_every_event_name_survives_and_files_are_sorted_by_their_events_keys(spa
 
 
 def test_loading_a_day_opens_no_file_of_an_earlier_month_of_shards(lake, warehouse):
-    fill(lake, web_events=[web_event("view", "2024-12-30", "u", shard, campaign="c") for shard in ("20241230", "20250102")])
+    shards = ("20241230", "20250102")
+    fill(lake, web_events=[web_event("view", "2024-12-30", "u", shard, campaign="c") for shard in shards])
     table = jobs.load_web_events(lake, warehouse, run_at=RUN_AT, per_shard=True)
     (december,) = (name for name in data_files(table.path) if "shard_month=202412" in name)
     Path(table.path, december).write_bytes(b"damaged on purpose")
