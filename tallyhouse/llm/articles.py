@@ -1,7 +1,8 @@
 """Which slots of a wrapper are the article.
 
-The body is the element whose paragraphs, over all pages of the site, hold the most text that is neither a link nor
-the same everywhere. So a page with one line of article and long comments still gives its article.
+An element's *prose* is the text of its paragraphs that is neither a link nor the same on every page, averaged over
+all pages of the site. The article's body is the first element with much prose from the title on. So a page with
+one line of article and long comments still gives its article.
 """
 
 import math
@@ -14,50 +15,46 @@ from tallyhouse.llm.wrappers import Pattern, literal
 MIN_PAGES_FOR_LITERAL = 3
 # Literal text still counts a little, so that a site made of copies has an article too.
 _LITERAL_WORTH = 0.1
-# A neighbour of the body belongs to the article if it usually holds this share of the body's text.
-_NEIGHBOUR_SHARE = 1 / 3
+# The body has at least this share of the prose of the page's richest element.
+_BODY_SHARE = 0.3
 # The elements that running text is made of.
 _PARAGRAPHS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd"}
 
 Path = tuple[Node, ...]
+Binding = dict[Node, Pattern]
 
 
 def article_text(page: Node, wrapper: Pattern | None) -> str:
     """The article's blocks in page order, one per line. A page that fits no wrapper serves as its own."""
-    bound: dict[Node, Pattern] = {}
+    bound: Binding = {}
     if wrapper is None or not wrapper.match(page, bound):
         Pattern.of(page).match(page, bound)
     paths = list(_content((page,), _chars(page)))
-    texts = [path for path in paths if path[-1].text]
-    body = max(_containers(paths), key=lambda path: (_usual_prose(bound[path[-1]]), len(path[-1].children)))
-    region = _region(body, bound)
-    inside = [path for path in texts if not region.isdisjoint(path)]
-    if inside and not any(path[-2].tag == "h1" for path in inside):
-        titles = [path for path in texts[: texts.index(inside[0])] if path[-2].tag == "h1"]
-        inside[:0] = [path for path in titles[-1:] if not _is_literal(path[-1], bound)]
+    title = _title(paths, bound)
+    body = _body(paths, title, bound)
+    region = _region(body, title, bound)
 
+    inside = [path for path in paths if path[-1].text and not region.isdisjoint(path)]
     slots = {bound[path[-1]] for path in inside}
     varies = 2 * sum(map(_literal_chars, slots)) < sum(slot.chars for slot in slots)
     return "\n".join(path[-1].text for path in inside if not _is_site_text(path, body[-1], bound, varies))
 
 
 def _content(path: Path, page_chars: int) -> Iterator[Path]:
-    """The paths to all nodes outside furniture. Of a header, only the headings may be part of the article."""
+    """The paths to all nodes outside furniture. Of a header within the page, the headings may be the article's."""
     yield path
     for child in path[-1].children:
         if not child.is_furniture or _wraps_page(child, page_chars):
             yield from _content((*path, child), page_chars)
-        elif "header" in child.label and len(path) > 1:
+        elif "header" in child.label and any(node.tag in ("article", "main", "section") for node in path):
             for heading in (inner for inner in child.children if inner.tag in HEADINGS):
                 yield from _content((*path, child, heading), page_chars)
 
 
-def _containers(paths: list[Path]) -> list[Path]:
-    """The elements that may be the body: those in a titled ``article`` or else in ``main``, if the page has such."""
-    containers = [path for path in paths if path[-1].tag not in _PARAGRAPHS]
-    titled = {node for path in paths if path[-1].tag == "h1" for node in path if node.tag == "article"}
-    declared = titled or {path[-1] for path in containers if path[-1].tag == "main"}
-    return [path for path in containers if not declared.isdisjoint(path)] or containers
+def _wraps_page(node: Node, page_chars: int) -> bool:
+    """Whether an element only seems to be furniture, like a ``form`` around everything."""
+    tags = {inner.tag for inner in _descendants(node)}
+    return "main" in tags or ("h1" in tags and ("article" in tags or ("p" in tags and 2 * _chars(node) > page_chars)))
 
 
 def _descendants(node: Node) -> Iterator[Node]:
@@ -71,48 +68,67 @@ def _chars(node: Node) -> int:
     return sum(len(inner.text) - inner.link_chars for inner in _descendants(node))
 
 
-def _wraps_page(node: Node, page_chars: int) -> bool:
-    """Whether an element only seems to be furniture, like a ``form`` or a ``has-sidebar`` around everything."""
-    tags = {inner.tag for inner in _descendants(node)}
-    return "main" in tags or ("h1" in tags and ("article" in tags or ("p" in tags and 2 * _chars(node) > page_chars)))
-
+def _title(paths: list[Path], bound: Binding) -> Path:
+    """The first ``h1``, by preference one in an ``article`` and one that changes from page to page. Empty if none."""
 
-def _literal_chars(slot: Pattern) -> int:
-    return slot.pages * sum(length for _, length in slot.literals) if slot.pages > 1 else 0
+    def merit(path: Path) -> tuple[bool, bool]:
+        is_the_sites = any(bound[block].pages > 1 and bound[block].literals for block in path[-1].children)
+        return any(node.tag == "article" for node in path), _chars(path[-1]) > 0 and not is_the_sites
 
+    return max((path for path in paths if path[-1].tag == "h1" and any(merit(path))), key=merit, default=())
 
-def _prose(pattern: Pattern) -> float:
-    if pattern.label == TEXT:
-        return (1 - pattern.link_chars / pattern.chars) * (pattern.chars - (1 - _LITERAL_WORTH) * _literal_chars(pattern))
-    return math.fsum(_prose(child) for child in pattern.children() if child.label.partition(".")[0] in _PARAGRAPHS)
 
+def _body(paths: list[Path], title: Path, bound: Binding) -> Path:
+    """Looked for in the title's ``article``, or else in ``main``. Without a title, it is the richest element."""
+    containers = [path for path in paths if path[-1].tag not in _PARAGRAPHS]
+    declared = {node for node in title if node.tag == "article"} or {p[-1] for p in containers if p[-1].tag == "main"}
+    candidates = [path for path in containers if not declared.isdisjoint(path)] or containers
+    prose = {path: _prose(bound[path[-1]]) / bound[path[-1]].occurrences for path in candidates}
+    richest = max(candidates, key=lambda path: (prose[path], len(path[-1].children)))
+    from_title_on = [title[:-1], *paths[paths.index(title) :]] if title else []
+    return next((path for path in from_title_on if prose.get(path, 0) > _BODY_SHARE * prose[richest]), richest)
 
-def _usual_prose(pattern: Pattern) -> float:
-    return _prose(pattern) / pattern.occurrences
 
+def _region(body: Path, title: Path, bound: Binding) -> set[Node]:
+    """The title, and the ``article`` around the body if there is one.
 
-def _region(body: Path, bound: dict[Node, Pattern]) -> set[Node]:
-    """The ``article`` around the body if there is one. Else the body, its repetitions and its weighty neighbours."""
+    Else the body with its repetitions, and the loose paragraphs of an element that holds both it and the title.
+    """
     if articles := [node for node in body if node.tag == "article"]:
-        return {articles[-1]}
-    region, least = {body[-1]}, _NEIGHBOUR_SHARE * _usual_prose(bound[body[-1]])
-    for parent in body[-2:-1]:
-        region |= {node for node in parent.children if _usual_prose(bound[node]) >= least}
-    return region | {node for node, pattern in bound.items() if pattern is bound[body[-1]]}
+        return {articles[-1], *title[-1:]}
+    region = {node for node, pattern in bound.items() if pattern is bound[body[-1]]}
+    if len(body) > 2 and body[-2] in title:
+        region.update(node for node in body[-2].children if node.tag in _PARAGRAPHS)
+    return region.union(title[-1:])
 
 
-def _is_literal(block: Node, bound: dict[Node, Pattern]) -> bool:
-    slot = bound[block]
-    return bool(slot.literals) and slot.pages >= MIN_PAGES_FOR_LITERAL and literal(block.text) in slot.literals
+def _prose(pattern: Pattern) -> float:
+    if pattern.label == TEXT:
+        unlinked = 1 - pattern.link_chars / pattern.chars
+        return unlinked * (pattern.chars - (1 - _LITERAL_WORTH) * _literal_chars(pattern))
+    return math.fsum(_prose(child) for child in pattern.children() if _is_paragraph(child, pattern))
+
 
+def _is_paragraph(pattern: Pattern, parent: Pattern) -> bool:
+    """Besides the usual tags, any element of plain text that comes several times in a row serves as one."""
+    is_plain = [child.label for child in pattern.children()] == [TEXT]
+    return pattern.label.partition(".")[0] in _PARAGRAPHS or (is_plain and pattern.occurrences > 2 * parent.occurrences)
 
-def _is_site_text(path: Path, body: Node, bound: dict[Node, Pattern], varies: bool) -> bool:
+
+def _literal_chars(slot: Pattern) -> int:
+    return slot.pages * sum(length for _, length in slot.literals) if slot.pages > 1 else 0
+
+
+def _is_site_text(path: Path, body: Node, bound: Binding, varies: bool) -> bool:
     """Whether a block inside the article fills a slot of links, or is a literal of the site's template.
 
     A literal that shares a slot of the body with changing paragraphs is only a line that many articles have.
     """
-    block, slot = path[-1], bound[path[-1]]
+    *_, parent, block = path
+    slot = bound[block]
     if 2 * slot.link_chars > slot.chars and 2 * block.link_chars > len(block.text):
-        return path[-2].tag not in HEADINGS
-    is_paragraph = body in path and path[-2].tag == "p" and _literal_chars(slot) < slot.chars
-    return varies and _is_literal(block, bound) and not is_paragraph and path[-2].tag != "h1"
+        return parent.tag not in HEADINGS
+    if not (varies and slot.literals and slot.pages >= MIN_PAGES_FOR_LITERAL) or parent.tag == "h1":
+        return False
+    is_paragraph = body in path and parent.tag == "p" and _literal_chars(slot) < slot.chars
+    return literal(block.text) in slot.literals and not is_paragraph

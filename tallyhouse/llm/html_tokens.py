@@ -40,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
+# A class that begins like this describes what surrounds the element, or what its article is about.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 
 @dataclass(slots=True, eq=False)
@@ -87,7 +89,7 @@ class _Builder:
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._open[-1].children.append(Node(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text))))
+                self._append(Node(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text))))
             self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -103,7 +105,7 @@ class _Builder:
             self._close_from(len(self._open) - 1)
         if len(self._open) < MAX_DEPTH:
             label, is_furniture = _describe(tag, attributes)
-            self._open[-1].children.append(Node(label, tag, is_furniture))
+            self._append(Node(label, tag, is_furniture))
             self._open.append(self._open[-1].children[-1])
 
     def end(self, tag: str) -> None:
@@ -119,6 +121,14 @@ class _Builder:
                 self._close_from(depth)
                 break
 
+    def _append(self, child: Node) -> None:
+        """A box without a name is told from its neighbours by its heading, if it has one, and by what comes next."""
+        parent = self._open[-1]
+        box, _, beginning = parent.label.partition(":")
+        if box in ("div", "td") and (not beginning or (beginning in HEADINGS and child.tag not in HEADINGS)):
+            parent.label += f":{child.tag}"
+        parent.children.append(child)
+
     def _close_from(self, depth: int) -> None:
         del self._open[depth:]
         while self._inline and self._inline[-1][1] > depth:
@@ -133,7 +143,7 @@ def _decode(text: str) -> str:
 @lru_cache(maxsize=2048)
 def _classify(tag: str, names: str) -> tuple[str, bool]:
     """Digits are left out of a label, because they mostly number the page or the item."""
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", names)
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_CLASS.sub("", names))
     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "", names).split()))])
     return label, tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 
@@ -143,6 +153,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes:
         return tag, tag in _FURNITURE_TAGS
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in values.get("style", "").replace(" ", ""):
+    style = values.get("style", "").replace(" ", "")
+    if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style:
         return f"{tag}[hidden]", True
     return _classify(tag, " ".join(values.get(name, "") for name in ("class", "id", "role")))

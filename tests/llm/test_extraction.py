@@ -19,7 +19,8 @@ from tests.support import frame, in_order, rows_of
 PAGES = "page_id long, url string, html string, host string"
 # Made-up sites. Only the first two say by their markup what is what.
 LAYOUTS = {
-    "semantic": """<header><h1>Site</h1><nav>{links}</nav></header><div class="cookieNotice">{noise}</div><main><article>
+    "semantic": """<header><h1>Site</h1><nav>{links}</nav></header><div class="cookieNotice">{noise}</div>
+        <main><article>
         <header><h1>{title}</h1><p>by {noise}</p></header>{paragraphs}<div class="ad-slot">{noise}</div>
         <section id="comments">{comments}</section></article><aside>{noise}</aside></main><footer>{noise}</footer>""",
     "wrapped": """<form><div class="has-sidebar"><h1>{title}</h1><div id="post-{number}">{paragraphs}</div>
@@ -27,6 +28,9 @@ LAYOUTS = {
     "obscure": """<div class="qa">{links}</div><div class="qb"><p>{terms}</p></div><div class="qc"><h1>{title}</h1>
         <div class="qd">{paragraphs}<div class="qe">Tell a friend</div><ul class="qf">{links}</ul></div>
         <div class="qg">{comments}</div></div><div class="qh">{noise}</div>""",
+    "nameless": """<div><h1>Site</h1>{links}</div><div><p>{noise}</p></div><div><h1>{title}</h1>{paragraphs}</div>
+        <div><h3>Your views</h3>{rant}</div><div>{noise}</div>""",
+    "boxes": """<div id="qa"><div>{title}</div>{boxes}</div><div id="qb">{noise}</div><div id="qc">{terms}</div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<tr><td>{terms}</table>""",
 }
 SOUP = st.lists(st.sampled_from("<div> </div> <p> </p> <ul> <li> <h1> <br> <a> <nav> x y".split())).map("".join)
@@ -42,6 +46,8 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
         paragraphs="".join(f"<{tag}>{line}</{tag}>" for line in lines for tag in chance.choices(["p", "h2"], [5, 1])),
         links="".join(f"<li><a href='/{word}'>{word}</a>" for word in prose(-number, 30).split()),
         comments="".join(f"<div class='qi'><p>{prose(number * n, 40)}</p></div>" for n in range(chance.randrange(9))),
+        boxes="".join(f"<div>{line}</div>" for line in lines),
+        rant="<p>" + prose(2000 + number, 400).replace("\n", "<p>"),
         noise=prose(1000 + number, 20),
         terms=prose(77, 500),
     )
@@ -80,7 +86,7 @@ def test_a_wrapper_fits_all_its_pages_and_reads_them_alike_in_any_order(some, ot
     ("page", "text"),
     [
         ("<p>a &amp; b&#x1F600;&nbsp;&lt;p&gt; &bogus; 1 < 2</p>", "a & b😀 <p> &bogus; 1 < 2"),
-        ("<P title='a>b'> un<b>bro</b>ken \n\t <a href=/x/>word</a>s go on<br>next<p>open", "unbroken words go on\nnext\nopen"),
+        ("<P title='a>b'> un<b>bro</b>ken \n\t <a href=/x/>word</a>s<br>next<p>open", "unbroken words\nnext\nopen"),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>x -->kept<script>cut", "kept"),
         ("<p>a<span class='ad'>b<span>c</span>d</span> <button>e</button>f</p><p hidden>g</p></div></b>", "a f"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
@@ -93,6 +99,13 @@ def test_markup_is_removed_and_text_kept(page, text):
     assert article_text(parse_page(page), None) == text
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_sites_wrapper_tells_its_articles_from_longer_text_around_them(layout):
+    pages, articles = zip(*(site_page(layout, number) for number in range(1, 9)))
+    wrapper = wrapper_of(*pages)
+    assert tuple(article_text(parse_page(page), wrapper) for page in pages) == articles
+
+
 def test_articles_are_found_on_every_kind_of_site(spark, tmp_path):
     cases = [(f"https://{layout}.example/{n}", *site_page(layout, n)) for layout in LAYOUTS for n in range(1, 25)]
     cases += [("https://copies.example/", *site_page("semantic", 1))] * 4
@@ -114,10 +127,12 @@ def test_a_host_without_a_template_is_read_page_by_page(spark):
 
 def test_the_sample_pages_give_the_blocks_of_their_article(spark, sample_dir):
     def blocks(page: str) -> str:
-        pieces = (piece.partition(">")[2] for piece in page[page.index("<article>") : page.index("</article>")].split("<"))
+        article = page[page.index("<article>") : page.index("</article>")]
+        pieces = (piece.partition(">")[2] for piece in article.split("<"))
         return "\n".join(filter(None, (" ".join(html.unescape(piece).split()) for piece in pieces)))
 
-    wanted = [(page["page_id"], blocks(page["html"])) for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()]
+    pages = pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()
+    wanted = [(page["page_id"], blocks(page["html"])) for page in pages]
     assert rows_of(page_articles(spark, sample_dir), "page_id", "text") == sorted(wanted)
 
 
