@@ -58,7 +58,8 @@ def format_conversations(turns: DataFrame, template: Template, turns_per_part: i
         for batch in batches:
             arguments = (batch[name].to_pylist() for name in ("turns", "first", "turn_count"))
             outputs = list(map(template.render, *arguments))
-            texts, spans = [output.text for output in outputs], pa.array([output.spans for output in outputs], span_type)
+            texts = [output.text for output in outputs]
+            spans = pa.array([output.spans for output in outputs], span_type)
             yield pa.record_batch({name: batch[name] for name in identity} | {"text": texts, "loss_spans": spans})
 
     prepare_python(turns.sparkSession)
@@ -101,10 +102,10 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
     long = stored(turns.groupBy("conv_id").agg(turn_count).where(F.col("turn_count") > turns_per_part))
     long_ids = KeySet(long.select("conv_id"))
-    whole = long_ids.others(turns).groupBy("conv_id").agg(turn_count, gathered).withColumn("part", F.lit(0).cast("long"))
+    whole = long_ids.others(turns).groupBy("conv_id").agg(turn_count, gathered).selectExpr("*", "0L AS part")
     told_apart = stored(long_ids.members(turns).withColumn("copy", F.monotonically_increasing_id()))
     numbered = with_preceding(told_apart, ["conv_id"], [*_ORDER, "copy"], number=("sum", "1"))
-    cut = lookup(numbered, long, ["conv_id"], nulls_match=True).withColumn("part", F.expr(f"number DIV {turns_per_part}"))
+    cut = lookup(numbered, long, ["conv_id"], nulls_match=True).selectExpr("*", f"number DIV {turns_per_part} AS part")
     return whole.unionByName(cut.groupBy("conv_id", "part", "turn_count").agg(gathered)).withColumns(
         {"first": F.col("part") * turns_per_part, "is_whole": F.col("turn_count") <= turns_per_part}
     )

@@ -43,7 +43,8 @@ class InvertedIndex:
 
     def matches(self, query: Record) -> Iterator[tuple[Record, int]]:
         """One match, with its overlap, from every higher rank that has any."""
-        lists = [(self._postings[key], weight) for key, weight in zip(query.lists, query.weights) if key in self._postings]
+        weighted = zip(map(self._postings.get, query.lists), query.weights)
+        lists = [(postings, weight) for postings, weight in weighted if postings]
         threshold = max(self._required(query.size + self._least_size), -(-self._percent * query.size // 100))
         short, long = _divide(lists, threshold)
         long_weight = sum(weight for _, weight in long)

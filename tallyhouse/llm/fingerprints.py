@@ -72,7 +72,10 @@ def _accumulate(vector: Column, text: Column, sign: int) -> Column:
     digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
 
     def add(sums: Column, digest: Column) -> Column:
-        return F.transform(sums, lambda held, lane: held + sign * F.shiftright(F.xxhash64(lane, digest), 64 - ENTRY_BITS))
+        def entry(lane: Column) -> Column:
+            return F.shiftright(F.xxhash64(lane, digest), 64 - ENTRY_BITS)
+
+        return F.transform(sums, lambda held, lane: held + sign * entry(lane))
 
     return F.aggregate(digests, vector.cast("array<long>"), add, lambda sums: F.transform(sums, _residue))
 

@@ -69,7 +69,8 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, the least id that links reach, and the least id with the same set."""
-        return self._labelled().selectExpr("doc_id", "size AS n_shingles", "component_id", "representative_id")
+        labelled = self._labelled()
+        return labelled.selectExpr("doc_id", "size AS n_shingles", "component_id", "least_id AS representative_id")
 
     def links(self) -> DataFrame:
         """Every link between two different sets, named by their representatives, with the sizes that make it.
@@ -100,7 +101,7 @@ class JaccardJoin:
         nodes = stored(nodes.select(*_SET, "least_id", F.coalesce("component", "rank").alias("component")))
         named = lookup(nodes, aggregate(nodes, ["component"], component_id="min(least_id)"), ["component"])
         return lookup(self._members, named, _SET).withColumns(
-            {"component_id": F.coalesce("component_id", "doc_id"), "representative_id": F.coalesce("least_id", "doc_id")}
+            {name: F.coalesce(name, "doc_id") for name in ("component_id", "least_id")}
         )
 
     def _digested(self) -> DataFrame:
@@ -140,7 +141,7 @@ class JaccardJoin:
         If a list is the shortest that two nodes share, they have at most its weight and that of all longer lists in
         common. The ``reach`` of a prefix list is the size of the largest partner for which that is enough.
         """
-        postings = sets.select("node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("hash"))
+        postings = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS hash")
         lists = aggregate(postings, ["hash"], length="count(*)", list="bit_xor(xxhash64(node))").where("length > 1")
         shared = lookup(postings, lists, ["hash"], "inner")
         longest_first = Window.partitionBy("node").orderBy(F.desc("length"), F.desc("list"))
@@ -158,16 +159,17 @@ class JaccardJoin:
         """Links to two members of each prefix list: the one with the least text of its own, and a random one."""
         choice = "array(max(struct(reach / size, node)).node, min_by(node, xxhash64(node)))"
         anchors = aggregate(self._prefixes, ["list"], anchors=choice)
-        routes = lookup(self._prefixes, anchors, ["list"]).select("node", "entries", F.explode("anchors").alias("shard"))
+        routes = lookup(self._prefixes, anchors, ["list"]).selectExpr("node", "entries", "explode(anchors) AS shard")
         routes = stored(routes.where("node <> shard").distinct().withColumn("rank", F.lit(-1).cast("long")))
         return self._search(routes.selectExpr("shard", "shard AS node", "shard AS rank").distinct(), routes)
 
     def _search_between(self, prefixes: DataFrame) -> DataFrame:
         """A link from each node to every higher ``rank`` in which it has a partner."""
         bounds = {"top": "max(rank)", "least_size": "min(size)", "most_reach": "max(reach)"}
-        promising = "rank < top AND least_size <= reach AND size <= most_reach"
+        in_reach = "least_size <= reach AND size <= most_reach"
+        promising = f"rank < top AND {in_reach}"
         mixed = aggregate(prefixes, ["list"], bottom="min(rank)", **bounds).where("bottom < top")
-        contested = stored(lookup(prefixes, mixed, ["list"], "inner").where("least_size <= reach AND size <= most_reach"))
+        contested = stored(lookup(prefixes, mixed, ["list"], "inner").where(in_reach))
 
         # Nodes around the same large component share shards, so that a query visits few of them.
         homes = aggregate(contested, ["node", "rank", "entries"], home="max(top)")

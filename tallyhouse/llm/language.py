@@ -28,6 +28,8 @@ from tallyhouse.operators.sizing import cores, fetch_metadata
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 2000
 ROUNDS = 3
+# The model is sent to every task, at 8 bytes per language and piece.
+MAX_LANGUAGES = 500
 # The share of each distribution that is spread evenly, so that every text is possible in every language.
 SMOOTHING = 0.02
 _LETTER = r"\p{L}"
@@ -58,17 +60,17 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from the whole ``text`` of at most ``documents_per_language`` rows of each ``lang``.
 
-        They are drawn by a hash of ``doc_id``. Rows with a null label or text teach nothing, and repeated rows
+        They are drawn by a hash of id and text. Rows with a null label or text teach nothing, and repeated rows
         count once. Without any row to learn from, the model knows no language.
         """
         prepare_python(labelled.sparkSession)
         labelled = labelled.select("doc_id", "lang", "text").dropna(subset=["lang", "text"])
-        sizes = fetch_metadata(labelled.groupBy("lang").count(), "languages").sort_by("lang").to_pydict()
+        sizes = fetch_metadata(labelled.groupBy("lang").count(), "languages", MAX_LANGUAGES).sort_by("lang").to_pydict()
         languages, pieces = tuple(sizes["lang"]), tuple(pieces)
         model = cls(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)))
         if languages:
             sample = _sample(labelled, languages, sizes["count"], documents_per_language)
-            counted = sample.select("language", F.explode(words(F.col("text"))).alias("word")).groupBy("language", "word")
+            counted = sample.withColumn("word", F.explode(words(F.col("text")))).groupBy("language", "word")
             vocabulary = stored(counted.count().repartition(cores(labelled)))
             for _ in range(rounds):
                 model = model._improved(vocabulary)
@@ -133,7 +135,8 @@ def _sample(labelled: DataFrame, languages: Sequence[str], sizes: Sequence[int],
     Rows with a draw that is far too high are dropped at the scan, so only about twice the limit is ranked.
     """
     language = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
-    drawn = labelled.select(language.alias("language"), (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw"), "text")
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
+    drawn = labelled.select(language.alias("language"), draw.alias("draw"), "text")
     likely = drawn.where(F.col("draw") * F.lit(list(sizes))[F.col("language")] <= 2 * limit + 20).distinct()
     rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "text"))
     return likely.withColumn("rank", rank).where(F.col("rank") <= limit).repartition(cores(labelled))

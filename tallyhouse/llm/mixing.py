@@ -81,7 +81,8 @@ def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources, in code point order with the null source last."""
     sources = documents.select("source").distinct().withColumn("is_null", F.isnull("source"))
     ranked = with_preceding(sources, [], ["is_null", "source"], rank=("sum", "1"))
-    return ranked.select("source", F.lit([float(weight) for weight in cycle])[F.col("rank") % len(cycle)].alias("weight"))
+    weight = F.lit(list(map(float, cycle)))[F.col("rank") % len(cycle)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def _identity() -> list[Column]:

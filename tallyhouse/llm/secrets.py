@@ -20,7 +20,8 @@ from tallyhouse.storage import Location
 
 PLACEHOLDER = "[REDACTED]"
 _SPANS = "array<struct<start: long, end: long, kind: string>>"
-_LEDGER = "blob binary, rule_versions array<string>, findings array<struct<rule_version: string, start: long, end: long>>"
+_LEDGER = """blob binary, rule_versions array<string>,
+    findings array<struct<rule_version: string, start: long, end: long>>"""
 
 
 @dataclass(frozen=True)

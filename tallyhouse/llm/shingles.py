@@ -68,8 +68,9 @@ def shared_shingle_counts(texts: DataFrame, width: int, buckets: int) -> DataFra
         return pa.table({"home": home[cuts[:-1]], **packed})
 
     def add_up(counted: pa.Table) -> pa.Table:
-        rows = pa.table({"set_key": _unpacked(counted, "owners", np.int64), "n": _unpacked(counted, "counts", np.int32)})
-        return rows.group_by("set_key", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n_shared"})
+        owners, places = np.unique(_unpacked(counted, "owners", np.int64), return_inverse=True)
+        totals = np.bincount(places, _unpacked(counted, "counts", np.int32))
+        return pa.table({"set_key": owners, "n_shared": totals.astype(np.int64)})
 
     postings = texts.select("text").mapInArrow(post, "bucket long, owners binary, runs binary, codes binary")
     counted = postings.repartition(buckets, "bucket").groupBy("bucket")

@@ -53,8 +53,8 @@ def _item(container: object, key: object) -> object:
     """An entry of a mapping, list or text. Anything missing is none."""
     if isinstance(container, dict):
         return container.get(key)
-    is_inside = isinstance(container, str | tuple | list) and isinstance(key, int) and -len(container) <= key < len(container)
-    return container[key] if is_inside else None
+    is_indexed = isinstance(container, str | tuple | list) and isinstance(key, int)
+    return container[key] if is_indexed and -len(container) <= key < len(container) else None
 
 
 OPERATIONS: Mapping[str, Callable] = {
@@ -85,7 +85,7 @@ OPERATIONS: Mapping[str, Callable] = {
 
 
 class Output:
-    """Rendered text, and the ``spans`` of it that ``generation`` blocks wrote, in code points with the end exclusive."""
+    """Rendered text, and the ``spans`` of it that ``generation`` blocks wrote, in code points and end-exclusive."""
 
     def __init__(self) -> None:
         self.pieces: list[str] = []

@@ -26,7 +26,7 @@ HOSTILE = st.lists(st.sampled_from([*CONTROLS, "\\", "<", "turn>", "\n", "#", "a
         ("{{ not 1 == 2 and 'x' not in 'abc' }} {{ 0 or '' or 'last' }} {{ 'a' if 1 > 2 else 'b' }}", "True last b"),
         ("{{ ['a', 'b'][-1] | upper }}{{ [1, 2] | join('+') }}{{ 'ab'[5] | default('?') }}{{ 'ab'.upper }}", "B1+2?"),
         ("a {#- gone -#} b {{- ' c ' -}} d {# kept #} e", "ab c d  e"),
-        ("{% for n in [1, 2, 3] %}{% if loop.first %}<{% elif loop.last %}>{% else %}{{ n }}{% endif %}{% endfor %}", "<2>"),
+        ("{% for n in 'abc' %}{% if loop.first %}<{% elif loop.last %}>{% else %}{{n}}{% endif %}{% endfor %}", "<b>"),
         ("{% set x = 1 %}{% for n in [5] %}{% set x = n %}{{ x }}{% endfor %}{{ x }}", "51"),
         ("{% set x = 'few' %}{% if turn_count > 2 %}{% set x = 'many' %}{% endif %}{{ x }}", "many"),
         ("{% set x = 'few' %}{% if turn_count > 9 %}{% set x = 'many' %}{% set y = 1 %}{% endif %}{{ x ~ y }}", "few"),

@@ -22,7 +22,8 @@ def evaluate(spark, *columns):
 
 
 def test_order_does_not_count_but_multiplicity_does(spark):
-    plain, permuted, doubled, changed = evaluate(spark, of("a\nb\nc"), of("c\n\na\nb\n"), of("a\na\nb\nc"), of("a\nb\nC"))
+    texts = ["a\nb\nc", "c\n\na\nb\n", "a\na\nb\nc", "a\nb\nC"]
+    plain, permuted, doubled, changed = evaluate(spark, *map(of, texts))
     assert plain == permuted and plain != doubled and plain != changed
     assert evaluate(spark, of(None), of("")) == [[0] * len(plain)] * 2
 

@@ -95,7 +95,7 @@ def test_every_link_between_different_sets_is_listed(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(spark):
     first, second = prose(0, 100), prose(1, 100)
-    given_rows = [(3, first), (3, first), (4, f"{first} x"), (None, first), (None, second), (None, second), (5, ""), (6, "")]
+    given_rows = [(3, first), (3, first), (4, f"{first} x"), (None, first), *[(None, second)] * 2, (5, ""), (6, "")]
     table = documents(spark, [{"doc_id": key, "text": text} for key, text in given_rows], "row", "content", "size")
     kept = JaccardJoin(table).deduplicated()
     assert kept.columns == table.columns

@@ -43,13 +43,15 @@ def test_shards_are_raw_ids_and_absent_keys_are_told_apart(spark, tmp_path):
     TokenStore.write(documents(spark, numbered(texts)), str(folder), encoding_of(NAME), shards=4)
     store, wanted = TokenStore.open(str(folder)), [ids_of(NAME, text) for text in texts]
     shards = sorted(folder.glob("shards/*"))
-    assert len(shards) == 4 and np.concatenate([np.fromfile(shard, "<u2") for shard in shards]).tolist() == sum(wanted, [])
+    assert len(shards) == 4
+    assert np.concatenate([np.fromfile(shard, "<u2") for shard in shards]).tolist() == sum(wanted, [])
     assert [store[doc_id].tolist() for doc_id in range(300)] == wanted
     for absent in range(300, 600):
         with pytest.raises(KeyError):
             store[absent]
     keys = frame(spark, "doc_id long", [(key,) for key in (None, 7, 7, 8, 250, -1)])
-    assert rows_of(store.read(keys), "doc_id", "ids") == [(n, np.array(wanted[n], "<u4").tobytes()) for n in (7, 8, 250)]
+    found = rows_of(store.read(keys), "doc_id", "ids")
+    assert found == [(key, np.array(wanted[key], "<u4").tobytes()) for key in (7, 8, 250)]
     with pytest.raises(FileExistsError):
         TokenStore.write(documents(spark, []), str(folder), encoding_of(NAME))
 
