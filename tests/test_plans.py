@@ -109,41 +109,33 @@ def test_a_run_over_all_history_leaves_out_the_window():
     assert job.arguments(RUN_AT, full_history=True) == {"run_at": RUN_AT}
 
 
-def test_regular_runs_after_ten_missed_days_store_what_a_full_load_stores(spark, sample_lakes, tmp_path):
+def test_regular_runs_store_what_a_full_run_stores_also_after_ten_missed_days(spark, sample_lakes, tmp_path):
     everything = [replace(job, schedules=["all"]) for job in standard_job_list()]
-    sample, ten_days_ago = sample_lakes / "sf0.001", RUN_AT - timedelta(days=10)
-    (tmp_path / "lake").mkdir()
+    resuming = (job for job in everything if "only_new" in job.window or "after_history" in job.options)
+    loads = [job for job in resuming if job.stage == 1]
+    lake, ten_days_ago = Lake(spark, str(sample_lakes / "sf0.001")), RUN_AT - timedelta(days=10)
     for name in TABLES:
-        table = pq.read_table(sample / f"{name}.parquet")
+        table = pq.read_table(lake.path(name))
         for arrival in {"modified_at", "fetched_at"}.intersection(table.column_names):
             table = table.filter(pc.less_equal(table[arrival].cast(pa.timestamp("us", "UTC")), ten_days_ago))
-        pq.write_table(table, tmp_path / "lake" / f"{name}.parquet")
-    earlier_lake, lake = Lake(spark, str(tmp_path / "lake")), Lake(spark, str(sample))
-    regular, full = (Warehouse(spark, str(tmp_path / name)) for name in ("regular", "full"))
-
-    def run_regularly():
-        run_schedule(earlier_lake, regular, everything, "all", ten_days_ago, full_history=True)
-        resuming = [job for job in everything if "only_new" in job.window]
-        run_schedule(earlier_lake, regular, resuming, "all", ten_days_ago)
-        run_schedule(lake, regular, everything, "all", RUN_AT)
-
-    def run_once():
-        written = list(chain(*run_schedule(lake, full, everything, "all", RUN_AT, full_history=True).values()))
-        names = list(analyses.analyses(lake, full, RUN_AT, "b2c"))
-        return written, analyses.publish_analyses(lake, full, run_at=RUN_AT, names=names)
-
-    def compare(name):
-        expected = full.table(name).read().drop("inserted_at")
-        found = regular.table(name).read().select(*map(quoted, expected.columns))
-        assert_same_rows(found.toArrow(), expected.toArrow())
-
-    _, (written, published) = run_together(spark, [run_regularly, run_once])
-    outputs = [*written, *published]
-    are_empty = run_together(spark, [output.read().isEmpty for output in outputs])
-    assert [output.name for output, is_empty in zip(outputs, are_empty) if is_empty] == []
-    # What a first CRM sync takes depends on its day, so those tables may differ.
-    names = {table.name for table in written if isinstance(table, Table) and not table.name.startswith("crm_")}
-    run_together(spark, [partial(compare, name) for name in sorted(names)])
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    full, interrupted = (Warehouse(spark, str(tmp_path / name)) for name in ("full", "interrupted"))
+
+    def contents(outputs):
+        rows = run_together(spark, [output.read().drop("inserted_at").toArrow for output in outputs])
+        return {output.name: found for output, found in zip(outputs, rows)}
+
+    def run(warehouse, jobs, full_history=False):
+        return contents(list(chain(*run_schedule(lake, warehouse, jobs, "all", RUN_AT, full_history).values())))
+
+    complete = run(full, everything, full_history=True)
+    run_schedule(Lake(spark, str(tmp_path)), interrupted, loads, "all", ten_days_ago)
+    for regular in run_together(spark, [partial(run, full, everything), partial(run, interrupted, loads)]):
+        for name, rows in regular.items():
+            assert_same_rows(rows.select(complete[name].column_names), complete[name])
+    names = list(analyses.analyses(lake, full, RUN_AT, "b2c"))
+    complete |= contents(analyses.publish_analyses(lake, full, run_at=RUN_AT, names=names))
+    assert [name for name, rows in complete.items() if not rows.num_rows] == []
 
 
 def test_regular_loads_find_late_files_and_folders_dated_in_the_future(lake, warehouse):
