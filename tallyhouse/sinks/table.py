@@ -297,6 +297,9 @@ class Table:
     def _write(self, batch: DataFrame, mode: str, gathered: bool = False) -> None:
         folders, batch = self.spec.folders, batch if gathered else self._gathered(batch)
         if self.spec.cluster_by:
+            # Spark drops this sort if it can tell that a folder column is constant. A generator hides that.
+            named = ", ".join(folders)
+            batch = batch.selectExpr(f"* EXCEPT ({named})", f"inline(array(struct({named})))")
             batch = batch.sortWithinPartitions(*folders, *map(F.expr, self.spec.cluster_by))
         # A write that was killed leaves finished tasks in the work folder of its attempt number.
         # The next write would publish those along with its own rows if it shared that number.
