@@ -27,7 +27,7 @@ from tallyhouse.operators.sizing import cores, fetch_metadata
 
 UNDETERMINED = "und"
 DOCUMENTS_PER_LANGUAGE = 2000
-ROUNDS = 3
+ITERATIONS = 3
 # The model is sent to every task, at 8 bytes per language and piece.
 MAX_LANGUAGES = 500
 # The share of each distribution that is spread evenly, so that every text is possible in every language.
@@ -56,7 +56,7 @@ class LanguageModel:
         labelled: DataFrame,
         pieces: Sequence[bytes],
         documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
-        rounds: int = ROUNDS,
+        iterations: int = ITERATIONS,
     ) -> "LanguageModel":
         """Learn from the whole ``text`` of at most ``documents_per_language`` rows of each ``lang``.
 
@@ -72,7 +72,7 @@ class LanguageModel:
             sample = _sample(labelled, languages, sizes["count"], documents_per_language)
             counted = sample.withColumn("word", F.explode(words(F.col("text")))).groupBy("language", "word")
             vocabulary = stored(counted.count().repartition(cores(labelled)))
-            for _ in range(rounds):
+            for _ in range(iterations):
                 model = model._improved(vocabulary)
         return model
 
@@ -109,7 +109,7 @@ class LanguageModel:
         return np.column_stack([np.bincount(owners, scores[places], len(texts)) for scores in by_language])
 
     def _improved(self, vocabulary: DataFrame) -> "LanguageModel":
-        """One round of expectation maximisation. At most one count per language and piece comes back."""
+        """One step of expectation maximisation. At most one count per language and piece comes back."""
 
         def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros_like(self.probabilities)

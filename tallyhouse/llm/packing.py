@@ -76,7 +76,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """One row per sequence: ``n_tokens``, the ``doc_ids`` and ``offsets`` of its pieces, and its ``ids``.
 
-    These are padded to ``capacity``, unless their number is a power of two.
+    These are padded to ``capacity``, unless their number is a power of two. Sequences are numbered by the length of
+    their longest piece, so shuffle them before training.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
