@@ -18,7 +18,7 @@ from tallyhouse.orders import item_fact, tables
 from tallyhouse.orders.insights import revenue_cohorts
 from tallyhouse.orders.mappings import used_states
 from tallyhouse.orders.order_fact import SPLIT_FROM, order_dates, order_fact, with_date_keys
-from tallyhouse.orders.shop import Shop, stored_orders, stored_states
+from tallyhouse.orders.shop import Shop, loaded_rows, stored_orders, stored_states
 from tallyhouse.sinks.maintenance import restate
 from tallyhouse.sinks.marks import MarkLog
 from tallyhouse.sinks.table import Table, TableSpec
@@ -78,15 +78,16 @@ def build_item_fact(
 
 
 def update_item_fact(lake: Lake, warehouse: Warehouse, *, run_at: datetime) -> Table:
-    """Restate the items of every purchase, however old, that has gained a row since this job last ran.
+    """Restate the items of every purchase, however old, for which rows were loaded since this job last ran.
 
     Its first run builds the whole fact. Other items keep the durations and mappings of their last build.
     """
     shop, table = Shop.load(lake, warehouse), warehouse.table(tables.FACT_ITEMS)
-    marks = MarkLog(warehouse, table.name, ["feed", *tables.TENANT])
-    batch = marks.next_batch(shop.order_keys("inserted_at").withColumnRenamed("inserted_at", "modified_at"))
+    marks = MarkLog(warehouse, table.name, ["source_table", *tables.TENANT])
+    batch = marks.next_batch(loaded_rows(warehouse).withColumnRenamed("inserted_at", "modified_at"))
     if not marks.table.exists():
         build_item_fact(lake, warehouse, run_at=run_at)
+        marks.table.create(marks.entries().schema)
     elif not batch.is_empty:
         purchases = shop.whole_purchases(batch.files)
         table.replace_keys(_item_rows(shop.of_orders(purchases), lake, warehouse, run_at), KeySet(purchases))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import SHOP_OFFSET_HOURS, midnight
 from tallyhouse.functions.predicates import one_of
-from tallyhouse.operators.cleaning import cast_to_schema
-from tallyhouse.operators.joins import KeySet
+from tallyhouse.operators.cleaning import cast_to_schema, stack_as
+from tallyhouse.operators.joins import KeySet, union_by_name
 from tallyhouse.orders import split_feed, tables
 from tallyhouse.session import materialize
 from tallyhouse.sinks.table import TableSpec
@@ -69,6 +69,20 @@ def stored_states(lake: Lake, warehouse: Warehouse) -> DataFrame:
     return _continued(lake.history("shop_item_states"), warehouse, _MORE_STATES)
 
 
+def loaded_rows(warehouse: Warehouse) -> DataFrame:
+    """The order key, ``source_table`` and load time of every row that was loaded from messages or dumps."""
+    sources = (*_MORE_ORDERS, (tables.SPLIT_ORDERS, "split", {}), *_MORE_ITEMS, *_MORE_STATES)
+    parts = (
+        table.read()
+        .withColumnRenamed("id_sales_order", "fk_sales_order")
+        .withColumns({"feed": F.lit(feed), "source_table": F.lit(spec.name)})
+        for spec, feed, _ in sources
+        if (table := warehouse.table(spec)).exists()
+    )
+    columns = "fk_sales_order bigint, business_type string, feed string, source_table string, inserted_at timestamp"
+    return stack_as(warehouse.spark, columns, parts).where("inserted_at IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class Shop:
     """The three tables from which item facts are built."""
@@ -85,17 +99,12 @@ class Shop:
     def where(self, condition: Column | str) -> "Shop":
         return Shop(self.orders.where(condition), self.items.where(condition), self.states.where(condition))
 
-    def order_keys(self, *columns: str) -> DataFrame:
-        """The order key and ``columns`` of every row of all three tables."""
-        orders, items, states = (rows.select(*ORDER_KEY, *columns) for rows in (self._keyed(), self.items, self.states))
-        return orders.union(items).union(states)
-
     def ordered_since(self, first: date | None) -> "Shop":
         """Narrow to what the facts dated from the local day ``first`` on are made of."""
         if first is None:
             return self
         recent = self.where(F.col("created_at") >= midnight(first, SHOP_OFFSET_HOURS))
-        return self.of_orders(self.whole_purchases(recent.order_keys()))
+        return self.of_orders(self.whole_purchases(union_by_name([recent._keyed(), recent.items])))
 
     def whole_purchases(self, rows: DataFrame) -> DataFrame:
         """The order keys of ``rows``, with those of their parents and of all children of either."""

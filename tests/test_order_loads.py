@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.orders import loads, recovery, tables
-from tallyhouse.plans.runs import order_run
+from tallyhouse import Lake
+from tallyhouse.orders import builds, loads, recovery, tables
+from tallyhouse.plans.runs import item_run, order_run
 from tests.support import at, data_files, dropped, fill, message, rows_of, sheet, stopping_before_write_to
 
 RUN_AT = at("2025-01-05 12:00")
@@ -222,3 +223,12 @@ def test_dumps_are_typed_without_losing_a_record(lake, warehouse):
     ]
     assert rows_of(items, "id_sales_order_item", "is_quantity_splittable") == [(1, True), (2, False)]
     assert rows_of(states, "id_sales_order_item_state", "inserted_at") == [(4, RUN_AT)]
+
+
+def test_the_item_run_equals_a_full_build_also_after_a_stop_before_the_fact(spark, sample_lakes, warehouse):
+    lake = Lake(spark, str(sample_lakes / "sf0.001"))
+    first_build = rows_of(builds.update_item_fact(lake, warehouse, run_at=RUN_AT))
+    with stopping_before_write_to(tables.FACT_ITEMS.name):
+        item_run(lake, warehouse, run_at=RUN_AT)
+    restated = rows_of(item_run(lake, warehouse, run_at=RUN_AT)[-1])
+    assert first_build != restated == rows_of(builds.build_item_fact(lake, warehouse, run_at=RUN_AT))

@@ -11,14 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import Lake, Lookback, Warehouse, cli
-from tallyhouse.functions.naming import quoted
 from tallyhouse.plans import analyses
 from tallyhouse.plans.job_list import parse_job_list, run_schedule, standard_job_list
 from tallyhouse.plans.jobs import JOBS
 from tallyhouse.plans.options import bind_options
 from tallyhouse.plans.sql_models import build_sql_model
 from tallyhouse.session import run_together
-from tallyhouse.sinks.table import Table
 from tallyhouse.sources.schemas import TABLES
 from tallyhouse.web.events import Flattening
 from tests.support import (

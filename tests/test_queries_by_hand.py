@@ -231,7 +231,7 @@ def test_an_expense_counts_once_with_all_its_amounts(run):
 
 def test_new_messages_restate_old_items_their_siblings_and_a_late_parents_children(run, lake):
     loaded = {"inserted_at": at("2025-01-01")}
-    old, quiet = order(1, "2023-01-01", points_redeemed=40, **loaded), order(2, **loaded)
+    old, quiet = order(1, "2023-01-01", points_redeemed=40, **loaded), order(2, inserted_at=at("2025-01-04"))
     orphan = order(4, "2023-01-01", "split", fk_parent_order=3, **loaded)
     for header, item_id in ((old, 10), (old, 11), (quiet, 20), (orphan, 7)):
         add_item(lake, header, item_id, [{"state_id": 1, **loaded}], **loaded)
