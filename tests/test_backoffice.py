@@ -152,14 +152,14 @@ def test_any_sheet_export_can_be_published(spark, warehouse, tmp_path):
 
 
 def test_any_delimited_files_can_reload_a_declared_table_and_feed_its_history(lake, warehouse):
-    files = {"a": "Price;SKU\n1.5;a\n2;b;surplus", "b": "SKU;Price\na;1.5\nc", "c": b"\xff"}
-    fill(lake, landing_files=[dropped(f"prices/{name}.txt", content) for name, content in files.items()])
+    files = {"a.txt": "Price;SKU\n1.5;a\n2;b;surplus", "b.txt": "SKU;Price\na;1.5\nc", "c.gz": gzipped("x\n1")[:-4]}
+    fill(lake, landing_files=[dropped(f"prices/{name}", content) for name, content in files.items()])
     warehouse.table("prices").create(StructType.fromDDL("sku string, price double, inserted_at timestamp"))
     wednesday = at("2025-01-01")
-    options = {"pattern": "prices/*.txt", "target": "prices", "separator": ";", "truncate": True}
+    options = {"pattern": "prices/*", "target": "prices", "separator": ";", "truncate": True}
     table = copies.load_delimited_files(lake, warehouse, run_at=wednesday, **options)
     assert rows_of(table) == [("a", 1.5, wednesday), ("c", None, wednesday)]
     assert rows_of(warehouse.table("rejected_prices_records"), "record_no") == [(2,)]
-    assert rows_of(warehouse.table("rejected_prices_files"), "file_path") == [("prices/c.txt",)]
+    assert rows_of(warehouse.table("rejected_prices_files"), "file_path") == [("prices/c.gz",)]
     history = copies.keep_weekly_history(lake, warehouse, table="prices", fields=["sku"])
     assert rows_of(history) == [(wednesday.date(), "a"), (wednesday.date(), "c")]
