@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.batches import binary_slices, flat_bytes, offsets_of, run_offsets
 from tallyhouse.llm.perfect_hash import scramble
+from tallyhouse.llm.runtime import shuffle_partitions
 
 # A posting with this code stands for a shingle that is already known to be shared.
 _KNOWN_SHARED = 0
@@ -73,7 +74,7 @@ def shared_shingle_counts(texts: DataFrame, width: int, buckets: int) -> DataFra
         return pa.table({"set_key": owners, "n_shared": totals.astype(np.int64)})
 
     postings = texts.select("text").mapInArrow(post, "bucket long, owners binary, runs binary, codes binary")
-    counted = postings.repartition(buckets, "bucket").groupBy("bucket")
+    counted = postings.repartition(shuffle_partitions(texts), "bucket").groupBy("bucket")
     counted = counted.applyInArrow(count, "home long, owners binary, counts binary")
     return counted.groupBy("home").applyInArrow(add_up, "set_key long, n_shared long")
 
