@@ -37,7 +37,8 @@ def article_text(page: Node, wrapper: Pattern | None) -> str:
     inside = [path for path in paths if path[-1].text and not region.isdisjoint(path)]
     slots = {bound[path[-1]] for path in inside}
     varies = 2 * sum(map(_literal_chars, slots)) < sum(slot.chars for slot in slots)
-    return "\n".join(path[-1].text for path in inside if not _is_site_text(path, body[-1], bound, varies))
+    own = (path for path in inside if path[:-1] == title or not _is_site_text(path, body[-1], bound, varies))
+    return "\n".join(path[-1].text for path in own)
 
 
 def _content(path: Path, page_chars: int) -> Iterator[Path]:
@@ -72,7 +73,7 @@ def _title(paths: list[Path], bound: Binding) -> Path:
     """The first ``h1``, by preference one in an ``article`` and one that changes from page to page. Empty if none."""
 
     def merit(path: Path) -> tuple[bool, bool]:
-        is_the_sites = any(bound[block].pages > 1 and bound[block].literals for block in path[-1].children)
+        is_the_sites = any(_is_literal(block, bound[block], min_pages=2) for block in path[-1].children)
         return any(node.tag == "article" for node in path), _chars(path[-1]) > 0 and not is_the_sites
 
     return max((path for path in paths if path[-1].tag == "h1" and any(merit(path))), key=merit, default=())
@@ -119,6 +120,10 @@ def _literal_chars(slot: Pattern) -> int:
     return slot.pages * sum(length for _, length in slot.literals) if slot.pages > 1 else 0
 
 
+def _is_literal(block: Node, slot: Pattern, min_pages: int = MIN_PAGES_FOR_LITERAL) -> bool:
+    return bool(slot.literals) and slot.pages >= min_pages and literal(block.text) in slot.literals
+
+
 def _is_site_text(path: Path, body: Node, bound: Binding, varies: bool) -> bool:
     """Whether a block inside the article fills a slot of links, or is a literal of the site's template.
 
@@ -128,7 +133,6 @@ def _is_site_text(path: Path, body: Node, bound: Binding, varies: bool) -> bool:
     slot = bound[block]
     if 2 * slot.link_chars > slot.chars and 2 * block.link_chars > len(block.text):
         return parent.tag not in HEADINGS
-    if not (varies and slot.literals and slot.pages >= MIN_PAGES_FOR_LITERAL) or parent.tag == "h1":
+    if not varies or not _is_literal(block, slot):
         return False
-    is_paragraph = body in path and parent.tag == "p" and _literal_chars(slot) < slot.chars
-    return literal(block.text) in slot.literals and not is_paragraph
+    return not (body in path and parent.tag == "p" and _literal_chars(slot) < slot.chars)

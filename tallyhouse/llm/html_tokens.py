@@ -11,7 +11,7 @@ from functools import lru_cache
 
 TEXT = "#text"
 # Tags nested more deeply only separate blocks. Their text is kept.
-MAX_DEPTH = 100
+MAX_DEPTH = 60
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -122,10 +122,14 @@ class _Builder:
                 break
 
     def _append(self, child: Node) -> None:
-        """A box without a name is told from its neighbours by its heading, if it has one, and by what comes next."""
+        """A box without a name is told from its neighbours by what it begins with.
+
+        After a heading, anything but running text counts too: that box is a masthead or a list, not an article.
+        """
         parent = self._open[-1]
         box, _, beginning = parent.label.partition(":")
-        if box in ("div", "td") and (not beginning or (beginning in HEADINGS and child.tag not in HEADINGS)):
+        follows_heading = beginning in HEADINGS and len(parent.children) == 1
+        if box in ("div", "td") and (not beginning or (follows_heading and child.tag not in (*HEADINGS, "p"))):
             parent.label += f":{child.tag}"
         parent.children.append(child)
 

@@ -101,7 +101,7 @@ def test_markup_is_removed_and_text_kept(page, text):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_sites_wrapper_tells_its_articles_from_longer_text_around_them(layout):
-    pages, articles = zip(*(site_page(layout, number) for number in range(1, 9)))
+    pages, articles = zip(*(site_page(layout, number) for number in range(1, 41)))
     wrapper = wrapper_of(*pages)
     assert tuple(article_text(parse_page(page), wrapper) for page in pages) == articles
 
@@ -110,6 +110,7 @@ def test_articles_are_found_on_every_kind_of_site(spark, tmp_path):
     cases = [(f"https://{layout}.example/{n}", *site_page(layout, n)) for layout in LAYOUTS for n in range(1, 25)]
     cases += [("https://copies.example/", *site_page("semantic", 1))] * 4
     cases += [(None, *site_page("wrapped", 2)), ("https://table.example/null", None, ""), ("no url", "", "")]
+    cases += [("https://deep.example/", "<div>" * 500 + text, text) for text in ("one", "two")]
     long = prose(0, 100_000)
     cases += [("https://table.example/long", "<article><p>" + long.replace("\n", "<p>"), long)]
     rows = [(number // 2, url, page, "clash") for number, (url, page, _) in enumerate(cases)]
