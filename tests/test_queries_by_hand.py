@@ -188,6 +188,19 @@ def test_fulfilment_counts_a_cancelled_delivery_as_lost(run, lake):
     assert rows == [("b2c", "m", JANUARY, 4, 1, 2, 1, 0.25, 2.0, 3)]
 
 
+def test_faults_name_what_an_order_lacks_and_spare_a_parent(run, lake):
+    parent, child = order(4, feed="split"), order(5, feed="split", fk_parent_order=4)
+    for header, states in ((order(2), [1]), (order(3), []), (parent, []), (child, [1])):
+        add_item(lake, header, 1, states)
+    stray = {"fk_sales_order": 3, "item_id": 9, "feed": "flat", "business_type": "b2c"}
+    headers = [order(1), order(1), order(3), parent, child]
+    assert run(orders.order_integrity_faults, shop_orders=headers, shop_item_states=[stray]) == [
+        (1, "b2c", "flat", 2, 0, 0, 0, 0, "repeated_header,no_lines"),
+        (2, "b2c", "flat", 0, 0, 1, 0, 0, "no_header"),
+        (3, "b2c", "flat", 1, 0, 1, 1, 1, "lines_without_states,states_without_line"),
+    ]
+
+
 def test_split_children_add_up_under_their_parent_in_the_cohorts(run, lake):
     buyer = {"fk_customer": 7, "customer_reference": "cu-7"}
     sold = [order(1, "2024-12-10", **buyer), *(order(n, feed="split", fk_parent_order=2, **buyer) for n in (3, 4))]
