@@ -1 +1,6 @@
-"""Operators that turn raw documents, web pages and conversations into training data for language models."""
+"""Operators that turn raw documents, web pages and conversations into training data for language models.
+
+All of them work on whole texts of any length that fits a row, and give an empty result for an empty table. They read
+only the columns that their docstrings name, so no other column can clash with their own. Those docstrings also say
+what becomes of nulls, ties and repeated rows.
+"""

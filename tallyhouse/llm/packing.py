@@ -170,7 +170,10 @@ def _cut(documents: DataFrame, encoding: Encoding, capacity: int) -> DataFrame:
 
 
 def _positions(pieces: DataFrame, plan: list[Slots], capacity: int) -> DataFrame:
-    """The ``position`` of each ``piece``. Pieces of one length take its slots in a fixed, shuffled order."""
+    """The ``position`` of each ``piece``. Pieces of one length take its slots in a fixed, shuffled order.
+
+    The plan is broadcast, as its size does not depend on the corpus.
+    """
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
     slots = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=list(Slots._fields)))
     drawn = pieces.select("piece", "length", F.xxhash64("doc_id", "start", "doc_tokens").alias("draw"))
