@@ -53,7 +53,11 @@ def unpack_batches(batches: Iterable[pa.RecordBatch], headers_only: bool = False
 
 
 def file_blocks(path: str, file: BinaryIO, separator: str) -> Iterator[dict]:
-    """The blocks of one file. If it turns out to be damaged, they end with one that has an ``error``."""
+    """The blocks of one file. If it turns out to be damaged, they end with one that has an ``error``.
+
+    A failure to read from storage is no damage, and fails the task so that the file is tried again.
+    """
+    signs_of_damage = (*DAMAGE, OSError) if isinstance(file, io.BytesIO) else DAMAGE
     try:
         for member, stream in _members(path, file):
             shared, record_no = {"file_path": path, "member": member, "separator": separator}, 1
@@ -61,7 +65,7 @@ def file_blocks(path: str, file: BinaryIO, separator: str) -> Iterator[dict]:
                 shared["header"] = shared.get("header") or records.pop(0)
                 yield shared | {"first_record_no": record_no, "records": records}
                 record_no += len(records)
-    except DAMAGE as damage:
+    except signs_of_damage as damage:
         yield {"file_path": path, "error": f"{type(damage).__name__}: {damage}"}
 
 
