@@ -4,9 +4,10 @@ Each paragraph is hashed to a wide vector, and a fingerprint is the lane-wise su
 of two (Bellare and Micciancio, "A New Paradigm for Collision-free Hashing", 1997). So the order of paragraphs does
 not matter, their number does, and one is inserted or deleted without reading the rest of the text.
 
-A paragraph's entries are centred on zero and much narrower than a lane. The sum is therefore also a random
-projection of the paragraph counts, from which :func:`likeness` estimates how much two texts share. The hash tells
-texts apart that differ by accident; it is not meant to withstand someone who constructs collisions.
+A paragraph's vector has two parts. The *digest* lanes change completely with any change to it, and so decide
+equality. The *sketch* lanes are its hashed phrases (Weinberger et al., "Feature Hashing for Large Scale Multitask
+Learning", 2009), so :func:`likeness` weighs a paragraph by its length and still sees one that was partly rewritten.
+The hash tells texts apart that differ by accident; it is not meant to withstand someone who constructs collisions.
 
 A paragraph is a non-empty line. Null and empty texts have the zero fingerprint.
 """
@@ -14,27 +15,31 @@ A paragraph is a non-empty line. Null and empty texts have the zero fingerprint.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import array_sum, let
+from tallyhouse.llm.columns import array_sum, let, words
 
-LANES = 128
+DIGEST_LANES = 32
+SKETCH_LANES = 128
+LANES = DIGEST_LANES + SKETCH_LANES
 LANE_BITS = 32
-ENTRY_BITS = 16
+# A phrase is a word with those before it in its paragraph, up to this many in all.
+PHRASE_WORDS = 3
 _DIGITS = LANE_BITS // 4
 
 
-def fingerprint(text: Column, lanes: int = LANES) -> Column:
-    """The fingerprint of ``text``: an array of ``lanes`` signed residues."""
-    return insert(F.array_repeat(F.lit(0).cast("long"), lanes), text)
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of ``text``: an array of ``LANES`` signed residues."""
+    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
+    return let(paragraphs, lambda bound: F.concat(_digest_sums(bound), _sketch_sums(bound)))
 
 
 def insert(vector: Column, text: Column) -> Column:
     """The fingerprint after the paragraphs of ``text`` were added, anywhere."""
-    return _accumulate(vector, text, 1)
+    return combine(vector, fingerprint(text))
 
 
 def delete(vector: Column, text: Column) -> Column:
     """The fingerprint after one occurrence of each paragraph of ``text`` was taken out."""
-    return _accumulate(vector, text, -1)
+    return F.zip_with(vector, fingerprint(text), lambda a, b: _residue(a - b))
 
 
 def combine(one: Column, other: Column) -> Column:
@@ -43,12 +48,14 @@ def combine(one: Column, other: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The Tanimoto coefficient of two fingerprints, from 0 to 1. It is 1 only if they are equal.
+    """The Tanimoto coefficient of two fingerprints' sketches, from 0 to 1.
 
-    It estimates the Jaccard similarity of the texts' paragraphs, within about ``1 / sqrt(lanes)``.
+    It estimates the Jaccard similarity of the texts' phrases, within about ``1 / sqrt(SKETCH_LANES)``. Different
+    digests count as one more phrase apart, so it is 1 only for equal fingerprints.
     """
-    shared = array_sum(F.zip_with(one, other, lambda a, b: a.cast("double") * b), "double")
-    apart = array_sum(F.zip_with(one, other, lambda a, b: (a - b).cast("double") * (a - b)), "double")
+    sketches = [F.slice(vector, DIGEST_LANES + 1, SKETCH_LANES).cast("array<double>") for vector in (one, other)]
+    shared = array_sum(F.zip_with(*sketches, lambda a, b: a * b), "double")
+    apart = array_sum(F.zip_with(*sketches, lambda a, b: (a - b) * (a - b)), "double") + (one != other).cast("int")
 
     def coefficient(sums: Column) -> Column:
         return F.when(sums["apart"] == 0, 1.0).otherwise(sums["shared"] / (sums["shared"] + sums["apart"]))
@@ -67,17 +74,38 @@ def from_hex(digits: Column) -> Column:
     return F.transform(lanes, lambda lane: _residue(F.conv(lane, 16, 10).cast("long")))
 
 
-def _accumulate(vector: Column, text: Column, sign: int) -> Column:
-    paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")
+def _digest_sums(paragraphs: Column) -> Column:
+    def add(sums: Column, digest: Column) -> Column:
+        return F.transform(sums, lambda held, lane: held + F.shiftright(F.xxhash64(lane, digest), 64 - LANE_BITS))
+
     digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
+    zero = F.array_repeat(F.lit(0).cast("long"), DIGEST_LANES).cast("array<long>")
+    return F.aggregate(digests, zero, add, lambda sums: F.transform(sums, _residue))
 
-    def add(sums: Column, digest: Column) -> Column:
-        def entry(lane: Column) -> Column:
-            return F.shiftright(F.xxhash64(lane, digest), 64 - ENTRY_BITS)
 
-        return F.transform(sums, lambda held, lane: held + sign * entry(lane))
+def _sketch_sums(paragraphs: Column) -> Column:
+    """Each lane has two cells, and is the number of phrases that hash to the first less those in the second.
+
+    Cells get odd numbers and are sorted in among all the even ones. The places of these fences then give the counts,
+    without a pass over the lanes for every phrase.
+    """
+    cells = 2 * SKETCH_LANES
+
+    def hashed(tokens: Column) -> Column:
+        def cell(_: Column, at: Column) -> Column:
+            phrase = (F.get(tokens, at - back) for back in range(PHRASE_WORDS))
+            return 2 * F.pmod(F.xxhash64(*phrase), F.lit(cells)).cast("int") + 1
+
+        return F.transform(tokens, cell)
+
+    def evens(highest: int) -> Column:
+        return F.sequence(F.lit(0), F.lit(highest), F.lit(2))
+
+    def lanes(fences: Column) -> Column:
+        return F.transform(evens(cells - 2), lambda at: (2 * fences[at + 1] - fences[at] - fences[at + 2]).cast("long"))
 
-    return F.aggregate(digests, vector.cast("array<long>"), add, lambda sums: F.transform(sums, _residue))
+    ordered = F.sort_array(F.concat(F.flatten(F.transform(F.transform(paragraphs, words), hashed)), evens(2 * cells)))
+    return let(F.array_compact(F.transform(ordered, lambda number, place: F.when(number % 2 == 0, place))), lanes)
 
 
 def _residue(lane: Column) -> Column:

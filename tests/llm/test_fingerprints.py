@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fingerprints import combine, delete, fingerprint, from_hex, insert, likeness, to_hex
+from tallyhouse.llm.fingerprints import LANES, combine, delete, fingerprint, from_hex, insert, likeness, to_hex
 from tallyhouse.llm.neighbours import with_lower_neighbour
 from tallyhouse.llm.queries import multiset_fingerprints
 from tests.llm.support import ODD_TEXTS, by_id, corpus_folder, documents, prose, runs_python
@@ -40,9 +40,9 @@ def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
 
 
 def test_lanes_wrap_around(spark):
-    full = from_hex(F.lit("7fffffff" * 64))
+    full = from_hex(F.lit("7fffffff" * LANES))
     wrapped, restored = evaluate(spark, insert(full, F.lit("a")), to_hex(delete(insert(full, F.lit("a")), F.lit("a"))))
-    assert -(2**31) <= min(wrapped) < 0 < max(wrapped) < 2**31 and restored == "7fffffff" * 64
+    assert -(2**31) <= min(wrapped) < 0 < max(wrapped) < 2**31 and restored == "7fffffff" * LANES
 
 
 def test_likeness_follows_the_share_of_common_paragraphs(spark):
@@ -53,6 +53,18 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
     assert evaluate(spark, likeness(of(""), of(None)), likeness(of(""), of("a"))) == [1, 0]
 
 
+def test_likeness_sees_into_paragraphs_and_weighs_them_by_length(spark):
+    first, second, third = (prose(seed, 200).replace("\n", " ") for seed in range(3))
+    half_rewritten, retitled, respaced = evaluate(
+        spark,
+        likeness(of(f"{first} {second}"), of(f"{first} {third}")),
+        likeness(of(f"One title\n{first}"), of(f"Another heading\n{first}")),
+        likeness(of(first), of(first.replace(" ", "  "))),
+    )
+    assert half_rewritten == pytest.approx(1 / 3, abs=0.15)
+    assert 0.9 < retitled < respaced < 1
+
+
 def test_each_document_is_edited_with_the_next_lower_one(spark, tmp_path, sample_documents):
     texts = [*ODD_TEXTS, "twin", "twin", prose(0, 100_000), *(row["text"] for row in sample_documents)]
     rows = [{"doc_id": 2**60 + 3 * place, "text": text} for place, text in enumerate(texts)]
@@ -65,7 +77,8 @@ def test_each_document_is_edited_with_the_next_lower_one(spark, tmp_path, sample
         assert prints.setdefault(text, report["fingerprint"]) == report["fingerprint"]
         assert prints.setdefault(edited, report["edited_fingerprint"]) == report["edited_fingerprint"]
         assert 0 <= report["near_edited"] <= 1 and (report["near_next"] == 1) == (text == following)
-    assert statistics.mean(row["near_edited"] - row["near_next"] for row in found.values()) > 0.15
+    assert statistics.mean(row["near_edited"] - row["near_next"] for row in found.values()) > 0.3
+    assert statistics.fmean(row["near_edited"] > row["near_next"] for row in found.values()) > 0.97
     assert not runs_python(result)
 
 
