@@ -6,6 +6,7 @@ one line of article and long comments still gives its article.
 """
 
 import math
+import re
 from collections.abc import Iterator
 
 from tallyhouse.llm.html_tokens import HEADINGS, TEXT, Node
@@ -19,6 +20,8 @@ _LITERAL_WORTH = 0.1
 _BODY_SHARE = 0.3
 # The elements that running text is made of.
 _PARAGRAPHS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd"}
+# Tags and names of the elements whose header is an article's, and not the site's.
+_ARTICLE_LABEL = re.compile(r"^(?:main|section)\b|(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 
 Path = tuple[Node, ...]
 Binding = dict[Node, Pattern]
@@ -34,7 +37,9 @@ def article_text(page: Node, wrapper: Pattern | None) -> str:
     body = _body(paths, title, bound)
     region = _region(body, title, bound)
 
-    inside = [path for path in paths if path[-1].text and not region.isdisjoint(path)]
+    # An article within the article is how HTML marks a reader's comment.
+    nested = {path[-1] for path in paths if path[-1].tag == "article" and not region.isdisjoint(path[:-1])}
+    inside = [path for path in paths if path[-1].text and not region.isdisjoint(path) and nested.isdisjoint(path)]
     slots = {bound[path[-1]] for path in inside}
     varies = 2 * sum(map(_literal_chars, slots)) < sum(slot.chars for slot in slots)
     own = (path for path in inside if path[:-1] == title or not _is_site_text(path, body[-1], bound, varies))
@@ -47,9 +52,18 @@ def _content(path: Path, page_chars: int) -> Iterator[Path]:
     for child in path[-1].children:
         if not child.is_furniture or _wraps_page(child, page_chars):
             yield from _content((*path, child), page_chars)
-        elif "header" in child.label and any(node.tag in ("article", "main", "section") for node in path):
-            for heading in (inner for inner in child.children if inner.tag in HEADINGS):
-                yield from _content((*path, child, heading), page_chars)
+        elif "header" in child.label and any(_ARTICLE_LABEL.search(node.label) for node in (*path, child)):
+            for heading in _headings((*path, child)):
+                yield from _content(heading, page_chars)
+
+
+def _headings(path: Path) -> Iterator[Path]:
+    """The paths to the headings in an element, at any depth but outside furniture."""
+    for child in path[-1].children:
+        if child.tag in HEADINGS:
+            yield (*path, child)
+        elif not child.is_furniture or "header" in child.label:
+            yield from _headings((*path, child))
 
 
 def _wraps_page(node: Node, page_chars: int) -> bool:
@@ -94,12 +108,16 @@ def _region(body: Path, title: Path, bound: Binding) -> set[Node]:
     """The title, and the ``article`` around the body if there is one.
 
     Else the body with its repetitions, and the loose paragraphs of an element that holds both it and the title.
+    Without a title, a heading right before the body stands in for it.
     """
     if articles := [node for node in body if node.tag == "article"]:
         return {articles[-1], *title[-1:]}
     region = {node for node, pattern in bound.items() if pattern is bound[body[-1]]}
     if len(body) > 2 and body[-2] in title:
         region.update(node for node in body[-2].children if node.tag in _PARAGRAPHS)
+    if not title and len(body) > 1:
+        earlier = body[-2].children[: body[-2].children.index(body[-1])]
+        region.update(node for node in earlier[-1:] if node.tag in HEADINGS - {"h1"})
     return region.union(title[-1:])
 
 

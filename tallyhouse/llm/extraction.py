@@ -4,7 +4,6 @@ Each task aligns the pages it reads, and only these partial wrappers are shuffle
 even a host with a third of all pages is spread over many tasks.
 """
 
-import pickle
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby, islice
@@ -28,7 +27,7 @@ _HOSTS_PER_BATCH = 100
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The serialised ``wrapper`` of each ``host`` whose pages share a template. ``url`` and ``html`` are read."""
+    """The ``wrapper``, as JSON, of each ``host`` whose pages share a template. ``url`` and ``html`` are read."""
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -36,10 +35,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             yield from _align_by_host((host, Pattern.of(parse_page(page))) for host, page in rows)
 
     def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _align_by_host((host, wrapper and pickle.loads(wrapper)) for host, wrapper in _rows(batches))
+        yield from _align_by_host((host, wrapper and Pattern.from_json(wrapper)) for host, wrapper in _rows(batches))
 
     prepare_python(pages.sparkSession)
-    schema = "host string, wrapper binary, pages long"
+    schema = "host string, wrapper string, pages long"
     wrappers = pages.select(_host(), "html").where("host <> '' AND html <> ''").mapInArrow(align_pages, schema)
     for keys in (["host", F.pmod(F.spark_partition_id(), _SALTS)], ["host"]):
         dealt = wrappers.withColumn("lot", F.xxhash64(*keys)).repartition("lot").sortWithinPartitions("host")
@@ -50,13 +49,13 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row, with one block per line.
 
-    ``wrappers`` are by default inferred from ``pages``. They are pickles: pass only those that you inferred yourself.
+    ``wrappers`` are by default inferred from ``pages``; those of an earlier crawl spare that pass.
     A null or empty ``html`` gives an empty text. A page without a host, or that does not fit its host's wrapper, is
     read by its own structure. Repeated rows stay, and other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = lru_cache(maxsize=_HOSTS_PER_BATCH)(pickle.loads)
+        load = lru_cache(maxsize=_HOSTS_PER_BATCH)(Pattern.from_json)
         for batch in batches:
             rows = _rows([batch.select(["html", "wrapper"])])
             texts = [article_text(parse_page(page), wrapper and load(wrapper)) for page, wrapper in rows]
@@ -91,9 +90,9 @@ def _align_by_host(wrappers: Iterable[tuple[str, Pattern | None]]) -> Iterator[p
 
     def aligned(host: str, own: Iterable[tuple[str, Pattern | None]]) -> tuple:
         wrapper = reduce(_generalise, (partial for _, partial in own))
-        return host, wrapper and pickle.dumps(wrapper), wrapper and wrapper.pages
+        return host, wrapper and wrapper.to_json(), wrapper and wrapper.pages
 
-    row_type = pa.struct({"host": pa.string(), "wrapper": pa.binary(), "pages": pa.int64()})
+    row_type = pa.struct({"host": pa.string(), "wrapper": pa.string(), "pages": pa.int64()})
     rows = (aligned(host, own) for host, own in groupby(wrappers, lambda pair: pair[0]))
     while some := list(islice(rows, _HOSTS_PER_BATCH)):
         yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))

@@ -9,6 +9,7 @@ No label occurs twice in one sequence. That makes matching linear, and a slot's
 in which the pages came.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -62,6 +63,14 @@ class Pattern:
         groups = [Group({child.label: cls.of(child)}) for child in node.children]
         return cls(node.label, _close_repeats(groups, same_page=True))
 
+    @staticmethod
+    def from_json(text: str) -> "Pattern":
+        return _from_lists(*json.loads(text))
+
+    def to_json(self) -> str:
+        """The pattern as plain data, which is safe to store and to read from elsewhere."""
+        return json.dumps(_to_lists(self), separators=(",", ":"))
+
     def __str__(self) -> str:
         return TEXT if self.label == TEXT else f"<{self.label}>({' '.join(map(str, self.groups))})"
 
@@ -104,6 +113,19 @@ def literal(text: str) -> tuple[int, int]:
     return xxhash.xxh3_64_intdigest(text.encode()), len(text)
 
 
+def _to_lists(pattern: Pattern) -> list:
+    groups = [[[*map(_to_lists, group.members.values())], group.optional, group.repeated] for group in pattern.groups]
+    counts = [pattern.occurrences, pattern.pages, pattern.chars, pattern.link_chars]
+    return [pattern.label, groups, counts, sorted(pattern.literals)]
+
+
+def _from_lists(label: str, groups: list, counts: list[int], literals: list) -> Pattern:
+    def group(members: list, optional: bool, repeated: bool) -> Group:
+        return Group({member[0]: _from_lists(*member) for member in members}, optional, repeated)
+
+    return Pattern(label, [group(*fields) for fields in groups], *counts, set(map(tuple, literals)))
+
+
 def _align(ours: list[Group], theirs: list[Group], same_page: bool) -> list[Group]:
     """Walk both sequences. At a mismatch, search ahead for a common label and make what is skipped optional."""
     places = {label: place for place, group in enumerate(theirs) for label in group.members}

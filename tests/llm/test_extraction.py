@@ -2,6 +2,7 @@
 
 import html
 import random
+from dataclasses import asdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,7 @@ from tests.llm.support import corpus_folder, prose
 from tests.support import frame, in_order, rows_of
 
 PAGES = "page_id long, url string, html string, host string"
-# Made-up sites. Only the first two say by their markup what is what.
+# Made-up sites. Only the first four say by their markup what is what.
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1><nav>{links}</nav></header><div class="cookieNotice">{noise}</div>
         <main><article>
@@ -25,6 +26,12 @@ LAYOUTS = {
         <section id="comments">{comments}</section></article><aside>{noise}</aside></main><footer>{noise}</footer>""",
     "wrapped": """<form><div class="has-sidebar"><h1>{title}</h1><div id="post-{number}">{paragraphs}</div>
         <div class="sidebar"><p>{noise}</p></div><article></article></div></form>""",
+    "blog": """<div class="site-header"><h1>{noise}</h1></div><div class="qa"><div class="entry-header">
+        <div class="qb"><h1>{title}</h1></div><p>by {noise}</p></div><div class="qc">{paragraphs}</div></div>""",
+    "threaded": """<article><h1>{title}</h1>{paragraphs}<section><h2>Your views</h2>
+        <article><p>{noise}</p></article></section></article>""",
+    "subtitled": """<div class="qa"><h1>Site</h1>{links}</div><div class="qb"><h2>{title}</h2>
+        <div class="qc">{paragraphs}</div><div class="qd">{noise}</div></div>""",
     "obscure": """<div class="qa">{links}</div><div class="qb"><p>{terms}</p></div><div class="qc"><h1>{title}</h1>
         <div class="qd">{paragraphs}<div class="qe">Tell a friend</div><ul class="qf">{links}</ul></div>
         <div class="qg">{comments}</div></div><div class="qh">{noise}</div>""",
@@ -82,6 +89,13 @@ def test_a_wrapper_fits_all_its_pages_and_reads_them_alike_in_any_order(some, ot
         assert article_text(page, merged) == article_text(page, in_turn)
 
 
+@given(st.lists(SOUP, min_size=1, max_size=4))
+@settings(deadline=None, database=None)
+def test_a_wrapper_comes_back_from_json_unchanged(pages):
+    wrapper = wrapper_of(*pages)
+    assert asdict(Pattern.from_json(wrapper.to_json())) == asdict(wrapper)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
