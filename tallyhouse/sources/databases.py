@@ -1,6 +1,8 @@
 """Relational schemas that can list and read their own tables."""
 
+import re
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
@@ -8,6 +10,9 @@ from pyspark.sql import types as T
 from tallyhouse.operators.sizing import fetch_metadata, spread
 from tallyhouse.storage import Location
 
+# Texts that every database reads alike between single quotes: printable ASCII without quote and backslash.
+_PLAIN_TEXT = re.compile(r"[ -&(-\[\]-~]+")
+
 
 class ExportedDatabase:
     """A schema exported as one ``<table>.parquet`` per table."""
@@ -27,7 +32,8 @@ class ExportedDatabase:
 class JdbcDatabase:
     """A schema of a live database that has ``information_schema`` and standard quoting.
 
-    A table is read over up to ``connections`` ranges of its first integer or date column.
+    A table is read over up to ``connections`` ranges of its first integer or date column, or failing that
+    of its first text column.
     """
 
     def __init__(
@@ -54,17 +60,38 @@ class JdbcDatabase:
     def read(self, name: str) -> DataFrame:
         table = f"{_identifier(self.schema)}.{_identifier(name)}"
         whole = self._reader(dbtable=table).load()
-        divisible = (T.IntegralType, T.DateType, T.TimestampType)
-        column = next((field.name for field in whole.schema if isinstance(field.dataType, divisible)), None)
-        if column is None:
-            return whole
+        if column := _first_column(whole, T.IntegralType, T.DateType, T.TimestampType):
+            return self._read_even_ranges(table, column) or whole
+        if column := _first_column(whole, T.StringType):
+            return self._read_text_ranges(table, _identifier(column)) or whole
+        return whole
+
+    def _read_even_ranges(self, table: str, column: str) -> DataFrame | None:
         bounds = self._query(f"SELECT min({_identifier(column)}) lo, max({_identifier(column)}) hi FROM {table}")
         low, high = bounds.selectExpr("string(lo)", "string(hi)").first()
         if low is None:
-            return whole
+            return None
         ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
         return self._reader(dbtable=table, numPartitions=str(self.connections), **ranges).load()
 
+    def _read_text_ranges(self, table: str, column: str) -> DataFrame | None:
+        """The database finds and orders the bounds, so that they follow its collation.
+
+        Any choice among them still covers each row once, which allows leaving out those that need escaping.
+        """
+        tile = f"ntile({self.connections}) OVER (ORDER BY {column})"
+        tiled = f"SELECT {column} AS val, {tile} AS tile FROM {table} WHERE {column} IS NOT NULL"
+        ends = self._query(f"SELECT tile, max(val) AS hi FROM ({tiled}) tiled GROUP BY tile").collect()
+        bounds = list(dict.fromkeys(end for _, end in sorted(ends)[:-1] if _PLAIN_TEXT.fullmatch(end)))
+        if not bounds:
+            return None
+        ranges = [
+            f"{column} <= '{bounds[0]}' OR {column} IS NULL",
+            *(f"{column} > '{low}' AND {column} <= '{high}'" for low, high in pairwise(bounds)),
+            f"{column} > '{bounds[-1]}'",
+        ]
+        return self._reader().jdbc(self.options["url"], table, predicates=ranges)
+
     def _query(self, sql: str) -> DataFrame:
         return self._reader(query=sql).load()
 
@@ -72,5 +99,9 @@ class JdbcDatabase:
         return self.spark.read.format("jdbc").options(**self.options, **options)
 
 
+def _first_column(table: DataFrame, *kinds: type[T.DataType]) -> str | None:
+    return next((field.name for field in table.schema if isinstance(field.dataType, kinds)), None)
+
+
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'

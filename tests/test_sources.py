@@ -4,9 +4,11 @@ import csv
 import io
 import os
 import random
+from collections import Counter
 from datetime import date
 from unittest import mock
 
+import duckdb
 import pytest
 
 from tallyhouse import Lake
@@ -186,3 +188,23 @@ def test_a_database_table_is_read_over_ranges_of_its_first_number(spark):
         "upperBound": "90",
         "numPartitions": "4",
     }
+
+
+def test_a_table_of_texts_is_read_over_ranges_that_hold_each_row_once(spark):
+    names = [None, "", *["o'hara"] * 30, *(f"unit {number:02}" for number in range(88))]
+    # Stands in for the database by answering its SQL within this process.
+    engine = duckdb.connect()
+    engine.execute("CREATE SCHEMA sales; CREATE TABLE sales.units AS SELECT unnest(?) AS name", [names])
+    ranged = mock.Mock()
+
+    def reader(**options):
+        if "query" in options:
+            return mock.Mock(load=lambda: frame(spark, "tile int, hi string", engine.sql(options["query"]).fetchall()))
+        return mock.Mock(load=lambda: frame(spark, "name string", []), jdbc=ranged)
+
+    database = JdbcDatabase(spark, "jdbc:made-up", "sales", connections=6)
+    with mock.patch.object(database, "_reader", reader):
+        database.read("units")
+    parts = [engine.sql(f"FROM sales.units WHERE {part}").fetchall() for part in ranged.call_args.kwargs["predicates"]]
+    assert Counter(name for part in parts for (name,) in part) == Counter(names)
+    assert list(map(len, parts)) == [41, 20, 20, 20, 19]
