@@ -35,6 +35,8 @@ MONTH = "part_month"
 BUCKET = "part_bucket"
 DECLARATIONS = ".schema"
 STAGING = ".staged"
+# What Spark names the folder of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -126,12 +128,17 @@ class Table:
         return True
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """All rows, or those dated from ``first`` through ``last``, reading only their months."""
-        return self._scan().where(self.dated(first, last)).drop(MONTH, BUCKET)
+        """All rows, or those dated from ``first`` through ``last``, listing and reading only their months."""
+        if not first and not last:
+            return self._scan().drop(MONTH, BUCKET)
+        folders = self._month_folders(lambda month: (first or date.min).replace(day=1) <= month <= (last or date.max))
+        return self._scan(folders).where(self.dated(first, last)).drop(MONTH, BUCKET)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        """The rows dated on any of ``days``, reading only their months."""
-        return self._scan().where(self.on_days(days)).drop(MONTH, BUCKET)
+        """The rows dated on any of ``days``, listing and reading only their months."""
+        months = {day.replace(day=1) for day in days}
+        folders = self._month_folders(lambda month: month in months)
+        return self._scan(folders).where(self.on_days(days)).drop(MONTH, BUCKET)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that have one of ``keys``, reading only the buckets that can hold them."""
@@ -351,13 +358,31 @@ class Table:
         derived = [T.StructField(name, kind) for name, (_, kind) in self.spec.derived_columns().items()]
         return T.StructType([*(schema or self.schema()), *derived])
 
-    def _files(self, schema: T.StructType | None = None) -> DataFrame:
+    def _month_folders(self, is_wanted: Callable[[date], bool]) -> list[str]:
+        """A glob pattern for each stored month that is wanted, found without listing any files."""
+        parents = self.path + "/*=*" * len(self.spec.partition_by)
+        names = Location(self.spark, f"{parents}/{MONTH}=*").matching_names() - {f"{MONTH}={NULL_FOLDER}"}
+
+        def may_be_wanted(name: str) -> bool:
+            try:
+                return is_wanted(date.fromisoformat(name.partition("=")[2]))
+            except ValueError:
+                # Spark has years that Python lacks. The filter on the rows decides about those.
+                return True
+
+        return [f"{parents}/{name}" for name in sorted(names) if may_be_wanted(name)]
+
+    def _files(self, schema: T.StructType | None = None, folders: Sequence[str] | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._file_schema(schema))
-        return reader.option("partitionOverwriteMode", "static").parquet(self.path)
+        if folders is None:
+            return reader.option("partitionOverwriteMode", "static").parquet(self.path)
+        if not folders:
+            return empty_frame(self.spark, self._file_schema(schema))
+        return reader.option("basePath", self.path).parquet(*folders)
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, folders: Sequence[str] | None = None) -> DataFrame:
         schema = self.schema()
-        return self._files(schema).selectExpr(*map(quoted, schema.names), *self.spec.derived_columns())
+        return self._files(schema, folders).selectExpr(*map(quoted, schema.names), *self.spec.derived_columns())
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Create or widen the table for ``rows`` and bring them into its shape."""

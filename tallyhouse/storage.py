@@ -45,6 +45,10 @@ class Location:
         """How many files match this path as a glob pattern."""
         return len(self._files.globStatus(self._path) or ())
 
+    def matching_names(self) -> set[str]:
+        """The last parts of the paths that match this one as a glob pattern."""
+        return {status.getPath().getName() for status in self._files.globStatus(self._path) or ()}
+
     def row_group_count(self) -> int:
         """How many row groups the footer of this Parquet file lists."""
         readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")

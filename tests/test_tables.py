@@ -36,6 +36,21 @@ def fact(spark, warehouse):
     return table
 
 
+def test_a_dated_read_lists_only_the_files_of_its_months(spark, warehouse):
+    table = warehouse.table(TableSpec("by_event", ("event",), month_of="day"))
+    odd_names = [(date(2025, 1, 3), "{a,*}", 5), (date(2025, 1, 4), None, 6)]
+    table.append(frame(spark, FACT, STORED + odd_names))
+
+    def months_listed(rows):
+        return {path.partition("part_month=")[2][:7] for path in rows.inputFiles()}
+
+    recent, one_day = table.read(date(2024, 12, 29)), table.read_days([date(2024, 11, 30)])
+    assert rows_of(recent) == STORED[3:] + odd_names and months_listed(recent) == {"2024-12", "2025-01"}
+    assert rows_of(one_day) == STORED[1:2] and months_listed(one_day) == {"2024-11"}
+    assert rows_of(table.read(last=date(2024, 12, 28))) == STORED[1:3]
+    assert rows_of(table.read(date(2030, 1, 1))) == rows_of(table.read_days([])) == []
+
+
 def test_unseen_columns_are_added_as_text_and_earlier_files_stay(spark, warehouse):
     table = warehouse.table("growing")
     table.append(frame(spark, "id int, name string", [(1, "a")]))
