@@ -1,7 +1,7 @@
 """Which slots of a wrapper are the article.
 
-An element's *prose* is the text of its paragraphs that is neither a link nor the same on every page, averaged over
-all pages of the site. The article's body is the first element with much prose from the title on. So a page with
+An element's *prose* is the text of its paragraphs that is no link and does not recur from page to page, averaged
+over all pages of the site. The article's body is the first element with much prose from the title on. So a page with
 one line of article and long comments still gives its article.
 """
 
@@ -14,14 +14,20 @@ from tallyhouse.llm.wrappers import Pattern, literal
 
 # A text inside the article is taken for the site's own once it was on this many pages and missing from none.
 MIN_PAGES_FOR_LITERAL = 3
-# Literal text still counts a little, so that a site made of copies has an article too.
-_LITERAL_WORTH = 0.1
+# A slot rotates through adverts or notices if it has at least this many pages for each of its texts.
+_PAGES_PER_VARIANT = 3
+# Recurring text still counts a little, so that a site made of copies has an article too.
+_RECURRING_WORTH = 0.1
 # The body has at least this share of the prose of the page's richest element.
 _BODY_SHARE = 0.3
+# On average, a lead has at least this many characters, and the name and date above a comment at most that many.
+_LEAD_CHARS, _SIGNATURE_CHARS = 80, 40
 # The elements that running text is made of.
 _PARAGRAPHS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd"}
 # Tags and names of the elements whose header is an article's, and not the site's.
 _ARTICLE_LABEL = re.compile(r"^(?:main|section)\b|(?<![a-z])(?:article|entry|post|story)(?![a-z])")
+# The headings with which sites announce what their readers wrote.
+_COMMENTS_HEADING = re.compile(r"(?:readers?'? )?comments(?: \(\d+\))?|\d+ (?:comments?|reply|replies|responses?)")
 
 Path = tuple[Node, ...]
 Binding = dict[Node, Pattern]
@@ -36,21 +42,17 @@ def article_text(page: Node, wrapper: Pattern | None) -> str:
     title = _title(paths, bound)
     body = _body(paths, title, bound)
     region = _region(body, title, bound)
-
-    # An article within the article is how HTML marks a reader's comment.
-    nested = {path[-1] for path in paths if path[-1].tag == "article" and not region.isdisjoint(path[:-1])}
-    inside = [path for path in paths if path[-1].text and not region.isdisjoint(path) and nested.isdisjoint(path)]
-    slots = {bound[path[-1]] for path in inside}
-    varies = 2 * sum(map(_literal_chars, slots)) < sum(slot.chars for slot in slots)
-    own = (path for path in inside if path[:-1] == title or not _is_site_text(path, body[-1], bound, varies))
-    return "\n".join(path[-1].text for path in own)
+    inside = [path for path in paths if not region.isdisjoint(path)]
+    comments = {path[-1] for path in inside if path[-1] not in region and _is_comment(path, body, bound)}
+    blocks = [path for path in inside if path[-1].text and comments.isdisjoint(path)]
+    return "\n".join(path[-1].text for path in _without_site_text(blocks, title, body, bound))
 
 
 def _content(path: Path, page_chars: int) -> Iterator[Path]:
     """The paths to all nodes outside furniture. Of a header within the page, the headings may be the article's."""
     yield path
     for child in path[-1].children:
-        if not child.is_furniture or _wraps_page(child, page_chars):
+        if not (child.is_furniture or _announces_comments(child)) or _wraps_page(child, page_chars):
             yield from _content((*path, child), page_chars)
         elif "header" in child.label and any(_ARTICLE_LABEL.search(node.label) for node in (*path, child)):
             for heading in _headings((*path, child)):
@@ -66,6 +68,16 @@ def _headings(path: Path) -> Iterator[Path]:
             yield from _headings((*path, child))
 
 
+def _subheading(node: Node) -> list[Node]:
+    """The blocks of the heading below ``h1`` with which an element begins, if it does."""
+    first = node.children[0] if node.children else None
+    return first.children if first and first.tag in HEADINGS and first.tag != "h1" else []
+
+
+def _announces_comments(node: Node) -> bool:
+    return any(_COMMENTS_HEADING.fullmatch(block.text.lower()) for block in _subheading(node))
+
+
 def _wraps_page(node: Node, page_chars: int) -> bool:
     """Whether an element only seems to be furniture, like a ``form`` around everything."""
     tags = {inner.tag for inner in _descendants(node)}
@@ -98,7 +110,7 @@ def _body(paths: list[Path], title: Path, bound: Binding) -> Path:
     containers = [path for path in paths if path[-1].tag not in _PARAGRAPHS]
     declared = {node for node in title if node.tag == "article"} or {p[-1] for p in containers if p[-1].tag == "main"}
     candidates = [path for path in containers if not declared.isdisjoint(path)] or containers
-    prose = {path: _prose(bound[path[-1]]) / bound[path[-1]].occurrences for path in candidates}
+    prose = {path: _mean_prose(bound[path[-1]]) for path in candidates}
     richest = max(candidates, key=lambda path: (prose[path], len(path[-1].children)))
     from_title_on = [title[:-1], *paths[paths.index(title) :]] if title else []
     return next((path for path in from_title_on if prose.get(path, 0) > _BODY_SHARE * prose[richest]), richest)
@@ -107,25 +119,67 @@ def _body(paths: list[Path], title: Path, bound: Binding) -> Path:
 def _region(body: Path, title: Path, bound: Binding) -> set[Node]:
     """The title, and the ``article`` around the body if there is one.
 
-    Else the body with its repetitions, and the loose paragraphs of an element that holds both it and the title.
-    Without a title, a heading right before the body stands in for it.
+    Else the body with its repetitions, and the loose paragraphs and further parts of the article in an element that
+    holds both it and the title. Without a title, a heading right before the body stands in for it.
     """
     if articles := [node for node in body if node.tag == "article"]:
         return {articles[-1], *title[-1:]}
     region = {node for node, pattern in bound.items() if pattern is bound[body[-1]]}
     if len(body) > 2 and body[-2] in title:
         region.update(node for node in body[-2].children if node.tag in _PARAGRAPHS)
+        if body[-1] not in title and body[-2] is not title[-1]:
+            region.update(_further_parts(body, title, bound))
     if not title and len(body) > 1:
         earlier = body[-2].children[: body[-2].children.index(body[-1])]
         region.update(node for node in earlier[-1:] if node.tag in HEADINGS - {"h1"})
     return region.union(title[-1:])
 
 
-def _prose(pattern: Pattern) -> float:
+def _further_parts(body: Path, title: Path, bound: Binding) -> Iterator[Node]:
+    """Among the body's siblings after the title: figures, a lead before the body, and sections or richer boxes."""
+    siblings, main = body[-2].children, body[-1]
+    enough = _LEAD_CHARS
+    for node in siblings[siblings.index(title[len(body) - 1]) + 1 :]:
+        if node is main:
+            enough = _mean_prose(bound[main])
+        elif not any(_is_literal(block, bound[block]) for block in _subheading(node)):
+            if node.tag == "figure" or _mean_prose(bound[node]) > (0 if node.tag == main.tag == "section" else enough):
+                yield node
+
+
+def _is_comment(path: Path, body: Path, bound: Binding) -> bool:
+    """Whether an element inside the article is a reader's comment.
+
+    HTML marks one as an article within the article. Else it is a repeated box in a list that comes last in its
+    element, and begins with a short line that changes, the signature, in a slot of its own.
+    """
+    node, pattern = path[-1], bound[path[-1]]
+    if node.tag != "div":
+        return node.tag == "article"
+    if pattern.occurrences == pattern.pages or path[-2] in body or len(node.children) < 2:
+        return False
+    signature = node
+    while signature.children and signature.tag not in HEADINGS:
+        signature = signature.children[0]
+    slot, around = bound[signature], path[-3].children
+    is_signed = signature.text and slot.chars <= _SIGNATURE_CHARS * pattern.occurrences and not slot.literals
+    return bool(is_signed) and not any(later.tag == "p" for later in around[around.index(path[-2]) :])
+
+
+def _mean_prose(pattern: Pattern) -> float:
+    def prose(slot: Pattern) -> float:
+        unlinked = 1 - slot.link_chars / slot.chars
+        return unlinked * (slot.chars - (1 - _RECURRING_WORTH) * _recurring_chars(slot))
+
+    return math.fsum(map(prose, _paragraph_slots(pattern))) / pattern.occurrences
+
+
+def _paragraph_slots(pattern: Pattern) -> Iterator[Pattern]:
     if pattern.label == TEXT:
-        unlinked = 1 - pattern.link_chars / pattern.chars
-        return unlinked * (pattern.chars - (1 - _LITERAL_WORTH) * _literal_chars(pattern))
-    return math.fsum(_prose(child) for child in pattern.children() if _is_paragraph(child, pattern))
+        yield pattern
+    for child in pattern.children():
+        if _is_paragraph(child, pattern):
+            yield from _paragraph_slots(child)
 
 
 def _is_paragraph(pattern: Pattern, parent: Pattern) -> bool:
@@ -138,19 +192,54 @@ def _literal_chars(slot: Pattern) -> int:
     return slot.pages * sum(length for _, length in slot.literals) if slot.pages > 1 else 0
 
 
+def _rotates(slot: Pattern) -> bool:
+    return slot.variants is not None and slot.pages >= _PAGES_PER_VARIANT * len(slot.variants)
+
+
+def _recurring_chars(slot: Pattern) -> int:
+    return slot.chars if _rotates(slot) else _literal_chars(slot)
+
+
 def _is_literal(block: Node, slot: Pattern, min_pages: int = MIN_PAGES_FOR_LITERAL) -> bool:
     return bool(slot.literals) and slot.pages >= min_pages and literal(block.text) in slot.literals
 
 
-def _is_site_text(path: Path, body: Node, bound: Binding, varies: bool) -> bool:
-    """Whether a block inside the article fills a slot of links, or is a literal of the site's template.
+def _without_site_text(blocks: list[Path], title: Path, body: Path, bound: Binding) -> Iterator[Path]:
+    """Leave out slots of links, and what recurs although the articles change.
+
+    A subheading or the label of a box stays before text of the article's own, and a cell in a table that holds any.
+    """
+    slots = {bound[path[-1]] for path in blocks}.union(_paragraph_slots(bound[body[-1]]))
+    are_copies = bool(title) and any(_rotates(bound[block]) for block in title[-1].children)
+    varies = not are_copies and 2 * sum(map(_recurring_chars, slots)) < sum(slot.chars for slot in slots)
+
+    def is_own(path: Path) -> bool:
+        return path[:-1] == title or not (_is_link(path, bound) or (varies and _recurs(path, body[-1], bound)))
+
+    own = list(map(is_own, blocks))
+    last_own = {node: place for place, path in enumerate(blocks) if own[place] for node in path[:-2]}
+    for place, path in enumerate(blocks):
+        labelled = path[-3] if path[-2].tag in HEADINGS else None if path[-2] in body else path[-2]
+        tables = (node for node in path if node.tag in ("table", "dl") and node not in body)
+        if own[place] or 0 < place < last_own.get(labelled, 0) or any(table in last_own for table in tables):
+            yield path
+
+
+def _is_link(path: Path, bound: Binding) -> bool:
+    """Whether a block is mostly a link, in a slot of such, and no heading."""
+    *_, parent, block = path
+    slot = bound[block]
+    return 2 * slot.link_chars > slot.chars and 2 * block.link_chars > len(block.text) and parent.tag not in HEADINGS
+
+
+def _recurs(path: Path, body: Node, bound: Binding) -> bool:
+    """Whether a block is a literal of the site's template, or one of a few texts that take turns in a box.
 
     A literal that shares a slot of the body with changing paragraphs is only a line that many articles have.
     """
     *_, parent, block = path
     slot = bound[block]
-    if 2 * slot.link_chars > slot.chars and 2 * block.link_chars > len(block.text):
-        return parent.tag not in HEADINGS
-    if not varies or not _is_literal(block, slot):
-        return False
-    return not (body in path and parent.tag == "p" and _literal_chars(slot) < slot.chars)
+    is_running_text = body in path and all(node.label in _PARAGRAPHS for node in path[path.index(body) + 1 :])
+    if _rotates(slot) and not is_running_text:
+        return True
+    return _is_literal(block, slot) and not (body in path and parent.tag == "p" and _literal_chars(slot) < slot.chars)

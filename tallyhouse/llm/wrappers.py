@@ -17,6 +17,9 @@ import xxhash
 
 from tallyhouse.llm.html_tokens import TEXT, Node
 
+# A slot remembers this many different texts. One with more is free text.
+MAX_VARIANTS = 32
+
 
 @dataclass(slots=True, eq=False)
 class Group:
@@ -44,7 +47,8 @@ class Group:
 class Pattern:
     """An element around a sequence of ``groups``, or a text slot, with counts of all that it has matched.
 
-    ``literals`` are the texts, by hash and length, that a slot had on every one of its ``pages``.
+    ``literals`` are the texts, by hash and length, that a slot had on every one of its ``pages``. ``variants`` are
+    short hashes of all the texts that it had, or ``None`` once they are more than ``MAX_VARIANTS``.
     """
 
     label: str
@@ -54,12 +58,14 @@ class Pattern:
     chars: int = 0
     link_chars: int = 0
     literals: set[tuple[int, int]] = field(default_factory=set)
+    variants: set[int] | None = None
 
     @classmethod
     def of(cls, node: Node) -> "Pattern":
         """The wrapper of a single page or element."""
         if node.text:
-            return cls(TEXT, chars=len(node.text), link_chars=node.link_chars, literals={literal(node.text)})
+            code, chars = literal(node.text)
+            return cls(TEXT, chars=chars, link_chars=node.link_chars, literals={(code, chars)}, variants={code >> 40})
         groups = [Group({child.label: cls.of(child)}) for child in node.children]
         return cls(node.label, _close_repeats(groups, same_page=True))
 
@@ -91,6 +97,8 @@ class Pattern:
         else:
             self.literals &= other.literals
             self.pages += other.pages
+        variants = self.variants and other.variants and self.variants | other.variants
+        self.variants = variants if variants and len(variants) <= MAX_VARIANTS else None
         if self.groups or other.groups:
             self.groups = _close_repeats(_align(self.groups, other.groups, same_page), same_page)
 
@@ -116,14 +124,15 @@ def literal(text: str) -> tuple[int, int]:
 def _to_lists(pattern: Pattern) -> list:
     groups = [[[*map(_to_lists, group.members.values())], group.optional, group.repeated] for group in pattern.groups]
     counts = [pattern.occurrences, pattern.pages, pattern.chars, pattern.link_chars]
-    return [pattern.label, groups, counts, sorted(pattern.literals)]
+    return [pattern.label, groups, counts, sorted(pattern.literals), sorted(pattern.variants or ())]
 
 
-def _from_lists(label: str, groups: list, counts: list[int], literals: list) -> Pattern:
+def _from_lists(label: str, groups: list, counts: list[int], literals: list, variants: list[int]) -> Pattern:
     def group(members: list, optional: bool, repeated: bool) -> Group:
         return Group({member[0]: _from_lists(*member) for member in members}, optional, repeated)
 
-    return Pattern(label, [group(*fields) for fields in groups], *counts, set(map(tuple, literals)))
+    texts = set(map(tuple, literals)), set(variants) or None
+    return Pattern(label, [group(*fields) for fields in groups], *counts, *texts)
 
 
 def _align(ours: list[Group], theirs: list[Group], same_page: bool) -> list[Group]:

@@ -1,7 +1,9 @@
 """Wrapper inference by hand and by property, and made-up sites whose articles are known."""
 
 import html
+import itertools
 import random
+import re
 from dataclasses import asdict
 
 import pyarrow.parquet as pq
@@ -39,8 +41,24 @@ LAYOUTS = {
         <div><h3>Your views</h3>{rant}</div><div>{noise}</div>""",
     "boxes": """<div id="qa"><div>{title}</div>{boxes}</div><div id="qb">{noise}</div><div id="qc">{terms}</div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{paragraphs}<tr><td>{terms}</table>""",
+    "rotating": """<article><h1>{title}</h1><div class="qa">{advert}</div>{paragraphs}<p class="qb">{advert}""",
+    "announcing": """<div class="qa"><h1>{title}</h1><div class="qb">{advert} {advert} {advert} {advert}</div>
+        <div class="qc">{paragraphs}</div></div>""",
+    "signed": """<article><h1>{title}</h1>{paragraphs}<div class="qa"><h3>Your views</h3>{signed}</div></article>""",
+    "counted": """<article><h1>{title}</h1>{paragraphs}<div><h3>{number} Comments</h3>{rant}</div></article>""",
 }
-SOUP = st.lists(st.sampled_from("<div> </div> <p> </p> <ul> <li> <h1> <br> <a> <nav> x y".split())).map("".join)
+# Made-up sites whose article is all of the text in the first box, in whatever elements.
+WHOLE_ARTICLES = {
+    "lead": "<h1>{short}</h1><div class='qa'>{medium}</div><div class='qb'><p>{long}<p>{long}</div>",
+    "continued": "<h1>{short}</h1><div class='qa'><p>{long}</div><div class='qb'><p>{long}<p>{long}</div>",
+    "sections": "<h1>{short}</h1><section id='qa'><p>{long}</section><section id='qb'><p>{medium}</section>",
+    "headed": "<h1>{short}</h1><p>{long}<h2>Outlook</h2><p>{long}",
+    "tabled": "<h1>{short}</h1><p>{long}<table><tr><th>Name<th>Sold<tr><td>{short}<td>yes</table>",
+    "figured": "<h1>{short}</h1><figure><figcaption>{short}</figcaption></figure><div class='qa'><p>{long}</div>",
+    "steps": "<h1>{short}</h1><p>{long}<div class='qa'><div>Step 1<p>{medium}</div><div>Step 2<p>{medium}</div></div>",
+}
+TAGS = "<div> </div> <p> </p> <ul> <li> <h1> </h1> <h2> <br> <a> <nav> <article> <section> <table> <td> x y"
+SOUP = st.lists(st.sampled_from(TAGS.split())).map("".join)
 
 
 def site_page(layout: str, number: int) -> tuple[str, str]:
@@ -53,6 +71,8 @@ def site_page(layout: str, number: int) -> tuple[str, str]:
         paragraphs="".join(f"<{tag}>{line}</{tag}>" for line in lines for tag in chance.choices(["p", "h2"], [5, 1])),
         links="".join(f"<li><a href='/{word}'>{word}</a>" for word in prose(-number, 30).split()),
         comments="".join(f"<div class='qi'><p>{prose(number * n, 40)}</p></div>" for n in range(chance.randrange(9))),
+        signed="".join(f"<div>{prose(number + n, 2)}<p>{prose(number * n, 40)}</div>" for n in range(number % 4)),
+        advert=prose(3000 + number % 5, 30),
         boxes="".join(f"<div>{line}</div>" for line in lines),
         rant="<p>" + prose(2000 + number, 400).replace("\n", "<p>"),
         noise=prose(1000 + number, 20),
@@ -120,6 +140,26 @@ def test_a_sites_wrapper_tells_its_articles_from_longer_text_around_them(layout)
     assert tuple(article_text(parse_page(page), wrapper) for page in pages) == articles
 
 
+@pytest.mark.parametrize("layout", WHOLE_ARTICLES)
+def test_an_article_keeps_its_lead_sections_tables_and_recurring_headings(layout):
+    seeds, lengths = itertools.count(), {"short": 6, "medium": 30, "long": 150}
+    articles = [
+        re.sub(r"{(\w+)}", lambda slot: prose(next(seeds), lengths[slot[1]], 150), WHOLE_ARTICLES[layout])
+        for _ in range(20)
+    ]
+    pages = [f"<div class='qx'>{article}</div><div class='qy'>{prose(next(seeds), 30)}</div>" for article in articles]
+    wrapper = wrapper_of(*pages)
+    for page, article in zip(pages, articles):
+        assert article_text(parse_page(page), wrapper) == re.sub("(<[^>]*>)+", "\n", article).strip()
+
+
+def test_the_boxes_of_much_copied_articles_are_no_adverts():
+    texts = [[prose(seed, 6), prose(10 + seed, 12), *prose(20 + seed, 400).split("\n")] for seed in range(3)]
+    pages = [f"<article><h1>{title}</h1><div id=qa>{box}</div><p>{'<p>'.join(rest)}" for title, box, *rest in texts]
+    wrapper = wrapper_of(*pages * 10)
+    assert [article_text(parse_page(page), wrapper).split("\n") for page in pages] == texts
+
+
 def test_articles_are_found_on_every_kind_of_site(spark, tmp_path):
     cases = [(f"https://{layout}.example/{n}", *site_page(layout, n)) for layout in LAYOUTS for n in range(1, 25)]
     cases += [("https://copies.example/", *site_page("semantic", 1))] * 4
