@@ -33,6 +33,7 @@ MARKED_TURNS = r"""
 """
 _MARKED_TURN = re.compile("<turn>(.*?)<text>(.*?)</turn>\n", re.DOTALL)
 _ORDER = ["is_unnumbered", "turn", "role", "text"]
+_RENDERED = "part long, text string, loss_spans array<struct<start: long, end: long>>"
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _DIGESTS_PER_BATCH = 10_000
 
@@ -52,6 +53,7 @@ def format_conversations(turns: DataFrame, template: Template, turns_per_part: i
     Turns are ordered by number with null last, then by role and text. A null role or text is empty, repeated rows
     are all rendered, and the rows without a ``conv_id`` are one conversation. Other columns are ignored.
     """
+    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_RENDERED)]).toNullable()
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -60,12 +62,16 @@ def format_conversations(turns: DataFrame, template: Template, turns_per_part: i
             outputs = list(map(template.render, *arguments))
             texts = [output.text for output in outputs]
             spans = pa.array([output.spans for output in outputs], span_type)
-            yield pa.record_batch({name: batch[name] for name in identity} | {"text": texts, "loss_spans": spans})
+            yield pa.record_batch([batch["conv_id"], batch["part"], texts, spans], names=schema.names)
+
+    def rendered(parts: DataFrame, is_whole: bool) -> DataFrame:
+        """The flag is a constant of each branch, so a filter on it spares rendering the other."""
+        texts = parts.withColumn("first", F.col("part") * turns_per_part).mapInArrow(render, schema)
+        return texts.select("conv_id", "part", F.lit(is_whole).alias("is_whole"), "text", "loss_spans")
 
     prepare_python(turns.sparkSession)
-    parts, identity = _parts(turns, turns_per_part), ["conv_id", "part", "is_whole"]
-    rendered = StructType.fromDDL("text string, loss_spans array<struct<start: long, end: long>>")
-    return parts.mapInArrow(render, StructType([*parts.select(identity).schema, *rendered]))
+    whole, cut = _parts(turns, turns_per_part)
+    return rendered(whole, True).union(rendered(cut, False))
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -92,8 +98,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     return formatted.where("is_whole").union(in_order).mapInArrow(audit, schema)
 
 
-def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Per ``conv_id`` and ``part``, its ``turns`` in order, the number of the ``first``, and the ``turn_count``."""
+def _parts(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The whole and the cut conversations: per ``conv_id`` and ``part``, the ``turn_count`` and ordered ``turns``."""
     texts = (or_empty(name).alias(name) for name in ("role", "text"))
     turns = turns.select("conv_id", F.isnull("turn").alias("is_unnumbered"), "turn", *texts)
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))
@@ -106,9 +112,7 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     told_apart = stored(long_ids.members(turns).withColumn("copy", F.monotonically_increasing_id()))
     numbered = with_preceding(told_apart, ["conv_id"], [*_ORDER, "copy"], number=("sum", "1"))
     cut = lookup(numbered, long, ["conv_id"], nulls_match=True).selectExpr("*", f"number DIV {turns_per_part} AS part")
-    return whole.unionByName(cut.groupBy("conv_id", "part", "turn_count").agg(gathered)).withColumns(
-        {"first": F.col("part") * turns_per_part, "is_whole": F.col("turn_count") <= turns_per_part}
-    )
+    return whole, cut.groupBy("conv_id", "part", "turn_count").agg(gathered)
 
 
 def _digest(parts: Iterable[dict]) -> tuple[int, str, int, str, int]:

@@ -10,7 +10,7 @@ from tallyhouse.llm.chat import CONTROLS, audit_conversations, format_conversati
 from tallyhouse.llm.template_compiler import Template, escape, unescape
 from tallyhouse.llm.template_syntax import Const, For, Name, TemplateError, Write
 from tests.llm.support import ODD_TEXTS, prose
-from tests.support import frame, grouped, in_order, rows_of
+from tests.support import executed_plan, frame, grouped, in_order, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string, part string"
 # All conversations in this file are made up for the tests.
@@ -106,5 +106,12 @@ def test_every_conversation_reads_back_however_it_is_cut(spark, turns_per_part):
     assert formatted.where("conv_id IS NULL").count() == -(-60 // turns_per_part)
 
 
+def test_an_audit_renders_each_conversation_once(spark):
+    rows = [(conv_id, turn, "user", "hello", None) for conv_id, turns in enumerate([2, 9]) for turn in range(turns)]
+    audited = audit_conversations(format_conversations(frame(spark, TURNS, rows), marked_turns(), turns_per_part=3))
+    plan = executed_plan(audited)
+    assert plan.count("MapInArrow render") == 2 and plan.count("Union") == 1
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert audit_conversations(format_conversations(frame(spark, TURNS, []), marked_turns())).isEmpty()
