@@ -12,10 +12,13 @@ The hash tells texts apart that differ by accident; it is not meant to withstand
 A paragraph is a non-empty line. Null and empty texts have the zero fingerprint.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import array_sum, let, words
+from tallyhouse.operators.joins import union_by_name
 
 DIGEST_LANES = 32
 SKETCH_LANES = 128
@@ -26,6 +29,34 @@ PHRASE_WORDS = 3
 _DIGITS = LANE_BITS // 4
 
 
+def with_fingerprint(documents: DataFrame) -> DataFrame:
+    """Add the ``fingerprint`` of each row's ``text``, replacing a column of that name. Repeated rows stay."""
+    return documents.withColumn("fingerprint", fingerprint(F.col("text")))
+
+
+def merge_fingerprints(fingerprints: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the ``fingerprint`` of all its rows' paragraphs together, such as a source's or a shard's.
+
+    Two copies of a corpus hold the same paragraphs if these agree, however their rows are ordered or divided. A null
+    key is a key, a null fingerprint adds nothing and a repeated row counts again. Each task sums its own rows first,
+    so a large group is no burden; it does so in decimals, which no number of rows overflows.
+    """
+    lanes = (F.sum(F.col("fingerprint")[lane].cast("decimal(20)")) for lane in range(LANES))
+    sums = F.transform(F.array(*lanes), lambda total: _residue(F.coalesce(total % 2**LANE_BITS, F.lit(0)).cast("long")))
+    return fingerprints.groupBy(*keys).agg(sums.alias("fingerprint"))
+
+
+def apply_edits(fingerprints: DataFrame, edits: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Per key, the ``fingerprint`` after all its ``edits``, without reading the texts themselves.
+
+    An edit has the ``inserted`` and the ``deleted`` paragraphs as two texts, either of which may be null. Edits may
+    come in any order, and a key without a fingerprint starts from the empty text.
+    """
+    change = delete(fingerprint(F.col("inserted")), F.col("deleted")).alias("fingerprint")
+    terms = [fingerprints.select(*keys, "fingerprint"), edits.select(*keys, change)]
+    return merge_fingerprints(union_by_name(terms), keys)
+
+
 def fingerprint(text: Column) -> Column:
     """The fingerprint of ``text``: an array of ``LANES`` signed residues."""
     paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), "\n"), "")

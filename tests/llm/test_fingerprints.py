@@ -1,16 +1,25 @@
-"""The algebra of the multiset hash, and the pairing of each document with the next."""
-
-import hashlib
-import statistics
+"""The algebra of the multiset hash, on single texts and on tables."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fingerprints import LANES, combine, delete, fingerprint, from_hex, insert, likeness, to_hex
-from tallyhouse.llm.neighbours import with_lower_neighbour
-from tallyhouse.llm.queries import multiset_fingerprints
-from tests.llm.support import ODD_TEXTS, by_id, corpus_folder, documents, prose, runs_python
-from tests.support import rows_of
+from tallyhouse.llm.fingerprints import (
+    LANES,
+    apply_edits,
+    combine,
+    delete,
+    fingerprint,
+    from_hex,
+    insert,
+    likeness,
+    merge_fingerprints,
+    to_hex,
+    with_fingerprint,
+)
+from tests.llm.support import ODD_TEXTS, documents, numbered, prose, runs_python
+from tests.support import frame, rows_of
+
+EDITS = "doc_id long, inserted string, deleted string"
 
 
 def of(text: str | None):
@@ -65,35 +74,21 @@ def test_likeness_sees_into_paragraphs_and_weighs_them_by_length(spark):
     assert 0.9 < retitled < respaced < 1
 
 
-def test_each_document_is_edited_with_the_next_lower_one(spark, tmp_path, sample_documents):
-    texts = [*ODD_TEXTS, "twin", "twin", prose(0, 100_000), *(row["text"] for row in sample_documents)]
-    rows = [{"doc_id": 2**60 + 3 * place, "text": text} for place, text in enumerate(texts)]
-    result = multiset_fingerprints(spark, corpus_folder(tmp_path, rows))
-    found, prints = by_id(result), {}
-    for place, row in enumerate(rows):
-        text, following, report = texts[place] or "", texts[place - 1] or "", found[row["doc_id"]]
-        edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
-        assert (report["n_chars"], report["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert prints.setdefault(text, report["fingerprint"]) == report["fingerprint"]
-        assert prints.setdefault(edited, report["edited_fingerprint"]) == report["edited_fingerprint"]
-        assert 0 <= report["near_edited"] <= 1 and (report["near_next"] == 1) == (text == following)
-    assert statistics.mean(row["near_edited"] - row["near_next"] for row in found.values()) > 0.3
-    assert statistics.fmean(row["near_edited"] > row["near_next"] for row in found.values()) > 0.97
-    assert not runs_python(result)
-
-
-@pytest.mark.parametrize(
-    ("rows", "pairs"),
-    [
-        ([], []),
-        ([(7, "a")], [(7, "a", "a")]),
-        ([(None, "a"), (None, None)], [(None, "", "a"), (None, "a", "")]),
-        (
-            [(None, "n"), (1, "b"), (1, "a"), (2, "c"), (2, "c")],
-            [(None, "n", "c"), (1, "a", "n"), (1, "b", "a"), (2, "c", "b"), (2, "c", "c")],
-        ),
-    ],
-)
-def test_neighbours_of_odd_tables(spark, rows, pairs):
-    table = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows], "block", "own", "home")
-    assert rows_of(with_lower_neighbour(table, lambda text: text)) == pairs
+def test_a_group_has_the_fingerprint_of_its_texts_joined(spark):
+    groups = {None: [*ODD_TEXTS, prose(0, 100_000)], "copies": ["twin"] * 50, "void": [None]}
+    rows = [{"source": source, "text": text} for source, texts in groups.items() for text in texts]
+    joined = [{"source": source, "text": "\n".join(filter(None, texts[::-1]))} for source, texts in groups.items()]
+    merged = merge_fingerprints(with_fingerprint(documents(spark, rows, "fingerprint")), ["source"])
+    assert rows_of(merged) == rows_of(with_fingerprint(documents(spark, joined)), "source", "fingerprint")
+    assert not runs_python(merged)
+
+
+def test_edits_bring_stored_fingerprints_up_to_date(spark):
+    before, after = ["a\nb\nb", "kept", "gone"], ["b\nd\na\nd", "kept", None, "new"]
+    edits = [(0, None, "c"), (0, "c", "b"), (0, "d", None), (0, "d", ""), (2, None, "gone"), (3, "new", None)]
+    updated = apply_edits(with_fingerprint(documents(spark, numbered(before))), frame(spark, EDITS, edits))
+    assert rows_of(updated) == rows_of(with_fingerprint(documents(spark, numbered(after))), "doc_id", "fingerprint")
+
+
+def test_empty_tables_have_no_fingerprints(spark):
+    assert apply_edits(with_fingerprint(documents(spark, [])), frame(spark, EDITS, [])).isEmpty()
