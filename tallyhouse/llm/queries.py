@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import fingerprints, mixing, quality, secrets
+from tallyhouse.llm import mixing, quality, secrets
 from tallyhouse.llm.extraction import extract_articles
 from tallyhouse.llm.jaccard import JaccardJoin
 from tallyhouse.llm.language import LanguageModel, read_pieces
-from tallyhouse.llm.neighbours import with_lower_neighbour
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.llm.tokens import Encoding, vocabulary_file
@@ -85,35 +84,6 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *reported, base_failed.alias("base_failed"), "kept")
 
 
-def multiset_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how like it is to those of a half-rewritten and of an unrelated text.
-
-    The unrelated text is that of the next document by descending id. Its beginning also replaces the second half
-    of the document to give the edited text.
-    """
-
-    def describe(text: Column) -> Column:
-        return F.struct(text.alias("text"), fingerprints.fingerprint(text).alias("vector"))
-
-    vector, edited_vector = F.col("own.vector"), F.col("edited_vector")
-    edited = F.expr("concat(left(own.text, n_chars - n_chars DIV 2), left(neighbour.text, n_chars DIV 2))")
-    return (
-        with_lower_neighbour(read_documents(spark, data_dir), describe)
-        .withColumn("n_chars", F.length("own.text").cast("long"))
-        .withColumn("edited", edited)
-        .withColumn("edited_vector", fingerprints.fingerprint(F.col("edited")))
-        .select(
-            "doc_id",
-            "n_chars",
-            F.sha2("edited", 256).alias("edited_sha256"),
-            fingerprints.to_hex(vector).alias("fingerprint"),
-            fingerprints.to_hex(edited_vector).alias("edited_fingerprint"),
-            fingerprints.likeness(vector, edited_vector).alias("near_edited"),
-            fingerprints.likeness(vector, F.col("neighbour.vector")).alias("near_next"),
-        )
-    )
-
-
 def standard_mix(documents: DataFrame) -> mixing.Mix:
     """One and a half times the corpus, from sources weighted 3, 1, 2 in turn, with no document more than twice."""
     return mixing.plan_mix(documents, mixing.cycled_weights(documents, (3, 1, 2)), budget_share=1.5, max_epochs=2)
