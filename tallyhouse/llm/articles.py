@@ -8,6 +8,7 @@ one line of article and long comments still gives its article.
 import math
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 
 from tallyhouse.llm.html_tokens import HEADINGS, TEXT, Node
 from tallyhouse.llm.wrappers import Pattern, literal
@@ -37,6 +38,7 @@ def article_text(page: Node, wrapper: Pattern | None) -> str:
     """The article's blocks in page order, one per line. A page that fits no wrapper serves as its own."""
     bound: Binding = {}
     if wrapper is None or not wrapper.match(page, bound):
+        page = _with_own_names(page)
         Pattern.of(page).match(page, bound)
     paths = list(_content((page,), _chars(page)))
     title = _title(paths, bound)
@@ -48,13 +50,17 @@ def article_text(page: Node, wrapper: Pattern | None) -> str:
     return "\n".join(path[-1].text for path in _without_site_text(blocks, title, body, bound))
 
 
+def _with_own_names(node: Node) -> Node:
+    return replace(node, label=node.full_label, children=[*map(_with_own_names, node.children)])
+
+
 def _content(path: Path, page_chars: int) -> Iterator[Path]:
     """The paths to all nodes outside furniture. Of a header within the page, the headings may be the article's."""
     yield path
     for child in path[-1].children:
         if not (child.is_furniture or _announces_comments(child)) or _wraps_page(child, page_chars):
             yield from _content((*path, child), page_chars)
-        elif "header" in child.label and any(_ARTICLE_LABEL.search(node.label) for node in (*path, child)):
+        elif "header" in child.full_label and any(_ARTICLE_LABEL.search(node.full_label) for node in (*path, child)):
             for heading in _headings((*path, child)):
                 yield from _content(heading, page_chars)
 
@@ -64,7 +70,7 @@ def _headings(path: Path) -> Iterator[Path]:
     for child in path[-1].children:
         if child.tag in HEADINGS:
             yield (*path, child)
-        elif not child.is_furniture or "header" in child.label:
+        elif not child.is_furniture or "header" in child.full_label:
             yield from _headings((*path, child))
 
 

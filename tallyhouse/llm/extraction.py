@@ -1,9 +1,14 @@
 """The main text of web pages, through a wrapper per host that is inferred from all of its pages.
 
+Classes and ids are first counted by host, and those of single pages, such as anchors, are left out of the labels. So
+a wrapper grows with what a host's pages share, and is kept at any size.
+
 Each task aligns the pages it reads, and only these partial wrappers are shuffled. They are aligned in two steps, so
 even a host with a third of all pages is spread over many tasks.
 """
 
+import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby, islice
@@ -12,87 +17,153 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.articles import article_text
+from tallyhouse.llm.articles import MIN_PAGES_FOR_LITERAL, article_text
 from tallyhouse.llm.columns import or_empty
-from tallyhouse.llm.html_tokens import parse_page
-from tallyhouse.llm.runtime import prepare_python, stored
+from tallyhouse.llm.html_tokens import Node, names_in, parse_page
+from tallyhouse.llm.runtime import prepare_python, shuffle_partitions, stored
 from tallyhouse.llm.wrappers import Pattern
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import broadcast_if_small
 
-# Pages that need a larger wrapper than this have no template in common, and each is its own.
-MAX_PATTERNS = 5000
+# A name lasts if it is on enough pages for a text to recur under it, or on this share of a small host's pages.
+_LASTING_SHARE = 0.05
+# Names and a wrapper longer than this reach a task once, and not with each page. The results are the same.
+_CHARS_PER_ROW = 2**16
 _SALTS = 32
 _HOSTS_PER_BATCH = 100
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """The ``wrapper``, as JSON, of each ``host`` whose pages share a template. ``url`` and ``html`` are read."""
-
-    def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = _rows([batch.sort_by("host")])
-            yield from _align_by_host((host, Pattern.of(parse_page(page))) for host, page in rows)
-
-    def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _align_by_host((host, wrapper and Pattern.from_json(wrapper)) for host, wrapper in _rows(batches))
+    """The ``wrapper`` and lasting ``names``, as JSON, of each ``host`` with several pages.
 
+    ``url`` and ``html`` are read.
+    """
     prepare_python(pages.sparkSession)
-    schema = "host string, wrapper string, pages long"
-    wrappers = pages.select(_host(), "html").where("host <> '' AND html <> ''").mapInArrow(align_pages, schema)
-    for keys in (["host", F.pmod(F.spark_partition_id(), _SALTS)], ["host"]):
-        dealt = wrappers.withColumn("lot", F.xxhash64(*keys)).repartition("lot").sortWithinPartitions("host")
-        wrappers = dealt.mapInArrow(align_wrappers, schema)
-    return stored(wrappers.where("pages > 1").drop("pages"))
+    hosted = pages.select(_host(), _page_key(), "html").where("host <> '' AND html <> ''")
+    names = stored(_lasting_names(hosted))
+    return stored(_aligned(_with_templates(hosted, names)).join(names, "host"))
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row, with one block per line.
 
-    ``wrappers`` are by default inferred from ``pages``; those of an earlier crawl spare that pass.
+    ``wrappers`` are by default inferred from ``pages``; those of an earlier crawl spare that work.
     A null or empty ``html`` gives an empty text. A page without a host, or that does not fit its host's wrapper, is
     read by its own structure. Repeated rows stay, and other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = lru_cache(maxsize=_HOSTS_PER_BATCH)(Pattern.from_json)
-        for batch in batches:
-            rows = _rows([batch.select(["html", "wrapper"])])
-            texts = [article_text(parse_page(page), wrapper and load(wrapper)) for page, wrapper in rows]
+        for batch, trees in _parsed(batches):
+            texts = [article_text(tree, wrapper) for tree, wrapper in trees]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     prepare_python(pages.sparkSession)
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host())
+    hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host(), _page_key())
     schema = pages.select("page_id", "url", F.col("html").cast("string").alias("text")).schema
-    return lookup(hosted, broadcast_if_small(wrappers) or wrappers, ["host"]).mapInArrow(extract, schema)
+    return _with_templates(hosted, wrappers).mapInArrow(extract, schema)
 
 
 def _host() -> Column:
     return F.lower(F.regexp_extract("url", r"^[^/?#]*//(?:[^/?#@]*@)?([^/?#:]+)", 1)).alias("host")
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The first two values of each row."""
+def _page_key() -> Column:
+    return F.xxhash64("url", "html").alias("page")
+
+
+def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """The values of ``columns`` in each row. A missing column is null."""
     for batch in batches:
-        yield from zip(batch[0].to_pylist(), batch[1].to_pylist())
+        yield from zip(*(batch[c].to_pylist() if c in batch.schema.names else [None] * len(batch) for c in columns))
 
 
-def _generalise(wrapper: Pattern | None, other: Pattern | None) -> Pattern | None:
-    if wrapper is None or other is None:
-        return None
-    wrapper.absorb(other)
-    return wrapper if wrapper.size() <= MAX_PATTERNS else None
+def _batches(rows: Iterator[tuple], size: int, **types: pa.DataType) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, size)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(types)))
 
 
-def _align_by_host(wrappers: Iterable[tuple[str, Pattern | None]]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of wrappers of one host."""
+def _lasting_names(hosted: DataFrame) -> DataFrame:
+    """The ``names`` of each ``host`` with several pages. A null name is on every page, and so counts them."""
+
+    def count_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = _rows([batch], "host", "html")
+            counts = Counter((host, name) for host, page in pages for name in (None, *names_in(page)))
+            rows = ((*key, count) for key, count in counts.items())
+            yield from _batches(rows, len(counts), host=pa.string(), name=pa.string(), pages=pa.int64())
+
+    partial = hosted.select("host", "html").mapInArrow(count_names, "host string, name string, pages long")
+    counts = stored(partial.groupBy("host", "name").agg(F.sum("pages").alias("pages")))
+    totals = counts.where("name IS NULL AND pages > 1").selectExpr("host", "pages AS total")
+    is_lasting = F.col("pages") >= F.least(F.lit(MIN_PAGES_FOR_LITERAL), _LASTING_SHARE * F.col("total"))
+    lasting = lookup(counts, totals, ["host"], "inner").where(is_lasting)
+    return lasting.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list("name"))).alias("names"))
+
 
-    def aligned(host: str, own: Iterable[tuple[str, Pattern | None]]) -> tuple:
-        wrapper = reduce(_generalise, (partial for _, partial in own))
-        return host, wrapper and wrapper.to_json(), wrapper and wrapper.pages
+def _with_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page with its host's template, for :func:`_parsed`.
 
-    row_type = pa.struct({"host": pa.string(), "wrapper": pa.string(), "pages": pa.int64()})
-    rows = (aligned(host, own) for host, own in groupby(wrappers, lambda pair: pair[0]))
-    while some := list(islice(rows, _HOSTS_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+    A long template is instead a row without ``html``, ahead of its host's pages in every partition.
+    """
+    is_long = sum(map(F.length, templates.drop("host").columns)) > _CHARS_PER_ROW
+    short, long = templates.where(~is_long), templates.where(is_long)
+    rows = lookup(hosted, broadcast_if_small(short) or short, ["host"])
+    if long.isEmpty():
+        return rows
+    lots = shuffle_partitions(hosted)
+    leading = long.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    rows = rows.withColumn("lot", F.pmod("page", F.lit(lots))).unionByName(leading, allowMissingColumns=True)
+    return rows.repartition("lot").sortWithinPartitions("host", F.isnotnull("html"))
+
+
+def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple]]]:
+    """The pages of each batch, and the tree and wrapper of each of them. These must be read before the next batch."""
+    last_host, template = None, (None, None)
+
+    @lru_cache(maxsize=_HOSTS_PER_BATCH)
+    def load(names: str | None, wrapper: str | None) -> tuple[set[str] | None, Pattern | None]:
+        return names and set(json.loads(names)), wrapper and Pattern.from_json(wrapper)
+
+    def trees(batch: pa.RecordBatch) -> Iterator[tuple[Node, Pattern | None]]:
+        nonlocal last_host, template
+        for host, page, *texts in _rows([batch], "host", "html", "names", "wrapper"):
+            if page is None:
+                last_host, template = host, load.__wrapped__(*texts)
+            else:
+                names, wrapper = template if host == last_host else load(*texts)
+                yield parse_page(page, names), wrapper
+
+    for batch in batches:
+        yield batch.drop_columns("html").filter(batch["html"].is_valid()), trees(batch)
+
+
+def _aligned(named: DataFrame) -> DataFrame:
+    """The ``wrapper`` of each ``host``."""
+
+    def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, trees in _parsed(batch.sort_by("host") for batch in batches):
+            patterns = (Pattern.of(tree) for tree, _ in trees)
+            yield from _align_by_host(zip(batch["host"].to_pylist(), patterns, strict=True))
+
+    def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _align_by_host((host, Pattern.from_json(text)) for host, text in _rows(batches, "host", "wrapper"))
+
+    schema = "host string, wrapper string"
+    wrappers = named.mapInArrow(align_pages, schema)
+    for keys in (["host", F.pmod(F.spark_partition_id(), _SALTS)], ["host"]):
+        dealt = wrappers.withColumn("lot", F.xxhash64(*keys)).repartition("lot").sortWithinPartitions("host")
+        wrappers = dealt.mapInArrow(align_wrappers, schema)
+    return wrappers
+
+
+def _generalise(wrapper: Pattern, other: Pattern) -> Pattern:
+    wrapper.absorb(other)
+    return wrapper
+
+
+def _align_by_host(wrappers: Iterable[tuple[str, Pattern]]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of wrappers of one host."""
+    runs = groupby(wrappers, lambda pair: pair[0])
+    rows = ((host, reduce(_generalise, (partial for _, partial in own)).to_json()) for host, own in runs)
+    return _batches(rows, _HOSTS_PER_BATCH, host=pa.string(), wrapper=pa.string())

@@ -6,6 +6,7 @@ supplied as a browser would, and stray ones ignored.
 
 import html
 import re
+from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -46,7 +47,10 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """An element with its ``children``, or a block of ``text``. The ``label`` is the tag with its lasting names."""
+    """An element with its ``children``, or a block of ``text``. The ``label`` is the tag with its lasting names.
+
+    Where names of the page's own were left out of it, ``own_label`` still has them.
+    """
 
     label: str
     tag: str
@@ -54,10 +58,22 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    own_label: str = ""
+
+    @property
+    def full_label(self) -> str:
+        return self.own_label or self.label
+
+
+def names_in(page: str) -> set[str]:
+    """The classes, ids and roles of a page's blocks, as labels spell them."""
+    starts = {(tag.lower(), rest) for _, is_end, tag, rest in _MARKUP.findall(page) if rest and not is_end}
+    return {name for tag, rest in starts if tag not in _INLINE for name in _names(tag, _describe(tag, rest)[0])}
 
 
-def parse_page(page: str) -> Node:
-    builder, position = _Builder(), 0
+def parse_page(page: str, lasting_names: Container[str] | None = None) -> Node:
+    """The tree of a page. If ``lasting_names`` are given, its labels have no others."""
+    builder, position = _Builder(lasting_names), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             builder.add_text(page[position : markup.start()])
@@ -72,8 +88,9 @@ def parse_page(page: str) -> Node:
 
 
 class _Builder:
-    def __init__(self) -> None:
+    def __init__(self, lasting_names: Container[str] | None) -> None:
         self.root = Node("body", "body")
+        self._lasting_names = lasting_names
         self._open = [self.root]
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -104,8 +121,7 @@ class _Builder:
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._close_from(len(self._open) - 1)
         if len(self._open) < MAX_DEPTH:
-            label, is_furniture = _describe(tag, attributes)
-            self._append(Node(label, tag, is_furniture))
+            self._append(self._element(tag, attributes))
             self._open.append(self._open[-1].children[-1])
 
     def end(self, tag: str) -> None:
@@ -121,6 +137,15 @@ class _Builder:
                 self._close_from(depth)
                 break
 
+    def _element(self, tag: str, attributes: str) -> Node:
+        label, is_furniture = _describe(tag, attributes)
+        if label != tag and self._lasting_names is not None:
+            names = _names(tag, label)
+            lasting = [name for name in names if name in self._lasting_names]
+            if lasting != names:
+                return Node(".".join([tag, *lasting]), tag, is_furniture, own_label=label)
+        return Node(label, tag, is_furniture)
+
     def _append(self, child: Node) -> None:
         """A box without a name is told from its neighbours by what it begins with.
 
@@ -139,6 +164,10 @@ class _Builder:
             self._inline.pop()
 
 
+def _names(tag: str, label: str) -> list[str]:
+    return label[len(tag) :].split(".")[1:]
+
+
 def _decode(text: str) -> str:
     """Decode character references. Eight digits are already out of range, and Python refuses to read thousands."""
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))

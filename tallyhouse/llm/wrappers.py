@@ -84,9 +84,6 @@ class Pattern:
         for group in self.groups:
             yield from group.members.values()
 
-    def size(self) -> int:
-        return 1 + sum(child.size() for child in self.children())
-
     def absorb(self, other: "Pattern", same_page: bool = False) -> None:
         """Generalise this pattern to match all that ``other`` does, which is used up."""
         self.occurrences += other.occurrences

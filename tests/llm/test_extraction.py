@@ -172,14 +172,42 @@ def test_articles_are_found_on_every_kind_of_site(spark, tmp_path):
     assert rows_of(page_articles(spark, corpus_folder(tmp_path, rows, "pages", PAGES))) == in_order(wanted)
 
 
-def test_a_host_without_a_template_is_read_page_by_page(spark):
+def test_a_host_of_cluttered_pages_keeps_a_wrapper_of_all_of_them(spark):
     clutter = ["".join(f"<div class='{word}'></div>" for word in prose(seed, 4000).split()) for seed in range(3)]
     pages = frame(spark, PAGES, [(n, "//wild.example", f"{junk}<p>text {n}", None) for n, junk in enumerate(clutter)])
     wrappers = infer_wrappers(pages)
-    assert wrappers.isEmpty()
+    (row,) = wrappers.where("host = 'wild.example'").collect()
+    assert Pattern.from_json(row.wrapper).pages == 3
     assert rows_of(extract_articles(pages, wrappers), "text") == [("text 0",), ("text 1",), ("text 2",)]
 
 
+def slug(number: int) -> str:
+    return "on-" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+@pytest.mark.parametrize("clutter", ["<div class='{0}'></div>", "<{0}></{0}>"], ids=["classes", "tags"])
+def test_a_large_host_keeps_its_template_despite_anchors_and_a_cluttered_page(spark, clutter):
+    rows, wanted = [(-1, "//other.example", "<p>alone", None), (-2, None, None, None)], [(-1, "alone"), (-2, "")]
+    for n in range(600):
+        title, *lines = prose(n, 72).split("\n")
+        parts = "".join(f"<h2 id='{slug(5 * n + at)}'>{line[:30]}.</h2><p>{line}</p>" for at, line in enumerate(lines))
+        page = f"<article id='{slug(n + 9000)}'><h1>{title}</h1>{parts}<div class='qa'>Tell a friend</div></article>"
+        junk = "" if n else "".join(clutter.format(slug(at)) for at in range(10_000, 16_000))
+        rows.append((n, f"//large.example/{n}", page + junk, None))
+        wanted.append((n, "\n".join([title, *(f"{line[:30]}.\n{line}" for line in lines)])))
+    pages = frame(spark, PAGES, rows).repartition(3)
+    wrappers = infer_wrappers(pages)
+    assert rows_of(extract_articles(pages, wrappers), "page_id", "text") == in_order(wanted)
+    (row,) = wrappers.where("host = 'large.example'").collect()
+    assert row.names == '["qa"]' and ".on-" not in row.wrapper
+
+
+def test_names_left_out_of_labels_still_tell_what_an_element_is():
+    page, article = site_page("blog", 1)
+    assert article_text(parse_page(page, set()), Pattern.of(parse_page(page, {"qc"}))) == article
+    assert article_text(parse_page(page, set()), Pattern.of(parse_page(page, set()))) == article
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article(spark, sample_dir):
     def blocks(page: str) -> str:
         article = page[page.index("<article>") : page.index("</article>")]
