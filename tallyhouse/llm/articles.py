@@ -11,18 +11,18 @@ from collections.abc import Iterator
 from dataclasses import replace
 
 from tallyhouse.llm.html_tokens import HEADINGS, TEXT, Node
-from tallyhouse.llm.wrappers import Pattern, literal
+from tallyhouse.llm.wrappers import LITERAL_SHARE, PAGES_PER_VARIANT, Pattern
 
-# A text inside the article is taken for the site's own once it was on this many pages and missing from none.
+# A text inside the article is taken for the site's own once it was on this many pages and missing from few.
 MIN_PAGES_FOR_LITERAL = 3
-# A slot rotates through adverts or notices if it has at least this many pages for each of its texts.
-_PAGES_PER_VARIANT = 3
 # Recurring text still counts a little, so that a site made of copies has an article too.
 _RECURRING_WORTH = 0.1
 # The body has at least this share of the prose of the page's richest element.
 _BODY_SHARE = 0.3
 # On average, a lead has at least this many characters, and the name and date above a comment at most that many.
 _LEAD_CHARS, _SIGNATURE_CHARS = 80, 40
+# Cells and list items of at most this many characters on average are values, which different articles share.
+_VALUE_TAGS, _VALUE_CHARS = frozenset(["td", "th", "li", "dt", "dd"]), 40
 # The elements that running text is made of.
 _PARAGRAPHS = HEADINGS | {TEXT, "p", "pre", "blockquote", "ul", "ol", "li", "dl", "dt", "dd"}
 # Tags and names of the elements whose header is an article's, and not the site's.
@@ -168,16 +168,18 @@ def _is_comment(path: Path, body: Path, bound: Binding) -> bool:
     while signature.children and signature.tag not in HEADINGS:
         signature = signature.children[0]
     slot, around = bound[signature], path[-3].children
-    is_signed = signature.text and slot.chars <= _SIGNATURE_CHARS * pattern.occurrences and not slot.literals
+    is_short = slot.chars <= _SIGNATURE_CHARS * pattern.occurrences
+    is_signed = signature.text and is_short and not slot.recurrence().literal_chars
     return bool(is_signed) and not any(later.tag == "p" for later in around[around.index(path[-2]) :])
 
 
 def _mean_prose(pattern: Pattern) -> float:
-    def prose(slot: Pattern) -> float:
-        unlinked = 1 - slot.link_chars / slot.chars
-        return unlinked * (slot.chars - (1 - _RECURRING_WORTH) * _recurring_chars(slot))
+    return math.fsum(map(_prose, _paragraph_slots(pattern))) / pattern.occurrences
 
-    return math.fsum(map(prose, _paragraph_slots(pattern))) / pattern.occurrences
+
+def _prose(slot: Pattern) -> float:
+    unlinked = 1 - slot.link_chars / slot.chars
+    return unlinked * (slot.chars - (1 - _RECURRING_WORTH) * _recurring_chars(slot))
 
 
 def _paragraph_slots(pattern: Pattern) -> Iterator[Pattern]:
@@ -195,19 +197,32 @@ def _is_paragraph(pattern: Pattern, parent: Pattern) -> bool:
 
 
 def _literal_chars(slot: Pattern) -> int:
-    return slot.pages * sum(length for _, length in slot.literals) if slot.pages > 1 else 0
+    return slot.recurrence().literal_chars if slot.pages > 1 else 0
 
 
 def _rotates(slot: Pattern) -> bool:
-    return slot.variants is not None and slot.pages >= _PAGES_PER_VARIANT * len(slot.variants)
+    return slot.pages >= PAGES_PER_VARIANT * slot.recurrence().variants > 0
 
 
 def _recurring_chars(slot: Pattern) -> int:
-    return slot.chars if _rotates(slot) else _literal_chars(slot)
+    return slot.chars if _rotates(slot) else max(_literal_chars(slot), slot.recurrence().recurring_chars)
 
 
 def _is_literal(block: Node, slot: Pattern, min_pages: int = MIN_PAGES_FOR_LITERAL) -> bool:
-    return bool(slot.literals) and slot.pages >= min_pages and literal(block.text) in slot.literals
+    pages = slot.pages_with(block)
+    return pages >= min_pages and pages > LITERAL_SHARE * slot.pages
+
+
+def _copies(blocks: list[Node], bound: Binding) -> int:
+    """On how many pages the article itself is: on as many as half of the text in its richest slot."""
+    richest = max(dict.fromkeys(bound[block] for block in blocks), key=_prose, default=None)
+    counts = sorted((richest.pages_with(block), len(block.text)) for block in blocks if bound[block] is richest)
+    to_middle = sum(chars for _, chars in counts) / 2
+    for pages, chars in counts:
+        to_middle -= chars
+        if to_middle <= 0:
+            return pages
+    return 1
 
 
 def _without_site_text(blocks: list[Path], title: Path, body: Path, bound: Binding) -> Iterator[Path]:
@@ -218,9 +233,20 @@ def _without_site_text(blocks: list[Path], title: Path, body: Path, bound: Bindi
     slots = {bound[path[-1]] for path in blocks}.union(_paragraph_slots(bound[body[-1]]))
     are_copies = bool(title) and any(_rotates(bound[block]) for block in title[-1].children)
     varies = not are_copies and 2 * sum(map(_recurring_chars, slots)) < sum(slot.chars for slot in slots)
+    copies = _copies([path[-1] for path in blocks], bound)
+
+    def is_shared(block: Node) -> bool:
+        """Whether other articles have this text too, and not only the copies of this one."""
+        slot = bound[block]
+        pages = slot.pages_with(block)
+        if pages >= PAGES_PER_VARIANT * copies:
+            return True
+        return varies and pages not in (1, copies) and (_rotates(slot) or _is_literal(block, slot))
 
     def is_own(path: Path) -> bool:
-        return path[:-1] == title or not (_is_link(path, bound) or (varies and _recurs(path, body[-1], bound)))
+        if path[:-1] == title:
+            return True
+        return not (_is_link(path, bound) or (is_shared(path[-1]) and _is_site_text(path, body[-1], bound)))
 
     own = list(map(is_own, blocks))
     last_own = {node: place for place, path in enumerate(blocks) if own[place] for node in path[:-2]}
@@ -238,14 +264,16 @@ def _is_link(path: Path, bound: Binding) -> bool:
     return 2 * slot.link_chars > slot.chars and 2 * block.link_chars > len(block.text) and parent.tag not in HEADINGS
 
 
-def _recurs(path: Path, body: Node, bound: Binding) -> bool:
-    """Whether a block is a literal of the site's template, or one of a few texts that take turns in a box.
+def _is_site_text(path: Path, body: Node, bound: Binding) -> bool:
+    """Whether a block that several articles share is a literal of the site's template, or takes turns in a box.
 
-    A literal that shares a slot of the body with changing paragraphs is only a line that many articles have.
+    One that shares its slot with changing paragraphs or with other values is only a line that many articles have.
     """
     *_, parent, block = path
     slot = bound[block]
     is_running_text = body in path and all(node.label in _PARAGRAPHS for node in path[path.index(body) + 1 :])
-    if _rotates(slot) and not is_running_text:
+    are_values = parent.tag in _VALUE_TAGS and slot.chars <= _VALUE_CHARS * slot.occurrences
+    is_one_of_many = slot.occurrences >= 2 * slot.pages and (are_values or 2 * _recurring_chars(slot) < slot.chars)
+    if not (is_running_text or is_one_of_many):
         return True
     return _is_literal(block, slot) and not (body in path and parent.tag == "p" and _literal_chars(slot) < slot.chars)

@@ -5,13 +5,16 @@ a wrapper grows with what a host's pages share, and is kept at any size.
 
 Each task aligns the pages it reads, and only these partial wrappers are shuffled. They are aligned in two steps, so
 even a host with a third of all pages is spread over many tasks.
+
+Texts are counted apart, by host and slot over all pages. A wrapper gets a summary for each slot, and a page the
+counts of its own texts, so no task holds all the texts of a host.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import groupby, islice
+from itertools import groupby, islice, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,7 +24,7 @@ from tallyhouse.llm.articles import MIN_PAGES_FOR_LITERAL, article_text
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.html_tokens import Node, names_in, parse_page
 from tallyhouse.llm.runtime import prepare_python, shuffle_partitions, stored
-from tallyhouse.llm.wrappers import Pattern
+from tallyhouse.llm.wrappers import Pattern, Recurrence, keyed_blocks, keyed_slots
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import broadcast_if_small
 
@@ -31,17 +34,17 @@ _LASTING_SHARE = 0.05
 _CHARS_PER_ROW = 2**16
 _SALTS = 32
 _HOSTS_PER_BATCH = 100
+_TEXTS_PER_BATCH = 10_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The ``wrapper`` and lasting ``names``, as JSON, of each ``host`` with several pages.
 
+    Rows without a host have the number of ``pages`` for the key of each ``text`` that a slot had more than once.
     ``url`` and ``html`` are read.
     """
     prepare_python(pages.sparkSession)
-    hosted = pages.select(_host(), _page_key(), "html").where("host <> '' AND html <> ''")
-    names = stored(_lasting_names(hosted))
-    return stored(_aligned(_with_templates(hosted, names)).join(names, "host"))
+    return _infer(_hosted(pages))[0]
 
 
 def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -54,14 +57,39 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, trees in _parsed(batches):
-            texts = [article_text(tree, wrapper) for tree, wrapper in trees]
+            rows = zip(_rows([batch], "host", "counts"), trees, strict=True)
+            texts = [article_text(_counted(tree, host, counts), wrapper) for (host, counts), (tree, wrapper) in rows]
             yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     prepare_python(pages.sparkSession)
-    wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    if wrappers is None:
+        wrappers, page_texts = _infer(_hosted(pages))
+    else:
+        page_texts = _page_texts(_with_templates(_hosted(pages), _templates(wrappers)))
+    counts = stored(_counts_by_page(page_texts, wrappers))
     hosted = pages.select("page_id", "url", or_empty("html").alias("html"), _host(), _page_key())
     schema = pages.select("page_id", "url", F.col("html").cast("string").alias("text")).schema
-    return _with_templates(hosted, wrappers).mapInArrow(extract, schema)
+    counted = lookup(hosted, broadcast_if_small(counts) or counts, ["page"])
+    return _with_templates(counted, _templates(wrappers)).mapInArrow(extract, schema)
+
+
+def _infer(hosted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The result of :func:`infer_wrappers`, and the texts of each page that were counted for it."""
+    names = stored(_lasting_names(hosted))
+    named = _with_templates(hosted, names)
+    page_texts = stored(_page_texts(named))
+    counts = stored(_count_texts(page_texts))
+    wrappers = _with_summaries(_aligned(named), counts).join(names, "host")
+    repeated = counts.where("text IS NOT NULL").select("text", "pages")
+    return stored(wrappers.unionByName(repeated, allowMissingColumns=True)), page_texts
+
+
+def _templates(wrappers: DataFrame) -> DataFrame:
+    return wrappers.where("host IS NOT NULL").select("host", "names", "wrapper")
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    return pages.select(_host(), _page_key(), "html").where("host <> '' AND html <> ''")
 
 
 def _host() -> Column:
@@ -138,12 +166,69 @@ def _parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         yield batch.drop_columns("html").filter(batch["html"].is_valid()), trees(batch)
 
 
+def _page_texts(named: DataFrame) -> DataFrame:
+    """One row for each ``page``, ``slot`` and ``text``, all as keys, with the ``host`` and the text's ``chars``."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch, trees in _parsed(batches):
+            for (host, page), (tree, _) in zip(_rows([batch], "host", "page"), trees, strict=True):
+                yield from {(host, page, slot, text, len(block.text)) for slot, text, block in keyed_blocks(host, tree)}
+
+    def list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = dict.fromkeys(["page", "slot", "text", "chars"], pa.int64())
+        return _batches(rows(batches), _TEXTS_PER_BATCH, host=pa.string(), **numbers)
+
+    return named.mapInArrow(list_texts, "host string, page long, slot long, text long, chars long")
+
+
+def _count_texts(page_texts: DataFrame) -> DataFrame:
+    """The ``pages`` of each ``text`` in its ``slot``. A slot's ``texts`` of one page each are added up under null."""
+    counts = page_texts.groupBy("host", "slot", "text", "chars").agg(F.count("*").alias("pages"))
+    alike = counts.groupBy("host", "slot", "pages", F.when(F.col("pages") > 1, F.col("text")).alias("text"))
+    return alike.agg(F.count("*").alias("texts"), F.sum("chars").alias("chars"))
+
+
+def _with_summaries(wrappers: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``wrapper`` of each ``host``, with a summary of the counts of each slot's texts."""
+
+    def summarised(host: str, text: str, tallies: list[list[int]] | None) -> tuple[str, str]:
+        wrapper, by_slot = Pattern.from_json(text), defaultdict(list)
+        for key, *tally in tallies or ():
+            by_slot[key].append(tally)
+        for key, slot in keyed_slots(host, wrapper):
+            slot.summary = Recurrence.of(by_slot[key], slot.pages)
+        return host, wrapper.to_json()
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = starmap(summarised, _rows(batches, "host", "wrapper", "tallies"))
+        return _batches(rows, _HOSTS_PER_BATCH, host=pa.string(), wrapper=pa.string())
+
+    alike = counts.groupBy("host", "slot", "pages").agg(F.sum("texts").alias("texts"), F.sum("chars").alias("chars"))
+    by_host = alike.groupBy("host").agg(F.collect_list(F.array("slot", "pages", "texts", "chars")).alias("tallies"))
+    return wrappers.join(by_host, "host", "left").mapInArrow(summarise, wrappers.schema)
+
+
+def _counts_by_page(page_texts: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The ``counts`` of each ``page``, as JSON: the key and the number of pages of its texts that others have too."""
+    repeated = wrappers.select("text", "pages")
+    shared = lookup(page_texts.select("page", "text"), repeated, ["text"], "inner")
+    return shared.groupBy("page").agg(F.to_json(F.collect_set(F.array("text", "pages"))).alias("counts"))
+
+
+def _counted(page: Node, host: str | None, counts: str | None) -> Node:
+    """The page, with the number of pages entered in each of its blocks."""
+    pages = dict(json.loads(counts or "[]"))
+    for _, text, block in keyed_blocks(host or "", page):
+        block.pages = pages.get(text, 1)
+    return page
+
+
 def _aligned(named: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``host``."""
 
     def align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, trees in _parsed(batch.sort_by("host") for batch in batches):
-            patterns = (Pattern.of(tree) for tree, _ in trees)
+            patterns = (Pattern.of(tree, with_texts=False) for tree, _ in trees)
             yield from _align_by_host(zip(batch["host"].to_pylist(), patterns, strict=True))
 
     def align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,8 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 class Node:
     """An element with its ``children``, or a block of ``text``. The ``label`` is the tag with its lasting names.
 
-    Where names of the page's own were left out of it, ``own_label`` still has them.
+    Where names of the page's own were left out of it, ``own_label`` still has them. ``pages`` is the number of the
+    host's pages with this text in this slot, where that was counted apart from the wrapper.
     """
 
     label: str
@@ -59,6 +60,7 @@ class Node:
     text: str = ""
     link_chars: int = 0
     own_label: str = ""
+    pages: int | None = None
 
     @property
     def full_label(self) -> str:

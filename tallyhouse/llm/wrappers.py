@@ -10,15 +10,36 @@ in which the pages came.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import xxhash
 
 from tallyhouse.llm.html_tokens import TEXT, Node
 
-# A slot remembers this many different texts. One with more is free text.
-MAX_VARIANTS = 32
+# A text recurs once a slot had it on this many pages.
+PAGES_PER_VARIANT = 3
+# A literal of the template is on more than this share of its slot's pages.
+LITERAL_SHARE = 0.8
+
+
+class Recurrence(NamedTuple):
+    """The number of a slot's different texts, and its characters on all pages that recur and that are literals."""
+
+    variants: int
+    recurring_chars: int
+    literal_chars: int
+
+    @classmethod
+    def of(cls, counts: Iterable[tuple[int, int, int]], slot_pages: int) -> "Recurrence":
+        """Each of ``counts`` is a number of pages, the number of texts that are on so many, and their total length."""
+        variants = recurring_chars = literal_chars = 0
+        for pages, texts, chars in counts:
+            variants += texts
+            recurring_chars += pages * chars if pages >= PAGES_PER_VARIANT else 0
+            literal_chars += pages * chars if pages > LITERAL_SHARE * slot_pages else 0
+        return cls(variants, recurring_chars, literal_chars)
 
 
 @dataclass(slots=True, eq=False)
@@ -47,8 +68,8 @@ class Group:
 class Pattern:
     """An element around a sequence of ``groups``, or a text slot, with counts of all that it has matched.
 
-    ``literals`` are the texts, by hash and length, that a slot had on every one of its ``pages``. ``variants`` are
-    short hashes of all the texts that it had, or ``None`` once they are more than ``MAX_VARIANTS``.
+    ``texts`` has the number of pages for each text of a slot, by hash and length. A wrapper of more pages than one
+    process can hold leaves it empty: its texts are counted in a table, and only their ``summary`` is entered here.
     """
 
     label: str
@@ -57,16 +78,16 @@ class Pattern:
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    literals: set[tuple[int, int]] = field(default_factory=set)
-    variants: set[int] | None = None
+    texts: dict[tuple[int, int], int] = field(default_factory=dict)
+    summary: Recurrence | None = None
 
     @classmethod
-    def of(cls, node: Node) -> "Pattern":
+    def of(cls, node: Node, with_texts: bool = True) -> "Pattern":
         """The wrapper of a single page or element."""
         if node.text:
-            code, chars = literal(node.text)
-            return cls(TEXT, chars=chars, link_chars=node.link_chars, literals={(code, chars)}, variants={code >> 40})
-        groups = [Group({child.label: cls.of(child)}) for child in node.children]
+            texts = {literal(node.text): 1} if with_texts else {}
+            return cls(TEXT, chars=len(node.text), link_chars=node.link_chars, texts=texts)
+        groups = [Group({child.label: cls.of(child, with_texts)}) for child in node.children]
         return cls(node.label, _close_repeats(groups, same_page=True))
 
     @staticmethod
@@ -84,18 +105,27 @@ class Pattern:
         for group in self.groups:
             yield from group.members.values()
 
+    def recurrence(self) -> Recurrence:
+        if self.summary is None:
+            self.summary = Recurrence.of(((pages, 1, chars) for (_, chars), pages in self.texts.items()), self.pages)
+        return self.summary
+
+    def pages_with(self, block: Node) -> int:
+        """On how many pages this slot had the text of ``block``."""
+        return block.pages or self.texts.get(literal(block.text), 1)
+
     def absorb(self, other: "Pattern", same_page: bool = False) -> None:
         """Generalise this pattern to match all that ``other`` does, which is used up."""
         self.occurrences += other.occurrences
         self.chars += other.chars
         self.link_chars += other.link_chars
         if same_page:
-            self.literals |= other.literals
+            self.texts |= other.texts
         else:
-            self.literals &= other.literals
+            for text, pages in other.texts.items():
+                self.texts[text] = self.texts.get(text, 0) + pages
             self.pages += other.pages
-        variants = self.variants and other.variants and self.variants | other.variants
-        self.variants = variants if variants and len(variants) <= MAX_VARIANTS else None
+        self.summary = None
         if self.groups or other.groups:
             self.groups = _close_repeats(_align(self.groups, other.groups, same_page), same_page)
 
@@ -118,18 +148,43 @@ def literal(text: str) -> tuple[int, int]:
     return xxhash.xxh3_64_intdigest(text.encode()), len(text)
 
 
+def keyed_slots(host: str, wrapper: Pattern) -> Iterator[tuple[int, Pattern]]:
+    """Each slot with its key, a hash of the host and of the labels that lead to it."""
+    waiting = [(_key(host, 0), wrapper)]
+    while waiting:
+        key, pattern = waiting.pop()
+        if pattern.label == TEXT:
+            yield key, pattern
+        waiting += [(_key(child.label, key), child) for child in pattern.children()]
+
+
+def keyed_blocks(host: str, page: Node) -> Iterator[tuple[int, int, Node]]:
+    """Each block with the key of its slot, and the key of its text in that slot."""
+    waiting = [(_key(host, 0), page)]
+    while waiting:
+        key, node = waiting.pop()
+        if node.text:
+            yield key, _key(node.text, key), node
+        else:
+            waiting += [(_key(child.label, key), child) for child in node.children]
+
+
+def _key(text: str, within: int) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), within) >> 1
+
+
 def _to_lists(pattern: Pattern) -> list:
     groups = [[[*map(_to_lists, group.members.values())], group.optional, group.repeated] for group in pattern.groups]
     counts = [pattern.occurrences, pattern.pages, pattern.chars, pattern.link_chars]
-    return [pattern.label, groups, counts, sorted(pattern.literals), sorted(pattern.variants or ())]
+    return [pattern.label, groups, counts, sorted(pattern.texts.items()), pattern.summary]
 
 
-def _from_lists(label: str, groups: list, counts: list[int], literals: list, variants: list[int]) -> Pattern:
+def _from_lists(label: str, groups: list, counts: list[int], texts: list, summary: list[int] | None) -> Pattern:
     def group(members: list, optional: bool, repeated: bool) -> Group:
         return Group({member[0]: _from_lists(*member) for member in members}, optional, repeated)
 
-    texts = set(map(tuple, literals)), set(variants) or None
-    return Pattern(label, [group(*fields) for fields in groups], *counts, *texts)
+    pages = {tuple(text): count for text, count in texts}
+    return Pattern(label, [group(*fields) for fields in groups], *counts, pages, summary and Recurrence(*summary))
 
 
 def _align(ours: list[Group], theirs: list[Group], same_page: bool) -> list[Group]:

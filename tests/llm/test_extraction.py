@@ -57,6 +57,7 @@ WHOLE_ARTICLES = {
     "figured": "<h1>{short}</h1><figure><figcaption>{short}</figcaption></figure><div class='qa'><p>{long}</div>",
     "steps": "<h1>{short}</h1><p>{long}<div class='qa'><div>Step 1<p>{medium}</div><div>Step 2<p>{medium}</div></div>",
 }
+BOXED_SITES = ["adverts", "recrawled", "notice", "seldom", "copied"]
 TAGS = "<div> </div> <p> </p> <ul> <li> <h1> </h1> <h2> <br> <a> <nav> <article> <section> <table> <td> x y"
 SOUP = st.lists(st.sampled_from(TAGS.split())).map("".join)
 
@@ -208,6 +209,47 @@ def test_names_left_out_of_labels_still_tell_what_an_element_is():
     assert article_text(parse_page(page, set()), Pattern.of(parse_page(page, set()))) == article
 
 
+def boxed_page(site: str, number: int) -> tuple[str, str]:
+    """A page of a made-up site with a box that has no telling name, and its article."""
+    advert, own = prose(3000 + number % 41, 12), prose(4000 + number, 12)
+    box, is_own = {
+        "adverts": (advert, False),
+        "recrawled": (prose(3000, 12), False),
+        "notice": (own, True) if number < 40 else (prose(3000, 12), False),
+        "seldom": (own, True) if number % 2 else (advert, False),
+        "copied": (prose(4000 + max(number, 9), 12), True),
+    }[site]
+    title, *lines = prose({"recrawled": number // 3, "copied": max(number, 9)}.get(site, number), 120).split("\n")
+    cells = [str(number % 37), str(number % 5)]
+    page = f"<article><h1>{title}</h1><div class='qa'>{box}</div><p>{'<p>'.join(lines)}<table><td>{'<td>'.join(cells)}"
+    return page, "\n".join([title, *[box] * is_own, *lines, *cells])
+
+
+@pytest.mark.parametrize("site", BOXED_SITES)
+def test_each_text_of_a_box_is_judged_by_its_own_count(site):
+    pages, articles = zip(*(boxed_page(site, number) for number in range(300)))
+    wrapper = wrapper_of(*pages)
+    assert tuple(article_text(parse_page(page), wrapper) for page in pages) == articles
+
+
+def test_one_deviating_page_does_not_undo_a_literal():
+    texts = [prose(seed, 60).split("\n") for seed in range(20)]
+    pages = [f"<article><h1>{title}</h1><p>{'<p>'.join(rest)}<blockquote>" for title, *rest in texts]
+    pages = [page + ("Tell a friend" if number else "A quotation") for number, page in enumerate(pages)]
+    texts[0].append("A quotation")
+    wrapper = wrapper_of(*pages)
+    assert [article_text(parse_page(page), wrapper).split("\n") for page in pages] == texts
+
+
+def test_texts_are_counted_over_all_partitions_and_serve_a_later_crawl(spark):
+    cases = [(n, f"//{site}.example/{n}", *boxed_page(site, n)) for site in BOXED_SITES for n in range(302)]
+    pages = frame(spark, PAGES, [(n, url, page, None) for n, url, page, _ in cases]).repartition(3)
+    first, later = pages.where("page_id < 300"), pages.where("page_id >= 300")
+    wanted = [(n, url, text) for n, url, _, text in cases]
+    assert rows_of(extract_articles(first)) == in_order([row for row in wanted if row[0] < 300])
+    assert rows_of(extract_articles(later, infer_wrappers(first))) == in_order([row for row in wanted if row[0] >= 300])
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article(spark, sample_dir):
     def blocks(page: str) -> str:
         article = page[page.index("<article>") : page.index("</article>")]
