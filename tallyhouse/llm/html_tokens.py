@@ -6,12 +6,13 @@ supplied as a browser would, and stray ones ignored.
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Container
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 TEXT = "#text"
-# Tags nested more deeply only separate blocks. Their text is kept.
+# A tree keeps this many levels from its root and from its leaves. Of boxes in between, it keeps those that matter.
 MAX_DEPTH = 60
 
 _MARKUP = re.compile(
@@ -86,6 +87,8 @@ def parse_page(page: str, lasting_names: Container[str] | None = None) -> Node:
             builder.start(tag.lower(), attributes)
     builder.add_text(page[position:])
     builder.end_block()
+    if builder.is_deep:
+        _shorten(builder.root)
     return builder.root
 
 
@@ -93,16 +96,18 @@ class _Builder:
     def __init__(self, lasting_names: Container[str] | None) -> None:
         self.root = Node("body", "body")
         self._lasting_names = lasting_names
+        self.is_deep = False
         self._open = [self.root]
+        self._open_tags: dict[str, int] = defaultdict(int)
         self._pieces: list[str] = []
         self._link_chars = 0
-        # The inline elements that are open: tag, depth of the block around it, and whether it hides its text.
+        # The inline elements that are open: tag, depth of the block around it, and whether their text is hidden.
         self._inline: list[tuple[str, int, bool]] = []
 
     def add_text(self, text: str) -> None:
-        if not any(hides for _, _, hides in self._inline):
+        if not self._is_hidden():
             self._pieces.append(_decode(text) if "&" in text else text)
-            if any(tag == "a" for tag, _, _ in self._inline):
+            if self._open_tags["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
 
     def end_block(self) -> None:
@@ -114,30 +119,32 @@ class _Builder:
     def start(self, tag: str, attributes: str) -> None:
         has_content = tag not in _EMPTY and not attributes.endswith(('"/', "'/", " /")) and attributes != "/"
         if tag in _INLINE:
-            if has_content and len(self._inline) < MAX_DEPTH:
-                self._inline.append((tag, len(self._open), _describe(tag, attributes)[1]))
+            if has_content:
+                self._inline.append((tag, len(self._open), self._is_hidden() or _describe(tag, attributes)[1]))
+                self._open_tags[tag] += 1
             return
         self.end_block()
         if tag in _FRAME or not has_content:
             return
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._close_from(len(self._open) - 1)
-        if len(self._open) < MAX_DEPTH:
-            self._append(self._element(tag, attributes))
-            self._open.append(self._open[-1].children[-1])
+        self._append(self._element(tag, attributes))
+        self._open.append(self._open[-1].children[-1])
+        self._open_tags[tag] += 1
+        self.is_deep |= len(self._open) > 2 * MAX_DEPTH
 
     def end(self, tag: str) -> None:
         if tag in _INLINE:
-            for index in reversed(range(len(self._inline))):
-                if self._inline[index][0] == tag:
-                    del self._inline[index:]
-                    break
+            outer = max(self._open_tags[tag] - 1, 0)
+            while self._open_tags[tag] > outer:
+                self._open_tags[self._inline.pop()[0]] -= 1
             return
         self.end_block()
-        for depth in reversed(range(1, len(self._open))):
-            if self._open[depth].tag == tag:
-                self._close_from(depth)
-                break
+        if self._open_tags[tag]:
+            self._close_from(next(at for at in reversed(range(len(self._open))) if self._open[at].tag == tag))
+
+    def _is_hidden(self) -> bool:
+        return bool(self._inline) and self._inline[-1][2]
 
     def _element(self, tag: str, attributes: str) -> Node:
         label, is_furniture = _describe(tag, attributes)
@@ -161,9 +168,41 @@ class _Builder:
         parent.children.append(child)
 
     def _close_from(self, depth: int) -> None:
-        del self._open[depth:]
+        while len(self._open) > depth:
+            self._open_tags[self._open.pop().tag] -= 1
         while self._inline and self._inline[-1][1] > depth:
-            self._inline.pop()
+            self._open_tags[self._inline.pop()[0]] -= 1
+
+
+def _shorten(root: Node) -> None:
+    """Bound a tree's depth, so that it can be walked recursively. All texts stay, in order and in their furniture.
+
+    An element far from both the root and its deepest leaf gives way to its children, unless it is the outermost one
+    of its kind there: an article, the main part, a kind of furniture, a box with a heading or a plain box.
+    """
+    nodes, heights = [root], {}
+    for node in nodes:
+        nodes.extend(node.children)
+    for node in reversed(nodes):
+        heights[node] = max((heights[child] + 1 for child in node.children), default=0)
+    parents = [(root, 0, frozenset())]
+    while parents:
+        parent, depth, kinds = parents.pop()
+        waiting, parent.children = parent.children[::-1], []
+        while waiting:
+            node = waiting.pop()
+            if heights[node] > MAX_DEPTH:
+                if (kind := _kind(node)) in kinds:
+                    waiting.extend(reversed(node.children))
+                    continue
+                parents.append((node, depth + 1, kinds | {kind} if depth >= MAX_DEPTH else kinds))
+            parent.children.append(node)
+
+
+def _kind(node: Node) -> tuple[str, bool]:
+    if node.tag in _FURNITURE_TAGS or node.tag in ("article", "main"):
+        return node.tag, node.is_furniture
+    return "headed" if node.children[0].tag in HEADINGS else "plain", node.is_furniture
 
 
 def _names(tag: str, label: str) -> list[str]:

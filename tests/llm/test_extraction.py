@@ -134,6 +134,22 @@ def test_markup_is_removed_and_text_kept(page, text):
     assert article_text(parse_page(page), None) == text
 
 
+@pytest.mark.parametrize("depth", [57, 58, 70, 119, 125, 3000])
+@pytest.mark.parametrize("start", ["{}<article>", "<div><article>{}"], ids=["around", "inside"])
+def test_deep_elements_keep_their_marks_and_their_own_end_tags(start, depth):
+    furniture = "<nav>menu</nav><div hidden>hidden</div><div class='comments'><div>first</div>second</div>"
+    nested = "<div class='promo'>" + "<div>offer" * depth + "</div>" * depth + "offer</div>"
+    page = f"{start.format('<div>' * depth)}<h1>Title</h1><p>one</p>{furniture}{nested}<p>two</p>"
+    page += "</div>" * depth * start.endswith("{}") + "<p>three</p></article><footer>imprint</footer>"
+    for wrapper in (None, Pattern.from_json(wrapper_of(page, page).to_json())):
+        assert article_text(parse_page(page), wrapper) == "Title\none\ntwo\nthree"
+
+
+def test_deep_inline_elements_still_hide_their_text():
+    page = "<p>" + "<span>" * 100 + "one <span hidden>not <span>this</span> either</span>two"
+    assert article_text(parse_page(page), None) == "one two"
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_sites_wrapper_tells_its_articles_from_longer_text_around_them(layout):
     pages, articles = zip(*(site_page(layout, number) for number in range(1, 41)))
