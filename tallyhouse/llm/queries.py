@@ -1,5 +1,7 @@
 """Ready-made runs of the operators over whole tables. Each takes ``(spark, data_dir)`` and reports on every row."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +53,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the count of each base kind of secret, a digest of those spans, and the spans of all kinds."""
-    kinds = F.lit([rule.kind for rule in secrets.STANDARD_RULES])
+    """Per document, the count of each base kind of secret, a digest of those spans, and the spans of all kinds.
+
+    A span of a base kind is the whole match, so that of an assignment runs from its name to the end of its value.
+    """
+    rules = [replace(rule, whole_match=rule in secrets.BASE_RULES) for rule in secrets.STANDARD_RULES]
+    kinds = F.lit([rule.kind for rule in rules])
     base_kinds = [rule.kind for rule in secrets.BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:
@@ -65,7 +71,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
         return F.array_join(F.sort_array(F.transform(spans, sortable))["label"], ",")
 
-    ledger = secrets.BlobLedger(spark, scratch_folder(spark))
+    ledger = secrets.BlobLedger(spark, scratch_folder(spark), rules)
     return ledger.scan(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),

@@ -8,7 +8,7 @@ version that the ledger lacks, and joins all findings back to every row that hol
 import codecs
 import hashlib
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,17 +29,21 @@ class SecretRule:
     """A Java regular expression whose ``group`` is the secret. That group must end where the match ends.
 
     Matches are leftmost and do not overlap. Those whose secret is shorter than ``min_length`` are then dropped.
+    A span covers the secret alone. With ``whole_match`` it also covers what leads up to it, such as ``token = "``.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """Changes with the definition, so that an edited rule is run again."""
-        return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
+        search = repr((self.kind, self.pattern, self.group, self.min_length))
+        extent = "+whole" if self.whole_match else ""
+        return f"{self.kind}@{hashlib.sha256(search.encode()).hexdigest()[:12]}{extent}"
 
 
 # Secrets of no particular service: values assigned to telling names, access key ids and long hexadecimal strings.
@@ -156,7 +160,7 @@ def _address() -> Column:
 
 
 def _matches(rule: SecretRule) -> Column:
-    """Per match, how far its end lies beyond the previous one's and how long its secret is. Null if there is none."""
+    """Per match, how far its end lies beyond the previous one's and how long its span is. Null if there is none."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
@@ -168,7 +172,7 @@ def _matches(rule: SecretRule) -> Column:
         return F.struct(
             F.lit(rule.version).alias("rule_version"),
             (F.length(piece["gap"]) + F.length(piece["whole"])).alias("advance"),
-            F.length(piece["secret"]).alias("length"),
+            F.length(piece["whole" if rule.whole_match else "secret"]).alias("length"),
             (F.length(piece["secret"]) >= rule.min_length).alias("counts"),
         )
 
