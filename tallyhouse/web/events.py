ingest_web_events: merge and lay out events in one shuffle

Symptom: Loading 36 MB of web events shuffled 251 MB.
Evidence: Every wide row moved twice, once to merge repeats (117 MB) and once to gather it for its output folder (134 MB).
Fix: A scan of the key columns sizes each event's months, so that one shuffle both merges and gathers the rows, in a number of tasks that follows the row count; an event repeated often enough to overfill a task is merged first.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 603 -> 681 s, shuffle 2.62 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.91 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 2762 -> 2355 s, shuffle 15.91 -> 7.09 GB, spill 4.68 -> 0.00 GB, read 4.83 -> 5.70 GB, longest task 75 -> 34 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 664 -> 736 s, shuffle 2.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.89 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -16,6 +16,7 @@ from tallyhouse.functions.dates import SHOP_OFFSET_HOURS, local_date, midnight
 from tallyhouse.functions.naming import free_names, literal, quoted, snake_name, text_array
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.aggregates import aggregate
+from tallyhouse.operators.placement import reduce_by_folder
 from tallyhouse.operators.sizing import spread
 
 ShardKind = Literal["final", "intraday"]
@@ -142,17 +143,24 @@ def flatten(events: DataFrame, keep: Flattening = Flattening(), per_shard: bool
     """One wide row per event name, time and user; with ``per_shard``, also per shard day.
 
     Rows without a user or without any kept parameter are dropped. Where rows of one event
-    disagree, each column takes its least value.
+    disagree, each column takes its least value. The rows come gathered by event name and month, ready
+    to be written; the keys of ``events`` are counted at once for that.
     """
     rows = events.where(f"user_pseudo_id IS NOT NULL AND arrays_overlap(event_params.key, {keep.allowed_keys()})")
-    wide = rows.selectExpr(
+    identity = (
         "event_name",
         f"{EVENT_TIME} AS event_timestamp",
         "user_pseudo_id",
         "try_cast(event_date AS bigint) AS event_date",
-        *(f"{source} AS {quoted(name)}" for name, source in keep.columns().items()),
     )
-    return merge_repeats(spread(wide), (*EVENT_KEY, "event_date") if per_shard else EVENT_KEY)
+    wide = rows.selectExpr(*identity, *(f"{source} AS {quoted(name)}" for name, source in keep.columns().items()))
+    return reduce_by_folder(
+        spread(wide),
+        (*EVENT_KEY, "event_date") if per_shard else EVENT_KEY,
+        merge_repeats,
+        folders={"_folder_name": F.col("event_name"), "_folder_month": F.trunc("event_timestamp", "month")},
+        outline=events.where("user_pseudo_id IS NOT NULL").selectExpr(*identity),
+    )
 
 
 def merge_repeats(rows: DataFrame, keys: Sequence[str] = EVENT_KEY) -> DataFrame:

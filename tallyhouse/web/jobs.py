@@ -89,6 +89,8 @@ def load_web_events(
     }
     rows = stamp(events.flatten(shards, keep, per_shard), run_at, first=True).withColumns(folders)
     table = warehouse.table(replace(EVENT_TABLES, cluster_by=keep.clustering()))
+    # Flattening leaves each task with few folders, so the table need not gather the rows again.
+    table.spec = replace(table.spec, few_partitions=True)
     if mode == "replace":
         table.upsert(rows, ["event_folder"])
     else:

@@ -2,11 +2,13 @@
 
 import re
 from datetime import date
+from functools import partial
 from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import Lake, session
 from tallyhouse.catalog.builds import current_products
@@ -14,14 +16,16 @@ from tallyhouse.operators import sizing
 from tallyhouse.operators.aggregates import aggregate, two_lowest
 from tallyhouse.operators.joins import attach_all, lookup
 from tallyhouse.operators.ordered import with_preceding
+from tallyhouse.operators.placement import reduce_by_folder, task_count
 from tallyhouse.orders import flat_feed, item_fact
 from tallyhouse.orders.shop import Shop
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import TableSpec
 from tallyhouse.sources.delimited import read_blocks, records
 from tallyhouse.web import funnels
-from tallyhouse.web.jobs import final_visits
-from tests.support import at, data_files, dropped, executed_plan, fill, settings
+from tallyhouse.web.events import merge_repeats
+from tallyhouse.web.jobs import final_visits, load_web_events
+from tests.support import at, data_files, dropped, executed_plan, fill, last_written, rows_of, settings
 
 # Shrinks Spark's thresholds until a few thousand rows behave like billions.
 AS_IF_LARGE = {
@@ -73,6 +77,29 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(hot, wa
     assert folders.count("part=hot") >= 8 and min(map(folders.count, folders)) == 1
 
 
+def test_the_number_of_tasks_follows_the_number_of_rows(hot):
+    assert task_count(hot, 0) == 1
+    assert task_count(hot, 10**9) == pytest.approx(100 * task_count(hot, 10**7), rel=0.01)
+
+
+def test_a_hot_key_is_reduced_before_it_is_placed_and_only_large_folders_are_divided(hot):
+    rows = hot.selectExpr("key", *(f"payload AS payload_{n}" for n in range(10)))
+    folder = F.expr("IF(key % 100 = 1, NULL, 'large')")
+    reduce = mock.Mock(side_effect=merge_repeats)
+    merged = reduce_by_folder(rows, ["key"], reduce, {"folder": folder}, outline=hot)
+    assert largest_task_share(reduce.call_args.args[0]) < 0.15
+    assert rows_of(merged) == rows_of(merge_repeats(rows, ["key"]))
+    pieces = [name for name, _ in set(rows_of(merged.select(folder, F.spark_partition_id())))]
+    assert pieces.count(None) == 1 and pieces.count("large") >= 8
+
+
+def test_web_events_are_merged_and_gathered_for_their_folders_in_one_shuffle(sample, warehouse, monkeypatch):
+    monkeypatch.setattr(sizing, "cores", lambda frame: 1)
+    for days in ({"last_day": date(2024, 11, 30)}, {"first_day": date(2024, 12, 1)}):
+        plan = executed_plan(last_written(partial(load_web_events, sample, warehouse, run_at=RUN_AT, **days)))
+        assert plan.count("REPARTITION_BY_NUM") == 1 and "hashpartitioning" not in plan
+
+
 def test_the_records_of_a_long_file_are_shared_out(spark, lake, warehouse):
     fill(lake, landing_files=[dropped("long.csv", "\n".join(["n", *map("{:030}".format, range(ROW_COUNT))]))])
     with settings(spark, AS_IF_LARGE), unpacked_once(read_blocks(lake.files("*")), warehouse, "long") as blocks:

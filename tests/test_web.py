@@ -57,6 +57,21 @@ def test_flattening_merges_rows_and_later_loads_add_parameters(spark, lake, ware
     assert own_table.columns[0] == "inserted_at" and own_table.count() == 1
 
 
+def test_a_load_copes_with_no_rows_null_keys_and_repeats_across_shards(lake, warehouse):
+    assert rows_of(jobs.load_web_events(lake, warehouse, run_at=RUN_AT)) == []
+    for shard, campaign in (("20241231", "b"), ("20250102", "a")):
+        event = web_event("view", "2024-12-31", "u", shard, campaign=campaign)
+        changes = ({}, {}, {"event_name": None}, {"event_timestamp": None}, {"user_pseudo_id": ""})
+        fill(lake, web_events=[event | change for change in changes])
+    table = jobs.load_web_events(lake, warehouse, run_at=RUN_AT)
+    assert rows_of(table, "event_name", "event_timestamp", "user_pseudo_id", "event_date", "campaign") == [
+        (None, at("2024-12-31"), "u", 20241231, "a"),
+        ("view", None, "u", 20241231, "a"),
+        ("view", at("2024-12-31"), "", 20241231, "a"),
+        ("view", at("2024-12-31"), "u", 20241231, "a"),
+    ]
+
+
 def test_an_event_can_keep_parameters_of_its_own(lake, warehouse):
     parameters = {"ga_session_id": 1, "cartID": "c", "source": "banner"}
     fill(lake, web_events=[web_event(name, "2025-01-01", "u", **parameters) for name in ("buy", "view")])
