web_shards_to_funnel: count segments and totals in one shuffle of ids

Symptom: The daily web run wrote 420 MB and read 480 MB of shuffle for 36 MB of events.
Evidence: Apart from the loads, user and session ids moved once per segment (60 MB, read twice) and again for the day's totals (49 MB).
Fix: Stored events are merged in tasks chosen by user and hour and tallied there; one shuffle by day and id then gives both the segments' counts and the totals, in a number of tasks that follows the row count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1078 -> 929 s, shuffle 4.41 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.29 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 537 -> 302 MB; at 6 GB of input CPU 3661 -> 3402 s, shuffle 26.53 -> 12.92 GB, spill 3.76 -> 0.00 GB, read 5.90 -> 7.74 GB, longest task 57 -> 38 s, peak JVM execution memory of a task 1275 -> 403 MB; with hot keys, at 1 GB of input CPU 872 -> 913 s, shuffle 4.26 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.28 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 503 -> 285 MB.

@@ -13,6 +13,8 @@ from tallyhouse.functions.dates import Grain
 from tallyhouse.operators.aggregates import aggregate
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.patterns import match_patterns
+from tallyhouse.operators.placement import TASK
+from tallyhouse.session import materialize
 
 PERIOD = ("event_date_nk", "event_name")
 SEGMENT = ("install_source", "platform")
@@ -32,14 +34,19 @@ OVERALL = {
 }
 
 
-def platform_funnel(visits: DataFrame, grain: Grain, overall: Literal["day", "period"] = "day") -> DataFrame:
+def platform_funnel(
+    visits: DataFrame, grain: Grain, overall: Literal["day", "period"] = "day", tasks: int | None = None
+) -> DataFrame:
     """Counts per install source and platform, beside ``_overall`` counts across all of them.
 
     In the monthly funnel those are, as established reports expect, the lowest daily totals among
     the days on which the row's segment appears. ``overall="period"`` gives the month's own totals.
+    ``tasks`` says that the visits were placed in that many numbered tasks, which saves a shuffle.
     """
     keys = [*PERIOD, *SEGMENT]
     if grain == "day" or overall == "period":
+        if tasks:
+            return _counts_beside_totals(_tally(_in_periods(visits, grain), [*keys, TASK]), tasks)
         tally = _tally(_in_periods(visits, grain), keys)
         totals, total_keys = aggregate(_coarsen(tally, PERIOD), PERIOD, **OVERALL), PERIOD
     else:
@@ -108,6 +115,22 @@ def _coarsen(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(tally, [*keys, "is_user", "id"], row_count="sum(row_count)")
 
 
+def _counts_beside_totals(task_tallies: DataFrame, tasks: int) -> DataFrame:
+    """The platform funnel from each task's own tally, in one large shuffle.
+
+    All rows of an id and period meet in one task, and count there both for their segment and overall.
+    A hot id sends one row per task and group.
+    """
+    keys = [*PERIOD, *SEGMENT, "is_overall"]
+    by_id = task_tallies.repartition(tasks, "event_date_nk", "id")
+    twice = by_id.selectExpr("*", "explode(array(false, true)) AS is_overall")
+    twice = twice.withColumns({name: F.expr(f"IF(is_overall, NULL, {name})") for name in SEGMENT})
+    counts = materialize(aggregate(_coarsen(twice, keys), keys, **COUNTS, **OVERALL))
+    totals = counts.where("is_overall").select(*PERIOD, *OVERALL)
+    segments = counts.where("NOT is_overall").drop(*OVERALL)
+    return lookup(segments, totals, PERIOD, nulls_match=True).select(*PERIOD, *SEGMENT, *OVERALL, *COUNTS)
+
+
 def _lowest_daily_totals(daily_tally: DataFrame) -> DataFrame:
     """Per month and segment, the lowest of each overall count among the days on which the segment appears."""
     day = [*PERIOD, "event_day"]

@@ -11,10 +11,11 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Grain, Lookback, days_from, local_date, window_start
+from tallyhouse.functions.dates import MICROS_PER_HOUR, Grain, Lookback, days_from, local_date, window_start
 from tallyhouse.functions.predicates import in_range, one_of
 from tallyhouse.operators.cleaning import stamp
 from tallyhouse.operators.joins import KeySet, union_by_name
+from tallyhouse.operators.placement import TASK, in_tasks, task_count
 from tallyhouse.operators.sizing import spread
 from tallyhouse.session import materialize
 from tallyhouse.sinks.maintenance import WriteMode, restate
@@ -42,10 +43,18 @@ def final_visits(lake: Lake, event_names: Sequence[str] | None = None, since: da
     return events.visits(events.shards(lake.table("web_events"), "final"), event_names, since)
 
 
-def stored_visits(warehouse: Warehouse, event_names: Sequence[str] | None, since: date | None) -> DataFrame:
-    """Visits from the event tables. An event that came in several loads counts once."""
-    stored = warehouse.table(EVENT_TABLES).read(since and since - timedelta(days=1))
-    merged = events.merge_repeats(stored.where(in_event_folders(event_names)))
+def stored_visits(
+    warehouse: Warehouse, event_names: Sequence[str] | None, since: date | None, tasks: int | None = None
+) -> DataFrame:
+    """Visits from the event tables. An event that came in several loads counts once.
+
+    With ``tasks`` they are placed in that many numbered tasks, by user and hour so that a robot spreads over all.
+    """
+    stored, keys = _stored_events(warehouse, event_names, since), events.EVENT_KEY
+    if tasks:
+        user_hour = f"xxhash64(user_pseudo_id, unix_micros(event_timestamp) div {MICROS_PER_HOUR})"
+        stored, keys = in_tasks(stored, tasks, user_hour), (*keys, TASK)
+    merged = events.merge_repeats(stored, keys)
     return merged.withColumn("event_day", local_date("event_timestamp")).where(in_range("event_day", since))
 
 
@@ -135,10 +144,12 @@ def build_funnel(
 ) -> Table:
     """Build a funnel, or restate its recent days or whole months for the chosen events."""
     since = window_start(run_date, lookback, grain)
-    visits = _visits(lake, warehouse, source, event_names, since)
+    is_placed = source == "event_tables" and breakdown == "platform"
+    tasks = _tally_tasks(_stored_events(warehouse, event_names, since)) if is_placed else None
+    visits = _visits(lake, warehouse, source, event_names, since, tasks)
     own_rows = one_of("business_type", [tenant])
     if breakdown == "platform":
-        rows = funnels.platform_funnel(visits, grain, overall)
+        rows = funnels.platform_funnel(visits, grain, overall, tasks)
     elif breakdown == "channel":
         rows = funnels.channel_funnel(visits, grain, lake.sheet("channels").where(own_rows))
     else:
@@ -190,9 +201,23 @@ def _event_folder(name: Column) -> Column:
     return F.when((name == "") | name.startswith("_"), F.concat(F.lit("_"), name)).otherwise(name)
 
 
+def _stored_events(warehouse: Warehouse, event_names: Sequence[str] | None, since: date | None) -> DataFrame:
+    return warehouse.table(EVENT_TABLES).read(since and since - timedelta(days=1)).where(in_event_folders(event_names))
+
+
+def _tally_tasks(stored: DataFrame) -> int:
+    """The platform funnel tallies an event four times: by user and by session, for its segment and overall."""
+    return task_count(stored.select("event_name", *funnels.SEGMENT, "user_pseudo_id"), 4 * stored.count())
+
+
 def _visits(
-    lake: Lake, warehouse: Warehouse, source: Source, event_names: Sequence[str] | None, since: date | None
+    lake: Lake,
+    warehouse: Warehouse,
+    source: Source,
+    event_names: Sequence[str] | None,
+    since: date | None,
+    tasks: int | None = None,
 ) -> DataFrame:
     if source == "export":
         return spread(final_visits(lake, event_names, since))
-    return stored_visits(warehouse, event_names, since)
+    return stored_visits(warehouse, event_names, since, tasks)

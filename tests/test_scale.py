@@ -24,8 +24,8 @@ from tallyhouse.sinks.table import TableSpec
 from tallyhouse.sources.delimited import read_blocks, records
 from tallyhouse.web import funnels
 from tallyhouse.web.events import merge_repeats
-from tallyhouse.web.jobs import final_visits, load_web_events
-from tests.support import at, data_files, dropped, executed_plan, fill, last_written, rows_of, settings
+from tallyhouse.web.jobs import build_funnel, final_visits, load_web_events, stored_visits
+from tests.support import at, data_files, dropped, executed_plan, fill, last_written, rows_of, settings, web_event
 
 # Shrinks Spark's thresholds until a few thousand rows behave like billions.
 AS_IF_LARGE = {
@@ -127,6 +127,21 @@ def test_a_funnel_reads_only_what_it_needs_and_only_once(spark, sample):
     assert plan.count("FileScan") == 1
 
 
+def test_a_funnel_shuffles_stored_events_once_and_their_ids_once(sample, warehouse):
+    load_web_events(sample, warehouse, run_at=RUN_AT)
+    with mock.patch.object(funnels, "aggregate", side_effect=aggregate) as grouping:
+        build_funnel(sample, warehouse, run_date=RUN_AT.date(), source="event_tables")
+    (ids,) = (call.args[0] for call in grouping.call_args_list if funnels.OVERALL.keys() <= call.kwargs.keys())
+    assert executed_plan(ids).count("Exchange") == 2
+
+
+def test_a_robots_stored_visits_spread_over_the_tasks(lake, warehouse):
+    times = [f"2024-12-{day:02} {hour:02}:00" for day in range(1, 11) for hour in range(24)]
+    fill(lake, web_events=[web_event("view", time, "robot", ga_session_id=1) for time in times])
+    load_web_events(lake, warehouse, run_at=RUN_AT)
+    assert largest_task_share(stored_visits(warehouse, None, None, tasks=16)) < 0.15
+
+
 def test_page_groups_need_no_nested_loop(sample):
     plan = executed_plan(funnels.page_funnel(final_visits(sample), "day", sample.sheet("page_groups")))
     assert "Join" not in plan and "Cartesian" not in plan

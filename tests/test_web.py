@@ -146,6 +146,31 @@ def test_web_runs_count_each_event_once_through_stops_missed_days_and_repeats(la
         assert rows_of(funnel, "event_date_nk", "number_of_users") == [(date(2025, 1, 2), 1), (date(2025, 1, 3), 1)]
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_a_stored_funnel_merges_repeats_and_tells_null_segments_from_totals(lake, warehouse, monkeypatch, tasks):
+    monkeypatch.setattr(jobs, "task_count", lambda rows, row_count: tasks)
+    hourly = [web_event("view", f"2025-01-01 0{hour}:00", "u", ga_session_id=1) for hour in range(5)]
+    fill(
+        lake,
+        web_events=[
+            *hourly,
+            hourly[0] | {"event_date": "20250102", "platform": "WEB"},
+            hourly[0] | {"event_date": "20250103", "platform": "IOS"},
+            hourly[0] | {"event_name": None},
+            hourly[0] | {"event_timestamp": None},
+            web_event("view", "2025-01-01", "1", ga_session_id=1),
+            web_event("view", "2025-01-01", "no session", campaign="c"),
+        ],
+    )
+    _, funnel = web_run(lake, warehouse, run_at=RUN_AT)
+    assert rows_of(funnel) == [
+        (None, "view", None, None, 1, 1, 1, 1, 1, 1, 1),
+        (date(2025, 1, 1), None, None, None, 1, 1, 1, 1, 1, 1, 1),
+        (date(2025, 1, 1), "view", None, None, 6, 1, 3, 6, 3, 5, 1),
+        (date(2025, 1, 1), "view", None, "IOS", 6, 1, 3, 1, 1, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize(("overall", "expected"), [("day", 2), ("period", 7)])
 def test_the_monthly_overall_is_the_lowest_day_unless_asked_otherwise(lake, warehouse, overall, expected):
     times = ["2024-11-30 21:00"] * 5 + ["2024-12-31 20:59"] * 2
