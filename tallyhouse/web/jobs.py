order_event_trails: move a trail's events less

Symptom: Tracing all orders wrote 379 MB and read 388 MB of shuffle for 36 MB of events.
Evidence: Apart from the load, every step was shuffled just to get its order's time (9 MB, read twice), and merging scattered each session's rows, so the session join compressed badly (19 MB).
Fix: The order's time joins the mentions before they fan out into steps, the steps are computed once, and repeats are merged by user and hour so that a session's rows stay together.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 798 -> 907 s, shuffle 3.38 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.90 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 2817 -> 2703 s, shuffle 20.63 -> 10.90 GB, spill 3.76 -> 0.00 GB, read 4.68 -> 5.57 GB, longest task 58 -> 38 s, peak JVM execution memory of a task 1275 -> 403 MB; with hot keys, at 1 GB of input CPU 812 -> 840 s, shuffle 3.43 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.89 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -36,6 +36,7 @@ EVENT_LOG = TableSpec("web_event_log", ("event_date",), cluster_by=("event_name"
 FACT_TRANSACTIONS = TableSpec("fact_web_transactions", month_of="event_date_nk")
 ORDER_TRAILS = TableSpec("web_order_trails", bucket_of="order_reference", cluster_by=("order_reference", "step_no"))
 USER_SKETCHES = TableSpec("web_user_sketches", month_of="event_date_nk")
+_EVENT_HOUR = f"unix_micros(event_timestamp) div {MICROS_PER_HOUR}"
 
 
 def final_visits(lake: Lake, event_names: Sequence[str] | None = None, since: date | None = None) -> DataFrame:
@@ -52,8 +53,7 @@ def stored_visits(
     """
     stored, keys = _stored_events(warehouse, event_names, since), events.EVENT_KEY
     if tasks:
-        user_hour = f"xxhash64(user_pseudo_id, unix_micros(event_timestamp) div {MICROS_PER_HOUR})"
-        stored, keys = in_tasks(stored, tasks, user_hour), (*keys, TASK)
+        stored, keys = in_tasks(stored, tasks, f"xxhash64(user_pseudo_id, {_EVENT_HOUR})"), (*keys, TASK)
     merged = events.merge_repeats(stored, keys)
     return merged.withColumn("event_day", local_date("event_timestamp")).where(in_range("event_day", since))
 
@@ -184,7 +184,10 @@ def trace_orders(lake: Lake, warehouse: Warehouse, *, references: Sequence[str]
     mentions = stored.where(in_event_folders(events.ORDER_EVENTS) & journeys.names_order(references))
     buyers = KeySet(mentions.select("user_pseudo_id"))
     columns = (*events.EVENT_KEY, "ga_session_id", "page_location", "item_id", "transaction_id", "order_id")
-    of_buyers = materialize(events.merge_repeats(buyers.members(stored.select(*columns))))
+    hourly = buyers.members(stored.select(*columns)).withColumn("event_hour", F.expr(_EVENT_HOUR))
+    # A session's rows compress better in later shuffles if they stay together. The hour still spreads a robot.
+    together = hourly.repartition("user_pseudo_id", "event_hour")
+    of_buyers = materialize(events.merge_repeats(together, (*events.EVENT_KEY, "event_hour")).select(*columns))
     trails = journeys.order_trails(of_buyers, references)
     return restate(warehouse.table(ORDER_TRAILS), trails, None, order_reference=references)
 

@@ -32,12 +32,15 @@ def order_trails(events: DataFrame, references: Sequence[str] | None = None) ->
     ``events`` has one row per name, time and user. An event lies in the trail of every order of its session.
     """
     mentions = order_mentions(events.where(names_order(references))).select("order_reference", *_STEP)
-    sessions = mentions.select("order_reference", *SESSION_KEY).distinct()
+    # The order's time joins the few mentions, from which the many steps inherit it.
+    placed = aggregate(mentions, ["order_reference"], ordered_at="min(event_timestamp)")
+    mentions = lookup(mentions, placed, ["order_reference"])
+    sessions = mentions.select("order_reference", "ordered_at", *SESSION_KEY).distinct()
     mentioned = F.expr("CASE event_name WHEN 'purchase' THEN transaction_id WHEN 'Order' THEN order_id END")
     in_sessions = lookup(events.select(*_STEP, mentioned.alias("mentioned")), sessions, SESSION_KEY, "inner")
     sessionless = mentions.where("ga_session_id IS NULL").withColumn("mentioned", F.col("order_reference"))
-    placed = aggregate(mentions, ["order_reference"], ordered_at="min(event_timestamp)")
-    steps = lookup(in_sessions.unionByName(sessionless), placed, ["order_reference"])
+    # Numbering reads the steps twice, the first time to choose its ranges.
+    steps = materialize(in_sessions.unionByName(sessionless))
     in_order = ["event_timestamp", "event_name", "user_pseudo_id"]
     return with_preceding(steps, ["order_reference"], in_order, earlier=("sum", "1")).selectExpr(
         "order_reference",

@@ -153,6 +153,31 @@ def test_an_orders_trail_is_its_mentions_and_their_sessions(lake, warehouse):
     ]
 
 
+def test_trails_follow_the_merged_copies_of_an_event_and_keep_those_without_a_time(lake, warehouse):
+    fill(
+        lake,
+        web_events=[
+            web_event("purchase", "2025-01-01 01:00", "u", ga_session_id=2, transaction_id="A--1"),
+            web_event("purchase", "2025-01-01 01:00", "u", "20250102", transaction_id="A--9"),
+            web_event("stays", "2025-01-01 00:59:59", "u", ga_session_id=2),
+            web_event("stays", "2025-01-01 00:59:59", "u", "20250102", ga_session_id=3, page_location="/late"),
+            web_event("leaves", "2025-01-01 00:30", "u", ga_session_id=2),
+            web_event("leaves", "2025-01-01 00:30", "u", "20250102", ga_session_id=1),
+            web_event("sessionless", "2025-01-01 00:30", "u", campaign="c"),
+            web_event("Order", "2025-01-01 00:59:58", "u", order_id="A--1"),
+            web_event("Order", "2025-01-01", "w", ga_session_id=2, order_id="A--2") | {"event_timestamp": None},
+        ],
+    )
+    web_jobs.load_web_events(lake, warehouse, run_at=at("2025-01-05"), per_shard=True)
+    trails = web_jobs.trace_orders(lake, warehouse)
+    assert rows_of(trails, "order_reference", "step_no", "event_name", "page_location", "micros_from_order") == [
+        ("A--1", 1, "Order", None, 0),
+        ("A--1", 2, "stays", "/late", 1_000_000),
+        ("A--1", 3, "purchase", None, 2_000_000),
+        ("A--2", 1, "Order", None, None),
+    ]
+
+
 def test_touches_reach_back_720_hours_with_both_ends_included(run):
     starts = {"too old": "2024-12-01 23:59:59", "a": "2024-12-02", "b": "2025-01-01", "too late": "2025-01-01 00:00:01"}
     events = [web_event("view", time, "u", ga_session_id=name, campaign_id=name) for name, time in starts.items()]

@@ -22,9 +22,9 @@ from tallyhouse.orders.shop import Shop
 from tallyhouse.sinks.rejects import unpacked_once
 from tallyhouse.sinks.table import TableSpec
 from tallyhouse.sources.delimited import read_blocks, records
-from tallyhouse.web import funnels
+from tallyhouse.web import funnels, journeys
 from tallyhouse.web.events import merge_repeats
-from tallyhouse.web.jobs import build_funnel, final_visits, load_web_events, stored_visits
+from tallyhouse.web.jobs import build_funnel, final_visits, load_web_events, stored_visits, trace_orders
 from tests.support import at, data_files, dropped, executed_plan, fill, last_written, rows_of, settings, web_event
 
 # Shrinks Spark's thresholds until a few thousand rows behave like billions.
@@ -142,6 +142,19 @@ def test_a_robots_stored_visits_spread_over_the_tasks(lake, warehouse):
     assert largest_task_share(stored_visits(warehouse, None, None, tasks=16)) < 0.15
 
 
+def test_the_events_of_a_trail_pass_through_one_join_and_only_once(lake, warehouse):
+    views = [web_event("view", f"2025-01-01 {hour:02}:00", "u", ga_session_id=1) for hour in range(20)]
+    fill(lake, web_events=[*views, web_event("purchase", "2025-01-02", "u", ga_session_id=1, transaction_id="A--1")])
+    load_web_events(lake, warehouse, run_at=RUN_AT)
+    with (
+        mock.patch.object(journeys, "lookup", side_effect=lookup) as join,
+        mock.patch.object(journeys, "with_preceding", side_effect=with_preceding) as numbering,
+    ):
+        assert trace_orders(lake, warehouse).read().count() == 21
+    assert sorted(call.args[0].count() for call in join.call_args_list) == [1, 21]
+    assert "Join" not in executed_plan(numbering.call_args.args[0])
+
+
 def test_page_groups_need_no_nested_loop(sample):
     plan = executed_plan(funnels.page_funnel(final_visits(sample), "day", sample.sheet("page_groups")))
     assert "Join" not in plan and "Cartesian" not in plan
