ingest_web_events: lower the memory of a large load's reading tasks

Symptom: On a tenfold copy of the events, a reading task held more memory than it did when the load had two shuffles.
Evidence: Above 200 partitions Spark buffers a task's shuffle output, and the lookup of folder sizes reserved a 16 MB page on top of that.
Fix: Folders are looked up by one numeric id, and a task count of up to four times Spark's threshold is lowered to that threshold; larger counts still follow the row count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 603 -> 681 s, shuffle 2.62 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.91 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 2762 -> 2355 s, shuffle 15.91 -> 7.09 GB, spill 4.68 -> 0.00 GB, read 4.83 -> 5.70 GB, longest task 75 -> 34 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 664 -> 736 s, shuffle 2.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.89 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 336 -> 252 MB.

@@ -1,30 +1,34 @@
 """Placing rows in tasks of about equal size, so that one shuffle serves several steps."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import aggregate
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.sizing import MEGABYTE, cores, distinct_values
 from tallyhouse.session import materialize
 
 TASK = "_task_no"
 # How many of a folder's most frequent keys are watched. That finds every key with 2% of its rows.
 _WATCHED_KEYS = 100
+# How many times its usual size a task may get, if that keeps a shuffle from being buffered.
+_MAX_STRETCH = 4
 
 
 def task_count(rows: DataFrame, row_count: int) -> int:
     """The tasks that ``row_count`` rows like ``rows`` fill at the advisory partition size, uncompressed.
 
     As in adaptive execution, few rows are still shared among the cores, down to a megabyte each.
+    Beyond a threshold of partitions Spark buffers a shuffle in memory, so a count just above it is lowered to it.
     """
     spark = rows.sparkSession
     setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     advisory = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
     size = row_count * rows._jdf.schema().defaultSize()
-    return size // max(MEGABYTE, min(advisory, size // cores(rows) + 1)) + 1
+    tasks = size // max(MEGABYTE, min(advisory, size // cores(rows) + 1)) + 1
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return unbuffered if unbuffered < tasks <= _MAX_STRETCH * unbuffered else tasks
 
 
 def in_tasks(rows: DataFrame, tasks: int, number: str) -> DataFrame:
@@ -39,7 +43,7 @@ def reduce_by_folder(
     rows: DataFrame,
     keys: Sequence[str],
     reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
-    folders: Mapping[str, Column],
+    folders: Sequence[Column],
     outline: DataFrame,
 ) -> DataFrame:
     """``reduce`` the rows to one per key, in a shuffle that also gathers them for writing into ``folders``.
@@ -48,9 +52,10 @@ def reduce_by_folder(
     and a large one is divided by the hash of the keys. They are measured on ``outline``, a frame with the same
     keys that is cheaper to read and may have more rows. One row per folder is broadcast.
     """
+    rows, outline = (frame.withColumn("_folder_id", F.xxhash64(*folders)) for frame in (rows, outline))
     key_hash = f"xxhash64({', '.join(keys)})"
     frequent = f"approx_top_k({key_hash}, {_WATCHED_KEYS}, {_WATCHED_KEYS})"
-    sizes = materialize(aggregate(outline.withColumns(folders), [*folders], _folder_size="count(*)", frequent=frequent))
+    sizes = materialize(aggregate(outline, ["_folder_id"], _folder_size="count(*)", frequent=frequent))
     (row_count,) = sizes.selectExpr("coalesce(sum(_folder_size), 0)").first()
     tasks = task_count(rows, row_count)
     per_task = row_count // tasks + 1
@@ -58,11 +63,11 @@ def reduce_by_folder(
     # A key that would overfill its task is first reduced in the tasks that read it.
     if hot := distinct_values(sizes.selectExpr("inline(frequent)").where(f"count > {per_task}"), "item"):
         is_hot = F.expr(key_hash).isin(hot)
-        rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot), keys))
+        rows = rows.where(~is_hot).unionByName(reduce(rows.where(is_hot), [*keys, "_folder_id"]))
 
-    start = f"sum(_folder_size) OVER (ORDER BY {', '.join(folders)}) - _folder_size"
-    starts = sizes.selectExpr(*folders, "_folder_size", f"{start} AS _folder_start")
+    start = "sum(_folder_size) OVER (ORDER BY _folder_id) - _folder_size"
+    starts = sizes.selectExpr("_folder_id", "_folder_size", f"{start} AS _folder_start")
     place = f"_folder_start + IF(_folder_size > {per_task}, pmod({key_hash}, _folder_size), _folder_size div 2)"
-    located = lookup(rows.withColumns(folders), F.broadcast(starts), [*folders], nulls_match=True)
+    located = rows.join(F.broadcast(starts), "_folder_id", "left")
     placed = in_tasks(located, tasks, f"({place}) div {per_task}").drop(*starts.columns)
     return reduce(placed, [*keys, TASK]).drop(TASK)

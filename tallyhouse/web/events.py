@@ -158,7 +158,7 @@ def flatten(events: DataFrame, keep: Flattening = Flattening(), per_shard: bool
         spread(wide),
         (*EVENT_KEY, "event_date") if per_shard else EVENT_KEY,
         merge_repeats,
-        folders={"_folder_name": F.col("event_name"), "_folder_month": F.trunc("event_timestamp", "month")},
+        folders=[F.col("event_name"), F.trunc("event_timestamp", "month")],
         outline=events.where("user_pseudo_id IS NOT NULL").selectExpr(*identity),
     )
 

@@ -79,14 +79,18 @@ def test_a_hot_partition_is_written_by_many_tasks_and_a_small_one_by_one(hot, wa
 
 def test_the_number_of_tasks_follows_the_number_of_rows(hot):
     assert task_count(hot, 0) == 1
-    assert task_count(hot, 10**9) == pytest.approx(100 * task_count(hot, 10**7), rel=0.01)
+    assert task_count(hot, 10**9) == pytest.approx(200 * task_count(hot, 5 * 10**6), rel=0.01)
+
+
+def test_a_few_tasks_too_many_do_not_make_a_shuffle_buffer_its_rows(hot):
+    assert [task_count(hot, millions * 10**6) for millions in (10, 20)] == [200, 200]
 
 
 def test_a_hot_key_is_reduced_before_it_is_placed_and_only_large_folders_are_divided(hot):
     rows = hot.selectExpr("key", *(f"payload AS payload_{n}" for n in range(10)))
     folder = F.expr("IF(key % 100 = 1, NULL, 'large')")
     reduce = mock.Mock(side_effect=merge_repeats)
-    merged = reduce_by_folder(rows, ["key"], reduce, {"folder": folder}, outline=hot)
+    merged = reduce_by_folder(rows, ["key"], reduce, [folder], outline=hot)
     assert largest_task_share(reduce.call_args.args[0]) < 0.15
     assert rows_of(merged) == rows_of(merge_repeats(rows, ["key"]))
     pieces = [name for name, _ in set(rows_of(merged.select(folder, F.spark_partition_id())))]
